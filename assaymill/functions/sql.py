@@ -20,12 +20,18 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
+def lower_case(text: str) -> str:
+    """Unicode's full mapping, in which a dotted capital I keeps its dot."""
+    return f"lower(replace({text}, 'İ', 'i' || chr(775)))"
+
+
 def number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({stripped(text)}, '{_NUMBER}') THEN TRY_CAST({stripped(text)} AS DOUBLE) END"
 
 
 def unless_nan(value: str) -> str:
-    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    """Goes by the text, because DuckDB may answer ``isnan`` from Parquet statistics, which leave NaN out."""
+    return f"CASE WHEN {value}::VARCHAR NOT LIKE '%nan' THEN {value} END"
 
 
 def day(text: str) -> str:

@@ -5,51 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import quoted
 from assaymill.sources.workspace import measured_checkpoint
 
-# Categories are hashed, so the model has this many weights for them however many there are, seen or unseen.
-_CATEGORY_SLOTS = 1024
+# Categories are hashed, so the model has at most this many weights for them however many there are.
+_CATEGORY_SLOTS = 512
 
 
 def with_probability(
-    df: DataFrame,
-    name: str,
-    label: Column,
-    numbers: Sequence[str],
-    categories: Sequence[str] = (),
-    penalty: float = 0.0,
+    df: DataFrame, name: str, label: Column, numbers: Sequence[str], category: str | None = None, penalty: float = 0.0
 ) -> DataFrame:
     """Learn from the rows whose boolean ``label`` is not null, and add every row's probability as ``name``.
 
-    ``numbers`` are finite feature columns and ``categories`` are text ones. ``penalty`` is the strength of
-    L2 regularization. Unless both labels occur, the probability is their share, and null without any.
+    The features are the finite ``numbers`` and the text ``category``, whose unseen values have no effect.
+    ``penalty`` is the strength of L2 regularization. Unless both labels occur, the probability is the share
+    of true labels, and null without any label.
     """
-    # Equal examples are tallied, so each step of the optimizer reads far fewer rows than the table has.
-    tally = df.where(label.isNotNull()).groupBy(*numbers, *categories, label.cast("double").alias("label")).count()
-    examples, totals = measured_checkpoint(tally, share=F.expr("sum(label * count) / sum(count)"))
-    if totals["share"] in (None, 0.0, 1.0):
-        return df.withColumn(name, F.lit(totals["share"]).cast("double"))
-    regression = LogisticRegression(
-        featuresCol="_features",
-        weightCol="count",
-        probabilityCol="_probabilities",
-        predictionCol="",
-        rawPredictionCol="",
-        regParam=penalty,
+    terms = [quoted(number) for number in numbers]
+    slot = f"pmod(hash({quoted(category)}), {_CATEGORY_SLOTS})" if category else "CAST(NULL AS INT)"
+    # Equal examples are tallied, so each step of the optimizer reads fewer rows than the table has.
+    tally = df.where(label.isNotNull()).groupBy(*terms, F.expr(slot).alias("slot"), label.alias("label")).count()
+    examples, seen = measured_checkpoint(
+        tally, share=F.expr("sum(int(label) * count) / sum(count)"), slots=F.collect_set("slot")
     )
-    model = regression.fit(_with_features(examples, numbers, categories))
-    scored = model.transform(_with_features(df, numbers, categories))
-    return scored.select(*df.columns, vector_to_array(F.col("_probabilities"))[1].alias(name))
-
-
-def _with_features(df: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    parts = list(numbers)
-    if categories:
-        hasher = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=_CATEGORY_SLOTS)
-        df, parts = hasher.transform(df), [*parts, "_categories"]
-    return VectorAssembler(inputCols=parts, outputCol="_features").transform(df)
+    if seen["share"] in (None, 0.0, 1.0):
+        return df.withColumn(name, F.lit(seen["share"]).cast("double"))
+
+    slots = sorted(seen["slots"])
+    features = F.expr("array({})".format(", ".join([*terms, *(f"double(slot = {used})" for used in slots)])))
+    training = examples.select(array_to_vector(features).alias("features"), F.expr("double(label) AS label"), "count")
+    model = LogisticRegression(weightCol="count", regParam=penalty).fit(training)
+
+    # Scoring is plain arithmetic in generated code, with no vector built per row.
+    weights = [f"{weight!r}D" for weight in model.coefficients.toArray().tolist()]
+    log_odds = [f"{model.intercept!r}D", *(f"{weight} * {term}" for weight, term in zip(weights, terms))]
+    if category:
+        by_slot = dict(zip(slots, weights[len(terms):]))
+        log_odds.append("array({})[{}]".format(", ".join(by_slot.get(at, "0D") for at in range(_CATEGORY_SLOTS)), slot))
+    return df.withColumn(name, F.expr(f"1 / (1 + exp(-({' + '.join(log_odds)})))"))

@@ -7,7 +7,7 @@ from assaymill.plans.sql import ARCHIVE, CODES, RUN_DATE
 from assaymill.study import IDS, MEASURES, MERGED, THRESHOLD
 
 _NUMBERS = " UNION ALL ".join(
-    f"SELECT sample_id, project_name, '{name}' AS column_name, {name}::DOUBLE AS value FROM sample_archive"
+    f"SELECT sample_id, project_name, '{name}' AS column_name, {name}::DOUBLE AS value FROM {ARCHIVE}"
     for name in IDS + MEASURES
 )
 _FINITE_NUMBERS = f"(SELECT * FROM ({_NUMBERS}) WHERE isfinite(value))"

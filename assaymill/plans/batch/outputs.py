@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaymill.plans.batch.gates import FAILURES_SCHEMA
 from assaymill.plans.batch.summary import SUMMARY_SCHEMA
 from assaymill.sources.datasets import read_csv, write_csv, write_parquet
-from assaymill.sources.filesystem import is_complete, read_note, write_note
+from assaymill.sources.filesystem import is_complete, read_head, write_note
 from assaymill.sources.workspace import new_folder
 from assaymill.study import JOINED, MERGED
 
@@ -63,7 +63,7 @@ class OutputFolder:
         write_note(self.spark, f"{self.folder}/{_STATE_FILE}", _PUBLISHED)
 
     def is_published(self) -> bool:
-        return read_note(self.spark, f"{self.folder}/{_STATE_FILE}") == _PUBLISHED
+        return read_head(self.spark, f"{self.folder}/{_STATE_FILE}").decode() == _PUBLISHED
 
     def read(self, name: str) -> DataFrame:
         """An output, or ``IncompleteOutput`` if it cannot be trusted."""

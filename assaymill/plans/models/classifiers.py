@@ -48,7 +48,7 @@ def with_failure_probability(samples: DataFrame, label: Column) -> DataFrame:
     required = F.when(threshold > 1, threshold / 100).otherwise(threshold)
     features = {"_quality": on_scale, "_squared": on_scale * on_scale, "_too_low": (quality < required).cast("double")}
     usable = samples.where(is_finite(quality) & is_finite(threshold)).withColumns(features)
-    rated = with_probability(usable, "failure_probability", label, list(features), ["type"], _TYPE_PENALTY)
+    rated = with_probability(usable, "failure_probability", label, list(features), "type", _TYPE_PENALTY)
     return rated.fillna({"failure_probability": 0.0}).drop(*features)
 
 

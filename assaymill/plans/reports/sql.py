@@ -1,12 +1,12 @@
 """The results of the standing reports, stated in DuckDB SQL."""
 
-from assaymill.functions.sql import stripped
+from assaymill.functions.sql import lower_case, stripped
 from assaymill.plans.analysis.sql import EXTREME_VALUES
 from assaymill.plans.batch.sql import BATCH_STEPS, JOIN_STEPS
 from assaymill.plans.sql import ARCHIVE, CODES, RUN_DATE, SUMMARY_FIGURES, cells
 from assaymill.study import REGISTRATIONS, THRESHOLD
 
-_DATED_ARCHIVE = f"(SELECT *, {RUN_DATE} AS run_date FROM sample_archive)"
+_DATED_ARCHIVE = f"(SELECT *, {RUN_DATE} AS run_date FROM {ARCHIVE})"
 
 SUMMARY_ROLLUP = f"""
 SELECT 'cohort' AS summary_level, {CODES}, {SUMMARY_FIGURES} FROM {ARCHIVE} GROUP BY ALL
@@ -39,7 +39,7 @@ GROUP BY ALL
 
 TOP_FAIL_REASONS = f"""
 WITH reasons AS (
-    SELECT project_code, lower({stripped("fail_reason")}) AS reason, count(*) AS failed_samples
+    SELECT project_code, {lower_case(stripped("fail_reason"))} AS reason, count(*) AS failed_samples
     FROM sample_archive WHERE sample_status = 'Failed' GROUP BY ALL
 ),
 shares AS (
@@ -98,7 +98,7 @@ GROUP BY ALL
 DETECTION_DRIFT = f"""
 WITH {BATCH_STEPS},
 pooled AS (
-    SELECT project_code, detection_value, 1 AS is_archived, 0 AS is_current FROM sample_archive
+    SELECT project_code, detection_value, 1 AS is_archived, 0 AS is_current FROM {ARCHIVE}
     UNION ALL SELECT project_code, detection_value, 0, 1 FROM published
 ),
 gaps AS (
@@ -113,14 +113,14 @@ SELECT project_code, sum(is_archived)::BIGINT AS archive_count, sum(is_current):
 FROM gaps GROUP BY project_code HAVING archive_count > 0 AND current_count > 0
 """
 
-CUTOFF_CURVE = """
+CUTOFF_CURVE = f"""
 WITH counted AS (
     SELECT DISTINCT detection_value AS cutoff,
            count(*) FILTER (cancer_detected = 'Yes') OVER from_top AS true_positives,
            count(*) FILTER (cancer_detected = 'No') OVER from_top AS false_positives,
            count(*) FILTER (cancer_detected = 'Yes') OVER () AS positives,
            count(*) FILTER (cancer_detected = 'No') OVER () AS negatives
-    FROM sample_archive WHERE isfinite(detection_value) AND cancer_detected IN ('Yes', 'No')
+    FROM {ARCHIVE} WHERE isfinite(detection_value) AND cancer_detected IN ('Yes', 'No')
     WINDOW from_top AS (ORDER BY detection_value DESC)
 )
 SELECT cutoff, true_positives, false_positives, true_positives / nullif(positives, 0) AS sensitivity,

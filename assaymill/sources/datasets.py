@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from assaymill.functions.csv_text import has_more_fields
 from assaymill.functions.inference import cell_kind, inferred_type
 from assaymill.functions.numbers import to_integer, to_number
 from assaymill.operators.cleaning import null_missing_marks, null_nans
+from assaymill.sources.filesystem import read_head
 from assaymill.sources.workspace import observed
 
 log = logging.getLogger(__name__)
@@ -21,6 +23,7 @@ log = logging.getLogger(__name__)
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -52,9 +55,11 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     A short record is filled up with nulls. A record with surplus fields, or a part file with another
     header, fails the job, since values would otherwise be lost or land in the wrong column.
     """
-    header = read_csv(spark, path, None).schema
+    options = {"lineSep": "\r\n"} if _has_crlf_records(spark, path) else {}
+    header = read_csv(spark, path, None, **options).schema
     with_ragged = StructType([*header, StructField(_RAGGED_RECORD, StringType())])
-    records = read_csv(spark, path, with_ragged, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED_RECORD)
+    options |= {"enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED_RECORD}
+    records = read_csv(spark, path, with_ragged, **options)
     # Spark refuses a scan of the ragged text alone, so the message also reads a real column.
     complaint = F.concat_ws(
         " ", F.lit(f"A record of {path} has more fields than the header. It starts:"), column(header[0].name)
@@ -63,6 +68,14 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return null_missing_marks(records.where(fits == 1).drop(_RAGGED_RECORD))
 
 
+def _has_crlf_records(spark: SparkSession, path: str) -> bool:
+    """Whether the first records all end in CRLF. Left to detect that itself, Spark turns quoted CRLF into LF."""
+    files = spark.read.text(path).inputFiles()
+    head = read_head(spark, unquote(min(files))) if files else b""
+    outside_quotes = b"".join(head.split(b'"')[::2])
+    return outside_quotes.count(b"\n") == outside_quotes.count(b"\r\n") > 0
+
+
 def infer_types(text: DataFrame) -> DataFrame:
     """Give each text column the type that all of its values allow. Costs one aggregating pass."""
     types = text.agg(*(inferred_type(F.bit_or(cell_kind(column(name)))) for name in text.columns)).first()

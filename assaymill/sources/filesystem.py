@@ -13,7 +13,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -48,13 +48,13 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The content of a short text file, or None if there is no such file."""
+def read_head(spark: SparkSession, path: str, size: int = 16_384) -> bytes:
+    """The first ``size`` bytes of a file; none if there is no such file."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return None
+        return b""
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()
