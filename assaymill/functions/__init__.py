@@ -1 +1,6 @@
-"""Column expressions that read hand-typed cells. All are built-in Spark functions and run in the JVM."""
+"""The rules for hand-typed cells, as Spark SQL expressions of built-in functions.
+
+Each function takes and returns SQL text, where a plain column name is the simplest argument. The text fits
+``selectExpr``, ``where``, ``F.expr``, SQL lambdas and an analyst's own query alike. It also reaches the JVM in
+one call, where a tree of ``Column`` objects takes a dozen calls per node.
+"""

@@ -1,9 +1,7 @@
-"""Addressing columns whose names come from the data."""
+"""Putting names and values that come from the data safely into SQL, and finding columns by type."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
@@ -11,12 +9,19 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, so that dots, spaces and backticks in it are plain text."""
-    return "`" + name.replace("`", "``") + "`"
+    identifier = "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({literals(identifier)})" if "${" in name else identifier
+
+
+def literals(*texts: str) -> str:
+    """``texts`` as SQL string literals, separated by commas. Spark does not expand a ``${variable}`` in them."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)
 
 
-def column(name: str) -> Column:
-    """The column that has exactly this name."""
-    return F.col(quoted(name))
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the given names, for ``agg`` and ``select``."""
+    return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -31,8 +36,3 @@ def floating_columns(df: DataFrame) -> list[str]:
 
 def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-
-
-def fingerprint(names: Iterable[str]) -> Column:
-    """A 64-bit hash of the columns. Spark's hash skips nulls, so their places are hashed as well."""
-    return F.expr("xxhash64({})".format(", ".join(f"{name}, {name} IS NULL" for name in map(quoted, names))))

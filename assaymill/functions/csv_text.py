@@ -9,35 +9,35 @@ All quantifiers are possessive, so matching takes linear time and constant stack
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = r"(?:\A﻿)?+"
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
+# Most lines have no quote, and need not be taken field by field.
+_LINE = rf'\G{_BYTE_ORDER_MARK}([^"\r\n]*+|{_RECORD})(?:\r?\n|\z)'
+_ALL_QUOTES_CLOSE = rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z"
 
 
-def record_texts(content: Column) -> Column:
+def record_texts(content: str) -> str:
     """The text of each record, header included and empty lines left out. Null if a quote never closes."""
-    closed = ~content.contains('"') | content.rlike(rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z")
-    lines = F.regexp_extract_all(content, F.lit(rf"\G{_BYTE_ORDER_MARK}({_RECORD})(?:\r?\n|\z)"), 1)
-    return F.when(closed, F.array_remove(lines, ""))
+    return f"""CASE WHEN NOT contains({content}, '"') OR rlike({content}, r'{_ALL_QUOTES_CLOSE}')
+        THEN array_remove(regexp_extract_all({content}, r'{_LINE}', 1), '') END"""
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """The unquoted fields of one record."""
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, ","))
+    raw_fields = rf"regexp_extract_all(concat({record}, ','), r'\G({_FIELD}),', 1)"
+    unquoted_fields = f"transform({raw_fields}, raw -> {_unquote('raw')})"
+    return f"""if(contains({record}, '"'), {unquoted_fields}, split({record}, ','))"""
 
 
-def has_more_fields(record: Column, count: int) -> Column:
+def has_more_fields(record: str, count: int) -> str:
     """Whether one record has more than ``count`` fields."""
-    return record.rlike(rf"\A[\r\n]*+(?:{_FIELD},){{{count}}}+")
+    return rf"rlike({record}, r'\A[\r\n]*+(?:{_FIELD},){{{count}}}+')"
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def _unquote(field: str) -> str:
+    inside = rf"""replace(regexp_extract({field}, r'\A"({_INSIDE_QUOTES})', 1), '""', '"')"""
+    after = rf"regexp_replace({field}, r'\A{_QUOTED}', '')"
+    return f"""if(startswith({field}, '"'), concat({inside}, {after}), {field})"""

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _YEAR = r"(?!0000)[0-9]{4}"
 _ISO = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
 _DAY_FIRST = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z"
 
 
-def to_day(text: Column) -> Column:
+def to_day(text: str) -> str:
     """The day spelt ``2024-02-03`` or, day first, ``3/2/2024``. Other text and impossible days give null."""
-    year_first = F.when(text.rlike(_ISO), text).when(
-        text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
-    )
-    return year_first.try_cast("date")
+    return f"""try_cast(
+        CASE WHEN rlike({text}, r'{_ISO}') THEN {text}
+             WHEN rlike({text}, r'{_DAY_FIRST}') THEN regexp_replace({text}, r'{_DAY_FIRST}', '$3-$2-$1') END
+        AS DATE)"""

@@ -6,32 +6,33 @@ the same rule serves a distributed aggregate over a dataset and a fold over one
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from assaymill.functions.numbers import is_number, to_integer
+from assaymill.functions.numbers import is_number, to_integer, to_number
 
 _NULL, _INTEGER, _NUMBER, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
 
 
-def cell_kind(cell: Column) -> Column:
+def cell_kind(cell: str) -> str:
     """The bit that stands for what ``cell`` looks like."""
-    return (
-        F.when(cell.isNull(), _NULL)
-        .when(is_number(cell), F.when(to_integer(cell).isNull(), _NUMBER).otherwise(_INTEGER))
-        .when(cell.rlike(r"\A(?i:true|false)\z"), _BOOLEAN)
-        .otherwise(_TEXT)
-    )
+    return rf"""CASE
+        WHEN {cell} IS NULL THEN {_NULL}
+        WHEN {is_number(cell)} THEN if(contains({cell}, '.') OR {to_integer(cell)} IS NULL, {_NUMBER}, {_INTEGER})
+        WHEN octet_length({cell}) <= 5 AND rlike({cell}, r'\A(?i:true|false)\z') THEN {_BOOLEAN}
+        ELSE {_TEXT} END"""
 
 
-def inferred_type(kinds: Column) -> Column:
+def inferred_type(kinds: str) -> str:
     """The type name for the OR of a column's ``cell_kind`` bits.
 
     Integers with gaps and wholly null columns are doubles. A column without cells is text.
     """
-    return (
-        F.when(kinds == _INTEGER, "bigint")
-        .when(kinds.between(_NULL, _NULL | _INTEGER | _NUMBER), "double")
-        .when(kinds == _BOOLEAN, "boolean")
-        .otherwise("string")
-    )
+    return f"""CASE
+        WHEN {kinds} = {_INTEGER} THEN 'bigint'
+        WHEN {kinds} > 0 AND {kinds} <= {_NULL | _INTEGER | _NUMBER} THEN 'double'
+        WHEN {kinds} = {_BOOLEAN} THEN 'boolean'
+        ELSE 'string' END"""
+
+
+def to_inferred(text: str, type_name: str) -> str:
+    """``text`` in the type that ``inferred_type`` has named for its column."""
+    parsers = {"bigint": to_integer, "double": to_number}
+    return parsers[type_name](text) if type_name in parsers else f"CAST({text} AS {type_name})"

@@ -6,11 +6,6 @@ every cast here is given only the part of the text that a pattern has accepted.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from assaymill.functions.text import WHITE_SPACE
 
 
@@ -21,53 +16,61 @@ def _padded(pattern: str) -> str:
 _NUMBER = _padded(r"([+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?)))")
 _INTEGER = _padded(r"([+-]?[0-9]++)")
 _WHOLE = _padded(r"([+-]?[0-9]++)(?:\.0*+)?")
+# The spellings of nearly all cells. These are cast as they stand, which takes half the time.
+_PLAIN = {"DOUBLE": r"\A[0-9]++\.?+[0-9]*+\z", "BIGINT": r"\A[0-9]++\z"}
 
 
-def _parse(text: Column, pattern: str, data_type: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(data_type)
+def _parse(text: str, pattern: str, data_type: str) -> str:
+    return f"""try_cast(
+        CASE WHEN rlike({text}, r'{_PLAIN[data_type]}') THEN {text}
+             WHEN rlike({text}, r'{pattern}') THEN regexp_extract({text}, r'{pattern}', 1) END
+        AS {data_type})"""
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> str:
     """Whether ``text`` is a decimal number or an infinity, perhaps signed, padded or with an exponent."""
-    return text.rlike(_NUMBER)
+    return f"rlike({text}, r'{_NUMBER}')"
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> str:
     """``text`` as a double if ``is_number`` holds, else null."""
-    return _parse(text, _NUMBER, "double")
+    return _parse(text, _NUMBER, "DOUBLE")
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(text: str) -> str:
     """``text`` as a bigint if it is only a sign and digits that fit 64 bits, else null."""
-    return _parse(text, _INTEGER, "bigint")
+    return _parse(text, _INTEGER, "BIGINT")
 
 
-def to_whole_id(text: Column) -> Column:
+def to_whole_id(text: str) -> str:
     """Like ``to_integer``, but also accepts ``12.0``, which is how spreadsheets export ids."""
-    return _parse(text, _WHOLE, "bigint")
+    return _parse(text, _WHOLE, "BIGINT")
 
 
-def number_key(text: Column) -> Column:
-    """One spelling for all spellings of a number, such as ``0.5`` and ``5e-1``.
+def number_key(text: str) -> str:
+    """A value that is equal for all spellings of a number, such as ``0.5`` and ``5e-1``.
 
-    Ids keep all of their 64 bits, which a double would not.
+    It is the nearest double and, since a double holds only 15 digits, what that has rounded off a long id.
     """
-    as_double = to_number(text)
-    as_integer = F.when(as_double % 1 == 0, as_double.try_cast("bigint"))
-    return F.coalesce(F.coalesce(to_whole_id(text), as_integer).cast("string"), as_double.cast("string"))
+    whole = to_whole_id(text)
+    rounded_off = f"CASE WHEN octet_length({text}) > 15 THEN {whole} - try_cast(double({whole}) AS BIGINT) END"
+    return f"struct({to_number(text)} + 0D, coalesce({rounded_off}, 0))"
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN, which Spark sorts above infinity, and for infinities; null for null."""
-    return (value > -math.inf) & (value < math.inf)
+def is_finite(value: str) -> str:
+    """False for infinities and for NaN, which Spark sorts above them; null for null."""
+    return f"(abs(double({value})) < double('inf'))"
 
 
-def finite(value: Column) -> Column:
+def finite(value: str) -> str:
     """``value`` as a double if it is finite, else null."""
-    value = value.cast("double")
-    return F.when(is_finite(value), value)
+    return f"CASE WHEN {is_finite(value)} THEN double({value}) END"
+
+
+def unless_nan(value: str) -> str:
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def percentage(part: str, whole: str) -> str:
     """Unrounded, and null if ``whole`` is 0."""
-    return F.try_divide(part, whole) * 100
+    return f"(try_divide({part}, {whole}) * 100)"

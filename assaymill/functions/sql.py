@@ -6,14 +6,15 @@ scale. The tests hold the Spark jobs to those statements, which are built from t
 
 from __future__ import annotations
 
-from assaymill.functions.text import MISSING_MARKS_SQL
+from assaymill.functions.columns import literals
+from assaymill.functions.text import MISSING_MARKS
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _NUMBER = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)"
 
 
 def unless_missing(text: str) -> str:
-    return f"CASE WHEN {text} NOT IN ({MISSING_MARKS_SQL}) THEN {text} END"
+    return f"CASE WHEN {text} NOT IN ({literals(*MISSING_MARKS)}) THEN {text} END"
 
 
 def stripped(text: str) -> str:

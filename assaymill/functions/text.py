@@ -4,45 +4,43 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from assaymill.functions.columns import literals
 
 # The cell texts that mean "no value" in spreadsheet and statistics exports. Case and padding count.
 MISSING_MARKS = (
     "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
-MISSING_MARKS_SQL = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
+# The look-behind lets each run of white space be tried once, which keeps the search linear.
+_PADDING = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
+# A remark in a header field, such as a unit: the shortest parenthesised span within a line.
+_REMARK = r"\([^)\n]*\)"
+_WORD = r"[\p{L}\p{N}]+"
 
 
-def unless_missing(text: Column) -> Column:
+def unless_missing(text: str) -> str:
     """``text``, or null if it is a missing mark."""
-    return F.when(~F.array_contains(F.expr(f"array({MISSING_MARKS_SQL})"), text), text)
+    return f"CASE WHEN {text} NOT IN ({literals(*MISSING_MARKS)}) THEN {text} END"
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> str:
     """``text`` without leading and trailing Unicode white space; Spark's ``trim`` removes only spaces."""
-    # The look-behind lets each run of white space be tried once, which keeps the search linear.
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
-
+    return f"regexp_replace({text}, r'{_PADDING}', '')"
 
-def contains_keyword(text: Column, keyword: str) -> Column:
-    """Whether ``text`` holds ``keyword`` literally. Only the case of ASCII letters is ignored."""
-    return text.rlike("(?i)" + re.escape(keyword))
 
-
-# A remark in a header field, such as a unit: the shortest parenthesised span within a line.
-_REMARK = r"\([^)\n]*\)"
+def contains_keyword(text: str, keyword: str) -> str:
+    """Whether ``text`` holds the Python string ``keyword`` literally. Only the case of ASCII letters is ignored."""
+    return f"rlike({text}, {literals('(?i)' + re.escape(keyword))})"
 
 
-def header_name(field: Column) -> Column:
+def header_name(field: str) -> str:
     """The column name of a header field: its lower-cased words, remarks aside, joined by underscores."""
-    words = F.regexp_extract_all(F.regexp_replace(F.lower(field), _REMARK, ""), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_join(words, "_")
+    without_remarks = f"regexp_replace(lower({field}), r'{_REMARK}', '')"
+    return f"array_join(regexp_extract_all({without_remarks}, r'{_WORD}', 0), '_')"
 
 
-def normalized_name(field: str) -> str:
-    """``header_name`` for a header that is part of a schema rather than of the data."""
-    return "_".join(re.findall(r"[^\W_]+", re.sub(_REMARK, "", field.lower())))
+def normalized_name(header: str) -> str:
+    """What ``header_name`` gives, for a header that is a Python string because it is part of a schema."""
+    return "_".join(re.findall(r"[^\W_]+", re.sub(_REMARK, "", header.lower())))

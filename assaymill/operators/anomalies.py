@@ -12,16 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.functions.columns import column
+from assaymill.functions.columns import named, quoted
 from assaymill.functions.numbers import finite
 from assaymill.operators import isolation_trees
 from assaymill.operators.isolation_trees import Forest
 from assaymill.operators.joins import Lookup
 from assaymill.operators.quantiles import exact_quantiles, stacked_values
-from assaymill.session import TASK_ROWS
+from assaymill.session import TASK_ROWS, shuffle_partitions, spread
 from assaymill.sources.workspace import checkpoint
 
 # Tasks receive the tree code with their functions, so executors do not need this package installed.
@@ -38,7 +38,8 @@ class AnomalyModel:
 
     def flag(self, df: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``is_anomaly``. Needs no shuffle, and also works on streams."""
-        return _flag_above(df.withColumn("anomaly_score", _score(self.forest, self.features)), F.lit(self.cutoff))
+        scored = df.withColumn("anomaly_score", _score(self.forest, self.features))
+        return scored.selectExpr("*", _is_anomaly(f"{self.cutoff!r}D"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         stored = pa.table({"features": [list(self.features)], "cutoff": [self.cutoff], **self.forest.to_row()})
@@ -68,14 +69,15 @@ class IsolationForest:
 
     def fit(self, df: DataFrame) -> tuple[AnomalyModel, DataFrame]:
         """One model for all of ``df``, and ``df`` with that model's ``anomaly_score`` and ``is_anomaly``."""
-        rows = df.agg(F.sum(self._weight())).first()[0]
+        rows = df.selectExpr(f"sum({self.weight or 1})").first()[0]
         if not rows:
-            blank = AnomalyModel(self.features, Forest.grow(np.zeros((1, len(self.features))), 1, 1, self.seed), 0.5)
-            return blank, blank.flag(df)
-        forest = Forest.from_row(self._grow(df.withColumn("_group_rows", F.lit(rows)), []).toArrow())
-        scored = checkpoint(df.withColumn("anomaly_score", _score(forest, self.features)))
+            undecided = Forest.grow(np.zeros((1, len(self.features))), 1, 1, self.seed)
+            model = AnomalyModel(self.features, undecided, cutoff=0.5)
+            return model, model.flag(df)
+        forest = Forest.from_row(self._grow(df.selectExpr("*", f"{rows} AS _group_rows"), []).toArrow())
+        scored = checkpoint(spread(df).withColumn("anomaly_score", _score(forest, self.features)))
         cutoff = self._cutoffs(scored, []).first()["_cutoff"]
-        return AnomalyModel(self.features, forest, cutoff), _flag_above(scored, F.lit(cutoff))
+        return AnomalyModel(self.features, forest, cutoff), scored.selectExpr("*", _is_anomaly(f"{cutoff!r}D"))
 
     def flag_within(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
         """``df`` with ``anomaly_score`` and ``is_anomaly``, from a separate forest and cutoff per group.
@@ -83,59 +85,54 @@ class IsolationForest:
         There may be too many forests to broadcast. Each group is therefore cut into shards of at most
         about ``TASK_ROWS`` rows, and each shard meets one copy of its forest in a shuffle.
         """
-        shards = F.ceil(F.count("*") / TASK_ROWS.of(df.sparkSession))
-        groups = Lookup(df.groupBy(*by).agg(F.sum(self._weight()).alias("_group_rows"), shards.alias("_shards")), by)
-        sized = groups.join(df)
-        shard = F.pmod(self._row_hash(), F.col("_shards"))
-        rows = sized.select(*map(column, df.columns), *_points(self.features), shard.alias("_shard"))
-        forests = self._grow(sized, [*by, "_shards"]).withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))"))
-        kept, slots = df.columns, _slots(self.features)
-
-        def score(rows: pa.Table, forest: pa.Table) -> pa.Table:
-            scores = Forest.from_row(forest).score(np.column_stack([rows[slot].to_numpy() for slot in slots]))
-            return rows.select(kept).append_column("anomaly_score", [scores])
-
-        shard_pairs = rows.groupBy(*by, "_shard").cogroup(forests.groupBy(*by, "_shard"))
-        scored = checkpoint(shard_pairs.applyInArrow(score, f"{df.schema.toDDL()}, anomaly_score double"))
+        kept, points, shard_rows = df.columns, _points(self.features), TASK_ROWS.of(df.sparkSession)
+        sizes = named(_group_rows=f"sum({self.weight or 1})", _shards=f"ceil(count(*) / {shard_rows})")
+        sized = Lookup(df.groupBy(*by).agg(*sizes), by).join(df)
+        rows = sized.select(*map(quoted, kept), *named(**points, _shard=f"pmod({self._row_hash}, _shards)"))
+        forests = self._grow(sized, [*by, "_shards"]).selectExpr("*", "explode(sequence(0, _shards - 1)) AS _shard")
+
+        def score(shard: pa.Table, forest: pa.Table) -> pa.Table:
+            scores = Forest.from_row(forest).score(np.column_stack([shard[slot].to_numpy() for slot in points]))
+            return shard.select(kept).append_column("anomaly_score", [scores])
+
+        shards = _in_parallel(rows, [*by, "_shard"]).cogroup(_in_parallel(forests, [*by, "_shard"]))
+        scored = checkpoint(shards.applyInArrow(score, f"{df.schema.toDDL()}, anomaly_score double"))
         with_cutoffs = Lookup(self._cutoffs(scored, by), by).join(scored)
-        return _flag_above(with_cutoffs, F.col("_cutoff")).select(*map(column, scored.columns), "is_anomaly")
+        return with_cutoffs.selectExpr("* EXCEPT (_cutoff)", _is_anomaly("_cutoff"))
 
-    def _weight(self) -> Column:
-        return F.col(self.weight) if self.weight else F.lit(1)
-
-    def _row_hash(self) -> Column:
-        return F.xxhash64(F.lit(self.seed), *map(column, self.identity))
+    @property
+    def _row_hash(self) -> str:
+        return f"xxhash64({self.seed}, {', '.join(map(quoted, self.identity))})"
 
     def _grow(self, sized: DataFrame, by: Sequence[str]) -> DataFrame:
         """One forest per group, from a pool of about ``trees * sample_size`` of its ``_group_rows`` rows."""
-        trees, sample_size, seed, slots = self.trees, self.sample_size, self.seed, _slots(self.features)
-        rate = F.least(F.lit(1.0), F.lit(trees * sample_size) / F.col("_group_rows"))
-        uniform = F.shiftrightunsigned(self._row_hash(), 11) / 2.0**53
-        expected = self._weight() * rate
-        draws = F.floor(expected) + (uniform < expected % 1).cast("bigint")
-        pool = sized.select(*by, *_points(self.features), draws.alias("_draws")).where("_draws > 0")
-
-        def grow(pool: pa.Table) -> pa.Table:
-            pool = pool.sort_by([(slot, "ascending") for slot in slots])
-            points = np.column_stack([pool[slot].to_numpy() for slot in slots]).repeat(pool["_draws"], axis=0)
-            forest = Forest.grow(points, trees, sample_size, seed)
-            return pa.table({key: pool[key][:1] for key in by} | forest.to_row())
-
-        schema = ", ".join(filter(None, [sized.select(*by).schema.toDDL(), Forest.SCHEMA]))
-        return pool.groupBy(*by).applyInArrow(grow, schema)
+        trees, sample_size, seed, points = self.trees, self.sample_size, self.seed, _points(self.features)
+        expected = f"({self.weight or 1} * least(1D, {trees * sample_size} / _group_rows))"
+        draws = f"floor({expected}) + int(shiftrightunsigned({self._row_hash}, 11) / pow(2, 53) < {expected} % 1)"
+        pool = sized.select(*by, *named(**points, _draws=draws)).where("_draws > 0")
+
+        def grow(drawn: pa.Table) -> pa.Table:
+            drawn = drawn.sort_by([(slot, "ascending") for slot in points])
+            cells = np.column_stack([drawn[slot].to_numpy() for slot in points]).repeat(drawn["_draws"], axis=0)
+            return pa.table({key: drawn[key][:1] for key in by} | Forest.grow(cells, trees, sample_size, seed).to_row())
+
+        if not by:
+            return pool.groupBy().applyInArrow(grow, Forest.SCHEMA)
+        return _in_parallel(pool, by).applyInArrow(grow, f"{pool.select(*by).schema.toDDL()}, {Forest.SCHEMA}")
 
     def _cutoffs(self, scored: DataFrame, by: Sequence[str]) -> DataFrame:
-        scores = stacked_values(scored, ["anomaly_score"], [*by, *filter(None, [self.weight])])
+        scores = stacked_values(scored, ["anomaly_score"], [*by, self.weight] if self.weight else by)
         cutoffs = exact_quantiles(scores, [*by, "column_name"], {"_cutoff": 1 - self.contamination}, self.weight)
         return cutoffs.select(*by, "_cutoff")
 
 
-def _slots(features: Sequence[str]) -> list[str]:
-    return [f"_feature{position}" for position in range(len(features))]
+def _points(features: Sequence[str]) -> dict[str, str]:
+    return {f"_feature{at}": f"coalesce({finite(quoted(name))}, 0)" for at, name in enumerate(features)}
 
 
-def _points(features: Sequence[str]) -> list[Column]:
-    return [F.coalesce(finite(column(name)), F.lit(0.0)).alias(slot) for name, slot in zip(features, _slots(features))]
+def _in_parallel(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group over all shuffle partitions. Left to itself, Spark would merge groups that are small but costly."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys).groupBy(*keys)
 
 
 def _score(forest: Forest, features: Sequence[str]) -> Column:
@@ -145,8 +142,8 @@ def _score(forest: Forest, features: Sequence[str]) -> Column:
     def anomaly_score(*cells: pa.Array) -> pa.Array:
         return pa.array(forest.score(np.column_stack([feature.to_numpy() for feature in cells])))
 
-    return anomaly_score(*_points(features))
+    return anomaly_score(*map(F.expr, _points(features).values()))
 
 
-def _flag_above(scored: DataFrame, cutoff: Column) -> DataFrame:
-    return scored.withColumn("is_anomaly", F.col("anomaly_score") > cutoff)
+def _is_anomaly(cutoff: str) -> str:
+    return f"anomaly_score > {cutoff} AS is_anomaly"

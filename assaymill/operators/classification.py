@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.columns import quoted
+from assaymill.functions.columns import named, quoted
 from assaymill.sources.workspace import measured_checkpoint
 
 # Categories are hashed, so the model has at most this many weights for them however many there are.
@@ -17,9 +17,9 @@ _CATEGORY_SLOTS = 512
 
 
 def with_probability(
-    df: DataFrame, name: str, label: Column, numbers: Sequence[str], category: str | None = None, penalty: float = 0.0
+    df: DataFrame, name: str, label: str, numbers: Sequence[str], category: str | None = None, penalty: float = 0.0
 ) -> DataFrame:
-    """Learn from the rows whose boolean ``label`` is not null, and add every row's probability as ``name``.
+    """Learn from the rows where the SQL condition ``label`` is not null, and add every row's probability as ``name``.
 
     The features are the finite ``numbers`` and the text ``category``, whose unseen values have no effect.
     ``penalty`` is the strength of L2 regularization. Unless both labels occur, the probability is the share
@@ -28,16 +28,14 @@ def with_probability(
     terms = [quoted(number) for number in numbers]
     slot = f"pmod(hash({quoted(category)}), {_CATEGORY_SLOTS})" if category else "CAST(NULL AS INT)"
     # Equal examples are tallied, so each step of the optimizer reads fewer rows than the table has.
-    tally = df.where(label.isNotNull()).groupBy(*terms, F.expr(slot).alias("slot"), label.alias("label")).count()
-    examples, seen = measured_checkpoint(
-        tally, share=F.expr("sum(int(label) * count) / sum(count)"), slots=F.collect_set("slot")
-    )
+    tally = df.where(f"({label}) IS NOT NULL").groupBy(*terms, *named(slot=slot, label=f"double({label})")).count()
+    examples, seen = measured_checkpoint(tally, share="sum(label * count) / sum(count)", slots="collect_set(slot)")
     if seen["share"] in (None, 0.0, 1.0):
         return df.withColumn(name, F.lit(seen["share"]).cast("double"))
 
     slots = sorted(seen["slots"])
     features = F.expr("array({})".format(", ".join([*terms, *(f"double(slot = {used})" for used in slots)])))
-    training = examples.select(array_to_vector(features).alias("features"), F.expr("double(label) AS label"), "count")
+    training = examples.select(array_to_vector(features).alias("features"), "label", "count")
     model = LogisticRegression(weightCol="count", regParam=penalty).fit(training)
 
     # Scoring is plain arithmetic in generated code, with no vector built per row.

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from assaymill.functions.columns import column, floating_columns, quoted, text_columns
-from assaymill.functions.numbers import is_finite
-from assaymill.functions.text import MISSING_MARKS_SQL, normalized_name
+from assaymill.functions.columns import floating_columns, quoted, text_columns
+from assaymill.functions.numbers import is_finite, unless_nan
+from assaymill.functions.text import normalized_name, unless_missing
+
+
+def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for SQL text: replace the named columns in place, and add those that are new."""
+    columns = {name: quoted(name) for name in df.columns}
+    return df.selectExpr(*(columns | {name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()}).values())
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -25,23 +30,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 def null_missing_marks(df: DataFrame) -> DataFrame:
     """Turn the missing marks of every text column into null."""
-    return _rewrite(df, text_columns(df), f"CASE WHEN {{0}} NOT IN ({MISSING_MARKS_SQL}) THEN {{0}} END")
+    return with_expressions(df, {name: unless_missing(quoted(name)) for name in text_columns(df)})
 
 
 def null_nans(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would count NaN as a value, and as greater than every number."""
-    return _rewrite(df, floating_columns(df), "CASE WHEN NOT isnan({0}) THEN {0} END")
+    return with_expressions(df, {name: unless_nan(quoted(name)) for name in floating_columns(df)})
 
 
 def zero_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace null, NaN and infinities in numeric ``columns`` with 0, keeping their types."""
-    usable = {name: F.when(is_finite(column(name).cast("double")), column(name)) for name in columns}
-    return df.withColumns(
-        {name: value.otherwise(F.lit(0).cast(df.schema[name].dataType)) for name, value in usable.items()}
-    )
-
-
-def _rewrite(df: DataFrame, columns: Sequence[str], template: str) -> DataFrame:
-    """Apply a SQL template to each of ``columns``, all in one projection."""
-    rewritten = {name: f"{template.format(quoted(name))} AS {quoted(name)}" for name in columns}
-    return df.selectExpr(*(rewritten.get(name, quoted(name)) for name in df.columns))
+    """Replace null, NaN and infinities in the numeric ``columns`` with 0, keeping their types."""
+    return with_expressions(df, {name: f"if({is_finite(quoted(name))}, {quoted(name)}, 0Y)" for name in columns})

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.columns import column, numeric_columns, quoted, text_columns
+from assaymill.functions.columns import named, numeric_columns, quoted, text_columns
 from assaymill.functions.numbers import is_finite
 from assaymill.operators.ordered import running_totals
 from assaymill.operators.quantiles import finite_values
+from assaymill.session import no_rows
 
 
 def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
@@ -19,78 +20,76 @@ def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int =
     A bin holds its start but not its end, except that the last holds both. A constant column spans half a
     unit to either side. ``columns`` defaults to all numeric columns.
     """
+    if bins < 1:
+        raise ValueError("A histogram needs at least one bin.")
     values = finite_values(df, numeric_columns(df) if columns is None else columns)
-    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    extents = values.groupBy("column_name").agg(
-        (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
-    )
-    starts = F.expr(f"transform(sequence(0, {bins - 1}), bin -> low + bin * ((high - low) / {bins}))")
+    margin = "if(min(value) = max(value), 0.5D, 0D)"
+    extents = values.groupBy("column_name").agg(*named(low=f"min(value) - {margin}", high=f"max(value) + {margin}"))
+    starts = ", ".join(f"low + {number} * ((high - low) / {bins})" for number in range(bins))
     # One row per column, so this broadcast is bounded by the schema.
-    edges = F.broadcast(extents.select("column_name", F.array_append(starts, F.col("high")).alias("edges")))
-    # Dividing by the bin width would round some values across an edge, so they are compared with the edges.
-    edges_passed = " + ".join(["0", *(f"int(value >= edges[{edge}])" for edge in range(1, bins))])
-    filled = values.join(edges, "column_name").groupBy("column_name", F.expr(edges_passed).alias("bin")).count()
-    all_bins = edges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return all_bins.join(F.broadcast(filled), ["column_name", "bin"], "left").selectExpr(
-        "column_name", "bin", "edges[bin] AS bin_start", "edges[bin + 1] AS bin_end", "coalesce(count, 0) AS row_count"
+    edges = F.broadcast(extents.selectExpr("column_name", f"array({starts}, high) AS edges"))
+    # Dividing by the bin width would carry some values across an edge, so they are compared with the edges.
+    from_edge = [f"count_if(value >= edges[{number}])" for number in range(bins)]
+    counted = values.join(edges, "column_name").groupBy("column_name", "edges").agg(
+        *named(from_edge=f"array({', '.join(from_edge)}, 0)")
+    )
+    return counted.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
+        "column_name",
+        "bin",
+        "edges[bin] AS bin_start",
+        "edges[bin + 1] AS bin_end",
+        "from_edge[bin] - from_edge[bin + 1] AS row_count",
     )
 
 
 def count_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows per column and non-null value: the histogram of text. ``columns`` defaults to all text columns."""
-    return stacked_texts(df, text_columns(df) if columns is None else columns).groupBy(
-        "column_name", "column_value"
-    ).agg(F.count("*").alias("row_count"))
+    cells = stacked_texts(df, text_columns(df) if columns is None else columns)
+    return cells.groupBy("column_name", "column_value").agg(*named(row_count="count(*)"))
 
 
 def stacked_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null cells of ``columns`` in long form: ``column_name`` and, as text, ``column_value``."""
-    texts = df.select(*(column(name).cast("string").alias(name) for name in columns))
-    return texts.unpivot([], list(map(quoted, columns)), "column_name", "column_value").dropna()
-
-
-def _cumulative_counts(df: DataFrame, measure: str, in_first: Column, by: Sequence[str]) -> DataFrame:
-    """Per group and finite value, how many rows of the ``first`` and ``second`` class are at or below it."""
-    tally = (
-        df.where(is_finite(column(measure)))
-        .groupBy(*by, column(measure).alias("value"))
-        .agg(F.count_if(in_first).alias("first"), F.count_if(~in_first).alias("second"))
-    )
-    return running_totals(tally, by, "value", ["first", "second"])
+    if not columns:
+        return no_rows(df.sparkSession, "column_name string, column_value string")
+    texts = named(**{name: f"string({quoted(name)})" for name in columns})
+    return df.unpivot([], texts, "column_name", "column_value").dropna()
 
 
-def cutoff_curve(df: DataFrame, score: str, is_positive: Column, by: Sequence[str] = ()) -> DataFrame:
+def cutoff_curve(df: DataFrame, score: str, is_positive: str, by: Sequence[str] = ()) -> DataFrame:
     """The exact ROC curve: what calling "score at or above the cutoff" positive gives, for every score."""
-    counts = _cumulative_counts(df, score, is_positive, by)
-    true_positives = F.expr("total_first - running_first + first")
-    true_negatives = F.expr("running_second - second")
-    return counts.select(
+    return _cumulative_counts(df, score, is_positive, by).selectExpr(
         *by,
-        F.col("value").alias("cutoff"),
-        true_positives.alias("true_positives"),
-        (F.col("total_second") - true_negatives).alias("false_positives"),
-        F.try_divide(true_positives, "total_first").alias("sensitivity"),
-        F.try_divide(true_negatives, "total_second").alias("specificity"),
+        "value AS cutoff",
+        "total_first - running_first + first AS true_positives",
+        "total_second - running_second + second AS false_positives",
+        "try_divide(true_positives, total_first) AS sensitivity",
+        "try_divide(total_second - false_positives, total_second) AS specificity",
     )
 
 
-def area_under_roc(df: DataFrame, score: str, is_positive: Column, by: Sequence[str] = ()) -> DataFrame:
+def area_under_roc(df: DataFrame, score: str, is_positive: str, by: Sequence[str] = ()) -> DataFrame:
     """``auc``: the chance that a positive row outscores a negative one, ties counting half."""
-    wins = F.expr("sum(first * (running_second - second / 2))")
-    pairs = F.expr("double(sum(first)) * sum(second)")
-    return _cumulative_counts(df, score, is_positive, by).groupBy(*by).agg(F.try_divide(wins, pairs).alias("auc"))
+    auc = "try_divide(sum(first * (running_second - second / 2)), double(sum(first)) * sum(second))"
+    return _cumulative_counts(df, score, is_positive, by).groupBy(*by).agg(*named(auc=auc))
 
 
 def compare_distributions(first: DataFrame, second: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
     """Per group with finite values on both sides: counts, means and the Kolmogorov-Smirnov ``max_gap``."""
-    pooled = first.select(*by, column(measure), F.lit(True).alias("_first")).unionByName(
-        second.select(*by, column(measure), F.lit(False).alias("_first"))
-    )
-    counts = _cumulative_counts(pooled, measure, F.col("_first"), by).where("total_first > 0 AND total_second > 0")
-    return counts.groupBy(*by).agg(
-        F.expr("sum(first) AS first_count"),
-        F.expr("sum(second) AS second_count"),
-        F.expr("sum(value * first) / sum(first) AS first_mean"),
-        F.expr("sum(value * second) / sum(second) AS second_mean"),
-        F.expr("max(abs(running_first / total_first - running_second / total_second)) AS max_gap"),
+    pooled = first.selectExpr(*by, measure, "true AS _first").union(second.selectExpr(*by, measure, "false"))
+    counts = _cumulative_counts(pooled, measure, "_first", by).where("total_first > 0 AND total_second > 0")
+    figures = named(
+        first_count="sum(first)",
+        second_count="sum(second)",
+        first_mean="sum(value * first) / sum(first)",
+        second_mean="sum(value * second) / sum(second)",
+        max_gap="max(abs(running_first / total_first - running_second / total_second))",
     )
+    return counts.groupBy(*by).agg(*figures)
+
+
+def _cumulative_counts(df: DataFrame, measure: str, in_first: str, by: Sequence[str]) -> DataFrame:
+    """Per group and finite value, how many rows of the ``first`` and ``second`` class are at or below it."""
+    values = df.where(is_finite(measure)).groupBy(*by, *named(value=measure))
+    tally = values.agg(*named(first=f"count_if({in_first})", second=f"count_if(NOT ({in_first}))"))
+    return running_totals(tally, by, "value", ["first", "second"])

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.operators.joins import Lookup
 from assaymill.sources.workspace import checkpoint
 
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node > parent")
     while True:
         edges = checkpoint(_shortcut(edges.distinct()))
-        neighbourhoods = Lookup(_neighbourhoods(edges), ["center"], unsettled=F.count_if(~F.col("settled")))
+        neighbourhoods = Lookup(_neighbourhoods(edges), ["center"], unsettled="count_if(NOT settled)")
         if not neighbourhoods.metrics["unsettled"]:
             return neighbourhoods.table.selectExpr("center AS node", "least AS component")
         large_star = neighbourhoods.join(edges.withColumnRenamed("parent", "center"))
@@ -41,11 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Per node: the least of itself and its neighbours, and whether it is the root or a leaf of a star."""
     ends = edges.selectExpr("stack(2, node, parent, parent, null) AS (center, parent)")
-    is_root = F.count("parent") == 0
-    is_leaf = (F.count("parent") == F.count("*")) & (F.min("parent") == F.max("parent"))
-    return ends.groupBy("center").agg(
-        F.coalesce(F.min("parent"), "center").alias("least"), (is_root | is_leaf).alias("settled")
-    )
+    is_root, is_leaf = "count(parent) = 0", "count(parent) = count(*) AND min(parent) = max(parent)"
+    return ends.groupBy("center").agg(*named(least="coalesce(min(parent), center)", settled=f"{is_root} OR {is_leaf}"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

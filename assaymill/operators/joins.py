@@ -1,15 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows, and joins with checked keys."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from assaymill.functions.columns import column, quoted
+from assaymill.functions.columns import quoted
 from assaymill.session import BROADCAST_BYTES, TASK_ROWS, run_together
 from assaymill.sources.workspace import measured_checkpoint
 
@@ -25,92 +25,88 @@ class Lookup:
 
     The table is computed once, checkpointed and measured. Within ``BROADCAST_BYTES`` it is broadcast and
     the large side does not move. Beyond that, both sides are shuffled, and the large side's hot keys are
-    salted over many tasks.
+    salted over many tasks. As in ``groupBy``, null is a key like any other.
 
-    ``metrics`` are aggregates over the table. They cost no pass of their own, and their values are in
+    ``metrics`` are SQL aggregates over the table. They cost no pass of their own, and their values are in
     ``self.metrics`` beside the number of ``rows``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: str) -> None:
         self.keys = list(keys)
-        self.table, self.metrics = measured_checkpoint(table, bytes=F.sum(_row_bytes(table)), **metrics)
+        self.table, self.metrics = measured_checkpoint(table, bytes=f"sum({_row_bytes(table)})", **metrics)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts``, on the left, to the table. ``how`` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot serve a {how} join.")
         if (self.metrics["bytes"] or 0) <= BROADCAST_BYTES.of(facts.sparkSession):
-            return facts.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(facts, self.table, self.keys, how)
-
-
-def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads the hot keys of ``facts`` over many tasks, each with a copy of their partners."""
-    salts = _salts_per_key(facts, keys)
-    salted = facts.withColumn("_salt", _draw_salt(facts, salts))
-    copied = other.withColumn("_salt", _every_salt(salts))
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+            return _join_groups(facts, self.table.hint("broadcast"), self.keys, how)
+        salts = _salts_per_key(facts, self.keys)
+        salted = facts.selectExpr("*", f"{_draw_salt(facts, salts)} AS _salt")
+        copied = self.table.selectExpr("*", f"{_every_salt(salts)} AS _salt")
+        return _join_groups(salted, copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def band_join(left: DataFrame, right: DataFrame, keys: Sequence[str], position: str, reach: int) -> DataFrame:
-    """The pairs with equal ``keys`` whose integer ``position`` differs by at most ``reach``, without it.
+    """The pairs with equal ``keys`` whose integer ``position`` differs by at most ``reach``, without that column.
 
     Positions are cut into stretches of twice the reach, and a row meets only the two stretches that its
     partners can lie in. Rows of one key that lie far apart are therefore never compared, and keys that are
     hot on either side are salted as well.
     """
 
-    def stretch(shift: int) -> Column:
-        shifted = f"({quoted(position)} + {shift})"
-        return F.expr(f"{shifted} - pmod({shifted}, {2 * reach})")
+    def stretch(shift: int) -> str:
+        return f"{position} + {shift} - pmod({position} + {shift}, {2 * reach})"
 
     left_salts, right_salts = run_together(
         left.sparkSession, partial(_salts_per_key, left, keys), partial(_salts_per_key, right, keys)
     )
-    left = (
-        left.withColumns({"_stretch": stretch(0), "_left_salt": _draw_salt(left, left_salts)})
-        .withColumn("_right_salt", _every_salt(right_salts))
-        .withColumnRenamed(position, "_left_position")
-    )
-    right = (
-        right.withColumn("_right_salt", _draw_salt(right, right_salts))
-        .withColumn("_left_salt", _every_salt(left_salts))
-        .withColumn("_stretch", F.explode(F.array(stretch(-reach), stretch(reach))))
-    )
-    helpers = ["_stretch", "_left_salt", "_right_salt"]
-    near = left.join(right, [*keys, *helpers]).where(F.abs(F.col("_left_position") - column(position)) <= reach)
-    return near.drop(*helpers, "_left_position", position)
+    left = left.selectExpr("*", f"{stretch(0)} AS _stretch", f"{_draw_salt(left, left_salts)} AS _left_salt")
+    left = left.selectExpr("*", f"{_every_salt(right_salts)} AS _right_salt").withColumnRenamed(position, "_position")
+    right = right.selectExpr("*", f"{_draw_salt(right, right_salts)} AS _right_salt")
+    right = right.selectExpr("*", f"{_every_salt(left_salts)} AS _left_salt")
+    right = right.selectExpr("*", f"explode(array({stretch(-reach)}, {stretch(reach)})) AS _stretch")
+    cell = ["_stretch", "_left_salt", "_right_salt"]
+    near = left.join(right, [*keys, *cell]).where(f"abs(_position - {position}) <= {reach}")
+    return near.drop(*cell, "_position", position)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``frames``, by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
 
+def _join_groups(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join on ``keys`` in which null matches null."""
+    aliases = {key: f"_key{position}" for position, key in enumerate(keys)}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return facts.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
-def _salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column:
+
+def _salts_per_key(df: DataFrame, keys: Sequence[str]) -> str:
     """Over how many tasks to spread a key: many if it is hot in ``df``, else one. Costs a pass over the keys."""
-    key_hash = F.xxhash64(*keys)
-    sampled = df.sample(_HOT_SAMPLE, seed=0).select(key_hash.alias("key"))
-    frequent = sampled.selectExpr(f"inline(approx_top_k(key, {_MOST_HOT_KEYS}, {10 * _MOST_HOT_KEYS}))")
-    salts = F.least(F.ceil(F.col("count") / _HOT_SAMPLE / TASK_ROWS.of(df.sparkSession)), F.lit(_MOST_SALTS))
-    hot = frequent.select("item", salts.alias("salts")).where("salts > 1").take(_MOST_HOT_KEYS)
+    key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    sampled = df.select(*keys).sample(_HOT_SAMPLE, seed=0)
+    frequent = sampled.selectExpr(f"inline(approx_top_k({key_hash}, {_MOST_HOT_KEYS}, {10 * _MOST_HOT_KEYS}))")
+    tasks = f"least(ceil(count / {_HOT_SAMPLE * TASK_ROWS.of(df.sparkSession)}D), {_MOST_SALTS})"
+    hot = frequent.selectExpr("item", f"{tasks} AS salts").where("salts > 1").take(_MOST_HOT_KEYS)
     if not hot:
-        return F.lit(1)
-    by_hash = F.expr("map({})".format(", ".join(f"{item}L, {salts}" for item, salts in hot)))
-    return F.when(key_hash.isin([item for item, _ in hot]), by_hash[key_hash]).otherwise(1)
+        return "1"
+    hashes, salts = (", ".join(map(str, values)) for values in zip(*hot))
+    return f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({salts}))[{key_hash}], 1)"
 
 
-def _draw_salt(df: DataFrame, salts: Column) -> Column:
+def _draw_salt(df: DataFrame, salts: str) -> str:
     """Unlike ``rand``, content and partition give a row the same salt when a lost task runs again."""
-    return F.pmod(F.hash(F.spark_partition_id(), *map(quoted, df.columns)), salts)
+    return "0" if salts == "1" else f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, df.columns))}), {salts})"
 
 
-def _every_salt(salts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), salts - 1))
+def _every_salt(salts: str) -> str:
+    return "0" if salts == "1" else f"explode(sequence(0, {salts} - 1))"
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def _row_bytes(df: DataFrame) -> str:
     """About the memory that a row takes in a hash table."""
     variable = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
-    lengths = [f"coalesce(octet_length(CAST({name} AS STRING)), 0)" for name in variable]
-    return F.expr(" + ".join([f"{32 + 8 * len(df.columns)}L", *lengths]))
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``frames``, by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in variable]
+    return " + ".join([f"{32 + 8 * len(df.columns)}L", *lengths])

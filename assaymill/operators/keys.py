@@ -6,47 +6,63 @@ key sends only one row per task into the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from assaymill.functions.columns import quoted
+from assaymill.functions.columns import named, quoted
+from assaymill.operators.joins import union_all
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Each row that occurs more than once, with its number of ``surplus_copies``. Nulls are equal."""
-    copies = df.groupBy(*map(quoted, df.columns)).agg((F.count("*") - 1).alias("surplus_copies"))
-    return copies.where(F.col("surplus_copies") > 0)
+    return df.groupBy(*map(quoted, df.columns)).agg(*named(surplus_copies="count(*) - 1")).where("surplus_copies > 0")
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key that several rows share, with their number as ``versions``."""
-    return df.groupBy(*keys).agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
+    return df.groupBy(*keys).agg(*named(versions="count(*)")).where("versions > 1")
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str], count_as: str) -> DataFrame:
     """One row per key, and the number of rows the key has. The row is meaningful where that number is 1."""
-    row = F.struct(*_other_columns(df, keys))
-    counted = df.groupBy(*keys).agg(F.min(row).alias("_row"), F.count("*").alias(count_as))
+    counted = df.groupBy(*keys).agg(*named(_row=f"min({_row(df, without=keys)})", **{count_as: "count(*)"}))
     return counted.select(*keys, "_row.*", count_as)
 
 
+def line_up(tables: Mapping[str, DataFrame], keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    """What each of the named tables holds under each key: the check behind a one-to-one join, in one shuffle.
+
+    Per key and table, ``<name>_rows`` counts the rows, ``<name>_disputed`` says whether any two of them differ,
+    and the struct ``<name>`` is one of them, or null. Each of the boolean ``flags`` holds if it does in any row.
+    """
+    tagged = union_all(
+        rows.selectExpr(*keys, *flags, f"{_row(rows, without=[*keys, *flags])} AS {name}")
+        for name, rows in tables.items()
+    )
+    figures = {flag: f"bool_or({flag})" for flag in flags}
+    for name in tables:
+        figures[name] = f"min({name})"
+        figures[f"{name}_rows"] = f"count({name})"
+        figures[f"{name}_disputed"] = f"NOT min({name}) <=> max({name})"
+    return tagged.groupBy(*keys).agg(*named(**figures))
+
+
 def undisputed_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of each key whose rows are all equal. Needs one shuffle, where distinct and count need two."""
-    row = F.struct(*_other_columns(df, keys))
-    bounds = df.groupBy(*keys).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
-    return bounds.where(F.col("_least").eqNullSafe(F.col("_greatest"))).select(*keys, "_least.*")
+    """The row of each key whose rows are all equal."""
+    return line_up({"_row": df}, keys).where("NOT _row_disputed").select(*keys, "_row.*")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """The whole last row of each key by ``order``, in which null comes first. Also works on streams.
 
-    ``totals`` are further aggregates over all rows of the key.
+    ``totals`` are further SQL aggregates over all rows of the key.
     """
-    row = F.struct(*order, *_other_columns(df, [*keys, *order]))
-    return df.groupBy(*keys).agg(F.max(row).alias("_row"), *totals).select("*", "_row.*").drop("_row")
+    latest = df.groupBy(*keys).agg(*named(_row=f"max({_row(df, without=keys, first=order)})", **totals))
+    return latest.select(*keys, *totals, "_row.*")
 
 
-def _other_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    return [quoted(name) for name in df.columns if name not in columns]
+def _row(df: DataFrame, without: Sequence[str], first: Sequence[str] = ()) -> str:
+    """Columns of ``df`` as a struct, which compares field by field."""
+    rest = [name for name in df.columns if name not in (*without, *first)]
+    return f"struct({', '.join(map(quoted, [*first, *rest]))})"

@@ -52,6 +52,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
         {"previous": F.lag(row).over(in_slice), "_has_next": F.lead(F.lit(True), default=False).over(in_slice)}
     )
     # A group's first and last rows of each slice meet in one window; the rows between stay apart.
-    is_inner = F.col("previous").isNotNull() & F.col("_has_next")
-    slice_ends = Window.partitionBy(*keys, F.when(is_inner, F.col("_slice"))).orderBy(*order)
-    return linked.withColumn("previous", F.coalesce("previous", F.lag(row).over(slice_ends))).drop("_slice", "_has_next")
+    inner_slice = F.expr("CASE WHEN previous IS NOT NULL AND _has_next THEN _slice END")
+    across_slices = F.lag(row).over(Window.partitionBy(*keys, inner_slice).orderBy(*order))
+    return linked.withColumn("previous", F.coalesce("previous", across_slices)).drop("_slice", "_has_next")

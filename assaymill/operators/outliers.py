@@ -2,154 +2,59 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from assaymill.functions.columns import column
+from assaymill.functions.columns import literals, named, quoted
 from assaymill.functions.numbers import finite
 from assaymill.operators.joins import Lookup
-from assaymill.operators.ordered import running_totals
-from assaymill.operators.quantiles import exact_quantiles, finite_values, holds_wanted_rank, interpolate
-from assaymill.session import TASK_ROWS
-from assaymill.sources.workspace import checkpoint, measured_checkpoint
+from assaymill.operators.quantiles import exact_quantiles, finite_values
 
+QUARTILES = {"q1": 0.25, "q3": 0.75}
 # The fences lie this many interquartile ranges beyond the quartiles.
 FENCE_REACH = 1.5
 # A value this close to a fence is inside, so that rounding never makes an outlier.
 FENCE_TOLERANCE = 1e-9
 
-_HINGES = {"q1": 0.25, "q3": 0.75}
 
+def _side(value: str, q1: str = "q1", q3: str = "q3") -> str:
+    reach = f"({q3} - {q1}) * {FENCE_REACH}D"
+    return f"""CASE WHEN {value} < {q1} - {reach} - {FENCE_TOLERANCE}D THEN 'low'
+                    WHEN {value} > {q3} + {reach} + {FENCE_TOLERANCE}D THEN 'high' END"""
 
-def _side(value: Column, q1: Column, q3: Column) -> Column:
-    """'low' or 'high' for a value outside the fences, else null."""
-    reach = (q3 - q1) * FENCE_REACH
-    return F.when(value < q1 - reach - FENCE_TOLERANCE, "low").when(value > q3 + reach + FENCE_TOLERANCE, "high")
 
-
-def _with_sides(values: DataFrame, quartiles: Lookup) -> DataFrame:
-    return quartiles.join(values).withColumn("side", _side(F.col("value"), F.col("q1"), F.col("q3")))
+def with_sides(values: DataFrame, quartiles: Lookup) -> DataFrame:
+    """Add each value's quartiles and its ``side``: 'low' or 'high' if it is outside their fences, else null."""
+    return quartiles.join(values).selectExpr("*", f"{_side('value')} AS side")
 
 
 def boxplots(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column with finite values: count, quartiles, whiskers and the number of outliers."""
     keys = [*by, "column_name"]
     values = finite_values(df, columns, by)
-    quartiles = Lookup(exact_quantiles(values, keys, {**_HINGES, "median": 0.5}), keys)
-    inside = F.when(F.col("side").isNull(), F.col("value"))
-    return (
-        _with_sides(values, quartiles)
-        .groupBy(*keys, "value_count", "q1", "median", "q3")
-        .agg(
-            F.min(inside).alias("whisker_low"),
-            F.max(inside).alias("whisker_high"),
-            F.count("side").alias("outlier_count"),
-        )
+    sided = with_sides(values, Lookup(exact_quantiles(values, keys, {**QUARTILES, "median": 0.5}), keys))
+    figures = named(
+        whisker_low="min(value) FILTER (WHERE side IS NULL)",
+        whisker_high="max(value) FILTER (WHERE side IS NULL)",
+        outlier_count="count(side)",
     )
+    return sided.groupBy(*keys, "value_count", "q1", "median", "q3").agg(*figures)
 
 
 def outliers(df: DataFrame, columns: Sequence[str], by: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """Each finite value outside its group's fences: ``identity``, ``by``, column_name, value and side."""
     keys = [*by, "column_name"]
     values = finite_values(df, columns, [*identity, *by])
-    sided = _with_sides(values, Lookup(exact_quantiles(values, keys, _HINGES), keys))
-    return sided.where(F.col("side").isNotNull()).select(*identity, *keys, "value", "side")
+    sided = with_sides(values, Lookup(exact_quantiles(values, keys, QUARTILES), keys))
+    return sided.where("side IS NOT NULL").select(*identity, *keys, "value", "side")
 
 
 def with_outlier_flag(df: DataFrame, columns: Sequence[str], by: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether any of ``columns`` is outside the fences of the row's group."""
-    quartiles = exact_quantiles(finite_values(df, columns, by), [*by, "column_name"], _HINGES)
-    of_column = [F.max(F.when(F.col("column_name") == name, F.struct("q1", "q3"))) for name in columns]
-    per_group = quartiles.groupBy(*by).agg(F.array(*of_column).alias("_quartiles"))
-    outside = [
-        _side(finite(column(name)), F.col("_quartiles")[at]["q1"], F.col("_quartiles")[at]["q3"]).isNotNull()
-        for at, name in enumerate(columns)
-    ]
-    return Lookup(per_group, by).join(df, "left").withColumn(flag, reduce(operator.or_, outside)).drop("_quartiles")
-
-
-def trim_outliers(df: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
-    """Remove each group's outliers, take new fences, and repeat until none is left.
-
-    Returns ``by``, the ``rounds`` that removed something, ``kept_count``, ``removed_count``, and the
-    ``range_low`` and ``range_high`` of the kept values. Equal values are tallied first. A group with at most
-    ``TASK_ROWS`` different values is then trimmed inside one task, and a larger one by the whole cluster.
-    """
-    limit = TASK_ROWS.of(df.sparkSession)
-    values = finite_values(df, [measure], by)
-    tally, metrics = measured_checkpoint(values.groupBy(*by, "value").agg(F.count("*").alias("size")))
-    if metrics["rows"] <= limit:
-        return _trim_in_tasks(tally, by)
-    large = Lookup(tally.groupBy(*by).count().where(F.col("count") > limit), by)
-    trimmed = _trim_in_tasks(large.join(tally, "left_anti"), by)
-    if large.metrics["rows"]:
-        trimmed = trimmed.unionByName(_trim_on_cluster(large.join(tally, "left_semi"), by))
-    return trimmed
-
-
-def _trim_in_tasks(tally: DataFrame, by: Sequence[str]) -> DataFrame:
-    def trim(group: pa.Table) -> pa.Table:
-        group = group.sort_by("value")
-        values = group["value"].to_numpy()
-        before = np.concatenate([[0], np.cumsum(group["size"].to_numpy())])
-        start, stop, rounds = 0, len(values), 0
-        while True:
-            positions = np.array(list(_HINGES.values())) * (before[stop] - before[start] - 1)
-            ranks = before[start] + np.array([np.floor(positions), np.ceil(positions)], dtype=np.int64)
-            below, above = values[np.searchsorted(before, ranks, side="right") - 1]
-            q1, q3 = below + (above - below) * (positions - np.floor(positions))
-            reach = (q3 - q1) * FENCE_REACH
-            first = max(start, np.searchsorted(values, q1 - reach - FENCE_TOLERANCE, side="left"))
-            end = min(stop, np.searchsorted(values, q3 + reach + FENCE_TOLERANCE, side="right"))
-            if (first, end) == (start, stop):
-                break
-            start, stop, rounds = first, end, rounds + 1
-        kept = before[stop] - before[start]
-        figures = {
-            "rounds": np.int32(rounds),
-            "kept_count": kept,
-            "removed_count": before[-1] - kept,
-            "range_low": values[start],
-            "range_high": values[stop - 1],
-        }
-        return pa.table({key: group[key][:1] for key in by} | {name: [value] for name, value in figures.items()})
-
-    figures_schema = "rounds int, kept_count bigint, removed_count bigint, range_low double, range_high double"
-    return tally.groupBy(*by).applyInArrow(trim, f"{tally.select(*by).schema.toDDL()}, {figures_schema}")
-
-
-def _trim_on_cluster(tally: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The kept values are always a range, so they are ranked once and each step only moves the range's ends."""
-    totals = running_totals(tally, by, "value", ["size"])
-    ranked = checkpoint(totals.select(*by, "value", "size", "total_size", F.expr("running_size - size AS before")))
-    kept = ranked.withColumn("rounds", F.lit(0)).withColumn("side", F.lit(None).cast("string"))
-    ranges = Lookup(_kept_ranges(kept, by), by)
-    while True:
-        kept = ranges.join(ranked).where(F.col("value").between(F.col("range_low"), F.col("range_high")))
-        reranked = kept.withColumns({"before": F.col("before") - F.col("first_rank"), "value_count": F.col("kept_count")})
-        quartiles = Lookup(interpolate(reranked.where(holds_wanted_rank(_HINGES)), by, _HINGES), by)
-        ranges = Lookup(_kept_ranges(_with_sides(kept, quartiles), by), by, shrunk=F.count_if("shrunk"))
-        if not ranges.metrics["shrunk"]:
-            return ranges.table.drop("first_rank", "shrunk")
-
-
-def _kept_ranges(sided: DataFrame, by: Sequence[str]) -> DataFrame:
-    def inside(name: str) -> Column:
-        return F.when(F.col("side").isNull(), F.col(name))
-
-    shrunk = F.count("side") > 0
-    return sided.groupBy(*by).agg(
-        (F.max("rounds") + shrunk.cast("int")).alias("rounds"),
-        F.sum(inside("size")).alias("kept_count"),
-        (F.max("total_size") - F.sum(inside("size"))).alias("removed_count"),
-        F.min(inside("value")).alias("range_low"),
-        F.max(inside("value")).alias("range_high"),
-        F.min(inside("before")).alias("first_rank"),
-        shrunk.alias("shrunk"),
-    )
+    quartiles = exact_quantiles(finite_values(df, columns, by), [*by, "column_name"], QUARTILES)
+    boxes = {f"_box{position}": name for position, name in enumerate(columns)}
+    picks = {box: f"max(struct(q1, q3)) FILTER (WHERE column_name = {literals(name)})" for box, name in boxes.items()}
+    sides = [_side(finite(quoted(name)), f"{box}.q1", f"{box}.q3") for box, name in boxes.items()]
+    boxed = Lookup(quartiles.groupBy(*by).agg(*named(**picks)), by).join(df, "left")
+    return boxed.selectExpr("*", f"coalesce({', '.join(sides)}) IS NOT NULL AS {flag}").drop(*boxes)

@@ -4,76 +4,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.columns import column, numeric_columns, quoted
+from assaymill.functions.columns import literals, named, numeric_columns, quoted
 from assaymill.functions.numbers import finite, percentage
 from assaymill.operators.anomalies import IsolationForest
-from assaymill.operators.cleaning import null_nans
+from assaymill.operators.cleaning import null_nans, with_expressions
 from assaymill.operators.joins import union_all
 from assaymill.operators.keys import duplicate_rows
 from assaymill.operators.quantiles import exact_quantiles, finite_values, stacked_values
-from assaymill.session import spread
+from assaymill.session import no_rows
 from assaymill.sources.workspace import checkpoint
 
+_REPORT_SCHEMA = "finding string, column_name string, row_count bigint, flagged_rows bigint"
+
 
 def missing_values(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and column with gaps: ``missing_count``, and ``missing_pct`` of the group's rows."""
-    gaps = F.expr("array({})".format(", ".join(f"count_if({quoted(name)} IS NULL)" for name in df.columns)))
-    counted = null_nans(df).groupBy(*by).agg(F.count("*").alias("_rows"), gaps.alias("_gaps"))
-    by_column = F.explode(F.map_from_arrays(F.lit(df.columns), "_gaps")).alias("column_name", "missing_count")
-    return (
-        counted.select(*by, by_column, "_rows")
-        .where(F.col("missing_count") > 0)
-        .withColumn("missing_pct", percentage(F.col("missing_count"), F.col("_rows")))
-        .drop("_rows")
-    )
+    gaps = ", ".join(f"{literals(name)}, count_if({quoted(name)} IS NULL)" for name in df.columns)
+    counted = null_nans(df).groupBy(*by).agg(*named(_rows="count(*)", _gaps=f"map({gaps})"))
+    by_column = counted.selectExpr(*by, "explode(_gaps) AS (column_name, missing_count)", "_rows")
+    shares = by_column.selectExpr("*", f"{percentage('missing_count', '_rows')} AS missing_pct")
+    return shares.where("missing_count > 0").drop("_rows")
 
 
 def count_duplicates(df: DataFrame) -> DataFrame:
     """One row with ``duplicate_rows``: the number of rows minus the number of distinct rows."""
     surplus = duplicate_rows(_renumbered(null_nans(df), df.columns))
-    return surplus.agg(F.coalesce(F.sum("surplus_copies"), F.lit(0)).alias("duplicate_rows"))
+    return surplus.selectExpr("coalesce(sum(surplus_copies), 0) AS duplicate_rows")
 
 
 def count_anomalies(df: DataFrame) -> DataFrame:
     """``row_count`` and the ``flagged_rows`` of an isolation forest on all numeric columns; no row if empty."""
     numbers = _renumbered(df, numeric_columns(df))
-    tally = spread(checkpoint(numbers.groupBy(*numbers.columns).count()))
+    tally = checkpoint(numbers.groupBy(*numbers.columns).count())
     _, flagged = IsolationForest(numbers.columns, identity=numbers.columns, weight="count").fit(tally)
     counts = flagged.selectExpr("sum(count) AS row_count", "sum(if(is_anomaly, count, 0)) AS flagged_rows")
-    return counts.where(F.col("row_count") > 0)
+    return counts.where("row_count > 0")
 
 
 def quality_report(df: DataFrame) -> DataFrame:
     """Missing values per column, duplicate rows and, if there are numbers to judge, anomalous rows."""
-
-    def finding(name: str, row_count: str, column_name: Column) -> list[Column]:
-        return [F.lit(name).alias("finding"), column_name.alias("column_name"), F.col(row_count).alias("row_count")]
-
-    whole_row, not_flagged = F.lit("*"), F.lit(None).cast("bigint").alias("flagged_rows")
     findings = [
-        missing_values(df).select(*finding("missing_values", "missing_count", F.col("column_name")), not_flagged),
-        count_duplicates(df).select(*finding("duplicate_rows", "duplicate_rows", whole_row), not_flagged),
+        no_rows(df.sparkSession, _REPORT_SCHEMA),
+        missing_values(df).selectExpr("'missing_values' AS finding", "column_name", "missing_count AS row_count"),
+        count_duplicates(df).selectExpr("'duplicate_rows' AS finding", "duplicate_rows AS row_count"),
     ]
     if numeric_columns(df):
-        findings.append(count_anomalies(df).select(*finding("anomalies", "row_count", whole_row), "flagged_rows"))
-    return union_all(findings)
+        findings.append(count_anomalies(df).selectExpr("'anomalies' AS finding", "*"))
+    return union_all(findings).fillna({"column_name": "*"})
 
 
 def describe_numbers(df: DataFrame) -> DataFrame:
     """Per numeric column: counts, and mean, sample deviation, extremes and exact median of its finite values."""
     columns = numeric_columns(df)
-    values = stacked_values(df, columns).withColumn("value", finite(F.col("value")))
-    moments = values.groupBy("column_name").agg(
-        F.count("value").alias("value_count"),
-        F.count_if(F.col("value").isNull()).alias("skipped_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    cells = with_expressions(stacked_values(df, columns), {"value": finite("value"), "is_cell": "true"})
+    # Listing the columns gives each of them a row even if the table has none.
+    listed = df.sparkSession.sql(f"SELECT explode(CAST(array({literals(*columns)}) AS ARRAY<STRING>)) AS column_name")
+    figures = named(
+        value_count="count(value)",
+        skipped_count="count(is_cell) - count(value)",
+        mean_value="avg(value)",
+        std_value="stddev_samp(value)",
+        min_value="min(value)",
+        max_value="max(value)",
     )
+    moments = union_all([cells, listed]).groupBy("column_name").agg(*figures)
     medians = exact_quantiles(finite_values(df, columns), ["column_name"], {"median_value": 0.5})
     # One row per column, so this broadcast is bounded by the schema.
     described = moments.join(F.broadcast(medians.drop("value_count")), "column_name", "left")
@@ -82,4 +79,4 @@ def describe_numbers(df: DataFrame) -> DataFrame:
 
 def _renumbered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` under neutral names, which cannot clash with the columns that an operator adds."""
-    return df.select(*(column(name).alias(f"column{position}") for position, name in enumerate(columns)))
+    return df.selectExpr(*(f"{quoted(name)} AS column{position}" for position, name in enumerate(columns)))

@@ -1,38 +1,41 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all values of a group in one task. Here a group starts as one span of
-values. Each pass cuts the spans into bins, counts the bins, and keeps only those that hold a wanted rank,
-until a span is small enough to be sorted. Only counts are shuffled, and every pass narrows a span some
-four thousand times, so a trillion values take about five scans and a small group takes two.
+Spark's ``percentile`` gathers all values of a group in one task. Here a group starts as one span of values.
+While spans are large, a pass cuts them into bins, counts the bins, and keeps only those that hold a wanted
+rank. ``percentile`` then sees just the remaining values, and weights that stand in for all others.
+
+Only counts are shuffled, and each pass narrows a span some four thousand times. Small groups therefore take
+two scans, and a trillion values about five.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from assaymill.functions.columns import column
+from assaymill.functions.columns import named, quoted
 from assaymill.functions.numbers import is_finite
+from assaymill.operators.cleaning import with_expressions
 from assaymill.operators.joins import Lookup
 from assaymill.session import TASK_ROWS
 
 _BINS = 4096
+# A span is the ``size`` values from ``low`` to ``high`` that come after the first ``before`` of ``value_count``.
+_EXTENT = {"low": "min(value)", "high": "max(value)", "size": "sum(weight)"}
 
 
 def stacked_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Numeric ``columns`` in long form: the ``keep`` columns, ``column_name`` and the double ``value``."""
-    slots = {f"_value{position}": name for position, name in enumerate(columns)}
-    doubles = df.select(*keep, *(column(name).cast("double").alias(slot) for slot, name in slots.items()))
-    return doubles.unpivot(list(keep), [F.col(slot).alias(name) for slot, name in slots.items()], "column_name", "value")
+    if not columns:
+        return df.selectExpr(*keep, "string(NULL) AS column_name", "double(NULL) AS value").limit(0)
+    doubles = named(**{name: f"double({quoted(name)})" for name in columns})
+    return df.unpivot(list(keep), doubles, "column_name", "value")
 
 
 def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``stacked_values`` without null, NaN and infinities."""
-    return stacked_values(df, columns, keep).where(is_finite(F.col("value")))
+    return stacked_values(df, columns, keep).where(is_finite("value"))
 
 
 def exact_quantiles(
@@ -43,52 +46,58 @@ def exact_quantiles(
     ``values`` has a finite ``value``, which counts ``weight`` times if that column is named. The p-quantile
     of n sorted values lies at the zero-based position p * (n - 1), interpolated linearly.
     """
-    values = values.select(*keys, "value", (F.col(weight) if weight else F.lit(1)).alias("weight"))
-    spans = values.groupBy(*keys).agg(*_span_extent()).withColumns({"before": F.lit(0), "value_count": F.col("size")})
-    crowded = (F.col("size") > TASK_ROWS.of(values.sparkSession)) & (F.col("low") < F.col("high"))
-    while True:
-        lookup = Lookup(spans, keys, crowded=F.count_if(crowded))
-        inside = lookup.join(values).where(F.col("value").between(F.col("low"), F.col("high")))
-        spans = _split_spans(inside, keys, crowded).where(holds_wanted_rank(quantiles))
-        if not lookup.metrics["crowded"]:
-            return interpolate(spans.withColumnRenamed("low", "value"), keys, quantiles)
+    weighted = values.selectExpr(*keys, "value", f"bigint({weight or 1}) AS weight")
+    shares = ", ".join(f"{share}D" for share in quantiles.values())
+    figures = named(value_count="sum(weight)", quantiles=f"percentile(value, array({shares}), weight)")
+    groups = _narrowed(weighted, keys, quantiles.values()).groupBy(*keys).agg(*figures)
+    return groups.selectExpr(*keys, "value_count", *(f"quantiles[{at}] AS {name}" for at, name in enumerate(quantiles)))
 
 
-def holds_wanted_rank(quantiles: Mapping[str, float]) -> Column:
-    """Whether the ``size`` values after the first ``before`` of ``value_count`` hold a rank of a quantile."""
-    ranks = [rounded(_position(share)) for share in quantiles.values() for rounded in (F.floor, F.ceil)]
-    return reduce(operator.or_, map(_holds, ranks))
+def quantile_position(share: float) -> str:
+    return f"((value_count - 1) * {share}D)"
 
 
-def interpolate(ranked: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Quantiles from rows that say: ``value`` occurs ``size`` times, after ``before`` of ``value_count``."""
+def holds_rank(rank: str) -> str:
+    """Whether a span holds the value of that zero-based rank."""
+    return f"(before <= {rank} AND {rank} < before + size)"
 
-    def quantile(share: float) -> Column:
-        position = _position(share)
-        below = F.min(F.when(_holds(F.floor(position)), F.col("value")))
-        above = F.min(F.when(_holds(F.ceil(position)), F.col("value")))
-        return below + (above - below) * (position - F.floor(position))
 
-    return ranked.groupBy(*keys, "value_count").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+def holds_quantile(shares: Iterable[float]) -> str:
+    """Whether a span holds either of the two values between which any of the quantiles lies."""
+    ranks = [f"{nearest}({quantile_position(share)})" for share in shares for nearest in ("floor", "ceil")]
+    return " OR ".join(map(holds_rank, ranks))
 
 
-def _span_extent() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("size")]
+def _narrowed(values: DataFrame, keys: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """Weighted values that have the same quantiles as ``values``, but few different ones per group."""
+    limit, wanted = TASK_ROWS.of(values.sparkSession), holds_quantile(shares)
+    in_large_spans = f"sum(if(size > {min(limit, 4 * _BINS)} AND low < high, size, 0))"
+    groups = values.groupBy(*keys).agg(*named(**_EXTENT, before="0", value_count="sum(weight)"))
+    spans, remaining = Lookup(groups, keys, crowded=in_large_spans), values
+    while (spans.metrics["crowded"] or 0) > limit:
+        spans = Lookup(_bins(_inside(values, spans), keys).where(wanted), keys, crowded=in_large_spans)
+        remaining = _inside(values, spans).select(values.columns).union(_stand_ins(spans))
+    return remaining
 
 
-def _split_spans(inside: DataFrame, keys: Sequence[str], crowded: Column) -> DataFrame:
-    """Cut crowded spans into bins, and the others into their single values."""
-    # Halving keeps the difference of two huge doubles finite.
-    bin_number = F.expr(f"floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {_BINS})")
-    part = F.coalesce(F.when(crowded, bin_number.cast("double")), F.col("value"))
-    parts = inside.groupBy(*keys, "value_count", "before", part.alias("part")).agg(*_span_extent())
-    up_to_part = Window.partitionBy(*keys, "before").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    return parts.withColumn("before", F.col("before") + F.sum("size").over(up_to_part) - F.col("size")).drop("part")
+def _inside(values: DataFrame, spans: Lookup) -> DataFrame:
+    return spans.join(values).where("low <= value AND value <= high")
 
 
-def _position(share: float) -> Column:
-    return (F.col("value_count") - 1) * float(share)
+def _bins(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each span into smaller ones. Halving keeps the difference of two huge doubles finite."""
+    bin_number = f"coalesce(floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {_BINS}), value)"
+    bins = inside.groupBy(*keys, "value_count", "before", *named(bin=bin_number)).agg(*named(**_EXTENT))
+    up_to_bin = f"sum(size) OVER (PARTITION BY {', '.join(keys)}, before ORDER BY bin)"
+    return with_expressions(bins, {"before": f"before + {up_to_bin} - size"}).drop("bin")
 
 
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("before")).between(0, F.expr("size - 1"))
+def _stand_ins(spans: Lookup) -> DataFrame:
+    """For the values outside the spans, as much weight at a span's end. Every rank stays where it was."""
+    in_order = f"OVER (PARTITION BY {', '.join(spans.keys)} ORDER BY before)"
+    gaps = spans.table.selectExpr(
+        "*",
+        f"before - lag(before + size, 1, 0) {in_order} AS gap_below",
+        f"if(lead(before) {in_order} IS NULL, value_count - before - size, 0) AS gap_above",
+    )
+    return gaps.selectExpr(*spans.keys, "stack(2, low, gap_below, high, gap_above) AS (value, weight)")

@@ -1,40 +1,48 @@
-"""Table contracts: declared columns, types and value checks, evaluated as column expressions."""
+"""Table contracts: declared columns, types and value checks, all evaluated in one pass without a shuffle."""
 
 from __future__ import annotations
 
-import operator
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from assaymill.functions.numbers import to_number, to_whole_id
+from assaymill.functions.columns import literals, quoted
+from assaymill.functions.numbers import to_number, to_whole_id, unless_nan
+from assaymill.operators.cleaning import with_expressions
 
 FAILURE_FIELDS = "column_name string, check_name string, failure_case string"
 
 
 @dataclass(frozen=True)
 class Check:
-    """A named condition on the typed values of a column. Null passes."""
+    """A named condition on the typed values of a column, from SQL text to SQL text. Null passes."""
 
     name: str
-    holds: Callable[[Column], Column]
+    holds: Callable[[str], str]
 
 
 def greater_than(bound: float) -> Check:
-    return Check("greater_than", lambda value: value > bound)
+    return Check("greater_than", lambda value: f"{value} > {bound}")
 
 
 def in_range(low: float, high: float) -> Check:
     """Both ends are allowed."""
-    return Check("in_range", lambda value: value.between(low, high))
+    return Check("in_range", lambda value: f"{value} BETWEEN {low} AND {high}")
 
 
 def one_of(*allowed: str) -> Check:
-    return Check("isin", lambda value: value.isin(*allowed))
+    return Check("isin", lambda value: f"{value} IN ({literals(*allowed)})")
+
+
+class Violation(NamedTuple):
+    """The SQL condition under which a row breaks a check."""
+
+    column_name: str
+    check_name: str
+    condition: str
 
 
 @dataclass(frozen=True)
@@ -51,26 +59,25 @@ class Field:
     lenient: bool = False
     checks: Sequence[Check] = ()
 
-    def typed(self, stored_type: str) -> Column:
-        """The column in the declared type, null where it cannot take that type."""
-        cell = F.col(self.name)
+    def typed(self, stored_type: str) -> str:
+        """The column in the declared type, null where it cannot take that type without loss."""
+        cell, is_text = quoted(self.name), stored_type == "string"
         if self.data_type == "double":
-            return to_number(cell) if stored_type == "string" else F.nanvl(cell.cast("double"), F.lit(None))
+            return to_number(cell) if is_text else unless_nan(f"double({cell})")
         if self.data_type == stored_type:
             return cell
         if self.data_type == "bigint":
-            return to_whole_id(cell) if stored_type == "string" else F.when(cell % 1 == 0, cell.try_cast("long"))
-        return cell.try_cast(self.data_type)
+            return to_whole_id(cell) if is_text else f"CASE WHEN {cell} % 1 = 0 THEN try_cast({cell} AS BIGINT) END"
+        return f"try_cast({cell} AS {self.data_type})"
 
-    def violations(self, stored_type: str) -> dict[str, Column]:
-        """By check name, the condition under which a row breaks the check."""
-        cell, value = F.col(self.name), self.typed(stored_type)
-        broken = {check.name: ~check.holds(value) for check in self.checks}
+    def violations(self, stored_type: str) -> list[Violation]:
+        cell, value = quoted(self.name), self.typed(stored_type)
+        conditions = {check.name: f"NOT ({check.holds(value)})" for check in self.checks}
         if self.required:
-            broken["not_null"] = value.isNull() if self.lenient else cell.isNull()
+            conditions["not_null"] = f"{value if self.lenient else cell} IS NULL"
         if not self.lenient and stored_type != self.data_type:
-            broken["coerce"] = cell.isNotNull() & value.isNull()
-        return broken
+            conditions["coerce"] = f"({cell} IS NOT NULL AND {value} IS NULL)"
+        return [Violation(self.name, check_name, condition) for check_name, condition in conditions.items()]
 
 
 class TableContract:
@@ -97,46 +104,35 @@ class TableContract:
 
     def coerce(self, df: DataFrame) -> DataFrame:
         """``df`` with the contract's columns in their declared types."""
-        return df.withColumns({field.name: field.typed(stored) for field, stored in self._present(df)})
+        return with_expressions(df, {field.name: field.typed(stored) for field, stored in self._present(df)})
 
-    def is_broken(self, df: DataFrame) -> Column:
-        """Whether a row of ``df`` breaks any check; never null."""
-        conditions = [broken for _, _, broken in self._violations(df)]
-        return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
+    def is_broken(self, df: DataFrame) -> str:
+        """The SQL condition that a row of ``df`` breaks any check; never null."""
+        conditions = [violation.condition for violation in self._violations(df)]
+        return f"coalesce({' OR '.join(conditions) or 'false'}, false)"
 
-    def failure_cases(self, df: DataFrame, *identity: Column | str) -> DataFrame:
+    def failure_cases(self, df: DataFrame, *identity: str) -> DataFrame:
         """One row per broken check: ``identity``, column_name, check_name and the cell as failure_case."""
-        cases = [
-            F.when(broken, _failure_case(name, check_name)) for name, check_name, broken in self._violations(df)
-        ]
-        found = F.array_compact(F.array(*cases).cast(f"array<struct<{FAILURE_FIELDS}>>"))
-        return df.where(self.is_broken(df)).select(*identity, F.inline(found))
+        cases = ", ".join(
+            f"CASE WHEN {condition} THEN struct({literals(name, check)}, "
+            f"string({'NULL' if check == 'not_null' else quoted(name)})) END"
+            for name, check, condition in self._violations(df)
+        )
+        failures = f"array_compact(CAST(array({cases}) AS ARRAY<STRUCT<{FAILURE_FIELDS}>>))"
+        return df.where(self.is_broken(df)).selectExpr(*identity, f"inline({failures})")
 
     def check_counts(self, df: DataFrame) -> DataFrame:
-        """One row per check, broken or not, with its checked_rows and failed_rows. Takes one pass."""
-        counts = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(check_name).alias("check_name"),
-                F.count("*").alias("checked_rows"),
-                F.count_if(broken).alias("failed_rows"),
-            )
-            for name, check_name, broken in self._violations(df)
-        ]
-        return df.agg(F.array(*counts).alias("checks")).select(F.inline("checks"))
+        """One row per check, broken or not: column_name, check_name, checked_rows and failed_rows."""
+        counts = ", ".join(
+            f"struct({literals(name, check)}, count(*), count_if({condition}))"
+            for name, check, condition in self._violations(df)
+        )
+        counted = df.selectExpr(f"array({counts}) AS checks")
+        return counted.selectExpr("inline(checks) AS (column_name, check_name, checked_rows, failed_rows)")
 
     def _present(self, df: DataFrame) -> list[tuple[Field, str]]:
         stored_types = dict(df.dtypes)
         return [(field, stored_types[field.name]) for field in self.fields if field.name in stored_types]
 
-    def _violations(self, df: DataFrame) -> list[tuple[str, str, Column]]:
-        return [
-            (field.name, check_name, broken)
-            for field, stored in self._present(df)
-            for check_name, broken in field.violations(stored).items()
-        ]
-
-
-def _failure_case(name: str, check_name: str) -> Column:
-    cell = F.lit(None) if check_name == "not_null" else F.col(name)
-    return F.struct(F.lit(name), F.lit(check_name), cell.cast("string"))
+    def _violations(self, df: DataFrame) -> list[Violation]:
+        return [violation for field, stored in self._present(df) for violation in field.violations(stored)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 from assaymill.operators.distributions import count_values
 from assaymill.operators.joins import union_all
-from assaymill.operators.outliers import boxplots, outliers, trim_outliers
-from assaymill.operators.profiling import describe_numbers, missing_values
+from assaymill.operators.outliers import boxplots, outliers
+from assaymill.operators.profiling import count_duplicates, describe_numbers, missing_values
 from assaymill.operators.sketches import approximate_quantiles, frequent_values
+from assaymill.operators.trimming import trim_outliers
 from assaymill.plans.analysis.tools import dataset_histograms, monitor_dataset
+from assaymill.plans.batch.inputs import INPUT_TABLES
 from assaymill.session import run_together
-from assaymill.sources.tables import has_missing_marks, read_archive, table_path
-from assaymill.study import COHORT_KEY, READINGS
+from assaymill.sources.tables import has_missing_marks, read_archive, read_table, table_path
+from assaymill.study import COHORT_KEY, MERGED, READINGS
 
 MONITORED_TABLES = ("sample_archive", "subject_samples", "project_cohorts")
 
@@ -30,6 +33,27 @@ def quality_monitor(spark: SparkSession, tables: str) -> DataFrame:
     return union_all(run_together(spark, *(partial(monitor, name) for name in MONITORED_TABLES)))
 
 
+def _per_input(spark: SparkSession, tables: str, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return union_all(
+        profile(read_table(spark, tables, name)).selectExpr(f"'{name}' AS dataset", "*") for name in INPUT_TABLES
+    )
+
+
+def input_null_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Which columns of the three batch inputs have gaps, missing marks included."""
+    return _per_input(spark, tables, missing_values)
+
+
+def input_duplicate_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many surplus copies of rows each of the three batch inputs holds."""
+    return _per_input(spark, tables, count_duplicates)
+
+
+def input_check_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many rows of each batch input fail each rule of the merged table, before anything is dropped or repaired."""
+    return _per_input(spark, tables, MERGED.check_counts)
+
+
 def project_null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Which columns of the archive have gaps in which project."""
     return missing_values(read_archive(spark, tables), by=["project_code"])

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import quoted
 from assaymill.functions.text import contains_keyword
 from assaymill.operators.cleaning import null_nans
 from assaymill.operators.joins import union_all
@@ -17,7 +18,7 @@ from assaymill.session import run_together, spread
 from assaymill.sources.datasets import load_dataset, write_csv, write_parquet
 from assaymill.sources.tables import read_archive, table_path
 from assaymill.sources.workspace import new_folder
-from assaymill.study import COHORT_KEY, IDS, THRESHOLD, is_low_quality, is_positive, run_date
+from assaymill.study import COHORT_KEY, IDS, IS_LOW_QUALITY, IS_POSITIVE, RUN_DATE, THRESHOLD
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def positive_range_search(spark: SparkSession, tables: str, low: float = 0.2, hi
     Logs the number of matches and the first three.
     """
     value = F.col("detection_value")
-    in_range = read_archive(spark, tables).where(is_positive() & (value > low) & (value < high))
+    in_range = read_archive(spark, tables).where(IS_POSITIVE).where((value > low) & (value < high))
     matches = with_detected_flag(null_nans(in_range))
     if log.isEnabledFor(logging.INFO):
         found, examples = run_together(spark, matches.count, partial(matches.orderBy("sample_id").take, 3))
@@ -76,19 +77,19 @@ def keyword_search(
 ) -> DataFrame:
     """The samples whose text in ``column`` holds ``keyword`` anywhere, in any ASCII case."""
     shown = dict.fromkeys(["sample_id", "project_code", "sample_status", column])
-    return read_archive(spark, tables).where(contains_keyword(F.col(column), keyword)).select(*shown)
+    return read_archive(spark, tables).where(contains_keyword(quoted(column), keyword)).select(*shown)
 
 
 def low_quality_samples(spark: SparkSession, tables: str) -> DataFrame:
     """The samples whose quality is strictly below their own minimum threshold."""
-    low = read_archive(spark, tables).where(is_low_quality())
+    low = read_archive(spark, tables).where(IS_LOW_QUALITY)
     return low.select(*IDS, *COHORT_KEY, "type", "sample_status", "sample_quality", THRESHOLD)
 
 
 def latest_samples(spark: SparkSession, tables: str, count: int = 5) -> DataFrame:
     """The last samples by day of run. Samples without one come last, and ties go to the lower id."""
-    dated = read_archive(spark, tables).select(
-        "sample_id", run_date().alias("run_date"), "date_of_run", "subject_id", "project_code", "sample_status"
+    dated = read_archive(spark, tables).selectExpr(
+        "sample_id", f"{RUN_DATE} AS run_date", "date_of_run", "subject_id", "project_code", "sample_status"
     )
     return top_rows(dated, [F.desc_nulls_last("run_date"), "sample_id"], count).select("position", *dated.columns)
 
@@ -102,11 +103,14 @@ def load_by_extension(spark: SparkSession, tables: str, output: str | None = Non
     """Release the archive as CSV and as Parquet, and load each release back knowing only its path."""
     folder, archive = output or new_folder(spark, "release"), read_archive(spark, tables)
     shown = archive.select("sample_id", "detection_value", "fail_reason", "project_name", "project_manager_name")
-    writers = {"release.v2.CSV": partial(write_csv, spread(archive)), "release.parquet": partial(write_parquet, archive)}
+    writers = {
+        "release.v2.CSV": partial(write_csv, spread(archive)),
+        "release.parquet": partial(write_parquet, archive),
+    }
 
     def release(file_name: str) -> DataFrame:
         writers[file_name](f"{folder}/{file_name}")
-        loaded = load_dataset(spark, f"{folder}/{file_name}")
-        return loaded.select(F.lit(file_name).alias("file_name"), *(F.col(name).cast(kind) for name, kind in shown.dtypes))
+        columns = [f"CAST({name} AS {data_type})" for name, data_type in shown.dtypes]
+        return load_dataset(spark, f"{folder}/{file_name}").selectExpr(f"'{file_name}' AS file_name", *columns)
 
     return union_all(run_together(spark, *(partial(release, file_name) for file_name in writers)))

@@ -2,9 +2,10 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from assaymill.functions.sql import unless_missing
-from assaymill.plans.sql import ARCHIVE, CODES, RUN_DATE
-from assaymill.study import IDS, MEASURES, MERGED, THRESHOLD
+from assaymill.functions.sql import number, unless_missing
+from assaymill.plans.batch.inputs import INPUT_LAYOUTS, INPUT_TABLES
+from assaymill.plans.sql import ARCHIVE, CODES, RUN_DATE, cells
+from assaymill.study import COHORT_KEY, COHORT_NAMES, IDS, MEASURES, MERGED, READINGS, THRESHOLD
 
 _NUMBERS = " UNION ALL ".join(
     f"SELECT sample_id, project_name, '{name}' AS column_name, {name}::DOUBLE AS value FROM {ARCHIVE}"
@@ -84,6 +85,40 @@ SELECT 'release.v2.CSV', sample_id, detection_value,
 FROM {ARCHIVE}
 """
 
+_INPUTS = dict(zip(INPUT_TABLES, INPUT_LAYOUTS))
+
+INPUT_MISSING_VALUES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS dataset, '{name}' AS column_name, count(*) - count({name}) AS missing_count,
+               (count(*) - count({name})) / count(*) * 100 AS missing_pct
+        FROM {cells(table, layout)} HAVING missing_count > 0"""
+    for table, layout in _INPUTS.items()
+    for name in layout.columns
+)
+
+INPUT_DUPLICATES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS dataset,
+               count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {cells(table, layout)})) AS duplicate_rows
+        FROM {table}"""
+    for table, layout in _INPUTS.items()
+)
+
+_FAILING_ROWS = [
+    *((name, "not_null", f"{name} IS NULL") for name in (*IDS, *COHORT_KEY, "type", *COHORT_NAMES[:-1])),
+    *((name, "greater_than", f"{name} < 1") for name in IDS),
+    *((name, "in_range", f"{number(name)} NOT BETWEEN 0 AND 1") for name in READINGS),
+    (THRESHOLD, "not_null", f"{number(THRESHOLD)} IS NULL"),
+    ("cancer_detected", "isin", "cancer_detected NOT IN ('Yes', 'No')"),
+    ("sample_status", "isin", "sample_status NOT IN ('Finished', 'Running', 'Failed', 'Unknown')"),
+]
+INPUT_CHECK_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS dataset, '{name}' AS column_name, '{check}' AS check_name,
+               count(*) AS checked_rows, count(*) FILTER ({fails}) AS failed_rows
+        FROM {cells(table, layout)}"""
+    for table, layout in _INPUTS.items()
+    for name, check, fails in _FAILING_ROWS
+    if name in layout.columns
+)
+
 MISSING_VALUES_BY_PROJECT = " UNION ALL ".join(
     f"""SELECT project_code, '{name}' AS column_name, count(*) - count({name}) AS missing_count,
                (count(*) - count({name})) / count(*) * 100 AS missing_pct
@@ -116,10 +151,11 @@ GROUP BY ALL
 """
 
 NUMERIC_COLUMN_STATS = f"""
-SELECT column_name, count(value) AS value_count, count(*) - count(value) AS skipped_count,
+SELECT column_name, count(value) AS value_count, count(sample_id) - count(value) AS skipped_count,
        avg(value) AS mean_value, stddev_samp(value) AS std_value,
        min(value) AS min_value, median(value) AS median_value, max(value) AS max_value
-FROM (SELECT column_name, CASE WHEN isfinite(value) THEN value END AS value FROM ({_NUMBERS}))
+FROM (SELECT unnest({list(IDS + MEASURES)}) AS column_name)
+LEFT JOIN (SELECT * REPLACE (CASE WHEN isfinite(value) THEN value END AS value) FROM ({_NUMBERS})) USING (column_name)
 GROUP BY ALL
 """
 

@@ -6,17 +6,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.operators.cleaning import null_missing_marks
-from assaymill.operators.distributions import histograms
+from assaymill.functions.columns import quoted
+from assaymill.operators.cleaning import null_missing_marks, with_expressions
+from assaymill.operators.distributions import count_values, histograms
+from assaymill.operators.outliers import boxplots
 from assaymill.operators.profiling import quality_report
 from assaymill.operators.search import run_sql, search
 from assaymill.sources.datasets import load_dataset
-from assaymill.study import is_positive
+from assaymill.study import IS_POSITIVE
 
 
 def with_detected_flag(df: DataFrame) -> DataFrame:
     """Add ``cancer_detected_bool``, which is never null, to a table that holds the lab's call."""
-    return df.withColumn("cancer_detected_bool", is_positive()) if ("cancer_detected", "string") in df.dtypes else df
+    if ("cancer_detected", "string") not in df.dtypes:
+        return df
+    return with_expressions(df, {"cancer_detected_bool": IS_POSITIVE})
 
 
 def search_dataset(spark: SparkSession, path: str, predicates: Mapping[str, str]) -> DataFrame:
@@ -36,6 +40,19 @@ def dataset_histograms(
     return histograms(load_dataset(spark, path), columns, bins)
 
 
+def dataset_value_counts(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows per value for each of ``columns``, by default for all text columns."""
+    return count_values(load_dataset(spark, path), columns)
+
+
+def dataset_boxplots(spark: SparkSession, path: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The figures of a box plot for each of ``columns`` and each group of ``by``."""
+    aliases = {name: f"_group{position}" for position, name in enumerate(by)}
+    dataset = with_expressions(load_dataset(spark, path), {alias: quoted(name) for name, alias in aliases.items()})
+    figures = boxplots(dataset, columns, list(aliases.values()))
+    return figures.withColumnsRenamed({alias: name for name, alias in aliases.items()})
+
+
 def monitor_dataset(spark: SparkSession, path: str, marks_are_missing: bool = False) -> DataFrame:
     """The data-quality report. Set ``marks_are_missing`` for Parquet whose text still holds marks such as NA."""
     dataset = load_dataset(spark, path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assaymill.operators.joins import union_all
 from assaymill.operators.keys import latest_per_key, one_per_key, undisputed_rows
@@ -19,9 +18,9 @@ from assaymill.sources.filesystem import is_complete
 from assaymill.sources.tables import read_table
 from assaymill.sources.versioned import VersionedTable
 from assaymill.sources.workspace import checkpoint, new_folder
-from assaymill.study import COHORT_KEY, COHORT_NAMES, COHORTS, INTAKE_RULES, JOINED, MERGED, as_merged, is_orphan
+from assaymill.study import COHORTS, COHORT_KEY, COHORT_NAMES, INTAKE_RULES, IS_ORPHAN, JOINED, MERGED, as_merged
 
-RECOVERED = "recovered"
+_IS_RECOVERED = "outcome = 'recovered'"
 
 
 def merge_amendments(catalog: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def merge_amendments(catalog: DataFrame, amendments: DataFrame) -> DataFrame:
 
     A cohort without an amendment keeps its distinct rows, several if they conflict.
     """
-    newest = latest_per_key(amendments.where(COHORTS.is_identified()), COHORT_KEY, ["amended_at", "amendment_id"])
+    newest = latest_per_key(amendments.where(COHORTS.is_identified), COHORT_KEY, ["amended_at", "amendment_id"])
     kept = COHORTS.extract(catalog).join(newest, list(COHORT_KEY), "left_anti")
     return union_all([newest, kept]).select(*COHORTS.columns, "amendment_id")
 
@@ -50,10 +49,10 @@ def restate_names(table: VersionedTable, catalog: DataFrame) -> DataFrame:
 
     Only a cohort with one complete entry is trusted, and only samples whose names differ are written.
     """
-    entries = undisputed_rows(catalog.select(*COHORTS.columns), COHORT_KEY)
-    trusted = entries.where(~MERGED.is_broken(entries)).select(*COHORT_KEY, F.struct(*COHORT_NAMES).alias("names"))
-    outdated = attach_cohorts(table.read(), trusted, "inner").where(~F.struct(*COHORT_NAMES).eqNullSafe(F.col("names")))
-    return table.written_in(table.upsert(outdated.drop(*COHORT_NAMES).select("*", "names.*")))
+    entries, names = undisputed_rows(catalog.select(*COHORTS.columns), COHORT_KEY), f"struct({', '.join(COHORT_NAMES)})"
+    trusted = entries.where(f"NOT {MERGED.is_broken(entries)}").selectExpr(*COHORT_KEY, f"{names} AS new_names")
+    outdated = attach_cohorts(table.read(), trusted, "inner").where(f"NOT {names} <=> new_names")
+    return table.written_in(table.upsert(outdated.drop(*COHORT_NAMES).select("*", "new_names.*")))
 
 
 def archive_name_restatement(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -71,14 +70,13 @@ def recover_orphans(outputs: OutputFolder, catalog: DataFrame, table: VersionedT
     orphans = _replay_copy(outputs)
     samples = one_per_key(orphans.drop(*COHORT_NAMES), ["sample_id"], "orphan_rows")
     completed = attach_one_cohort(samples, catalog.select(*COHORTS.columns))
-    outcome = (
-        F.when((F.col("orphan_rows") > 1) | (F.col("cohort_rows") > 1), "repeated_key")
-        .when(is_orphan(), "still_orphan")
-        .when(INTAKE_RULES.is_broken(completed), "broken_rule")
-        .otherwise(RECOVERED)
-    )
-    replayed = checkpoint(as_merged(completed.withColumn("outcome", outcome), "outcome"))
-    recovered = replayed.where(F.col("outcome") == RECOVERED)
+    outcome = f"""CASE
+        WHEN orphan_rows > 1 OR cohort_rows > 1 THEN 'repeated_key'
+        WHEN {IS_ORPHAN} THEN 'still_orphan'
+        WHEN {INTAKE_RULES.is_broken(completed)} THEN 'broken_rule'
+        ELSE 'recovered' END"""
+    replayed = checkpoint(as_merged(completed.selectExpr("*", f"{outcome} AS outcome"), "outcome"))
+    recovered = replayed.where(_IS_RECOVERED)
     table.upsert(recovered)
     outputs.write(ORPHANS, orphans.join(recovered, "sample_id", "left_anti"))
     return replayed
@@ -98,10 +96,9 @@ def _replay_copy(outputs: OutputFolder) -> DataFrame:
 def orphan_recovery(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine the current orphans, replay them against the amended catalog, and report each one's outcome."""
     outputs = OutputFolder(spark, output)
-    _, catalog = run_together(
-        spark, partial(orphan_samples, spark, tables, outputs.folder), partial(checkpoint, _amended_catalog(spark, tables))
-    )
+    quarantine = partial(orphan_samples, spark, tables, outputs.folder)
+    _, catalog = run_together(spark, quarantine, partial(checkpoint, _amended_catalog(spark, tables)))
     replayed = recover_orphans(outputs, catalog, merged_table(spark, outputs.folder))
     details = ("project_name", "study_cohort_name", "sample_status", "detection_value")
-    is_recovered = F.col("outcome") == RECOVERED
-    return replayed.select("sample_id", "outcome", *(F.when(is_recovered, F.col(name)).alias(name) for name in details))
+    if_recovered = [f"CASE WHEN {_IS_RECOVERED} THEN {name} END AS {name}" for name in details]
+    return replayed.selectExpr("sample_id", "outcome", *if_recovered)

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.session import run_together
 from assaymill.sources.tables import read_archive
 from assaymill.sources.workspace import new_folder
-from assaymill.study import MERGED, run_date
+from assaymill.study import MERGED, RUN_DATE
 
 # The run year of samples without a run date.
 NO_YEAR = 0
@@ -48,11 +49,10 @@ class ProjectExport:
 
 def _write_by_year(samples: DataFrame, path: str, *outer_folders: str) -> None:
     folders = [*outer_folders, "run_year"]
-    dated = samples.withColumn("run_year", F.coalesce(F.year(run_date()), F.lit(NO_YEAR)))
+    dated = samples.withColumn("run_year", F.expr(f"coalesce(year({RUN_DATE}), {NO_YEAR})"))
     # Rebalancing gives a small folder one file, and shares a large one among many tasks.
-    dated.hint("rebalance", *folders).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        *folders
-    ).parquet(path)
+    writer = dated.hint("rebalance", *folders).write.partitionBy(*folders)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def archive_project_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -63,9 +63,10 @@ def archive_project_export(spark: SparkSession, tables: str, output: str | None
     _, largest = run_together(spark, partial(export.publish, archive), by_size.first)
     if largest:
         export.publish_project(archive, largest["project_code"])
-    return export.read().groupBy("project_code", "run_year").agg(
-        F.count("*").alias("samples"),
-        F.count_distinct("subject_id").alias("subjects"),
-        F.min("sample_id").alias("first_sample_id"),
-        F.max("sample_id").alias("last_sample_id"),
+    stock = named(
+        samples="count(*)",
+        subjects="count(DISTINCT subject_id)",
+        first_sample_id="min(sample_id)",
+        last_sample_id="max(sample_id)",
     )
+    return export.read().groupBy("project_code", "run_year").agg(*stock)

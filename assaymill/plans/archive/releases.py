@@ -41,16 +41,15 @@ def upsert_samples(table: VersionedTable, batch: DataFrame) -> UpsertCounts:
 def compare_release(batch: DataFrame, published: DataFrame) -> DataFrame:
     """Per sample of ``batch``: whether it is new, changed or unchanged, and the columns that changed."""
     compared = sorted(set(batch.columns) - {"sample_id"})
-    earlier = null_nans(published).select("sample_id", F.struct(*compared).alias("earlier"))
-    differing = [F.expr(f"CASE WHEN NOT {name} <=> earlier.{name} THEN '{name}' END") for name in compared]
-    changed_columns = F.when(F.col("earlier").isNotNull(), F.nullif(F.concat_ws(",", *differing), F.lit("")))
-    change_kind = (
-        F.when(F.col("earlier").isNull(), "new")
-        .when(F.col("changed_columns").isNull(), "unchanged")
-        .otherwise("changed")
+    earlier = null_nans(published).selectExpr("sample_id", f"struct({', '.join(compared)}) AS earlier")
+    differing = ", ".join(f"CASE WHEN NOT {name} <=> earlier.{name} THEN '{name}' END" for name in compared)
+    matched = batch.join(earlier, "sample_id", "left")
+    listed = matched.selectExpr("sample_id", f"if(earlier IS NULL, NULL, concat_ws(',', {differing})) AS names")
+    return listed.selectExpr(
+        "sample_id",
+        "CASE WHEN names IS NULL THEN 'new' WHEN names = '' THEN 'unchanged' ELSE 'changed' END AS change_kind",
+        "nullif(names, '') AS changed_columns",
     )
-    matched = null_nans(batch).join(earlier, "sample_id", "left").withColumn("changed_columns", changed_columns)
-    return matched.select("sample_id", change_kind.alias("change_kind"), "changed_columns")
 
 
 def release_changes(spark: SparkSession, tables: str) -> DataFrame:

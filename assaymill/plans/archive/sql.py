@@ -14,7 +14,7 @@ from assaymill.plans.sql import (
     extracted,
     identified,
 )
-from assaymill.study import COHORT_NAMES, COHORTS, MERGED
+from assaymill.study import COHORTS, COHORT_NAMES, MERGED
 
 UPSERTED_ARCHIVE = f"""
 WITH {BATCH_STEPS}

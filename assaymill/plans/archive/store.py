@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from assaymill.operators.cleaning import null_nans
+from assaymill.functions.columns import named
+from assaymill.operators.cleaning import null_nans, with_expressions
 from assaymill.operators.joins import Lookup, union_all
 from assaymill.plans.batch.summary import (
     FINISHED,
@@ -54,11 +54,11 @@ def refresh_summary(samples: VersionedTable, summary: VersionedTable) -> None:
         summary.replace(summarize(samples.read(newest), summary.keys), newest)
         return
     removed, added = (sample_figures(rows, summary.keys) for rows in changes)
-    subtracted = removed.withColumns({name: -F.col(name) for name in (SAMPLES, FINISHED)})
+    subtracted = with_expressions(removed, {name: f"-{name}" for name in (SAMPLES, FINISHED)})
     ledger = union_all([summary.read(known), added, subtracted.withColumnRenamed(LOWEST, "lowest_removed")])
-    in_doubt = F.coalesce(F.min("lowest_removed") <= F.min(LOWEST), F.lit(False))
-    balance = ledger.groupBy(*summary.keys).agg(*combined_figures(), in_doubt.alias("in_doubt"))
-    groups, metrics = measured_checkpoint(balance.where(F.col(SAMPLES) > 0), in_doubt=F.count_if("in_doubt"))
+    in_doubt = f"coalesce(min(lowest_removed) <= min({LOWEST}), false)"
+    balance = ledger.groupBy(*summary.keys).agg(*combined_figures(), *named(in_doubt=in_doubt))
+    groups, metrics = measured_checkpoint(balance.where(f"{SAMPLES} > 0"), in_doubt="count_if(in_doubt)")
     if metrics["in_doubt"]:
         doubtful = Lookup(groups.where("in_doubt").select(*summary.keys), summary.keys)
         recounted = summarize(doubtful.join(samples.read(newest), "left_semi"), summary.keys)

@@ -3,29 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.functions.numbers import is_number
+from assaymill.operators.cleaning import with_expressions
 from assaymill.operators.joins import union_all
 from assaymill.operators.keys import duplicate_rows
-from assaymill.plans.batch.inputs import StudyInputs, attach_cohorts
+from assaymill.plans.batch.inputs import INPUT_LAYOUTS, INPUT_STAGES, StudyInputs, attach_cohorts
 from assaymill.plans.batch.outputs import INVALID_STATUS, ORPHANS, OutputFolder
+from assaymill.plans.batch.steps import joined_samples
 from assaymill.sources.tables import read_table
-from assaymill.study import COHORT_KEY, COHORTS, MEASURES, REGISTRATIONS, RESULTS, Layout, has_invalid_status, is_orphan
+from assaymill.study import (
+    COHORTS,
+    COHORT_KEY,
+    HAS_INVALID_STATUS,
+    IS_ORPHAN,
+    MEASURES,
+    REGISTRATIONS,
+    REPAIRED_STATUS,
+    RESULTS,
+    Layout,
+)
 
 
 def orphan_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine the joined samples that have no project, as they were before any cleaning."""
     outputs = OutputFolder(spark, output)
-    outputs.write(ORPHANS, StudyInputs.from_tables(spark, tables).extracted().joined().where(is_orphan()))
+    outputs.write(ORPHANS, joined_samples(spark, tables).where(IS_ORPHAN))
     return outputs.read(ORPHANS)
 
 
 def invalid_status_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Log the samples whose status the batch job repairs to Unknown, with the status they came with."""
     outputs = OutputFolder(spark, output)
-    joined = StudyInputs.from_tables(spark, tables).extracted().joined()
-    outputs.write(INVALID_STATUS, joined.where(~is_orphan() & has_invalid_status()))
+    joined = joined_samples(spark, tables)
+    outputs.write(INVALID_STATUS, joined.where(f"{HAS_INVALID_STATUS} AND NOT {IS_ORPHAN}"))
     return outputs.read(INVALID_STATUS)
 
 
@@ -35,69 +47,75 @@ def stage_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     The joined rows are counted as products of per-sample counts, so no wide row is ever joined.
     """
     inputs = StudyInputs.from_tables(spark, tables)
-    entries = COHORTS.extract(inputs.cohorts).groupBy(*COHORT_KEY).agg(
-        F.count_if(~is_orphan()).alias("named"), F.count_if(is_orphan()).alias("unnamed")
-    )
-    registrations = attach_cohorts(_distinct_with_counts(REGISTRATIONS, inputs.registrations), entries).selectExpr(
+    entries = COHORTS.extract(inputs.cohorts).groupBy(*COHORT_KEY)
+    matches = entries.agg(*named(projects="count(project_name)", blanks=f"count_if({IS_ORPHAN})"))
+    registrations = attach_cohorts(_distinct_with_counts(REGISTRATIONS, inputs.registrations), matches).selectExpr(
         "sample_id",
         "subjects_read",
         "subjects_extracted",
-        "subjects_extracted * coalesce(named, 0) AS named",
-        "subjects_extracted * coalesce(unnamed, 1) AS unnamed",
+        "subjects_extracted * coalesce(projects, 0) AS with_project",
+        "subjects_extracted * coalesce(blanks, 1) AS without_project",
     )
-    results = _distinct_with_counts(RESULTS, inputs.results).select(
-        "sample_id",
-        "results_read",
-        "results_extracted",
-        F.when(has_invalid_status(), F.col("results_extracted")).alias("invalid"),
+    results = _distinct_with_counts(RESULTS, inputs.results).selectExpr(
+        "sample_id", "results_read", "results_extracted", f"if({HAS_INVALID_STATUS}, results_extracted, 0) AS invalid"
     )
     both = union_all([registrations, results])
-    samples = both.groupBy("sample_id").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
+    samples = both.groupBy("sample_id").agg(*named(**{name: f"sum({name})" for name in both.columns[1:]}))
     pairings = {
-        "joined": F.expr("results_extracted * (named + unnamed)"),
-        "orphans": F.expr("results_extracted * unnamed"),
-        "cleaned": F.expr("results_extracted * named"),
-        "invalid_status": F.expr("invalid * named"),
+        "joined": "results_extracted * (with_project + without_project)",
+        "orphans": "results_extracted * without_project",
+        "cleaned": "results_extracted * with_project",
+        "invalid_status": "invalid * with_project",
     }
-    counted = union_all([samples.withColumns(pairings), _distinct_with_counts(COHORTS, inputs.cohorts)])
-    stages = [f"{layout.name}_{step}" for step in ("read", "extracted") for layout in (COHORTS, REGISTRATIONS, RESULTS)]
-    totals = counted.agg(*(F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in [*stages, *pairings]))
+    counted = union_all([with_expressions(samples, pairings), _distinct_with_counts(COHORTS, inputs.cohorts)])
+    totals = counted.selectExpr(*(f"coalesce(sum({stage}), 0) AS {stage}" for stage in (*INPUT_STAGES, *pairings)))
     return totals.unpivot([], None, "stage", "row_count")
 
 
 def _distinct_with_counts(layout: Layout, rows: DataFrame) -> DataFrame:
     """The distinct rows, each with what it adds to ``<input>_read`` and to ``<input>_extracted``."""
-    distinct = rows.groupBy(*layout.columns).agg(F.count("*").alias(f"{layout.name}_read"))
-    return distinct.withColumn(f"{layout.name}_extracted", layout.is_identified().cast("bigint"))
+    counts = {f"{layout.name}_read": "count(*)", f"{layout.name}_extracted": f"bigint({layout.is_identified})"}
+    return rows.groupBy(*layout.columns).agg(*named(**counts))
 
 
 def unmatched_samples(spark: SparkSession, tables: str) -> DataFrame:
     """The samples that the join loses without a word: registered but not run, or run but not registered."""
     inputs = StudyInputs.from_tables(spark, tables)
-    mentions = inputs.registrations.select(
-        "sample_id", REGISTRATIONS.is_identified().alias("complete"), F.lit(False).alias("run")
-    ).union(inputs.results.select("sample_id", F.lit(None), F.lit(True)))
-    samples = mentions.dropna(subset="sample_id").groupBy("sample_id").agg(
-        F.bool_or("complete").alias("complete"), F.bool_or("run").alias("run")
-    )
-    complete, run = F.col("complete"), F.col("run")
-    reason = (
-        F.when(complete & ~run, "no_result")
-        .when(run & ~complete, "incomplete_registration")
-        .when(run & complete.isNull(), "no_registration")
-    )
-    return samples.select("sample_id", reason.alias("reason")).dropna(subset="reason")
+    registered = inputs.registrations.selectExpr("sample_id", f"{REGISTRATIONS.is_identified} AS complete")
+    mentions = union_all([registered, inputs.results.selectExpr("sample_id", "true AS run")]).dropna(subset="sample_id")
+    reason = """CASE
+        WHEN count(run) = 0 THEN if(bool_or(complete), 'no_result', NULL)
+        WHEN count(complete) = 0 THEN 'no_registration'
+        WHEN NOT bool_or(complete) THEN 'incomplete_registration' END"""
+    return mentions.groupBy("sample_id").agg(*named(reason=reason)).dropna(subset="reason")
 
 
 def numeric_coercion_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The typed measure values that cleaning silently turns into null, and how often each occurs."""
     results = read_table(spark, tables, "sample_run_results")
     cells = results.unpivot("sample_id", list(MEASURES), "column_name", "raw_value")
-    return (
-        cells.where(~is_number(F.col("raw_value")))
-        .groupBy("column_name", "raw_value")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("sample_id").alias("sample_count"))
-    )
+    lost = cells.where(f"NOT {is_number('raw_value')}")
+    counts = named(row_count="count(*)", sample_count="count(DISTINCT sample_id)")
+    return lost.groupBy("column_name", "raw_value").agg(*counts)
+
+
+def status_repair_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Each status spelling in the extracted results, what cleaning makes of it, and how often it occurs."""
+    results = RESULTS.extract(read_table(spark, tables, "sample_run_results"))
+    spellings = results.groupBy(*named(raw_status="sample_status", sample_status=REPAIRED_STATUS))
+    return spellings.agg(*named(row_count="count(*)"))
+
+
+def unidentified_row_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How many rows of each input are dropped before the join, by the ids and codes that they lack."""
+
+    def gaps(layout: Layout, rows: DataFrame) -> DataFrame:
+        lacking = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in sorted(layout.identifiers))
+        dropped = rows.where(f"NOT {layout.is_identified}")
+        return dropped.selectExpr(f"'{layout.name}' AS input_name", f"concat_ws(',', {lacking}) AS missing_columns")
+
+    dropped_rows = union_all(map(gaps, INPUT_LAYOUTS, StudyInputs.from_tables(spark, tables)))
+    return dropped_rows.groupBy("input_name", "missing_columns").agg(*named(row_count="count(*)"))
 
 
 def duplicate_result_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,25 +6,36 @@ A gate that fails raises ``BatchRefused`` with every failure it found, not only
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.functions.columns import fingerprint
 from assaymill.functions.text import normalized_name
-from assaymill.operators.cleaning import normalize_columns
-from assaymill.operators.joins import union_all
-from assaymill.operators.keys import repeated_keys
-from assaymill.operators.validation import FAILURE_FIELDS, Field, TableContract
-from assaymill.plans.batch.inputs import INPUT_LAYOUTS, StudyInputs
+from assaymill.operators.cleaning import normalize_columns, with_expressions
+from assaymill.operators.joins import Lookup, union_all
+from assaymill.operators.keys import line_up, repeated_keys
+from assaymill.operators.validation import FAILURE_FIELDS
+from assaymill.plans.batch.inputs import INPUT_LAYOUTS, INPUT_STAGES, StudyInputs
+from assaymill.session import no_rows, run_together
 from assaymill.sources.workspace import new_folder, observed, stage
-from assaymill.study import IDS, INTAKE_RULES, MERGED, Layout, as_merged, is_orphan
+from assaymill.study import (
+    COHORTS,
+    INTAKE_RULES,
+    IS_ORPHAN,
+    MERGED,
+    REGISTRATIONS,
+    RESULTS,
+    WHOLE_IDS,
+    Layout,
+    as_merged,
+)
 
 log = logging.getLogger(__name__)
 
 FAILURES_SCHEMA = f"sample_id bigint, {FAILURE_FIELDS}"
-WHOLE_IDS = TableContract(*(Field(name, "bigint") for name in IDS))
+
+_IS_PAIRED = "subjects_rows > 0 AND results_rows > 0 AND sample_id IS NOT NULL"
 
 
 class BatchRefused(Exception):
@@ -48,77 +59,89 @@ def require_columns(inputs: StudyInputs) -> StudyInputs:
     return StudyInputs(*map(normalize_columns, inputs))
 
 
-def require_unique_keys(inputs: StudyInputs) -> tuple[StudyInputs, dict[str, int]]:
-    """The extracted inputs and their row counts, provided that ids are whole and keys are unique.
+class UniqueInputs(NamedTuple):
+    """Inputs whose keys have been found unique: one row per cohort and per sample, and the stage counts so far."""
+
+    cohorts: Lookup
+    samples: DataFrame
+    counts: dict[str, int]
+
+    def joined(self) -> DataFrame:
+        """Each sample that has both a registration and a result, with its cohort's names if one matches."""
+        paired = self.samples.where(_IS_PAIRED).select("sample_id", "subjects.*", "results.*")
+        return self.cohorts.join(paired, "left").select("*", "cohorts.*").select(*MERGED.columns)
+
 
-    The check shuffles only keys and row fingerprints, so a bad batch fails before any wide row has moved.
-    Once it has passed, equal keys mean equal rows. Repeated rows can then be dropped by key, and the join
-    reuses that shuffle.
+def require_unique_keys(inputs: StudyInputs, folder: str) -> UniqueInputs:
+    """Extract the inputs into ``folder``, provided that all ids are whole and no key has two different rows.
+
+    Each input is read and shuffled once. That shuffle drops repeated rows, checks every key whether or not it
+    has a partner, and leaves a sample's registration beside its result, so that the join moves no further row.
     """
-    audits = union_all(map(_audit_keys, INPUT_LAYOUTS, inputs)).take(len(INPUT_LAYOUTS))
-    at_fault = sorted(audit["input_name"] for audit in audits if audit["faulty_keys"])
-    if at_fault:
+    cohorts, registrations, results = map(_keyed, INPUT_LAYOUTS, inputs)
+    by_cohort = line_up({COHORTS.name: cohorts}, COHORTS.key, ["bad_id"])
+    by_sample = line_up({REGISTRATIONS.name: registrations, RESULTS.name: results}, RESULTS.key, ["bad_id"])
+    metrics = {"joined": f"count_if({_IS_PAIRED})", "bad_ids": "count_if(bad_id)"}
+    by_sample, observation = observed(by_sample, **metrics, **_key_metrics(REGISTRATIONS), **_key_metrics(RESULTS))
+    catalog, samples = run_together(
+        cohorts.sparkSession,
+        partial(Lookup, by_cohort, COHORTS.key, **_key_metrics(COHORTS)),
+        partial(stage, by_sample.select("sample_id", "subjects", "subjects_rows", "results", "results_rows"), folder),
+    )
+    seen = catalog.metrics | observation.get
+    at_fault = ", ".join(layout.name for layout in INPUT_LAYOUTS if seen[f"{layout.name}_faults"])
+    if at_fault or seen["bad_ids"]:
         failures = union_all(map(_key_failures, INPUT_LAYOUTS, inputs))
-        raise BatchRefused(f"keys repeat or are not whole numbers in: {', '.join(at_fault)}", failures)
-    unique = [
-        WHOLE_IDS.coerce(rows.where(layout.is_identified())).dropDuplicates(list(layout.key))
-        for layout, rows in zip(INPUT_LAYOUTS, inputs)
-    ]
-    counts = {f"{audit['input_name']}_{step}": audit[step] for step in ("read", "extracted") for audit in audits}
-    return StudyInputs(*unique), counts
+        raise BatchRefused(f"keys repeat in {at_fault}" if at_fault else "some ids are not whole numbers", failures)
+    return UniqueInputs(catalog, samples, {name: seen[name] for name in (*INPUT_STAGES, "joined")})
 
 
-def _audit_keys(layout: Layout, rows: DataFrame) -> DataFrame:
-    marked = rows.withColumns({"identified": layout.is_identified(), "bad_id": WHOLE_IDS.is_broken(rows)})
-    version = fingerprint(layout.columns)
-    keys = WHOLE_IDS.coerce(marked).groupBy("identified", *layout.key).agg(
-        F.count("*").alias("copies"), ((F.min(version) != F.max(version)) | F.bool_or("bad_id")).alias("faulty")
-    )
-    return keys.agg(
-        F.lit(layout.name).alias("input_name"),
-        F.expr("coalesce(sum(copies), 0) AS read"),
-        F.expr("count_if(identified) AS extracted"),
-        F.expr("count_if(identified AND faulty) AS faulty_keys"),
-    )
+def _keyed(layout: Layout, rows: DataFrame) -> DataFrame:
+    """The rows with typed ids. A row that lacks an id or a code gets a null key, under which it is only counted."""
+    keys = {name: f"CASE WHEN {layout.is_identified} THEN {name} END" for name in layout.key}
+    bad_id = f"{layout.is_identified} AND {WHOLE_IDS.is_broken(rows)}"
+    return WHOLE_IDS.coerce(with_expressions(rows.select(*layout.columns), {**keys, "bad_id": bad_id}))
 
 
-def _key_failures(layout: Layout, rows: DataFrame) -> DataFrame:
-    identified = rows.where(layout.is_identified())
-    repeated = repeated_keys(layout.extract(WHOLE_IDS.coerce(identified)), layout.key)
-    conflicts = repeated.select(
-        (F.col("sample_id") if "sample_id" in layout.key else F.lit(None)).cast("bigint").alias("sample_id"),
-        F.lit(",".join(layout.key)).alias("column_name"),
-        F.lit(f"unique_in_{layout.name}").alias("check_name"),
-        F.concat_ws(",", *layout.key).alias("failure_case"),
-    )
-    return union_all([conflicts, WHOLE_IDS.failure_cases(identified)]) if "sample_id" in layout.key else conflicts
+def _key_metrics(layout: Layout) -> dict[str, str]:
+    name, has_key = layout.name, f"{layout.key[0]} IS NOT NULL"
+    return {
+        f"{name}_read": f"coalesce(sum({name}_rows), 0)",
+        f"{name}_extracted": f"count_if({has_key} AND {name}_rows > 0)",
+        f"{name}_faults": f"count_if({has_key} AND {name}_disputed)",
+    }
 
 
-def count_broken_rows(joined: DataFrame) -> Column:
-    """An aggregate for ``require_valid_rows``, to be observed while the joined rows are computed anyway."""
-    return F.count_if(~is_orphan() & INTAKE_RULES.is_broken(joined))
+def _key_failures(layout: Layout, rows: DataFrame) -> DataFrame:
+    identified = rows.where(layout.is_identified)
+    key, is_by_sample = ",".join(layout.key), "sample_id" in layout.key
+    conflicts = repeated_keys(layout.extract(WHOLE_IDS.coerce(identified)), layout.key).selectExpr(
+        "sample_id" if is_by_sample else "bigint(NULL) AS sample_id",
+        f"'{key}' AS column_name",
+        f"'unique_in_{layout.name}' AS check_name",
+        f"concat_ws(',', {key}) AS failure_case",
+    )
+    return union_all([conflicts, WHOLE_IDS.failure_cases(identified)]) if is_by_sample else conflicts
 
 
-def require_valid_rows(joined: DataFrame, broken_rows: int) -> None:
-    if broken_rows:
-        failures = INTAKE_RULES.failure_cases(joined.where(~is_orphan()), "sample_id")
-        raise BatchRefused(f"{broken_rows} rows break the rules of the merged table", failures)
+def rule_failures(joined: DataFrame) -> DataFrame:
+    """Every rule of the merged table that is broken by a joined row with a project."""
+    return INTAKE_RULES.failure_cases(joined.where(f"NOT {IS_ORPHAN}"), "sample_id")
 
 
-def validated_samples(inputs: StudyInputs, columns: Sequence[str] = MERGED.columns) -> DataFrame:
-    """``columns`` of the rows that the batch job would publish, computed once. May raise ``BatchRefused``."""
-    unique, _ = require_unique_keys(inputs)
-    joined = unique.joined().where(~is_orphan())
-    watched, observation = observed(joined, broken=count_broken_rows(joined))
-    samples = stage(as_merged(watched).select(*columns), new_folder(joined.sparkSession, "batch"))
-    require_valid_rows(joined, observation.get["broken"])
-    return samples
+def validated_samples(inputs: StudyInputs) -> DataFrame:
+    """The rows that the batch job would publish. Raises ``BatchRefused`` where the job would."""
+    joined = require_unique_keys(inputs, new_folder(inputs.cohorts.sparkSession, "batch")).joined()
+    cleaned = joined.where(f"NOT {IS_ORPHAN}")
+    if cleaned.where(INTAKE_RULES.is_broken(cleaned)).count():
+        raise BatchRefused("rows break the rules of the merged table", rule_failures(joined))
+    return as_merged(cleaned)
 
 
-def merged_samples(spark: SparkSession, tables: str, columns: Sequence[str] = MERGED.columns) -> DataFrame:
+def merged_samples(spark: SparkSession, tables: str) -> DataFrame:
     """The current batch, joined, cleaned and validated but not published. A refused batch has no rows."""
     try:
-        return validated_samples(StudyInputs.from_tables(spark, tables), columns)
+        return validated_samples(StudyInputs.from_tables(spark, tables))
     except BatchRefused as refusal:
         log.warning("The current batch is refused: %s", refusal)
-        return spark.createDataFrame([], MERGED.only(columns).schema)
+        return no_rows(spark, MERGED.schema)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from assaymill.operators.joins import Lookup
 from assaymill.operators.keys import one_per_key
 from assaymill.sources.tables import read_table
-from assaymill.study import COHORT_KEY, COHORTS, MERGED, REGISTRATIONS, RESULTS
+from assaymill.study import COHORTS, COHORT_KEY, MERGED, REGISTRATIONS, RESULTS
 
 INPUT_LAYOUTS = (COHORTS, REGISTRATIONS, RESULTS)
 INPUT_TABLES = ("project_cohorts", "subject_samples", "sample_run_results")
+INPUT_STAGES = tuple(f"{layout.name}_{step}" for step in ("read", "extracted") for layout in INPUT_LAYOUTS)
 
 
 class StudyInputs(NamedTuple):

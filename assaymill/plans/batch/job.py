@@ -12,24 +12,17 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from assaymill.plans.batch.gates import (
-    BatchRefused,
-    count_broken_rows,
-    require_columns,
-    require_unique_keys,
-    require_valid_rows,
-)
+
+from assaymill.plans.batch.gates import BatchRefused, UniqueInputs, require_columns, require_unique_keys, rule_failures
 from assaymill.plans.batch.inputs import INPUT_TABLES, StudyInputs
 from assaymill.plans.batch.outputs import FAILURES, INVALID_STATUS, MERGED_DATA, ORPHANS, SUMMARY, OutputFolder
-from assaymill.plans.batch.summary import summarize, write_summary
-from assaymill.session import run_together, spread
+from assaymill.plans.batch.summary import in_summary_order, summarize
+from assaymill.session import no_rows, run_together, spread
 from assaymill.sources.datasets import read_csv_text, write_csv
 from assaymill.sources.filesystem import exists
 from assaymill.sources.tables import read_stored
-from assaymill.sources.workspace import observed, scratch_folder, stage
-from assaymill.study import MERGED, as_merged, has_invalid_status, is_orphan
+from assaymill.sources.workspace import scratch_folder
+from assaymill.study import HAS_INVALID_STATUS, IS_ORPHAN, MERGED, as_merged
 
 log = logging.getLogger(__name__)
 
@@ -53,20 +46,29 @@ def run_batch(
     """
     inputs = read_inputs(spark, paths)
     outputs = OutputFolder(spark, output)
-    with scratch_folder(spark, "joined") as scratch:
-        try:
-            joined, counts = _join_and_quarantine(inputs, outputs, scratch)
-            require_valid_rows(joined, counts.pop("broken"))
-        except BatchRefused as refusal:
-            outputs.write(FAILURES, refusal.failures)
-            log.error("The batch is refused: %s. See %s", refusal, outputs.path(FAILURES))
-            refusal.failures = outputs.read(FAILURES)
-            raise
-        merged = as_merged(joined.where(~is_orphan()))
+    with scratch_folder(spark, "extracted") as scratch:
+        unique = _extract(inputs, outputs, scratch)
+        joined = unique.joined()
+        cleaned = joined.where(f"NOT {IS_ORPHAN}")
+        orphans, invalid_status, failures = run_together(
+            spark,
+            partial(outputs.write, ORPHANS, joined.where(IS_ORPHAN)),
+            partial(outputs.write, INVALID_STATUS, cleaned.where(HAS_INVALID_STATUS)),
+            partial(outputs.write, FAILURES, rule_failures(joined)),
+        )
+        counts = unique.counts | {"orphans": orphans, "cleaned": unique.counts["joined"] - orphans}
+        counts["invalid_status"] = invalid_status
+        for step, rows in counts.items():
+            log.info("%s: %d rows", step, rows)
+        if failures:
+            raise _refusal(f"the merged table would have {failures} failed checks", outputs)
+        merged = as_merged(cleaned)
         with outputs.publishing():
-            run_together(spark, partial(outputs.write, MERGED_DATA, merged), partial(outputs.clear, FAILURES))
+            _, summary = run_together(
+                spark, partial(outputs.write, MERGED_DATA, merged), partial(in_summary_order, summarize(merged))
+            )
             on_written(MERGED_DATA)
-            write_summary(summarize(merged), outputs.path(SUMMARY))
+            outputs.write(SUMMARY, summary)
             on_written(SUMMARY)
     return counts
 
@@ -78,26 +80,23 @@ def read_inputs(spark: SparkSession, paths: InputPaths) -> StudyInputs:
     return StudyInputs(*run_together(spark, *(partial(read_csv_text, spark, path) for path in paths)))
 
 
-def _join_and_quarantine(inputs: StudyInputs, outputs: OutputFolder, scratch: str) -> tuple[DataFrame, dict[str, int]]:
-    """Join once into ``scratch``, counting on the way, and write the two tables of irregular samples."""
+def _extract(inputs: StudyInputs, outputs: OutputFolder, scratch: str) -> UniqueInputs:
+    """Pass the gates that come before the join. If one fails, the anomaly tables say only that."""
     try:
-        unique, counts = require_unique_keys(require_columns(inputs))
-    except BatchRefused:
-        run_together(outputs.spark, partial(outputs.clear, ORPHANS), partial(outputs.clear, INVALID_STATUS))
-        raise
-    joined = unique.joined()
-    watched, observation = observed(joined, broken=count_broken_rows(joined), cleaned=F.count_if(~is_orphan()))
-    joined = stage(watched, scratch)
-    orphans, invalid_status = run_together(
-        outputs.spark,
-        partial(outputs.write, ORPHANS, joined.where(is_orphan())),
-        partial(outputs.write, INVALID_STATUS, joined.where(~is_orphan() & has_invalid_status())),
-    )
-    seen = observation.get
-    counts |= {"joined": seen["rows"], "orphans": orphans, "cleaned": seen["cleaned"], "invalid_status": invalid_status}
-    for step, rows in counts.items():
-        log.info("%s: %d rows", step, rows)
-    return joined, counts | {"broken": seen["broken"]}
+        return require_unique_keys(require_columns(inputs), scratch)
+    except BatchRefused as refusal:
+        run_together(
+            outputs.spark,
+            partial(outputs.write, FAILURES, refusal.failures),
+            partial(outputs.clear, ORPHANS),
+            partial(outputs.clear, INVALID_STATUS),
+        )
+        raise _refusal(str(refusal), outputs) from None
+
+
+def _refusal(reason: str, outputs: OutputFolder) -> BatchRefused:
+    log.error("The batch is refused: %s. See %s", reason, outputs.path(FAILURES))
+    return BatchRefused(reason, outputs.read(FAILURES))
 
 
 def export_inputs(spark: SparkSession, tables: str, folder: str) -> InputPaths:
@@ -115,5 +114,5 @@ def study_batch_run(spark: SparkSession, tables: str, output: str | None = None)
         try:
             run_batch(spark, export_inputs(spark, tables, handover), outputs.folder)
         except BatchRefused:
-            return spark.createDataFrame([], MERGED.schema)
+            return no_rows(spark, MERGED.schema)
     return outputs.read(MERGED_DATA)

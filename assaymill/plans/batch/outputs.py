@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.plans.batch.gates import FAILURES_SCHEMA
 from assaymill.plans.batch.summary import SUMMARY_SCHEMA
+from assaymill.session import no_rows
 from assaymill.sources.datasets import read_csv, write_csv, write_parquet
 from assaymill.sources.filesystem import is_complete, read_head, write_note
 from assaymill.sources.workspace import new_folder
@@ -53,7 +54,7 @@ class OutputFolder:
         return (write_parquet if name == MERGED_DATA else write_csv)(rows, self.path(name))
 
     def clear(self, name: str) -> None:
-        self.write(name, self.spark.createDataFrame([], _PLACE_AND_SCHEMA[name][1]).limit(0))
+        self.write(name, no_rows(self.spark, _PLACE_AND_SCHEMA[name][1]))
 
     @contextmanager
     def publishing(self) -> Iterator[None]:

@@ -1,6 +1,7 @@
 """The results of the batch job and its audits, stated in DuckDB SQL."""
 
 from assaymill.functions.sql import number
+from assaymill.plans.batch.inputs import INPUT_LAYOUTS, INPUT_TABLES
 from assaymill.plans.sql import (
     BROKEN_ROW,
     CODES,
@@ -12,7 +13,7 @@ from assaymill.plans.sql import (
     extracted,
     repaired,
 )
-from assaymill.study import COHORTS, MEASURES, REGISTRATIONS, RESULTS
+from assaymill.study import COHORTS, MEASURES, REGISTRATIONS, RESULTS, Layout
 
 JOIN_STEPS = f"""
 cohorts AS {extracted("project_cohorts", COHORTS)},
@@ -33,6 +34,20 @@ published AS (SELECT * FROM {repaired("cleaned")} WHERE (SELECT accepted FROM ga
 
 PUBLISHED_SAMPLES = f"WITH {BATCH_STEPS} SELECT * FROM published"
 
+EXTRACTED_REGISTRATIONS = f"WITH {JOIN_STEPS} SELECT * FROM subjects"
+
+TYPED_RESULTS = f"""
+WITH {JOIN_STEPS} SELECT * REPLACE ({", ".join(f"{number(name)} AS {name}" for name in MEASURES)}) FROM results
+"""
+
+PAIRED_SAMPLES = f"WITH {JOIN_STEPS} SELECT * FROM results JOIN subjects USING (sample_id)"
+
+JOINED_SAMPLES = f"WITH {JOIN_STEPS} SELECT * FROM joined"
+
+CLEANED_SAMPLES = f"""
+WITH {JOIN_STEPS}, judged AS (SELECT *, {BROKEN_ROW} AS breaks_rule FROM cleaned) SELECT * FROM {repaired("judged")}
+"""
+
 COHORT_SUMMARY = f"""
 WITH {JOIN_STEPS}
 SELECT {SUMMARY_GROUP}, {SUMMARY_FIGURES}
@@ -76,6 +91,20 @@ WHERE {number("raw_value")} IS NULL
 GROUP BY ALL
 """
 
+STATUS_REPAIRS = f"""
+WITH {JOIN_STEPS}, spelt AS (SELECT sample_status AS raw_status, * FROM results)
+SELECT raw_status, sample_status, count(*) AS row_count FROM {repaired("spelt")} GROUP BY ALL
+"""
+
+
+def _unidentified_rows(table: str, layout: Layout) -> str:
+    lacking = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(layout.identifiers))
+    return f"""SELECT '{layout.name}' AS input_name, concat_ws(',', {lacking}) AS missing_columns, count(*) AS row_count
+               FROM {cells(table, layout)} WHERE missing_columns != '' GROUP BY ALL"""
+
+
+UNIDENTIFIED_ROWS = " UNION ALL ".join(map(_unidentified_rows, INPUT_TABLES, INPUT_LAYOUTS))
+
 DUPLICATE_RESULT_ROWS = f"""
 SELECT *, count(*) - 1 AS surplus_copies FROM {cells("sample_run_results", RESULTS)} GROUP BY ALL HAVING count(*) > 1
 """

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.functions.numbers import percentage
+from assaymill.operators.cleaning import with_expressions
 from assaymill.plans.batch.inputs import StudyInputs
+from assaymill.session import TASK_ROWS
 from assaymill.sources.datasets import write_csv
-from assaymill.sources.workspace import checkpoint, new_folder
+from assaymill.sources.workspace import measured_checkpoint, new_folder
 from assaymill.study import COHORT_KEY, MERGED, has_status
 
 SUMMARY_KEY = ("project_name", "study_name", "study_cohort_name", *COHORT_KEY)
@@ -21,22 +23,14 @@ SUMMARY_SCHEMA = f"{MERGED.only(SUMMARY_KEY).schema}, {FIGURES_SCHEMA}"
 
 def sample_figures(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What each sample adds to its group. ``samples_detected`` counts it whatever the lab's call was."""
-    return MERGED.only(["detection_value"]).coerce(samples).select(
-        *keys,
-        F.lit(1).cast("bigint").alias(SAMPLES),
-        has_status("Finished").cast("bigint").alias(FINISHED),
-        F.col("detection_value").alias(LOWEST),
-    )
+    figures = {SAMPLES: "1L", FINISHED: f"bigint({has_status('Finished')})", LOWEST: "detection_value"}
+    return MERGED.only(["detection_value"]).coerce(samples).select(*keys, *named(**figures))
 
 
 def combined_figures() -> list[Column]:
     """Aggregates that combine the figures of samples, or of smaller groups, into those of a group."""
-    return [
-        F.sum(SAMPLES).alias(SAMPLES),
-        F.sum(FINISHED).alias(FINISHED),
-        percentage(F.sum(FINISHED), F.sum(SAMPLES)).alias("finished_pct"),
-        F.min(LOWEST).alias(LOWEST),
-    ]
+    sums = {name: f"sum({name})" for name in (SAMPLES, FINISHED)}
+    return named(**sums, finished_pct=percentage(sums[FINISHED], sums[SAMPLES]), **{LOWEST: f"min({LOWEST})"})
 
 
 def summarize(samples: DataFrame, keys: Sequence[str] = SUMMARY_KEY) -> DataFrame:
@@ -52,26 +46,27 @@ def summarize_inputs(inputs: StudyInputs) -> DataFrame:
     """
     cohorts, registrations, results = inputs.extracted()
     placements = registrations.groupBy("sample_id", *COHORT_KEY).count()
-    pairings = placements.join(summarize(results, ["sample_id"]), "sample_id").withColumns(
-        {name: F.col(name) * F.col("count") for name in (SAMPLES, FINISHED)}
-    )
+    per_sample = placements.join(summarize(results, ["sample_id"]), "sample_id")
+    pairings = with_expressions(per_sample, {name: f"{name} * count" for name in (SAMPLES, FINISHED)})
     return name_cohorts(pairings.groupBy(*COHORT_KEY).agg(*combined_figures()), cohorts)
 
 
 def name_cohorts(by_codes: DataFrame, catalog: DataFrame) -> DataFrame:
     """The summary from figures per cohort key, which count once for each fully named row of ``catalog``."""
-    named = by_codes.join(catalog.dropna(subset=SUMMARY_KEY), list(COHORT_KEY))
-    return named.groupBy(*SUMMARY_KEY).agg(*combined_figures())
+    with_names = by_codes.join(catalog.dropna(subset=SUMMARY_KEY), list(COHORT_KEY))
+    return with_names.groupBy(*SUMMARY_KEY).agg(*combined_figures())
 
 
-def write_summary(summary: DataFrame, path: str) -> DataFrame:
-    """Overwrite the summary CSV, ascending by the six group columns, and return the rows in that order."""
-    ordered = checkpoint(summary).orderBy(*SUMMARY_KEY)
-    write_csv(ordered, path)
-    return ordered
+def in_summary_order(summary: DataFrame) -> DataFrame:
+    """The summary, computed now and ascending by its six group columns. It is one part unless it is huge."""
+    summary, metrics = measured_checkpoint(summary)
+    if metrics["rows"] <= TASK_ROWS.of(summary.sparkSession):
+        return summary.coalesce(1).sortWithinPartitions(*SUMMARY_KEY)
+    return summary.orderBy(*SUMMARY_KEY)
 
 
 def cohort_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The cohort summary from the raw inputs, without validation. Also writes it as CSV."""
-    summary = summarize_inputs(StudyInputs.from_tables(spark, tables))
-    return write_summary(summary, f"{output or new_folder(spark, 'summary')}/summary_statistics.csv")
+    """The cohort summary from the raw inputs, without validation. Also overwrites the summary CSV with it."""
+    summary = in_summary_order(summarize_inputs(StudyInputs.from_tables(spark, tables)))
+    write_csv(summary, f"{output or new_folder(spark, 'summary')}/summary_statistics.csv")
+    return summary

@@ -2,77 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from assaymill.functions.columns import literals
 from assaymill.functions.numbers import to_whole_id
 from assaymill.functions.text import header_name
 from assaymill.session import spread
+from assaymill.sources import uploads
 from assaymill.sources.datasets import write_parquet
 from assaymill.sources.tables import read_table
-from assaymill.sources.uploads import bind_records, column_types, header_problems, parse_files, with_distinct_records
 from assaymill.sources.workspace import new_folder
 from assaymill.study import COHORT_KEY, IDS, MERGED, REGISTRATIONS, RESULTS
 
 # A file's kind is the name of the layout that it is meant to have.
 FILE_LAYOUTS = (REGISTRATIONS, RESULTS)
-FILE_KINDS = tuple(layout.name for layout in FILE_LAYOUTS)
-
-
-def read_files(spark: SparkSession, tables: str, *kinds: str) -> DataFrame:
-    """The uploaded files of the given kinds, or of any kind if none is given."""
-    files = read_table(spark, tables, "delivery_files")
-    return spread(files.where(F.col("file_kind").isin(*kinds)) if kinds else files)
-
-
-def column_problems() -> Column:
-    """``header_problems`` of a parsed file against the layout of its kind."""
-    layouts = F.create_map(*(F.lit(part) for layout in FILE_LAYOUTS for part in (layout.name, list(layout.columns))))
-    return header_problems(layouts[F.col("file_kind")])
+IS_KNOWN_KIND = f"file_kind IN ({literals(*(layout.name for layout in FILE_LAYOUTS))})"
+COLUMN_PROBLEMS = "CASE file_kind {} END".format(
+    " ".join(f"WHEN '{layout.name}' THEN {uploads.header_problems(layout.columns)}" for layout in FILE_LAYOUTS)
+)
 
 
 def extract_files(parsed: DataFrame) -> DataFrame:
     """Add ``distinct_records``, and as ``kept_records`` those of them that lack no id and no code."""
-    is_key = F.transform("names", lambda name: name.isin(*IDS, *COHORT_KEY))
-    has_keys = "forall(zip_with(cells, _is_key, (cell, is_key) -> NOT is_key OR cell IS NOT NULL), ok -> ok)"
-    distinct = with_distinct_records(parsed.withColumn("_is_key", is_key))
-    return distinct.withColumn("kept_records", F.expr(f"filter(distinct_records, cells -> {has_keys})")).drop("_is_key")
+    distinct = uploads.with_distinct_records(parsed)
+    return uploads.with_complete_records(distinct, "distinct_records", IDS + COHORT_KEY, "kept_records")
+
+
+def _parsed_files(spark: SparkSession, tables: str, condition: str = "true") -> DataFrame:
+    return uploads.parse_files(spread(read_table(spark, tables, "delivery_files").where(condition)))
 
 
 def csv_results_scan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The records of all result files as typed rows. Unreadable files are set aside in ``output``."""
-    parsed = parse_files(read_files(spark, tables, RESULTS.name))
+    parsed = _parsed_files(spark, tables, f"file_kind = '{RESULTS.name}'")
     unreadable = parsed.where("NOT readable").select("file_id", "delivery_id", "file_name", "content")
     write_parquet(unreadable, f"{output or new_folder(spark, 'scan')}/unreadable_files.parquet")
-    return MERGED.coerce(bind_records(parsed, ["file_id"], RESULTS.columns))
+    return MERGED.coerce(uploads.bind_records(parsed, ["file_id"], RESULTS.columns))
 
 
 def csv_extract_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per file: its records, and how many are left without repeats and without rows that lack a key."""
-    extracted = extract_files(parse_files(read_files(spark, tables)))
-    steps = ("records", "distinct_records", "kept_records")
-    return extracted.select("file_id", "readable", *(F.array_size(step).cast("bigint").alias(step) for step in steps))
+    sizes = [f"bigint(array_size({step})) AS {step}" for step in ("records", "distinct_records", "kept_records")]
+    return extract_files(_parsed_files(spark, tables)).selectExpr("file_id", "readable", *sizes)
 
 
 def csv_type_inference(spark: SparkSession, tables: str) -> DataFrame:
     """The schema of each readable file, inferred from all of its values."""
-    return column_types(parse_files(read_files(spark, tables)), ["file_id"])
+    return uploads.column_types(_parsed_files(spark, tables), ["file_id"])
 
 
 def header_normalization(spark: SparkSession, tables: str) -> DataFrame:
     """Every header spelling that sites use, with its column name and the number of files that have it."""
-    spellings = parse_files(read_files(spark, tables)).select(F.explode(F.array_distinct("header")).alias("raw_header"))
-    counted = spellings.groupBy("raw_header").agg(F.count("*").alias("file_count"))
-    return counted.select("raw_header", header_name(F.col("raw_header")).alias("column_name"), "file_count")
+    spellings = _parsed_files(spark, tables).selectExpr("explode(array_distinct(header)) AS raw_header")
+    counted = spellings.groupBy("raw_header").count()
+    return counted.selectExpr("raw_header", f"{header_name('raw_header')} AS column_name", "count AS file_count")
 
 
 def header_contract_check(spark: SparkSession, tables: str) -> DataFrame:
     """The missing, extra and clashing columns of each readable file."""
-    return parse_files(read_files(spark, tables, *FILE_KINDS)).select("file_id", F.inline(column_problems()))
+    return _parsed_files(spark, tables, IS_KNOWN_KIND).selectExpr("file_id", f"inline({COLUMN_PROBLEMS})")
 
 
 def id_coercion_failures(spark: SparkSession, tables: str) -> DataFrame:
     """The id cells that hold something other than a whole number of at most 64 bits."""
-    records = bind_records(parse_files(read_files(spark, tables)), ["file_id"], IDS)
+    records = uploads.bind_records(_parsed_files(spark, tables), ["file_id"], IDS)
     cells = records.unpivot(["file_id", "record_no"], list(IDS), "column_name", "failure_case")
-    return cells.where(F.col("failure_case").isNotNull() & to_whole_id(F.col("failure_case")).isNull())
+    return cells.where(f"failure_case IS NOT NULL AND {to_whole_id('failure_case')} IS NULL")

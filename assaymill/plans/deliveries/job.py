@@ -8,21 +8,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from assaymill.functions.columns import named
+from assaymill.operators.cleaning import with_expressions
 from assaymill.operators.joins import Lookup, union_all
-from assaymill.operators.keys import one_per_key
-from assaymill.plans.batch.gates import WHOLE_IDS
-from assaymill.plans.deliveries.files import FILE_KINDS, FILE_LAYOUTS, column_problems, extract_files, read_files
-from assaymill.session import run_together
+from assaymill.operators.keys import line_up
+from assaymill.plans.deliveries.files import COLUMN_PROBLEMS, FILE_LAYOUTS, IS_KNOWN_KIND, extract_files
+from assaymill.session import run_together, spread
 from assaymill.sources.tables import read_table
 from assaymill.sources.uploads import bind_records, parse_files
 from assaymill.sources.versioned import VersionedTable
 from assaymill.sources.workspace import checkpoint, new_folder
-from assaymill.study import COHORT_KEY, COHORT_NAMES, COHORTS, INTAKE_RULES, MERGED, as_merged, is_orphan
+from assaymill.study import COHORTS, INTAKE_RULES, IS_ORPHAN, MERGED, WHOLE_IDS, Layout, as_merged
 
-ACCEPTED = "accepted"
+_IS_ACCEPTED = "(verdict = 'accepted')"
 
 
 def accepted_table(spark: SparkSession, store: str) -> VersionedTable:
@@ -39,79 +39,73 @@ def run_deliveries(files: DataFrame, catalog: DataFrame, store: str) -> DataFram
     Whatever an earlier run stored for these deliveries is replaced, also where the verdict has changed.
     """
     spark = files.sparkSession
-    entries = one_per_key(COHORTS.extract(catalog), COHORT_KEY, "cohort_rows")
+    entries = line_up({COHORTS.name: catalog.where(COHORTS.is_identified)}, COHORTS.key)
     extracted, cohorts = run_together(
         spark,
         partial(checkpoint, _extract(files)),
-        partial(Lookup, entries, COHORT_KEY, repeated=F.count_if(F.col("cohort_rows") > 1)),
+        partial(Lookup, entries, COHORTS.key, disputed="count_if(cohorts_disputed)"),
     )
     samples = checkpoint(_join_samples(extracted, cohorts))
-    verdicts = Lookup(_judge(extracted, samples, bool(cohorts.metrics["repeated"])), ["delivery_id"])
-    is_accepted = F.col("verdict") == ACCEPTED
-    published = as_merged(verdicts.join(samples.where("is_final")).where(is_accepted), "delivery_id")
+    verdicts = Lookup(_judge(extracted, samples, cohorts.metrics["disputed"] > 0), ["delivery_id"])
+    published = as_merged(verdicts.join(samples.where("is_final")).where(_IS_ACCEPTED), "delivery_id")
+    refused = verdicts.table.where(f"NOT {_IS_ACCEPTED}")
     run_together(
         spark,
         partial(accepted_table(spark, store).upsert, published, drop=verdicts.table),
-        partial(refused_table(spark, store).upsert, verdicts.table.where(~is_accepted), drop=verdicts.table),
+        partial(refused_table(spark, store).upsert, refused, drop=verdicts.table),
     )
     return verdicts.table
 
 
-def _is_kind(kind: str) -> Column:
-    return F.col("file_kind") == kind
-
-
 def _extract(files: DataFrame) -> DataFrame:
     """Each file's kept records and faults. A file of another kind only shows that its delivery exists."""
-    is_wanted = F.col("file_kind").isin(*FILE_KINDS)
-    return extract_files(parse_files(files.withColumn("content", F.when(is_wanted, F.col("content"))))).select(
+    parsed = parse_files(with_expressions(files, {"content": f"CASE WHEN {IS_KNOWN_KIND} THEN content END"}))
+    return extract_files(parsed).selectExpr(
         "delivery_id",
         "file_kind",
         "names",
         "kept_records",
-        (is_wanted & ~F.col("readable")).alias("unreadable"),
-        (F.array_size(column_problems()) > 0).alias("bad_columns"),
+        f"{IS_KNOWN_KIND} AND NOT readable AS unreadable",
+        f"array_size({COLUMN_PROBLEMS}) > 0 AS bad_columns",
     )
 
 
+def _kept_rows(extracted: DataFrame, layout: Layout) -> DataFrame:
+    files = extracted.where(f"file_kind = '{layout.name}' AND NOT bad_columns")
+    records = bind_records(files, ["delivery_id"], layout.columns, "kept_records").drop("record_no")
+    return WHOLE_IDS.coerce(records.selectExpr("*", f"{WHOLE_IDS.is_broken(records)} AS bad_id"))
+
+
 def _join_samples(extracted: DataFrame, cohorts: Lookup) -> DataFrame:
-    """One raw joined row per delivery and sample, with its faults. One aggregate both pairs and checks keys."""
-    columns = [name for name in MERGED.columns if name not in COHORT_NAMES]
-    records = bind_records(extracted.where("NOT bad_columns"), ["delivery_id", "file_kind"], columns, "kept_records")
-    typed = WHOLE_IDS.coerce(records.withColumn("bad_id", WHOLE_IDS.is_broken(records)))
-    sides = [
-        F.min(F.when(_is_kind(layout.name), F.struct(*layout.columns[1:]))).alias(layout.name) for layout in FILE_LAYOUTS
-    ]
-    records_per_kind = [F.count_if(_is_kind(kind)) for kind in FILE_KINDS]
-    paired = typed.groupBy("delivery_id", "sample_id").agg(
-        *sides,
-        F.bool_or("bad_id").alias("bad_id"),
-        (F.greatest(*records_per_kind) > 1).alias("repeated_key"),
-        (F.least(*records_per_kind) > 0).alias("is_paired"),
+    """One raw joined row per delivery and sample, with its faults."""
+    sides = {layout.name: _kept_rows(extracted, layout) for layout in FILE_LAYOUTS}
+    samples = line_up(sides, ["delivery_id", "sample_id"], ["bad_id"]).select("*", "subjects.*", "results.*")
+    joined = cohorts.join(samples, "left").select("*", "cohorts.*")
+    return joined.selectExpr(
+        "delivery_id",
+        *MERGED.columns,
+        "bad_id",
+        "subjects_rows > 1 OR results_rows > 1 AS repeated_key",
+        f"subjects_rows > 0 AND results_rows > 0 AND NOT {IS_ORPHAN} AS is_final",
+        f"is_final AND {INTAKE_RULES.is_broken(joined)} AS broken_rule",
     )
-    joined = cohorts.join(paired.select("*", *(f"{kind}.*" for kind in FILE_KINDS)).drop(*FILE_KINDS), "left")
-    is_final = F.col("is_paired") & ~is_orphan()
-    return joined.withColumns({"is_final": is_final, "broken_rule": is_final & INTAKE_RULES.is_broken(joined)})
 
 
 def _judge(extracted: DataFrame, samples: DataFrame, catalog_repeats_key: bool) -> DataFrame:
-    files_per_kind = F.array(*(F.count_if(_is_kind(kind)) for kind in FILE_KINDS))
-    verdict = (
-        F.when(F.exists(files_per_kind, lambda files: files != 1), "wrong_files")
-        .when(F.bool_or("unreadable"), "unreadable")
-        .when(F.bool_or("bad_columns"), "bad_columns")
-        .when(F.bool_or("bad_id"), "bad_id")
-        .when(F.bool_or("repeated_key") | F.lit(catalog_repeats_key), "repeated_key")
-        .when(F.bool_or("broken_rule"), "broken_rule")
-        .otherwise(ACCEPTED)
-    )
-    merged_rows = F.when(verdict == ACCEPTED, F.count_if("is_final")).otherwise(0)
-    return union_all([extracted, samples]).groupBy("delivery_id").agg(
-        verdict.alias("verdict"), merged_rows.alias("merged_rows")
-    )
+    verdict = f"""CASE
+        WHEN count_if(file_kind = 'subjects') != 1 OR count_if(file_kind = 'results') != 1 THEN 'wrong_files'
+        WHEN bool_or(unreadable) THEN 'unreadable'
+        WHEN bool_or(bad_columns) THEN 'bad_columns'
+        WHEN bool_or(bad_id) THEN 'bad_id'
+        WHEN bool_or(repeated_key) OR {catalog_repeats_key} THEN 'repeated_key'
+        WHEN bool_or(broken_rule) THEN 'broken_rule'
+        ELSE 'accepted' END"""
+    findings = union_all([extracted, samples]).groupBy("delivery_id")
+    judged = findings.agg(*named(verdict=verdict, final_rows="count_if(is_final)"))
+    return judged.selectExpr("delivery_id", "verdict", f"if({_IS_ACCEPTED}, final_rows, 0) AS merged_rows")
 
 
 def delivery_batch_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the batch job on every site upload: publish the accepted ones, and say why each other is refused."""
-    catalog = read_table(spark, tables, "project_cohorts")
-    return run_deliveries(read_files(spark, tables), catalog, output or new_folder(spark, "deliveries"))
+    files, catalog = (read_table(spark, tables, name) for name in ("delivery_files", "project_cohorts"))
+    return run_deliveries(spread(files), catalog, output or new_folder(spark, "deliveries"))

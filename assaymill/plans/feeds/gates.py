@@ -14,7 +14,7 @@ from assaymill.plans.batch.outputs import FAILURES, OutputFolder
 from assaymill.plans.feeds.merge import feed_inputs, publish_feeds
 from assaymill.sources.tables import read_table
 from assaymill.sources.workspace import measured_checkpoint
-from assaymill.study import COHORT_KEY, COHORTS, INTAKE_RULES, REGISTRATIONS, RESULTS, is_orphan
+from assaymill.study import COHORTS, COHORT_KEY, INTAKE_RULES, IS_ORPHAN, REGISTRATIONS, RESULTS
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def key_violations(inputs: StudyInputs) -> tuple[DataFrame, list[str]]:
         for layout, rows in zip(INPUT_LAYOUTS, inputs.extracted())
     )
     ordered = violations.select("input_name", "sample_id", *COHORT_KEY, "versions")
-    violations, metrics = measured_checkpoint(ordered, at_fault=F.collect_set("input_name"))
+    violations, metrics = measured_checkpoint(ordered, at_fault="collect_set(input_name)")
     return violations, sorted(metrics["at_fault"])
 
 
@@ -50,9 +50,9 @@ def pairing_failures(inputs: StudyInputs) -> DataFrame:
     Each rule looks at one column, so each side is checked alone, and a failure counts if its sample is on
     both sides. That spares building the pairings, whose number is quadratic in a sample's messages.
     """
-    named_cohorts = COHORTS.extract(inputs.cohorts).where(~is_orphan())
-    placed = attach_cohorts(inputs.registrations.where(REGISTRATIONS.is_identified()), named_cohorts, "inner")
-    results = inputs.results.where(RESULTS.is_identified())
+    named_cohorts = COHORTS.extract(inputs.cohorts).where(f"NOT {IS_ORPHAN}")
+    placed = attach_cohorts(inputs.registrations.where(REGISTRATIONS.is_identified), named_cohorts, "inner")
+    results = inputs.results.where(RESULTS.is_identified)
     paired = placed.select("sample_id").distinct().join(results.select("sample_id").distinct(), "sample_id")
     failures = union_all(INTAKE_RULES.failure_cases(side, "sample_id") for side in (placed, results))
     return failures.distinct().join(paired, "sample_id", "left_semi")

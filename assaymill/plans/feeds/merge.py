@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.operators.joins import union_all
@@ -18,13 +18,13 @@ from assaymill.sources.workspace import new_folder, scratch_folder, stage
 from assaymill.study import (
     COHORTS,
     INTAKE_RULES,
+    IS_ORPHAN,
     MERGED,
     MESSAGE_ORDER,
     REGISTRATIONS,
     RESULTS,
     Layout,
     as_merged,
-    is_orphan,
 )
 
 PUBLISHED = "published"
@@ -37,17 +37,16 @@ def feed_inputs(spark: SparkSession, tables: str) -> StudyInputs:
 
 def latest_messages(feed: DataFrame, layout: Layout) -> DataFrame:
     """Each sample's latest message among those that have all ids and codes: ``layout`` and ``message_id``."""
-    identified = feed.where(layout.is_identified()).select(*MESSAGE_ORDER, *layout.columns)
+    identified = feed.where(layout.is_identified).select(*MESSAGE_ORDER, *layout.columns)
     return latest_per_key(identified, layout.key, MESSAGE_ORDER).select(*layout.columns, "message_id")
 
 
-def _outcome_of_pair(joined: DataFrame) -> Column:
-    return (
-        F.when(F.col("cohort_rows") > 1, "ambiguous_cohort")
-        .when(is_orphan(), "orphan")
-        .when(INTAKE_RULES.is_broken(joined), "broken_rule")
-        .otherwise(PUBLISHED)
-    )
+def _outcome_of_pair(joined: DataFrame) -> str:
+    return f"""CASE
+        WHEN cohort_rows > 1 THEN 'ambiguous_cohort'
+        WHEN {IS_ORPHAN} THEN 'orphan'
+        WHEN {INTAKE_RULES.is_broken(joined)} THEN 'broken_rule'
+        ELSE '{PUBLISHED}' END"""
 
 
 def triage_samples(feeds: StudyInputs) -> DataFrame:
@@ -55,12 +54,11 @@ def triage_samples(feeds: StudyInputs) -> DataFrame:
     registrations = latest_messages(feeds.registrations, REGISTRATIONS).withColumnRenamed("message_id", "registration")
     results = latest_messages(feeds.results, RESULTS).withColumnRenamed("message_id", "result")
     joined = attach_one_cohort(results.join(registrations, "sample_id", "full"), COHORTS.extract(feeds.cohorts))
-    outcome = (
-        F.when(F.col("registration").isNull(), "no_registration")
-        .when(F.col("result").isNull(), "no_result")
-        .otherwise(_outcome_of_pair(joined))
-    )
-    return joined.select(*MERGED.columns, outcome.alias("outcome"))
+    outcome = f"""CASE
+        WHEN registration IS NULL THEN 'no_registration'
+        WHEN result IS NULL THEN 'no_result'
+        ELSE {_outcome_of_pair(joined)} END"""
+    return joined.selectExpr(*MERGED.columns, f"{outcome} AS outcome")
 
 
 def publish_feeds(feeds: StudyInputs, output: str) -> tuple[DataFrame, DataFrame]:
@@ -90,9 +88,9 @@ def late_samples(batch: StudyInputs, result_feed: DataFrame) -> DataFrame:
     """Merged rows for the samples that ``batch`` registers beyond doubt, but whose result is only in the feed."""
     already_run = batch.results.select("sample_id").distinct()
     late_results = latest_messages(result_feed, RESULTS).join(already_run, "sample_id", "left_anti")
-    registrations = undisputed_rows(batch.registrations.where(REGISTRATIONS.is_identified()), REGISTRATIONS.key)
+    registrations = undisputed_rows(batch.registrations.where(REGISTRATIONS.is_identified), REGISTRATIONS.key)
     joined = attach_one_cohort(late_results.join(registrations, "sample_id"), COHORTS.extract(batch.cohorts))
-    return as_merged(joined.where(_outcome_of_pair(joined) == PUBLISHED))
+    return as_merged(joined.where(f"{_outcome_of_pair(joined)} = '{PUBLISHED}'"))
 
 
 def late_result_backfill(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -4,64 +4,60 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from assaymill.functions.columns import named
 from assaymill.functions.numbers import is_finite
 from assaymill.operators.classification import with_probability
+from assaymill.operators.cleaning import with_expressions
 from assaymill.operators.distributions import area_under_roc
 from assaymill.operators.joins import union_all
 from assaymill.session import run_together
 from assaymill.sources.tables import read_archive
 from assaymill.sources.workspace import checkpoint
-from assaymill.study import READINGS, THRESHOLD, has_call, has_status, is_positive
+from assaymill.study import HAS_CALL, IS_POSITIVE, READINGS, THRESHOLD
 
 # Keeps the weight of a rare sample type finite even if all of its runs ended alike.
 _TYPE_PENALTY = 1e-4
 # Probabilities are kept this far from 0 and 1 when their logarithm is taken.
 _LEAST_PROBABILITY = 1e-15
 
+_CALL_LABEL = f"CASE WHEN {HAS_CALL} THEN {IS_POSITIVE} END"
+_FAILURE_LABEL = "CASE sample_status WHEN 'Failed' THEN true WHEN 'Finished' THEN false END"
 
-def _call_label() -> Column:
-    return F.when(has_call(), is_positive())
+# The risk jumps where the quality falls below the threshold and levels off well above it, which a straight
+# line cannot follow. A threshold above 1 was typed as a percentage.
+_ON_SCALE = "greatest(least(sample_quality, 1), 0)"
+_FAILURE_FEATURES = {
+    "_quality": _ON_SCALE,
+    "_quality_squared": f"pow({_ON_SCALE}, 2)",
+    "_is_too_low": f"double(sample_quality < if({THRESHOLD} > 1, {THRESHOLD} / 100, {THRESHOLD}))",
+}
 
 
-def _failure_label() -> Column:
-    return F.when(has_status("Failed", "Finished"), has_status("Failed"))
-
-
-def with_yes_probability(samples: DataFrame, label: Column) -> DataFrame:
+def with_yes_probability(samples: DataFrame, label: str = _CALL_LABEL) -> DataFrame:
     """The samples with both readings, and ``yes_probability`` as learnt from those that have a ``label``."""
-    usable = samples.where(is_finite(F.col("detection_value")) & is_finite(F.col("sample_quality")))
+    usable = samples.where(" AND ".join(map(is_finite, READINGS)))
     return with_probability(usable, "yes_probability", label, READINGS).fillna({"yes_probability": 0.5})
 
 
-def with_failure_probability(samples: DataFrame, label: Column) -> DataFrame:
-    """The samples with quality and threshold, and ``failure_probability`` as learnt from the labelled ones.
-
-    The risk jumps where the quality falls below the threshold and levels off well above it, which a straight
-    line cannot follow. The model therefore also sees that jump and the square of the quality.
-    """
-    quality, threshold = F.col("sample_quality"), F.col(THRESHOLD)
-    on_scale = F.greatest(F.least(quality, F.lit(1.0)), F.lit(0.0))
-    # A threshold above 1 was typed as a percentage.
-    required = F.when(threshold > 1, threshold / 100).otherwise(threshold)
-    features = {"_quality": on_scale, "_squared": on_scale * on_scale, "_too_low": (quality < required).cast("double")}
-    usable = samples.where(is_finite(quality) & is_finite(threshold)).withColumns(features)
-    rated = with_probability(usable, "failure_probability", label, list(features), "type", _TYPE_PENALTY)
-    return rated.fillna({"failure_probability": 0.0}).drop(*features)
+def with_failure_probability(samples: DataFrame, label: str = _FAILURE_LABEL) -> DataFrame:
+    """The samples with quality and threshold, and ``failure_probability`` as learnt from the labelled ones."""
+    usable = samples.where(f"{is_finite('sample_quality')} AND {is_finite(THRESHOLD)}")
+    features = with_expressions(usable, _FAILURE_FEATURES)
+    rated = with_probability(features, "failure_probability", label, list(_FAILURE_FEATURES), "type", _TYPE_PENALTY)
+    return rated.fillna({"failure_probability": 0.0}).drop(*_FAILURE_FEATURES)
 
 
 def detection_flag_model(spark: SparkSession, tables: str) -> DataFrame:
     """Learn the lab's Yes or No from the readings, to suggest missing calls and expose doubtful ones."""
-    rated = with_yes_probability(read_archive(spark, tables), _call_label())
-    suggestion = F.when(F.col("yes_probability") >= 0.5, "Yes").otherwise("No")
-    return rated.select("sample_id", *READINGS, "cancer_detected", "yes_probability", suggestion.alias("suggested_flag"))
+    rated = with_yes_probability(read_archive(spark, tables).select("sample_id", *READINGS, "cancer_detected"))
+    return rated.selectExpr("*", "if(yes_probability >= 0.5, 'Yes', 'No') AS suggested_flag")
 
 
 def run_failure_model(spark: SparkSession, tables: str) -> DataFrame:
     """Learn which runs fail from quality, threshold and type, and rate every run, with or without an outcome."""
-    rated = with_failure_probability(read_archive(spark, tables), _failure_label())
+    rated = with_failure_probability(read_archive(spark, tables))
     return rated.select("sample_id", "sample_status", "sample_quality", "failure_probability")
 
 
@@ -71,23 +67,23 @@ def model_holdout_report(spark: SparkSession, tables: str, held_out_share: float
     The split is by subject, because samples of one subject resemble each other and would flatter a model.
     """
     archive = read_archive(spark, tables)
-    is_held_out = F.shiftrightunsigned(F.xxhash64("subject_id"), 11) < held_out_share * 2**53
+    is_held_out = f"(shiftrightunsigned(xxhash64(subject_id), 11) / pow(2, 53) < {held_out_share})"
     models = {
-        "detection_flag": (with_yes_probability, _call_label(), "yes_probability"),
-        "run_failure": (with_failure_probability, _failure_label(), "failure_probability"),
+        "detection_flag": (with_yes_probability, _CALL_LABEL, "yes_probability"),
+        "run_failure": (with_failure_probability, _FAILURE_LABEL, "failure_probability"),
     }
 
     def predict(name: str) -> DataFrame:
         rate, label, probability = models[name]
-        rated = rate(archive, F.when(~is_held_out, label)).where(is_held_out & label.isNotNull())
-        return rated.select(F.lit(name).alias("model"), label.alias("label"), F.col(probability).alias("probability"))
+        rated = rate(archive, f"CASE WHEN NOT {is_held_out} THEN {label} END").where(is_held_out)
+        return rated.selectExpr(f"'{name}' AS model", f"{label} AS label", f"{probability} AS probability").dropna()
 
     predictions = checkpoint(union_all(run_together(spark, *(partial(predict, name) for name in models))))
-    of_truth = F.greatest(F.expr("if(label, probability, 1 - probability)"), F.lit(_LEAST_PROBABILITY))
-    figures = predictions.groupBy("model").agg(
-        F.count("*").alias("held_out_samples"),
-        F.avg(F.col("label").cast("double")).alias("observed_share"),
-        F.avg("probability").alias("predicted_share"),
-        F.avg(-F.log(of_truth)).alias("log_loss"),
+    figures = named(
+        held_out_samples="count(*)",
+        observed_share="avg(int(label))",
+        predicted_share="avg(probability)",
+        log_loss=f"avg(-ln(greatest(if(label, probability, 1 - probability), {_LEAST_PROBABILITY})))",
     )
-    return figures.join(area_under_roc(predictions, "probability", F.col("label"), by=["model"]), "model")
+    areas = area_under_roc(predictions, "probability", "label", by=["model"])
+    return predictions.groupBy("model").agg(*figures).join(areas, "model")

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from assaymill.operators.distributions import compare_distributions, cutoff_curve
 from assaymill.plans.batch.gates import merged_samples
 from assaymill.sources.tables import read_archive
-from assaymill.study import has_call, is_positive
+from assaymill.study import HAS_CALL, IS_POSITIVE
 
 
 def detection_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Per project: how far the detection values of the current batch are distributed from the archived ones."""
-    current = merged_samples(spark, tables, ["project_code", "detection_value"])
+    current = merged_samples(spark, tables)
     drift = compare_distributions(read_archive(spark, tables), current, "detection_value", by=["project_code"])
     return drift.toDF("project_code", "archive_count", "current_count", "archive_mean", "current_mean", "max_gap")
 
 
 def detection_cutoff_curve(spark: SparkSession, tables: str) -> DataFrame:
     """How well every possible cutoff on the detection value reproduces the lab's Yes or No."""
-    return cutoff_curve(read_archive(spark, tables).where(has_call()), "detection_value", is_positive())
+    return cutoff_curve(read_archive(spark, tables).where(HAS_CALL), "detection_value", IS_POSITIVE)

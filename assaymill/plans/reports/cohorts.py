@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.functions.numbers import finite, percentage
 from assaymill.functions.text import strip
 from assaymill.operators.cleaning import null_nans
@@ -13,7 +14,7 @@ from assaymill.operators.ranking import top_rows
 from assaymill.plans.batch.inputs import StudyInputs
 from assaymill.plans.batch.summary import combined_figures, summarize
 from assaymill.sources.tables import read_archive
-from assaymill.study import COHORT_KEY, READINGS, REGISTRATIONS, RESULTS, has_status, is_low_quality, run_date
+from assaymill.study import COHORT_KEY, IS_LOW_QUALITY, READINGS, REGISTRATIONS, RUN_DATE, has_status
 
 
 def summary_rollup(spark: SparkSession, tables: str) -> DataFrame:
@@ -21,80 +22,62 @@ def summary_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
     Cohorts are summed first, so the rollup copies one row per cohort rather than every sample.
     """
-    level = (
-        F.when(F.grouping("project_code") == 1, "total")
-        .when(F.grouping("study_code") == 1, "project")
-        .when(F.grouping("study_cohort_code") == 1, "study")
-        .otherwise("cohort")
-    )
+    level = """CASE
+        WHEN grouping(project_code) = 1 THEN 'total'
+        WHEN grouping(study_code) = 1 THEN 'project'
+        WHEN grouping(study_cohort_code) = 1 THEN 'study'
+        ELSE 'cohort' END"""
     cohorts = summarize(read_archive(spark, tables), COHORT_KEY)
-    levels = cohorts.rollup(*COHORT_KEY).agg(level.alias("summary_level"), *combined_figures())
+    levels = cohorts.rollup(*COHORT_KEY).agg(*named(summary_level=level), *combined_figures())
     return levels.select("summary_level", *cohorts.columns)
 
 
 def cohort_completion(spark: SparkSession, tables: str) -> DataFrame:
     """Every catalog cohort's way from registration to finished result, including cohorts without samples."""
     inputs, codes = StudyInputs.from_tables(spark, tables), list(COHORT_KEY)
-    registrations = inputs.registrations.where(REGISTRATIONS.is_identified())
-    runs = (
-        inputs.results.where(RESULTS.is_identified())
-        .groupBy("sample_id")
-        .agg(F.bool_or(has_status("Finished")).alias("finished"))
-    )
-    subjects = registrations.groupBy(codes).agg(F.count_distinct("subject_id").alias("subjects"))
-    samples = (
-        registrations.select(*codes, "sample_id")
-        .distinct()
-        .join(runs, "sample_id", "left")
-        .groupBy(codes)
-        .agg(
-            F.count("*").alias("registered_samples"),
-            F.count("finished").alias("samples_with_result"),
-            F.count_if("finished").alias("finished_samples"),
-        )
+    registrations = inputs.registrations.where(REGISTRATIONS.is_identified)
+    runs = inputs.results.groupBy("sample_id").agg(*named(finished=f"bool_or({has_status('Finished')})"))
+    progress = named(
+        registered_samples="count(*)", samples_with_result="count(finished)", finished_samples="count_if(finished)"
     )
+    samples = registrations.select(*codes, "sample_id").distinct().join(runs, "sample_id", "left")
+    subjects = registrations.groupBy(codes).agg(*named(subjects="count(DISTINCT subject_id)"))
     catalog = inputs.cohorts.select(codes).dropna().distinct()
-    return catalog.join(subjects, codes, "left").join(samples, codes, "left").fillna(0)
+    return catalog.join(subjects, codes, "left").join(samples.groupBy(codes).agg(*progress), codes, "left").fillna(0)
 
 
 def cohort_quality_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per cohort: its failed, low-quality, incomplete and extreme samples, and how many need a review."""
+    """Per cohort: its failed, low-quality, incomplete and extreme samples, and how many have any such concern."""
     samples = with_outlier_flag(null_nans(read_archive(spark, tables)), READINGS, ["project_name"], "is_extreme")
     concerns = {
         "failed": has_status("Failed"),
-        "low_quality": is_low_quality(),
-        "finished_without_value": has_status("Finished") & F.col("detection_value").isNull(),
-        "extreme": F.col("is_extreme"),
+        "low_quality": IS_LOW_QUALITY,
+        "finished_without_value": f"({has_status('Finished')} AND detection_value IS NULL)",
+        "extreme": "is_extreme",
     }
-    return samples.groupBy(*COHORT_KEY).agg(
-        F.count("*").alias("samples"),
-        *(F.count_if(applies).alias(name) for name, applies in concerns.items()),
-        F.count_if(F.greatest(*concerns.values())).alias("needs_review"),
-    )
+    concerns["needs_review"] = " OR ".join(concerns.values())
+    counts = {name: f"count_if({condition})" for name, condition in concerns.items()}
+    return samples.groupBy(*COHORT_KEY).agg(*named(samples="count(*)", **counts))
 
 
 def top_fail_reasons(spark: SparkSession, tables: str, count: int = 3) -> DataFrame:
     """The most common reasons why runs fail in each project, whatever their case and padding."""
     failed = read_archive(spark, tables).where(has_status("Failed"))
-    all_failed = failed.groupBy("project_code").agg(F.count("*").alias("all_failed"))
-    reasons = (
-        failed.groupBy("project_code", F.lower(strip(F.col("fail_reason"))).alias("reason"))
-        .agg(F.count("*").alias("failed_samples"))
-        .where(F.col("reason") != "")
-    )
-    top = top_rows(reasons, [F.desc("failed_samples"), "reason"], count, by=["project_code"])
-    failed_pct = percentage(F.col("failed_samples"), F.col("all_failed"))
-    return top.join(all_failed, "project_code").select(
-        "project_code", "position", "reason", "failed_samples", failed_pct.alias("failed_pct")
-    )
+    all_failed = failed.groupBy("project_code").agg(*named(all_failed="count(*)"))
+    reasons = failed.groupBy("project_code", *named(reason=f"lower({strip('fail_reason')})"))
+    counted = reasons.agg(*named(failed_samples="count(*)")).where("reason != ''")
+    top = top_rows(counted, [F.desc("failed_samples"), "reason"], count, by=["project_code"])
+    share = named(failed_pct=percentage("failed_samples", "all_failed"))
+    return top.join(all_failed, "project_code").select("project_code", "position", "reason", "failed_samples", *share)
 
 
 def monthly_run_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Runs per project and month, with the share finished, the mean quality and a running total."""
-    months = read_archive(spark, tables).groupBy("project_code", F.trunc(run_date(), "month").alias("run_month")).agg(
-        F.count("*").alias("samples"),
-        percentage(F.count_if(has_status("Finished")), F.count("*")).alias("finished_pct"),
-        F.avg(finite(F.col("sample_quality"))).alias("mean_quality"),
+    figures = named(
+        samples="count(*)",
+        finished_pct=percentage(f"count_if({has_status('Finished')})", "count(*)"),
+        mean_quality=f"avg({finite('sample_quality')})",
     )
-    to_date = Window.partitionBy("project_code").orderBy("run_month")
-    return months.dropna(subset="run_month").withColumn("samples_to_date", F.sum("samples").over(to_date))
+    months = read_archive(spark, tables).groupBy("project_code", *named(run_month=f"trunc({RUN_DATE}, 'month')"))
+    to_date = F.sum("samples").over(Window.partitionBy("project_code").orderBy("run_month"))
+    return months.agg(*figures).dropna(subset="run_month").withColumn("samples_to_date", to_date)

@@ -11,21 +11,16 @@ from assaymill.operators.keys import latest_per_key
 from assaymill.operators.ordered import with_previous
 from assaymill.operators.sketches import approximate_distinct
 from assaymill.sources.tables import read_archive, read_table
-from assaymill.study import IDS, has_call, has_status, is_positive, run_date
+from assaymill.study import HAS_CALL, IDS, IS_POSITIVE, RUN_DATE, has_status
 
 
 def subject_latest_sample(spark: SparkSession, tables: str) -> DataFrame:
     """Per subject: how many samples they gave, and what the latest showed. Ties go to the lower sample id."""
-    samples = read_archive(spark, tables).select(
-        "subject_id",
-        "sample_id",
-        "sample_status",
-        "cancer_detected",
-        run_date().alias("run_date"),
-        F.bitwise_not("sample_id").alias("descending_id"),
+    samples = read_archive(spark, tables).selectExpr(
+        *IDS, "sample_status", "cancer_detected", f"{RUN_DATE} AS run_date", "~sample_id AS descending_id"
     )
-    totals = [F.count("*").alias("samples"), F.count_if(is_positive()).alias("positive_samples")]
-    return latest_per_key(samples, ["subject_id"], ["run_date", "descending_id"], *totals).selectExpr(
+    totals = {"samples": "count(*)", "positive_samples": f"count_if({IS_POSITIVE})"}
+    return latest_per_key(samples, ["subject_id"], ["run_date", "descending_id"], **totals).selectExpr(
         "subject_id",
         "samples",
         "positive_samples",
@@ -40,16 +35,16 @@ def subject_detection_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Each finished, dated sample whose Yes or No differs from that of the subject's sample before it."""
     calls = (
         read_archive(spark, tables)
-        .where(has_status("Finished") & has_call())
-        .select(*IDS, run_date().alias("run_date"), "cancer_detected")
+        .where(f"{has_status('Finished')} AND {HAS_CALL}")
+        .selectExpr(*IDS, f"{RUN_DATE} AS run_date", "cancer_detected")
         .dropna(subset="run_date")
     )
     order = ["run_date", "sample_id"]
     linked = with_previous(calls, ["subject_id"], order, [*order, "cancer_detected"])
-    return linked.where("cancer_detected != previous.cancer_detected").select(
+    return linked.where("cancer_detected != previous.cancer_detected").selectExpr(
         *calls.columns,
-        F.col("previous.sample_id").alias("previous_sample_id"),
-        F.datediff("run_date", "previous.run_date").alias("days_between"),
+        "previous.sample_id AS previous_sample_id",
+        "datediff(run_date, previous.run_date) AS days_between",
     )
 
 
@@ -68,7 +63,10 @@ def project_subject_overlap(spark: SparkSession, tables: str) -> DataFrame:
 def approx_distinct_subjects(spark: SparkSession, tables: str) -> DataFrame:
     """An estimate of the different subjects per project and overall, across archived and current samples."""
     return approximate_distinct(_enrolments(spark, tables), "subject_id", by="project_code").selectExpr(
-        "if(is_total, 'total', 'project') AS summary_level", "project_code", "row_count", "estimate AS subjects_estimate"
+        "if(is_total, 'total', 'project') AS summary_level",
+        "project_code",
+        "row_count",
+        "estimate AS subjects_estimate",
     )
 
 

@@ -40,7 +40,7 @@ def cells(table: str, layout: Layout) -> str:
 
 def identified(table: str, layout: Layout) -> str:
     """``cells`` without the rows that lack an id or a code."""
-    present = " AND ".join(f"{name} IS NOT NULL" for name in layout.columns if name in IDS + COHORT_KEY)
+    present = " AND ".join(f"{name} IS NOT NULL" for name in layout.identifiers)
     return f"(SELECT * FROM {cells(table, layout)} WHERE {present})"
 
 

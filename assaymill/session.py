@@ -35,6 +35,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -49,6 +50,13 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle that is not coalesced. On one machine, Spark's default of 200 is far too wide."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None and runs_on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply ``settings`` inside the block, and restore the session afterwards."""
@@ -75,6 +83,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in running]
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS blank) LIMIT 0")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan before CPU-heavy work. A scan with enough splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from assaymill.functions.columns import column
+from assaymill.functions.columns import literals, quoted
 from assaymill.functions.csv_text import has_more_fields
-from assaymill.functions.inference import cell_kind, inferred_type
-from assaymill.functions.numbers import to_integer, to_number
-from assaymill.operators.cleaning import null_missing_marks, null_nans
+from assaymill.functions.inference import cell_kind, inferred_type, to_inferred
+from assaymill.operators.cleaning import null_missing_marks, null_nans, with_expressions
 from assaymill.sources.filesystem import read_head
 from assaymill.sources.workspace import observed
 
@@ -32,13 +31,22 @@ _RAGGED_RECORD = "_ragged_record"
 
 def load_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Open ``path`` as CSV or Parquet by its extension. Missing values are null from either format."""
+    if _file_format(path) == "csv":
+        return infer_types(read_csv_text(spark, path))
+    return null_nans(spark.read.parquet(path))
+
+
+def dataset_writer(path: str) -> Callable[[DataFrame, str], int]:
+    """The writer that suits the extension of ``path``."""
+    return write_csv if _file_format(path) == "csv" else write_parquet
+
+
+def _file_format(path: str) -> str:
     name = path.rstrip("/").rpartition("/")[2]
     extension = name.rpartition(".")[2].lower() if "." in name else ""
-    if extension == "csv":
-        return infer_types(read_csv_text(spark, path))
-    if extension == "parquet":
-        return null_nans(spark.read.parquet(path))
-    raise ValueError(f"Cannot load {path}: its extension {extension!r} is neither csv nor parquet.")
+    if extension not in ("csv", "parquet"):
+        raise ValueError(f"The extension {extension!r} of {path} is neither csv nor parquet.")
+    return extension
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None, **options: object) -> DataFrame:
@@ -61,11 +69,10 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     options |= {"enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED_RECORD}
     records = read_csv(spark, path, with_ragged, **options)
     # Spark refuses a scan of the ragged text alone, so the message also reads a real column.
-    complaint = F.concat_ws(
-        " ", F.lit(f"A record of {path} has more fields than the header. It starts:"), column(header[0].name)
-    )
-    fits = F.when(has_more_fields(F.col(_RAGGED_RECORD), len(header)), F.raise_error(complaint)).otherwise(1)
-    return null_missing_marks(records.where(fits == 1).drop(_RAGGED_RECORD))
+    complaint = literals(f"A record of {path} has more fields than the header. It starts with:")
+    failure = f"raise_error(concat_ws(' ', {complaint}, {quoted(header[0].name)}))"
+    fitting = records.where(f"if({has_more_fields(_RAGGED_RECORD, len(header))}, {failure}, true)")
+    return null_missing_marks(fitting.drop(_RAGGED_RECORD))
 
 
 def _has_crlf_records(spark: SparkSession, path: str) -> bool:
@@ -78,14 +85,8 @@ def _has_crlf_records(spark: SparkSession, path: str) -> bool:
 
 def infer_types(text: DataFrame) -> DataFrame:
     """Give each text column the type that all of its values allow. Costs one aggregating pass."""
-    types = text.agg(*(inferred_type(F.bit_or(cell_kind(column(name)))) for name in text.columns)).first()
-    return text.select(*(_typed(column(name), kind).alias(name) for name, kind in zip(text.columns, types)))
-
-
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "bigint":
-        return to_integer(text)
-    return to_number(text) if data_type == "double" else text.cast(data_type)
+    types = text.selectExpr(*(inferred_type(f"bit_or({cell_kind(quoted(name))})") for name in text.columns)).first()
+    return with_expressions(text, {name: to_inferred(quoted(name), kind) for name, kind in zip(text.columns, types)})
 
 
 def write_csv(df: DataFrame, path: str) -> int:

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import literals
 from assaymill.functions.csv_text import record_texts, split_fields
 from assaymill.functions.inference import cell_kind, inferred_type
 from assaymill.functions.numbers import is_number, number_key
 from assaymill.functions.text import header_name, unless_missing
 
 
-def _with_computed(df: DataFrame, name: str, costly: Column) -> DataFrame:
-    """``withColumn`` through a generator, so that Spark does not copy ``costly`` into every later filter."""
-    return df.withColumn(name, F.explode(F.array(costly)))
+def _with_computed(df: DataFrame, **costly: str) -> DataFrame:
+    """Add each column in turn through a generator, which keeps Spark from copying it into later filters."""
+    for name, expression in costly.items():
+        df = df.withColumn(name, F.expr(f"explode(array({expression}))"))
+    return df
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -29,15 +32,15 @@ def parse_files(files: DataFrame) -> DataFrame:
     than its header. ``names`` are the header's column names. A record is an array of cells, with missing
     marks as null, and may be shorter than the header.
     """
-    split = _with_computed(files, "_lines", F.transform(record_texts(F.col("content")), split_fields))
-    fits = F.expr("size(_lines) > 0 AND forall(_lines, fields -> size(fields) <= size(_lines[0]))")
-    readable = F.col("readable")
-    records = F.transform(F.expr("slice(_lines, 2, size(_lines))"), lambda cells: F.transform(cells, unless_missing))
-    return (
-        split.withColumn("readable", F.coalesce(fits, F.lit(False)))
-        .withColumns({"header": F.when(readable, F.get("_lines", 0)), "records": F.when(readable, records)})
-        .withColumn("names", F.transform("header", header_name))
-        .drop("_lines")
+    lines = f"transform({record_texts('content')}, line -> {split_fields('line')})"
+    fits = "coalesce(size(_lines) > 0 AND forall(_lines, fields -> size(fields) <= size(_lines[0])), false)"
+    cells = f"transform(fields, cell -> {unless_missing('cell')})"
+    return _with_computed(files, _lines=lines).selectExpr(
+        "* EXCEPT (_lines)",
+        f"{fits} AS readable",
+        "CASE WHEN readable THEN _lines[0] END AS header",
+        f"transform(header, field -> {header_name('field')}) AS names",
+        f"CASE WHEN readable THEN transform(slice(_lines, 2, size(_lines)), fields -> {cells}) END AS records",
     )
 
 
@@ -46,9 +49,10 @@ def bind_records(parsed: DataFrame, keep: Sequence[str], columns: Sequence[str],
 
     The first column of a name wins, and a column that the file lacks is null.
     """
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
-    located = parsed.select(*keep, records, positions.alias("_positions"))
-    rows = located.select(*keep, "_positions", F.posexplode_outer(records).alias("_index", "_cells"))
+    positions = ", ".join(f"int(array_position(names, {literals(name)})) - 1" for name in columns)
+    located = parsed.selectExpr(*keep, records, f"array({positions}) AS _positions")
+    # An inner generator would make Spark compute the records a second time, to filter out files without any.
+    rows = located.selectExpr(*keep, "_positions", f"posexplode_outer({records}) AS (_index, _cells)")
     cells = [f"get(_cells, _positions[{at}]) AS {name}" for at, name in enumerate(columns)]
     return rows.where("_index IS NOT NULL").selectExpr(*keep, "_index + 1 AS record_no", *cells)
 
@@ -59,48 +63,46 @@ def with_distinct_records(parsed: DataFrame) -> DataFrame:
     A column in which all of a file's values are numbers compares by value, so 0.5 equals 0.50. Any other
     column compares as exact text.
     """
-
-    def is_numeric(_field: Column, position: Column) -> Column:
-        return F.forall("records", lambda cells: F.coalesce(is_number(F.get(cells, position)), F.lit(True)))
-
-    def keyed(cells: Column, index: Column) -> Column:
-        comparable = F.zip_with(cells, "_numeric", lambda cell, numeric: F.when(numeric, number_key(cell)).otherwise(cell))
-        return F.struct(comparable.alias("key"), index.alias("index"), cells.alias("cells"))
-
-    typed = _with_computed(_with_computed(parsed, "records", F.col("records")), "_numeric", F.transform("header", is_numeric))
-    # Sorting puts equal records side by side; array_distinct would compare every pair of arrays.
-    ordered = _with_computed(typed, "_sorted", F.sort_array(F.transform("records", keyed)))
-    firsts = F.expr("filter(_sorted, (record, at) -> at = 0 OR NOT record.key <=> _sorted[at - 1].key).cells")
-    return _with_computed(ordered, "distinct_records", firsts).drop("_numeric", "_sorted")
+    numbers = f"zip_with(cells, _numeric, (cell, numeric) -> CASE WHEN numeric THEN {number_key('cell')} END)"
+    texts = "zip_with(cells, _numeric, (cell, numeric) -> CASE WHEN NOT numeric THEN cell END)"
+    firsts = "filter(_sorted, (record, at) -> at = 0 OR NOT record.key <=> _sorted[at - 1].key)"
+    return _with_computed(
+        parsed,
+        _numeric=f"transform(header, (_, at) -> forall(records, cells -> {is_number('get(cells, at)')} IS NOT FALSE))",
+        # Sorting puts equal records side by side; array_distinct would compare every pair of them.
+        _sorted=f"sort_array(transform(records, (cells, at) -> struct(struct({numbers}, {texts}) AS key, at AS at)))",
+        distinct_records=f"transform({firsts}, record -> records[record.at])",
+    ).drop("_numeric", "_sorted")
+
+
+def with_complete_records(parsed: DataFrame, records: str, required: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: those of ``records`` that have a value in every column whose name is ``required``."""
+    is_filled = "zip_with(cells, _required, (cell, required) -> cell IS NOT NULL OR NOT required)"
+    flagged = _with_computed(parsed, _required=f"transform(names, name -> name IN ({literals(*required)}))")
+    complete = f"filter({records}, cells -> NOT array_contains({is_filled}, false))"
+    return flagged.selectExpr("* EXCEPT (_required)", f"{complete} AS {name}")
 
 
 def column_types(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per header field: ``keep``, position from 1, raw_header, inferred_type and null_count."""
-
-    def profile(field: Column, position: Column) -> Column:
-        kinds = F.aggregate("records", F.lit(0), lambda seen, cells: seen.bitwiseOR(cell_kind(F.get(cells, position))))
-        gaps = F.size(F.filter("records", lambda cells: F.get(cells, position).isNull()))
-        return F.struct((position + 1).alias("position"), field.alias("raw_header"), kinds.alias("kinds"), gaps.alias("gaps"))
-
-    fields = _with_computed(parsed, "records", F.col("records")).select(*keep, F.inline(F.transform("header", profile)))
-    return fields.select(
-        *keep,
-        "position",
-        "raw_header",
-        inferred_type(F.col("kinds")).alias("inferred_type"),
-        F.col("gaps").cast("bigint").alias("null_count"),
-    )
-
-
-def header_problems(expected: Column) -> Column:
-    """The (column_name, problem) pairs of a parsed file, whose names are missing, repeated or extra."""
-
-    def labelled(names: Column, problem: str) -> Column:
-        return F.transform(names, lambda name: F.struct(name.alias("column_name"), F.lit(problem).alias("problem")))
-
-    repeated = F.filter(expected, lambda name: F.size("names") - F.size(F.array_remove("names", name)) > 1)
-    return F.concat(
-        labelled(F.array_except(expected, "names"), "missing"),
-        labelled(repeated, "repeated"),
-        labelled(F.array_except("names", expected), "extra"),
+    kinds = f"aggregate(records, 0, (seen, cells) -> seen | {cell_kind('get(cells, at)')})"
+    gaps = "size(filter(records, cells -> get(cells, at) IS NULL))"
+    profiles = f"transform(header, (field, at) -> struct(at + 1, field, {kinds}, bigint({gaps})))"
+    fields = parsed.selectExpr(*keep, f"inline({profiles}) AS (position, raw_header, kinds, null_count)")
+    type_name = f"{inferred_type('kinds')} AS inferred_type"
+    return fields.selectExpr(*keep, "position", "raw_header", type_name, "null_count")
+
+
+def header_problems(expected: Sequence[str]) -> str:
+    """The (column_name, problem) pairs of a parsed file, for names that are missing, repeated or extra."""
+    wanted = f"array({literals(*expected)})"
+    offenders = {
+        "missing": f"array_except({wanted}, names)",
+        "repeated": f"filter({wanted}, name -> size(names) - size(array_remove(names, name)) > 1)",
+        "extra": f"array_except(names, {wanted})",
+    }
+    labelled = (
+        f"transform({names}, offender -> struct(offender AS column_name, '{problem}' AS problem))"
+        for problem, names in offenders.items()
     )
+    return f"concat({', '.join(labelled)})"

@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import Lookup
+from assaymill.operators.joins import Lookup, union_all
+from assaymill.session import no_rows
 from assaymill.sources.filesystem import SUCCESS_MARKER, glob
 
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
@@ -78,7 +79,7 @@ class VersionedTable:
         """
         if not self._live_commits(version):
             return self._scan([])
-        lookup = Lookup(wanted.select(*keys).distinct(), keys, low=F.min(keys[0]), high=F.max(keys[0]))
+        lookup = Lookup(wanted.select(*keys).distinct(), keys, low=f"min({keys[0]})", high=f"max({keys[0]})")
         in_range = F.col(keys[0]).between(F.lit(lookup.metrics["low"]), F.lit(lookup.metrics["high"]))
         return lookup.join(self.read(version).where(in_range), "left_semi").select(*self.columns)
 
@@ -101,11 +102,10 @@ class VersionedTable:
         if not self.keys:
             raise ValueError(f"{self.path} has no keys, so it takes appends.")
         version = self._numbered(version)
-        changes = rows.select(*self.columns, F.lit(False).alias("_dropped"))
+        changes = rows.selectExpr(*self.columns, "false AS _dropped")
         if drop is not None:
-            dropped = drop.select(*self.keys, F.lit(True).alias("_dropped"))
-            changes = changes.unionByName(dropped, allowMissingColumns=True)
-        return self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), _UPSERT, version)
+            changes = union_all([changes, drop.selectExpr(*self.keys, "true AS _dropped")])
+        return self._write(changes.selectExpr("*", f"{version}L AS _version"), _UPSERT, version)
 
     def compact(self) -> str | None:
         """Store the newest version as one plain Parquet folder, which reads faster, and return that folder."""
@@ -154,11 +154,11 @@ class VersionedTable:
         if len(upserts) > 1:
             newest = rows.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
             rows = rows.join(newest, [*self.keys, "_version"], "left_semi")
-        return rows.where(~F.col("_dropped")).select(*self.columns)
+        return rows.where("NOT _dropped").select(*self.columns)
 
     def _scan(self, commits: Sequence[_Commit], schema: str | None = None) -> DataFrame:
         if not commits:
-            return self.spark.createDataFrame([], schema or self.schema).limit(0)
+            return no_rows(self.spark, schema or self.schema)
         return self.spark.read.schema(schema or self.schema).parquet(*(commit.folder for commit in commits))
 
     def _scan_changes(self, commits: Sequence[_Commit]) -> DataFrame:

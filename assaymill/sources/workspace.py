@@ -9,9 +9,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from assaymill.functions.columns import named
 from assaymill.session import runs_on_one_machine
 from assaymill.sources.filesystem import locate
 
@@ -51,11 +51,10 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """``df``, set up to count its ``rows`` and aggregate ``metrics`` during its next action."""
+def observed(df: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+    """``df``, set up to count its ``rows`` and take the SQL aggregates ``metrics`` during its next action."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return df.observe(observation, F.count("*").alias("rows"), *named), observation
+    return df.observe(observation, *named(rows="count(*)", **metrics)), observation
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def measured_checkpoint(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured_checkpoint(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """``checkpoint``, with the number of ``rows`` and the ``metrics`` taken in the same pass."""
     df, observation = observed(df, **metrics)
     return checkpoint(df), observation.get

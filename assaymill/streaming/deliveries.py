@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.plans.deliveries.files import FILE_KINDS, FILE_LAYOUTS
+from assaymill.functions.columns import named
+from assaymill.operators.cleaning import with_expressions
+from assaymill.plans.deliveries.files import FILE_LAYOUTS, IS_KNOWN_KIND
 from assaymill.session import run_together, spread
 from assaymill.sources.tables import SCHEMAS, stream_table
 from assaymill.sources.uploads import bind_records, parse_files
 from assaymill.sources.workspace import checkpoint
 from assaymill.streaming.job import StreamJob
-from assaymill.study import REGISTRATIONS, RESULTS, Layout
+from assaymill.study import Layout
 
 _RECEIPT = (
     "file_id bigint, delivery_id bigint, file_kind string, received_at timestamp_ntz, "
@@ -39,33 +40,26 @@ class DeliveryIntake(StreamJob):
         return files
 
     def store(self, rows: DataFrame, version: int) -> None:
-        is_loaded = F.col("readable") & F.col("file_kind").isin(*FILE_KINDS)
-        parsed = checkpoint(parse_files(spread(rows)).withColumn("content", F.when(~is_loaded, F.col("content"))))
-        appends = [
-            (self.receipts, parsed.withColumn("record_count", F.array_size("records"))),
-            (self.set_aside, parsed.where(~is_loaded)),
-            *(
-                (table, bind_records(parsed.where(F.col("file_kind") == layout.name), ["file_id"], layout.columns))
-                for layout, table in self.records.items()
-            ),
-        ]
-        run_together(self.spark, *(partial(table.append, new_rows, version) for table, new_rows in appends))
+        is_loaded = f"(readable AND {IS_KNOWN_KIND})"
+        kept = {"content": f"CASE WHEN NOT {is_loaded} THEN content END", "record_count": "array_size(records)"}
+        parsed = checkpoint(with_expressions(parse_files(spread(rows)), kept))
+        new_rows = {self.receipts: parsed, self.set_aside: parsed.where(f"NOT {is_loaded}")}
+        for layout, table in self.records.items():
+            new_rows[table] = bind_records(parsed.where(f"file_kind = '{layout.name}'"), ["file_id"], layout.columns)
+        run_together(self.spark, *(partial(table.append, added, version) for table, added in new_rows.items()))
 
     def deliveries(self) -> DataFrame:
         """Per delivery: its files and records so far, and when a readable file of each kind had arrived."""
-
-        def of_readable(layout: Layout, name: str) -> Column:
-            return F.when(F.col("readable") & (F.col("file_kind") == layout.name), F.col(name))
-
-        subjects_at, results_at = (F.min(of_readable(layout, "received_at")) for layout in FILE_LAYOUTS)
-        is_complete = subjects_at.isNotNull() & results_at.isNotNull()
-        return self.receipts.read().groupBy("delivery_id").agg(
-            F.count("*").alias("files"),
-            F.count_if(~F.col("readable")).alias("unreadable_files"),
-            F.zeroifnull(F.sum(of_readable(REGISTRATIONS, "record_count"))).alias("subject_records"),
-            F.zeroifnull(F.sum(of_readable(RESULTS, "record_count"))).alias("result_records"),
-            F.when(is_complete, F.greatest(subjects_at, results_at)).alias("complete_at"),
+        subjects, results = (f"FILTER (WHERE readable AND file_kind = '{layout.name}')" for layout in FILE_LAYOUTS)
+        both_arrived = f"greatest(min(received_at) {subjects}, min(received_at) {results})"
+        figures = named(
+            files="count(*)",
+            unreadable_files="count_if(NOT readable)",
+            subject_records=f"coalesce(sum(record_count) {subjects}, 0)",
+            result_records=f"coalesce(sum(record_count) {results}, 0)",
+            complete_at=f"CASE WHEN count(*) {subjects} > 0 AND count(*) {results} > 0 THEN {both_arrived} END",
         )
+        return self.receipts.read().groupBy("delivery_id").agg(*figures)
 
 
 def stream_delivery_intake(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

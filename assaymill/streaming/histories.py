@@ -9,8 +9,8 @@ from __future__ import annotations
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.operators.joins import Lookup
 from assaymill.operators.ranking import top_rows
 from assaymill.sources.tables import stream_table
@@ -49,10 +49,11 @@ class RunTurnaround(SampleHistoryJob):
         return messages.where(has_status(*RUN_STATUSES)).select(*self.events.columns).dropna()
 
     def judge(self, events: DataFrame) -> DataFrame:
-        starts = events.where(has_status("Running")).groupBy("sample_id").agg(F.min("reported_at").alias("started_at"))
-        ends_run = ~has_status("Running") & (F.col("reported_at") >= F.col("started_at"))
-        first_end = F.min(F.when(ends_run, F.struct("reported_at", "message_id", "sample_status")))
-        runs = Lookup(starts, ["sample_id"]).join(events).groupBy("sample_id", "started_at").agg(first_end.alias("ending"))
+        is_start = has_status("Running")
+        starts = events.where(is_start).groupBy("sample_id").agg(*named(started_at="min(reported_at)"))
+        ends_run = f"NOT {is_start} AND reported_at >= started_at"
+        ending = named(ending=f"min(struct(reported_at, message_id, sample_status)) FILTER (WHERE {ends_run})")
+        runs = Lookup(starts, ["sample_id"]).join(events).groupBy("sample_id", "started_at").agg(*ending)
         return runs.selectExpr(
             "sample_id",
             "started_at",
@@ -68,13 +69,11 @@ class RegistrationConflicts(SampleHistoryJob):
     current_schema = "sample_id bigint, versions bigint, subjects bigint, conflict_at timestamp_ntz"
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return messages.where(REGISTRATIONS.is_identified()).select(*self.events.columns)
+        return messages.where(REGISTRATIONS.is_identified).select(*self.events.columns)
 
     def judge(self, events: DataFrame) -> DataFrame:
-        versions = events.groupBy(*REGISTRATIONS.columns).agg(F.min("received_at").alias("conflict_at"))
-        counts = versions.groupBy("sample_id").agg(
-            F.count("*").alias("versions"), F.count_distinct("subject_id").alias("subjects")
-        )
+        versions = events.groupBy(*REGISTRATIONS.columns).agg(*named(conflict_at="min(received_at)"))
+        counts = versions.groupBy("sample_id").agg(*named(versions="count(*)", subjects="count(DISTINCT subject_id)"))
         first_two = top_rows(versions.select("sample_id", "conflict_at"), ["conflict_at"], 2, by=["sample_id"])
         return counts.where("versions > 1").join(first_two.where("position = 2"), "sample_id")
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from assaymill.session import runs_on_one_machine, session_settings
+from assaymill.session import session_settings, shuffle_partitions
 from assaymill.sources.versioned import VersionedTable
 from assaymill.sources.workspace import new_folder
 
@@ -79,8 +79,5 @@ class StreamJob(ABC):
                 table.compact()
 
     def _default_settings(self) -> dict[str, object]:
-        defaults: dict[str, object] = dict(_STATE_ON_DISK)
-        if runs_on_one_machine(self.spark):
-            # State partitions are never coalesced, and Spark's 200 would mostly stand empty.
-            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": shuffle_partitions(self.spark)}
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.functions.numbers import is_number
 from assaymill.operators.anomalies import AnomalyModel
 from assaymill.operators.cleaning import zero_fill
@@ -17,7 +18,7 @@ from assaymill.sources.filesystem import is_complete
 from assaymill.sources.tables import read_archive, stream_table
 from assaymill.sources.workspace import checkpoint, new_folder
 from assaymill.streaming.job import StreamJob
-from assaymill.study import INTAKE_RULES, MEASURES, MERGED, RESULTS, has_invalid_status, is_low_quality, repair
+from assaymill.study import HAS_INVALID_STATUS, INTAKE_RULES, IS_LOW_QUALITY, MEASURES, MERGED, RESULTS, repair
 
 _TYPED_RESULT = MERGED.only(RESULTS.columns).schema
 
@@ -36,21 +37,20 @@ class ResultIntake(StreamJob):
         # Unlike dropDuplicates, an aggregate combines copies before the shuffle. The timestamp is that of the
         # micro-batch, also in a replay, so a report is new exactly if it has been seen at one time only.
         sightings = messages.withColumn("seen_at", F.current_timestamp()).groupBy("reported_at", *RESULTS.columns)
-        reports = sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new")
-        route = (
-            F.when(F.col("sample_id").isNull(), "no_sample_id")
-            .when(INTAKE_RULES.is_broken(reports), "broken_rule")
-            .when(has_invalid_status(), "status_repaired")
-            .otherwise("clean")
-        )
-        return reports.withColumn("route", route)
+        reports = sightings.agg(*named(is_new="min(seen_at) = max(seen_at)")).where("is_new")
+        route = f"""CASE
+            WHEN sample_id IS NULL THEN 'no_sample_id'
+            WHEN {INTAKE_RULES.is_broken(reports)} THEN 'broken_rule'
+            WHEN {HAS_INVALID_STATUS} THEN 'status_repaired'
+            ELSE 'clean' END"""
+        return reports.selectExpr("*", f"{route} AS route")
 
     def store(self, rows: DataFrame, version: int) -> None:
-        reports, is_usable = checkpoint(rows), F.col("route").isin("clean", "status_repaired")
+        reports, is_usable = checkpoint(rows), "(route IN ('clean', 'status_repaired'))"
         run_together(
             self.spark,
             partial(self.results.append, repair(reports.where(is_usable)), version),
-            partial(self.quarantine.append, reports.where(~is_usable), version),
+            partial(self.quarantine.append, reports.where(f"NOT {is_usable}"), version),
         )
 
     def reports(self) -> DataFrame:
@@ -79,23 +79,24 @@ class DailyQuality(StreamJob):
     """Counts the troubled messages per UTC day of their report. A late message still counts in its own day."""
 
     output_mode = "update"
-    _COUNTS = ("messages", "invalid_status", "junk_measures", "low_quality", "late_messages")
+    _COUNTED = {
+        "messages": "true",
+        "invalid_status": HAS_INVALID_STATUS,
+        "junk_measures": "has_junk",
+        "low_quality": IS_LOW_QUALITY,
+        "late_messages": "received_at - reported_at > INTERVAL 24 HOURS",
+    }
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTED)
         self.days = self.table("daily_quality", f"report_day date, {counts}", ["report_day"])
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        has_junk = F.greatest(*(~is_number(F.col(name)) for name in MEASURES))
-        typed = MERGED.only(MEASURES).coerce(messages.withColumn("has_junk", has_junk))
-        return typed.groupBy(F.coalesce("reported_at", "received_at").cast("date").alias("report_day")).agg(
-            F.count("*").alias("messages"),
-            F.count_if(has_invalid_status()).alias("invalid_status"),
-            F.count_if("has_junk").alias("junk_measures"),
-            F.count_if(is_low_quality()).alias("low_quality"),
-            F.count_if(F.expr("received_at - reported_at > INTERVAL 24 HOURS")).alias("late_messages"),
-        )
+        has_junk = " OR ".join(f"NOT {is_number(name)}" for name in MEASURES)
+        typed = MERGED.only(MEASURES).coerce(messages.selectExpr("*", f"{has_junk} AS has_junk"))
+        counts = {name: f"count_if({condition})" for name, condition in self._COUNTED.items()}
+        return typed.groupBy(*named(report_day="date(coalesce(reported_at, received_at))")).agg(*named(**counts))
 
     def store(self, rows: DataFrame, version: int) -> None:
         self.days.upsert(rows, version)

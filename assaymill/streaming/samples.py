@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.operators.joins import Lookup, band_join, union_all
@@ -12,16 +12,13 @@ from assaymill.plans.feeds.merge import latest_messages
 from assaymill.sources.tables import read_table, stream_table
 from assaymill.sources.workspace import measured_checkpoint, observed
 from assaymill.streaming.job import StreamJob
-from assaymill.study import COHORT_KEY, COHORTS, MERGED, REGISTRATIONS, RESULTS, Layout, repaired_status
+from assaymill.study import COHORTS, COHORT_KEY, MERGED, REGISTRATIONS, REPAIRED_STATUS, RESULTS, Layout
 
 _WEEK_IN_MICROSECONDS = 7 * 24 * 3600 * 10**6
 # All that the summary needs of a result, and so all that its stream keeps in state.
 _OUTCOMES = Layout("outcomes", ("sample_id", "sample_status", "detection_value"), RESULTS.key)
-
-
-def _arrival() -> Column:
-    """``received_at`` in microseconds since 1970, whatever the session's time zone."""
-    return F.expr("(received_at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND")
+# ``received_at`` in microseconds since 1970, whatever the session's time zone.
+_ARRIVAL = "(received_at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND AS arrival"
 
 
 class SampleJoin(StreamJob):
@@ -41,16 +38,16 @@ class SampleJoin(StreamJob):
         self.pairs = self.table("pairs", f"{ids}, {details}, project_name string")
 
     def transform(self, registrations: DataFrame, results: DataFrame) -> DataFrame:
-        sides = [
-            registrations.where(REGISTRATIONS.is_identified()).withColumnRenamed("message_id", "registration_message_id"),
-            results.where(RESULTS.is_identified())
-            .withColumnRenamed("message_id", "result_message_id")
-            .withColumn("sample_status", repaired_status()),
-        ]
-        return union_all(sides).withColumn("arrival", _arrival()).select(*self.messages.columns)
+        registered = registrations.where(REGISTRATIONS.is_identified).selectExpr(
+            "message_id AS registration_message_id", "sample_id", "subject_id", *COHORT_KEY, _ARRIVAL
+        )
+        run = results.where(RESULTS.is_identified).selectExpr(
+            "message_id AS result_message_id", "sample_id", f"{REPAIRED_STATUS} AS sample_status", _ARRIVAL
+        )
+        return union_all([registered, run])
 
     def store(self, rows: DataFrame, version: int) -> None:
-        rows, span = observed(rows, first=F.min("arrival"), last=F.max("arrival"))
+        rows, span = observed(rows, first="min(arrival)", last="max(arrival)")
         arrived = self.messages.written_in(self.messages.append(rows, version))
         in_reach = F.col("arrival").between(
             F.lit(span.get["first"]) - _WEEK_IN_MICROSECONDS, F.lit(span.get["last"]) + _WEEK_IN_MICROSECONDS
@@ -62,15 +59,9 @@ class SampleJoin(StreamJob):
 
 
 def _pair(with_results: DataFrame, with_registrations: DataFrame) -> DataFrame:
-    results = with_results.select("result_message_id", "sample_id", "arrival", "sample_status")
-    registrations = with_registrations.select("registration_message_id", "sample_id", "arrival", "subject_id", *COHORT_KEY)
-    return band_join(
-        results.where("result_message_id IS NOT NULL"),
-        registrations.where("registration_message_id IS NOT NULL"),
-        ["sample_id"],
-        "arrival",
-        _WEEK_IN_MICROSECONDS,
-    )
+    results = with_results.select("result_message_id", "sample_id", "arrival", "sample_status").dropna()
+    registrations = with_registrations.drop("result_message_id", "sample_status").dropna()
+    return band_join(results, registrations, ["sample_id"], "arrival", _WEEK_IN_MICROSECONDS)
 
 
 class LiveCohortSummary(StreamJob):
@@ -92,7 +83,7 @@ class LiveCohortSummary(StreamJob):
         return MERGED.coerce(latest_messages(messages, _OUTCOMES)).select(*_OUTCOMES.columns)
 
     def store(self, rows: DataFrame, version: int) -> None:
-        results, ids = measured_checkpoint(rows, low=F.min("sample_id"), high=F.max("sample_id"))
+        results, ids = measured_checkpoint(rows, low="min(sample_id)", high="max(sample_id)")
         nearby = self.registration_feed.where(F.col("sample_id").between(F.lit(ids["low"]), F.lit(ids["high"])))
         self.samples.upsert(latest_messages(nearby, REGISTRATIONS).join(results, "sample_id"), version)
         refresh_summary(self.samples, self.by_codes)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from assaymill.functions.columns import literals
 from assaymill.functions.dates import to_day
+from assaymill.operators.cleaning import with_expressions
 from assaymill.operators.validation import Field, TableContract, greater_than, in_range, one_of
 
 IDS = ("sample_id", "subject_id")
@@ -46,6 +47,8 @@ MERGED = TableContract(
 )
 # The rules for rows as they were delivered: a wrong status is repaired, so it breaks none.
 INTAKE_RULES = MERGED.only(name for name in MERGED.columns if name != "sample_status")
+# The one rule that applies even to rows that find no partner: an id in a CSV file is a whole number.
+WHOLE_IDS = TableContract(*(Field(name, "bigint") for name in IDS))
 
 
 @dataclass(frozen=True)
@@ -61,13 +64,18 @@ class Layout:
         """Ids are integers, and everything else is text as it was typed."""
         return ", ".join(f"{name} {'bigint' if name in IDS else 'string'}" for name in self.columns)
 
-    def is_identified(self) -> Column:
-        """Whether a row has all of its ids and codes, without which it cannot be joined."""
-        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.columns if name in IDS + COHORT_KEY))
+    @property
+    def identifiers(self) -> list[str]:
+        """The layout's ids and codes. A row that lacks one cannot be joined."""
+        return [name for name in self.columns if name in IDS + COHORT_KEY]
+
+    @property
+    def is_identified(self) -> str:
+        return "({})".format(" AND ".join(f"{name} IS NOT NULL" for name in self.identifiers))
 
     def extract(self, df: DataFrame) -> DataFrame:
         """The distinct, identified rows of ``df``, in the layout's columns."""
-        return df.select(*self.columns).where(self.is_identified()).distinct()
+        return df.select(*self.columns).where(self.is_identified).distinct()
 
 
 COHORTS = Layout(
@@ -87,46 +95,25 @@ RESULTS = Layout(
 JOINED = Layout("joined", MERGED.columns, ("sample_id",))
 
 
-def has_status(*statuses: str) -> Column:
-    """Whether the status is exactly one of ``statuses``; never null, so it can be negated."""
-    status = F.col("sample_status")
-    return status.isNotNull() & status.isin(*statuses)
-
-
-def has_invalid_status() -> Column:
-    return ~has_status(*RUN_STATUSES)
-
-
-def repaired_status() -> Column:
-    return F.when(has_invalid_status(), UNKNOWN_STATUS).otherwise(F.col("sample_status"))
-
-
-def is_orphan() -> Column:
-    """Whether a joined row lacks a project, because no cohort matched or the cohort names none."""
-    return F.col("project_name").isNull()
-
-
-def is_positive() -> Column:
-    """Whether the lab's call is exactly Yes; never null."""
-    return F.col("cancer_detected").eqNullSafe("Yes")
-
-
-def has_call() -> Column:
-    return F.col("cancer_detected").isin(*CALLS)
-
-
-def is_low_quality() -> Column:
-    """Whether a typed row's quality is strictly below its own threshold."""
-    return (F.col("sample_quality") < F.col(THRESHOLD)) & ~F.isnan(THRESHOLD)
+def has_status(*statuses: str) -> str:
+    """The condition that the status is exactly one of ``statuses``. It is never null, so it can be negated."""
+    return f"(sample_status IS NOT NULL AND sample_status IN ({literals(*statuses)}))"
 
 
-def run_date() -> Column:
-    return to_day(F.col("date_of_run"))
+# The lab's terms, as Spark SQL expressions over a sample's row.
+HAS_INVALID_STATUS = f"(NOT {has_status(*RUN_STATUSES)})"
+REPAIRED_STATUS = f"if({HAS_INVALID_STATUS}, '{UNKNOWN_STATUS}', sample_status)"
+HAS_CALL = f"(cancer_detected IN ({literals(*CALLS)}))"
+IS_POSITIVE = "(cancer_detected <=> 'Yes')"
+IS_LOW_QUALITY = f"(sample_quality < {THRESHOLD} AND NOT isnan({THRESHOLD}))"
+# A joined row lacks a project if no cohort matches, and also if its cohort names none.
+IS_ORPHAN = "(project_name IS NULL)"
+RUN_DATE = to_day("date_of_run")
 
 
 def repair(df: DataFrame) -> DataFrame:
     """Rows with results as they are published: measures are numbers or null, and wrong statuses Unknown."""
-    return MERGED.coerce(df).withColumn("sample_status", repaired_status())
+    return with_expressions(MERGED.coerce(df), {"sample_status": REPAIRED_STATUS})
 
 
 def as_merged(joined: DataFrame, *extra: str) -> DataFrame:

@@ -14,6 +14,8 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run many small plans once each, so compiling them thoroughly would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),
         "spark.ui.showConsoleProgress": "false",

@@ -157,5 +157,6 @@ def _breaks_a_rule(row):
         any(whole_id(row[name]) < 1 for name in IDS)
         or row["cancer_detected"] not in ("Yes", "No", None)
         or any(not 0 <= (number(row[name]) or 0) <= 1 for name in ("detection_value", "sample_quality"))
-        or None in (number(row[THRESHOLD]), row["type"], row["study_name"], row["study_cohort_name"], row["disease_name"])
+        or number(row[THRESHOLD]) is None
+        or any(row[name] is None for name in ("type", "study_name", "study_cohort_name", "disease_name"))
     )

@@ -4,11 +4,11 @@ from assaymill.plans.analysis import profiles, searches
 from assaymill.plans.analysis import sql as analysis_sql
 from assaymill.plans.archive import catalog, export, releases
 from assaymill.plans.archive import sql as archive_sql
-from assaymill.plans.batch import audits, job, summary
+from assaymill.plans.batch import audits, job, steps, summary
 from assaymill.plans.batch import gates as batch_gates
 from assaymill.plans.batch import sql as batch_sql
-from assaymill.plans.feeds import gates as feed_gates
 from assaymill.plans.feeds import merge
+from assaymill.plans.feeds import gates as feed_gates
 from assaymill.plans.feeds import sql as feed_sql
 from assaymill.plans.reports import assay, cohorts, subjects
 from assaymill.plans.reports import sql as report_sql
@@ -17,6 +17,11 @@ from tests.comparing import assert_matches_sql, each_query, on_tables
 OVER_THE_INPUTS = {
     job.study_batch_run: batch_sql.PUBLISHED_SAMPLES,
     batch_gates.merged_samples: batch_sql.PUBLISHED_SAMPLES,
+    steps.extracted_registrations: batch_sql.EXTRACTED_REGISTRATIONS,
+    steps.typed_results: batch_sql.TYPED_RESULTS,
+    steps.paired_samples: batch_sql.PAIRED_SAMPLES,
+    steps.joined_samples: batch_sql.JOINED_SAMPLES,
+    steps.cleaned_samples: batch_sql.CLEANED_SAMPLES,
     summary.cohort_summary: batch_sql.COHORT_SUMMARY,
     audits.orphan_samples: batch_sql.ORPHAN_SAMPLES,
     audits.invalid_status_samples: batch_sql.INVALID_STATUS_SAMPLES,
@@ -24,6 +29,11 @@ OVER_THE_INPUTS = {
     audits.unmatched_samples: batch_sql.UNMATCHED_SAMPLES,
     audits.numeric_coercion_audit: batch_sql.LOST_MEASURE_VALUES,
     audits.duplicate_result_rows: batch_sql.DUPLICATE_RESULT_ROWS,
+    audits.status_repair_audit: batch_sql.STATUS_REPAIRS,
+    audits.unidentified_row_audit: batch_sql.UNIDENTIFIED_ROWS,
+    profiles.input_null_profile: analysis_sql.INPUT_MISSING_VALUES,
+    profiles.input_duplicate_counts: analysis_sql.INPUT_DUPLICATES,
+    profiles.input_check_counts: analysis_sql.INPUT_CHECK_COUNTS,
     feed_gates.join_key_violations: feed_sql.JOIN_KEY_VIOLATIONS,
     feed_gates.contract_failure_cases: feed_sql.CONTRACT_FAILURE_CASES,
     merge.feed_quarantine_run: feed_sql.FEED_SAMPLE_OUTCOMES,

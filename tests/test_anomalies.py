@@ -80,7 +80,8 @@ def test_weights_count_like_repeated_rows(spark):
 def test_a_saved_model_scores_as_before(spark, tmp_path, rows):
     model, flagged = FOREST.fit(cloud(spark, rows))
     model.save(spark, str(tmp_path))
-    assert sorted(AnomalyModel.load(spark, str(tmp_path)).flag(cloud(spark, rows)).collect()) == sorted(flagged.collect())
+    loaded = AnomalyModel.load(spark, str(tmp_path))
+    assert sorted(loaded.flag(cloud(spark, rows)).collect()) == sorted(flagged.collect())
 
 
 @on_tables("lab", "awkward", "empty")
@@ -112,6 +113,7 @@ def test_the_monitor_takes_any_column_names(spark, tmp_path):
 
 
 def test_nan_and_null_are_the_same_gap(spark):
-    table = spark.createDataFrame([(math.nan, {"k": [1]}), (None, {"k": [1]})], "x double, tags map<string, array<int>>")
+    rows = [(math.nan, {"k": [1]}), (None, {"k": [1]})]
+    table = spark.createDataFrame(rows, "x double, tags map<string, array<int>>")
     expected = [("missing_values", "x", 2, None), ("duplicate_rows", "*", 1, None), ("anomalies", "*", 2, 0)]
     assert_rows(quality_report(table), expected)

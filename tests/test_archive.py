@@ -3,7 +3,12 @@
 import pytest
 
 from assaymill.plans.archive import sql
-from assaymill.plans.archive.catalog import archive_name_restatement, cohort_catalog_merge, merge_amendments, recover_orphans
+from assaymill.plans.archive.catalog import (
+    archive_name_restatement,
+    cohort_catalog_merge,
+    merge_amendments,
+    recover_orphans,
+)
 from assaymill.plans.archive.export import ProjectExport
 from assaymill.plans.archive.releases import summary_incremental_refresh, upsert_samples
 from assaymill.plans.archive.store import merged_table, refresh_summary
@@ -27,7 +32,8 @@ def rows(spark):
 @pytest.fixture
 def samples(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path / "samples"), SAMPLES, ["sample_id"])
-    table.replace(rows((1, "A", "Finished", 0.1), (2, "A", "Failed", 0.4), (3, "B", "Finished", 0.3), (4, "C", None, 0.2)))
+    stored = [(1, "A", "Finished", 0.1), (2, "A", "Failed", 0.4), (3, "B", "Finished", 0.3), (4, "C", None, 0.2)]
+    table.replace(rows(*stored))
     return table
 
 

@@ -125,12 +125,16 @@ def test_an_accepted_batch(spark, tmp_path):
         ),
         (
             {"results": RESULTS.replace("2,Yes,0.2,0.1,0.3", "2,yes,0.2,0.1,30%").replace("3,Yes,1,", "3,Yes,1.01,")},
-            [(2, "cancer_detected", "isin", "yes"), (2, THRESHOLD, "not_null", None), (3, "detection_value", "in_range", "1.01")],
+            [
+                (2, "cancer_detected", "isin", "yes"),
+                (2, THRESHOLD, "not_null", None),
+                (3, "detection_value", "in_range", "1.01"),
+            ],
         ),
     ],
     ids=["repeated keys", "bad id", "wrong columns", "broken rules"],
 )
-def test_a_refused_batch_reports_every_failure_and_keeps_the_main_outputs(spark, tmp_path, published, changes, failures):
+def test_a_refusal_reports_every_failure_and_keeps_the_main_outputs(spark, tmp_path, published, changes, failures):
     merged_files = set(published.glob("merged_data.parquet/*"))
     with pytest.raises(BatchRefused) as refusal:
         run_batch(spark, write_inputs(tmp_path, **changes), str(published))

@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from assaymill.operators.classification import with_probability
 from assaymill.plans.models import classifiers
@@ -67,15 +66,15 @@ def test_both_models_predict_subjects_they_have_not_seen(spark):
         assert row.log_loss < -(share * np.log(share) + (1 - share) * np.log(1 - share))
 
 
-@pytest.mark.parametrize("label, yes, failure", [(None, 0.5, 0.0), (True, 1.0, 1.0), (False, 0.0, 0.0)])
+@pytest.mark.parametrize("label, yes, failure", [("NULL", 0.5, 0.0), ("true", 1.0, 1.0), ("false", 0.0, 0.0)])
 def test_without_both_labels_the_probability_is_constant(spark, awkward, label, yes, failure):
-    archive, label = read_archive(spark, awkward), F.lit(label).cast("boolean")
-    assert_rows(classifiers.with_yes_probability(archive, label).select("yes_probability").distinct(), [(yes,)])
-    assert_rows(classifiers.with_failure_probability(archive, label).select("failure_probability").distinct(), [(failure,)])
+    archive, label = read_archive(spark, awkward), f"boolean({label})"
+    rated = classifiers.with_failure_probability(classifiers.with_yes_probability(archive, label), label)
+    assert_rows(rated.select("yes_probability", "failure_probability").distinct(), [(yes, failure)])
 
 
 def test_separable_labels_and_unseen_categories_give_probabilities(spark):
     rows = [(0.1, "a", False), (0.2, "b", False), (0.8, "a", True), (0.9, "b", True), (0.95, "new", None)]
     table = spark.createDataFrame(rows, "x double, kind string, label boolean")
-    rated = with_probability(table, "p", F.col("label"), ["x"], "kind").orderBy("x").collect()
+    rated = with_probability(table, "p", "label", ["x"], "kind").orderBy("x").collect()
     assert [row.p for row in rated] == pytest.approx([0, 0, 1, 1, 1], abs=0.01)

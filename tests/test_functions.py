@@ -6,10 +6,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from assaymill.functions.columns import fingerprint, numeric_columns
+from assaymill.functions.columns import literals, numeric_columns, quoted
 from assaymill.functions.dates import to_day
 from assaymill.functions.numbers import number_key, to_number, to_whole_id
-from assaymill.functions.text import MISSING_MARKS, contains_keyword, header_name, normalized_name, strip, unless_missing
+from assaymill.functions.text import (
+    MISSING_MARKS,
+    contains_keyword,
+    header_name,
+    normalized_name,
+    strip,
+    unless_missing,
+)
 
 HEADERS = {
     "Cancer Detected (Yes/No)": "cancer_detected",
@@ -27,7 +34,7 @@ HEADERS = {
 def check(spark):
     def check_cases(function, cases):
         texts = spark.createDataFrame([(text,) for text in cases], "text string")
-        assert dict(texts.select("text", function(F.col("text"))).collect()) == cases
+        assert dict(texts.selectExpr("text", function("text")).collect()) == cases
 
     return check_cases
 
@@ -38,7 +45,8 @@ def test_missing_marks_are_exact(check):
 
 def test_numbers(check):
     numbers = {"1e-3": 0.001, ".5": 0.5, "5.": 5.0, "2E+1": 20.0, " -1\t": -1.0, "+INF": math.inf, "1e999": math.inf}
-    check(to_number, numbers | dict.fromkeys(["1,5", "5%", "1d", "1f", "0x1p3", "NAN", ".", "1e", "1 2", "İnf", "٣", None]))
+    junk = ["1,5", "5%", "1d", "1f", "0x1p3", "NAN", ".", "1e", "1 2", "İnf", "٣", None]
+    check(to_number, numbers | dict.fromkeys(junk))
 
 
 def test_whole_ids(check):
@@ -46,8 +54,12 @@ def test_whole_ids(check):
     check(to_whole_id, ids | dict.fromkeys(["12.5", "1e2", "abc", ".0", str(2**63), None]))
 
 
-def test_equal_numbers_share_a_key(check):
-    check(number_key, {"0.50": "0.5", "5e-1": "0.5", "1e2": "100", "100.0": "100", "-0e0": "0", str(2**53 + 1): str(2**53 + 1)})
+def test_equal_numbers_and_no_others_share_a_key(spark):
+    equal = [["0.50", "5e-1"], ["100.0", "1e2"], ["-0e0", "0"]]
+    equal += [[str(10**16), "1e16"], [str(10**16 + 1)], [str(2**63 - 1)]]
+    texts = spark.createDataFrame([(text,) for spellings in equal for text in spellings], "text string")
+    by_key = texts.groupBy(F.expr(number_key("text"))).agg(F.sort_array(F.collect_list("text")))
+    assert sorted(spellings for _, spellings in by_key.collect()) == sorted(equal)
 
 
 def test_days(check):
@@ -71,9 +83,10 @@ def test_header_names_agree_in_data_and_in_schemas(check):
     assert {field: normalized_name(field) for field in cases} == cases
 
 
-def test_fingerprint_tells_the_places_of_nulls_apart(spark):
-    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None)], "x string, y string")
-    assert rows.select(fingerprint(["x", "y"])).distinct().count() == 5
+def test_any_name_and_any_text_can_stand_in_sql(spark):
+    texts = ["it's", "back\\slash\\", "`tick`.dot", "two\nlines", "${env:HOME}", "--"]
+    row = spark.range(1).selectExpr(*(f"{literals(text)} AS {quoted(text)}" for text in texts)).first()
+    assert row.asDict() == {text: text for text in texts}
 
 
 def test_ids_are_numeric_and_booleans_are_not(spark):

@@ -11,8 +11,9 @@ from assaymill.operators.distributions import area_under_roc, histograms
 from assaymill.operators.graphs import connected_components
 from assaymill.operators.joins import Lookup, band_join
 from assaymill.operators.ordered import running_totals, with_previous
-from assaymill.operators.outliers import boxplots, trim_outliers
+from assaymill.operators.outliers import boxplots
 from assaymill.operators.quantiles import exact_quantiles
+from assaymill.operators.trimming import trim_outliers
 from assaymill.plans.analysis.profiles import iterated_outlier_trimming
 from assaymill.plans.reports.subjects import sample_mixup_groups
 from tests.comparing import assert_rows, on_tables, plan_of, stored_rows
@@ -48,10 +49,11 @@ def groups_slowly(linked_sets):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_joins_like_a_plain_join(spark, either_strategy, how):
+def test_a_lookup_joins_like_a_null_safe_join(spark, either_strategy, how):
     facts = spark.range(3000).selectExpr("if(id % 3 = 0, 1, nullif(id % 50, 7)) AS key", "id % 5 AS amount")
     table = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (99, "e")], "key bigint, name string")
-    assert_rows(Lookup(table, ["key"]).join(facts, how), facts.join(table, "key", how))
+    expected = facts.join(table.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
+    assert_rows(Lookup(table, ["key"]).join(facts, how), expected)
 
 
 def test_a_large_lookup_is_not_broadcast_and_spreads_a_hot_key(spark, large_table_strategies):
@@ -66,7 +68,7 @@ def test_band_join_keeps_exactly_the_near_pairs(spark, either_strategy):
     rng = random.Random(1)
     left, right = ([(row, rng.choice([1, 1, 2, 3]), rng.randint(-60, 60)) for row in range(300)] for _ in range(2))
     frames = (spark.createDataFrame(rows, [name, "key", "at"]) for rows, name in [(left, "a"), (right, "b")])
-    expected = [(a, b) for a, key, at in left for b, other, other_at in right if key == other and abs(at - other_at) <= 5]
+    expected = [(a, b) for a, key, at in left for b, other, near in right if key == other and abs(at - near) <= 5]
     assert_rows(band_join(*frames, ["key"], "at", 5).select("a", "b"), expected)
 
 
@@ -78,9 +80,12 @@ def test_exact_quantiles(spark, either_strategy):
         "ties": [0.35] * 400 + [0.35 + 1e-9] * 30 + [0.0, -0.0, 35],
         "tiny": [0.0, 5e-324] * 40,
         "lone": [3],
+        None: range(100),
     }
     shares = {"least": 0, "q1": 0.25, "median": 0.5, "p95": 0.95, "greatest": 1}
-    expected = [(key, len(values), *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items()]
+    expected = [
+        (key, len(values), *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items()
+    ]
     values = grouped(spark, groups)
     assert_rows(exact_quantiles(values, ["key"], shares), expected)
     assert_rows(exact_quantiles(values.groupBy("key", "value").count(), ["key"], shares, weight="count"), expected)
@@ -118,8 +123,8 @@ def test_running_totals_and_previous_rows_cross_slices(spark, either_strategy):
 
 
 def test_area_under_roc_counts_ties_half(spark):
-    scored = spark.createDataFrame([(0.1, False), (0.5, False), (0.5, True), (0.9, True)], "score double, label boolean")
-    assert_rows(area_under_roc(scored, "score", F.col("label")), [(0.875,)])
+    scored = spark.createDataFrame([(0.1, False), (0.5, False), (0.5, True), (0.9, True)], ["score", "label"])
+    assert_rows(area_under_roc(scored, "score", "label"), [(0.875,)])
 
 
 def test_trimming_repeats_until_nothing_is_removed(spark, either_strategy):
@@ -148,7 +153,8 @@ def test_normal_range_of_each_project(spark, tables):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, either_strategy):
     chain = random.Random(3).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 600)), (700, 701), (701, 702), (702, 700), (9, 9)]
+    star, ring = [(500, leaf) for leaf in range(400, 600)], [(700, 701), (701, 702), (702, 700)]
+    links = [*zip(chain, chain[1:]), *star, *ring, (900, 900)]
     expected = [(node, min(group)) for group in groups_slowly(map(set, links)) for node in group]
     assert_rows(connected_components(spark.createDataFrame(links, "a bigint, b bigint")), expected)
 

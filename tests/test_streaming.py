@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -75,40 +76,40 @@ def test_a_whole_feed(spark, tables, query, statement):
 
 
 def test_intake_resumes(spark, conflicting, run_with_a_crash):
-    job = run_with_a_crash(lambda folder: results.ResultIntake(spark, folder), ["result_feed"], "quarantine")
+    job = run_with_a_crash(partial(results.ResultIntake, spark), ["result_feed"], "quarantine")
     assert_matches_sql(job.reports(), sql.ROUTED_REPORTS, conflicting)
     assert_rows(job.quarantine.read().select("route").distinct(), [("no_sample_id",), ("broken_rule",)])
 
 
 def test_latest_results_resume(spark, conflicting, run_with_a_crash):
-    job = run_with_a_crash(lambda folder: results.LatestResults(spark, folder), ["result_feed"], "current_results")
+    job = run_with_a_crash(partial(results.LatestResults, spark), ["result_feed"], "current_results")
     assert_matches_sql(job.current.read(), sql.LATEST_RESULTS, conflicting)
 
 
 def test_daily_quality_resumes(spark, conflicting, run_with_a_crash):
-    job = run_with_a_crash(lambda folder: results.DailyQuality(spark, folder), ["result_feed"], "daily_quality")
+    job = run_with_a_crash(partial(results.DailyQuality, spark), ["result_feed"], "daily_quality")
     assert_matches_sql(job.days.read(), sql.DAILY_QUALITY, conflicting)
 
 
 def test_turnaround_resumes(spark, conflicting, run_with_a_crash):
-    job = run_with_a_crash(lambda folder: histories.RunTurnaround(spark, folder), ["result_feed"], "current")
+    job = run_with_a_crash(partial(histories.RunTurnaround, spark), ["result_feed"], "current")
     assert_matches_sql(job.current.read(), sql.RUN_TURNAROUND, conflicting)
 
 
 def test_conflicts_resume(spark, conflicting, run_with_a_crash):
-    job = run_with_a_crash(lambda folder: histories.RegistrationConflicts(spark, folder), ["registration_feed"], "current")
+    job = run_with_a_crash(partial(histories.RegistrationConflicts, spark), ["registration_feed"], "current")
     assert_matches_sql(job.current.read(), sql.REGISTRATION_CONFLICTS, conflicting)
 
 
 def test_the_join_resumes(spark, conflicting, run_with_a_crash):
     catalog, feeds = read_table(spark, conflicting, "project_cohorts"), ["registration_feed", "result_feed"]
-    job = run_with_a_crash(lambda folder: samples.SampleJoin(spark, catalog, folder), feeds, "pairs")
+    job = run_with_a_crash(partial(samples.SampleJoin, spark, catalog), feeds, "pairs")
     assert_matches_sql(job.pairs.read(), sql.MESSAGE_PAIRS, conflicting)
 
 
 def test_the_live_summary_resumes(spark, conflicting, run_with_a_crash):
     static = [read_table(spark, conflicting, name) for name in ("project_cohorts", "registration_feed")]
-    job = run_with_a_crash(lambda folder: samples.LiveCohortSummary(spark, *static, folder), ["result_feed"], "by_codes")
+    job = run_with_a_crash(partial(samples.LiveCohortSummary, spark, *static), ["result_feed"], "by_codes")
     assert_matches_sql(job.summary.read(), sql.LIVE_COHORT_SUMMARY, conflicting)
 
 
@@ -118,7 +119,7 @@ def test_delivery_states(spark, tables):
 
 
 def test_each_uploaded_file_is_loaded_once(spark, conflicting, run_with_a_crash):
-    job = run_with_a_crash(lambda folder: deliveries.DeliveryIntake(spark, folder), ["delivery_files"], "results")
+    job = run_with_a_crash(partial(deliveries.DeliveryIntake, spark), ["delivery_files"], "results")
     uploads = read_uploads(conflicting)
     assert_rows(job.deliveries(), delivery_states(uploads))
     for layout, table in job.records.items():
@@ -143,7 +144,8 @@ def test_messages_are_scored_by_the_archives_forest(spark, lab, tmp_path):
 def test_alerts_resume(spark, conflicting, tmp_path, run_with_a_crash):
     model_path = str(tmp_path / "model")
     fit_measure_model(read_archive(spark, conflicting)).save(spark, model_path)
-    job = run_with_a_crash(lambda folder: results.AnomalyScoring(spark, model_path, folder), ["result_feed"], "alerts")
-    assert_rows(job.scores.read().select("message_id"), read_table(spark, conflicting, "result_feed").select("message_id"))
+    job = run_with_a_crash(partial(results.AnomalyScoring, spark, model_path), ["result_feed"], "alerts")
+    messages = read_table(spark, conflicting, "result_feed")
+    assert_rows(job.scores.read().select("message_id"), messages.select("message_id"))
     assert not job.alerts.read().isEmpty()
     assert_rows(job.alerts.read(), job.scores.read().where("is_anomaly"))

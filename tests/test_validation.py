@@ -39,7 +39,7 @@ def test_every_broken_check_is_reported_with_the_raw_cell(delivered):
         (5, "id", "not_null", None),
     ]
     assert_rows(CONTRACT.failure_cases(delivered, "line"), expected)
-    assert_rows(delivered.where(~CONTRACT.is_broken(delivered)).select("line"), [(1,), (2,)])
+    assert_rows(delivered.where(f"NOT {CONTRACT.is_broken(delivered)}").select("line"), [(1,), (2,)])
 
 
 def test_checks_are_counted_whether_or_not_they_fail(delivered):
@@ -49,7 +49,8 @@ def test_checks_are_counted_whether_or_not_they_fail(delivered):
 
 
 def test_text_is_coerced_and_other_columns_are_kept(delivered):
-    assert_rows(CONTRACT.coerce(delivered.where("line < 3")), [(1, 12, "Don't know", 0.0, 35.0), (2, 1, None, None, 1.0)])
+    coerced = CONTRACT.coerce(delivered.where("line < 3"))
+    assert_rows(coerced, [(1, 12, "Don't know", 0.0, 35.0), (2, 1, None, None, 1.0)])
 
 
 def test_typed_cells_are_never_truncated(spark):
