@@ -29,7 +29,7 @@ def _parse(text: str, pattern: str, data_type: str) -> str:
 
 def is_number(text: str) -> str:
     """Whether ``text`` is a decimal number or an infinity, perhaps signed, padded or with an exponent."""
-    return f"rlike({text}, r'{_NUMBER}')"
+    return f"(rlike({text}, r'{_PLAIN['DOUBLE']}') OR rlike({text}, r'{_NUMBER}'))"
 
 
 def to_number(text: str) -> str:
@@ -48,13 +48,17 @@ def to_whole_id(text: str) -> str:
 
 
 def number_key(text: str) -> str:
-    """A value that is equal for all spellings of a number, such as ``0.5`` and ``5e-1``.
+    """One text for all spellings of a number, such as ``0.5`` and ``5e-1``.
 
-    It is the nearest double and, since a double holds only 15 digits, what that has rounded off a long id.
+    Ids keep all of their 64 bits, which a double would not.
     """
-    whole = to_whole_id(text)
-    rounded_off = f"CASE WHEN octet_length({text}) > 15 THEN {whole} - try_cast(double({whole}) AS BIGINT) END"
-    return f"struct({to_number(text)} + 0D, coalesce({rounded_off}, 0))"
+    value = to_number(text)
+    return rf"""CASE
+        WHEN rlike({text}, r'\A[1-9][0-9]{{0,17}}+\z') THEN {text}
+        WHEN rlike({text}, r'\A0\.[0-9]{{0,14}}[1-9]\z') THEN string(double({text}))
+        ELSE coalesce(
+            string({to_whole_id(text)}), if({value} % 1 = 0, string(try_cast({value} AS BIGINT)), NULL), string({value})
+        ) END"""
 
 
 def is_finite(value: str) -> str:

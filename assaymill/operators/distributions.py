@@ -25,14 +25,12 @@ def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int =
     values = finite_values(df, numeric_columns(df) if columns is None else columns)
     margin = "if(min(value) = max(value), 0.5D, 0D)"
     extents = values.groupBy("column_name").agg(*named(low=f"min(value) - {margin}", high=f"max(value) + {margin}"))
-    starts = ", ".join(f"low + {number} * ((high - low) / {bins})" for number in range(bins))
-    # One row per column, so this broadcast is bounded by the schema.
-    edges = F.broadcast(extents.selectExpr("column_name", f"array({starts}, high) AS edges"))
+    starts = [f"low + {number} * ((high - low) / {bins})" for number in range(bins)]
     # Dividing by the bin width would carry some values across an edge, so they are compared with the edges.
-    from_edge = [f"count_if(value >= edges[{number}])" for number in range(bins)]
-    counted = values.join(edges, "column_name").groupBy("column_name", "edges").agg(
-        *named(from_edge=f"array({', '.join(from_edge)}, 0)")
-    )
+    from_edge = [f"count_if(value >= {start})" for start in starts]
+    figures = named(edges=f"array({', '.join(starts)}, high)", from_edge=f"array({', '.join(from_edge)}, 0)")
+    # One row per column, so this broadcast is bounded by the schema.
+    counted = values.join(F.broadcast(extents), "column_name").groupBy(extents.columns).agg(*figures)
     return counted.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
         "column_name",
         "bin",

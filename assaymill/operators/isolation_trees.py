@@ -1,8 +1,8 @@
 """The arrays of an isolation forest, and the NumPy steps that tasks run on them.
 
-After Liu, Ting and Zhou, "Isolation Forest" (2008). Each tree is stored as a complete binary tree, with the
-children of node i at 2i + 1 and 2i + 2. A node that does not split sends every row left, so all rows take
-the same number of steps and a whole batch can take each step at once.
+After Liu, Ting and Zhou, "Isolation Forest" (2008). Each tree is stored level by level as a complete binary
+tree, so node i has the nodes 2i and 2i + 1 of the next level as its children. A node that does not split sends
+every row left. All rows therefore take the same number of steps, and a whole batch can take each step at once.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 _ARRAYS = ("split_features", "split_values", "path_lengths")
+# Rows are scored in blocks whose working arrays stay in the processor's cache.
+_BLOCK_ROWS = 8192
 
 
 def average_path_length(size: np.ndarray | int) -> np.ndarray:
@@ -60,15 +62,23 @@ class Forest:
         """The anomaly score of each row, in (0, 1]: the sooner a row is isolated, the higher."""
         if self.sample_size < 2:
             return np.full(len(points), 0.5)
+        blocks = np.array_split(points, 1 + len(points) // _BLOCK_ROWS)
+        mean_lengths = np.concatenate([self._mean_path_lengths(block) for block in blocks])
+        return np.exp2(-mean_lengths / average_path_length(self.sample_size))
+
+    def _mean_path_lengths(self, points: np.ndarray) -> np.ndarray:
         cells = np.ascontiguousarray(points).ravel()
         row_starts = np.arange(len(points)) * points.shape[1]
         total = np.zeros(len(points))
         for features, values, lengths in zip(self.split_features, self.split_values, self.path_lengths):
             node = np.zeros(len(points), np.intp)
-            for _ in range(len(values).bit_length()):
-                node += node + 1 + (cells.take(row_starts + features.take(node)) > values.take(node))
-            total += lengths.take(node - len(values))
-        return np.exp2(-total / len(self.path_lengths) / average_path_length(self.sample_size))
+            for depth in range(len(values).bit_length()):
+                level = slice(2**depth - 1, None)
+                goes_right = _pick(cells, row_starts + _pick(features[level], node)) > _pick(values[level], node)
+                node += node
+                node += goes_right
+            total += _pick(lengths, node)
+        return total / len(self.path_lengths)
 
     def to_row(self) -> dict[str, list]:
         """The columns of a one-row table with ``SCHEMA``."""
@@ -81,6 +91,11 @@ class Forest:
         return cls(table["sample_size"][0].as_py(), *arrays)
 
 
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[positions]`` for positions known to be in range. Clipping is twice as fast as checking them."""
+    return values.take(positions, mode="clip")
+
+
 def _draw_splits(
     points: np.ndarray, node_of_point: np.ndarray, nodes: int, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -47,6 +47,14 @@ class Lookup:
         return _join_groups(salted, copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data.
+
+    Spark would broadcast a side on an estimate from compressed file sizes, which can be ten times too low.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def band_join(left: DataFrame, right: DataFrame, keys: Sequence[str], position: str, reach: int) -> DataFrame:
     """The pairs with equal ``keys`` whose integer ``position`` differs by at most ``reach``, without that column.
 
@@ -67,7 +75,7 @@ def band_join(left: DataFrame, right: DataFrame, keys: Sequence[str], position:
     right = right.selectExpr("*", f"{_every_salt(left_salts)} AS _left_salt")
     right = right.selectExpr("*", f"explode(array({stretch(-reach)}, {stretch(reach)})) AS _stretch")
     cell = ["_stretch", "_left_salt", "_right_salt"]
-    near = left.join(right, [*keys, *cell]).where(f"abs(_position - {position}) <= {reach}")
+    near = shuffle_join(left, right, [*keys, *cell]).where(f"abs(_position - {position}) <= {reach}")
     return near.drop(*cell, "_position", position)
 
 

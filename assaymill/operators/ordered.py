@@ -12,12 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.operators.joins import Lookup
+from assaymill.session import shuffle_partitions
 from assaymill.sources.workspace import checkpoint
 
 
 def _sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    return df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+    return ranges.withColumn("_slice", F.spark_partition_id())
+
+
+def _one_task_per(df: DataFrame, number: str) -> DataFrame:
+    """Partition for a window over ``number``. Hashing it would give some tasks several slices and others none."""
+    return df.repartitionById(shuffle_partitions(df.sparkSession), number)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
@@ -38,7 +46,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, amounts: Sequ
     )
     in_slice = Window.partitionBy(*slice_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(in_slice) for name in amounts}
-    return Lookup(offsets, slice_keys).join(sliced).withColumns(running).drop("_slice")
+    return _one_task_per(Lookup(offsets, slice_keys).join(sliced), "_slice").withColumns(running).drop("_slice")
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -48,10 +56,12 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
     """
     row = F.struct(*columns)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    linked = _sliced(df, [*keys, *order]).withColumns(
+    linked = _one_task_per(_sliced(df, [*keys, *order]), "_slice").withColumns(
         {"previous": F.lag(row).over(in_slice), "_has_next": F.lead(F.lit(True), default=False).over(in_slice)}
     )
-    # A group's first and last rows of each slice meet in one window; the rows between stay apart.
-    inner_slice = F.expr("CASE WHEN previous IS NOT NULL AND _has_next THEN _slice END")
-    across_slices = F.lag(row).over(Window.partitionBy(*keys, inner_slice).orderBy(*order))
-    return linked.withColumn("previous", F.coalesce("previous", across_slices)).drop("_slice", "_has_next")
+    # A group's first and last rows of each slice meet in one task; the rows between stay apart.
+    home = f"pmod(hash({', '.join(keys) or 0}), {shuffle_partitions(df.sparkSession)})"
+    routed = linked.select("*", *named(_inner="isnotnull(previous) AND _has_next", _task=f"if(_inner, _slice, {home})"))
+    across_slices = F.lag(row).over(Window.partitionBy(*keys, "_inner", "_task").orderBy(*order))
+    joined_up = _one_task_per(routed, "_task").withColumn("previous", F.coalesce("previous", across_slices))
+    return joined_up.select(*df.columns, "previous")

@@ -15,7 +15,7 @@ from assaymill.operators.joins import union_all
 from assaymill.operators.keys import duplicate_rows
 from assaymill.operators.quantiles import exact_quantiles, finite_values, stacked_values
 from assaymill.session import no_rows
-from assaymill.sources.workspace import checkpoint
+from assaymill.sources.workspace import measured_checkpoint
 
 _REPORT_SCHEMA = "finding string, column_name string, row_count bigint, flagged_rows bigint"
 
@@ -35,25 +35,25 @@ def count_duplicates(df: DataFrame) -> DataFrame:
     return surplus.selectExpr("coalesce(sum(surplus_copies), 0) AS duplicate_rows")
 
 
-def count_anomalies(df: DataFrame) -> DataFrame:
-    """``row_count`` and the ``flagged_rows`` of an isolation forest on all numeric columns; no row if empty."""
-    numbers = _renumbered(df, numeric_columns(df))
-    tally = checkpoint(numbers.groupBy(*numbers.columns).count())
-    _, flagged = IsolationForest(numbers.columns, identity=numbers.columns, weight="count").fit(tally)
-    counts = flagged.selectExpr("sum(count) AS row_count", "sum(if(is_anomaly, count, 0)) AS flagged_rows")
-    return counts.where("row_count > 0")
-
-
 def quality_report(df: DataFrame) -> DataFrame:
     """Missing values per column, duplicate rows and, if there are numbers to judge, anomalous rows."""
-    findings = [
-        no_rows(df.sparkSession, _REPORT_SCHEMA),
-        missing_values(df).selectExpr("'missing_values' AS finding", "column_name", "missing_count AS row_count"),
-        count_duplicates(df).selectExpr("'duplicate_rows' AS finding", "duplicate_rows AS row_count"),
-    ]
+    gaps = missing_values(df).selectExpr("'missing_values' AS finding", "column_name", "missing_count AS row_count")
+    findings, may_repeat = [no_rows(df.sparkSession, _REPORT_SCHEMA), gaps], df
     if numeric_columns(df):
-        findings.append(count_anomalies(df).selectExpr("'anomalies' AS finding", "*"))
-    return union_all(findings).fillna({"column_name": "*"})
+        numbers = _renumbered(null_nans(df), numeric_columns(df))
+        tally, seen = measured_checkpoint(numbers.groupBy(numbers.columns).count(), repeats="count_if(count > 1)")
+        findings.append(_count_anomalies(tally, numbers.columns))
+        if not seen["repeats"]:
+            # Rows that differ in their numbers are no duplicates, so the wide rows need not be shuffled.
+            may_repeat = df.limit(0)
+    duplicates = count_duplicates(may_repeat).selectExpr("'duplicate_rows' AS finding", "duplicate_rows AS row_count")
+    return union_all([*findings, duplicates]).fillna({"column_name": "*"})
+
+
+def _count_anomalies(tally: DataFrame, features: Sequence[str]) -> DataFrame:
+    _, flagged = IsolationForest(features, identity=features, weight="count").fit(tally)
+    figures = named(finding="'anomalies'", row_count="sum(count)", flagged_rows="sum(if(is_anomaly, count, 0))")
+    return flagged.agg(*figures).where("row_count > 0")
 
 
 def describe_numbers(df: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from assaymill.operators.quantiles import finite_values, holds_quantile, holds_r
 from assaymill.session import TASK_ROWS
 from assaymill.sources.workspace import checkpoint, measured_checkpoint
 
+# A tallied value takes 16 bytes, so a task holds this many in the room of one ordinary row: 32 MB by default.
+_VALUES_PER_ROW = 8
 _FIGURES = "rounds int, kept_count bigint, removed_count bigint, range_low double, range_high double"
 
 
@@ -24,10 +26,10 @@ def trim_outliers(df: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
     """Remove each group's outliers, take new fences, and repeat until none is left.
 
     Returns ``by``, the ``rounds`` that removed something, ``kept_count``, ``removed_count``, and the
-    ``range_low`` and ``range_high`` of the kept values. Equal values are tallied first. A group with at most
-    ``TASK_ROWS`` different values is then trimmed inside one task, and a larger one by the whole cluster.
+    ``range_low`` and ``range_high`` of the kept values. Equal values are tallied first. A group whose tally fits
+    the limit for one task is then trimmed there, and a larger one by the whole cluster.
     """
-    limit = TASK_ROWS.of(df.sparkSession)
+    limit = _VALUES_PER_ROW * TASK_ROWS.of(df.sparkSession)
     values = finite_values(df, [measure], by)
     tally, metrics = measured_checkpoint(values.groupBy(*by, "value").agg(*named(size="count(*)")))
     if metrics["rows"] <= limit:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.operators.cleaning import null_nans
+from assaymill.operators.joins import shuffle_join
 from assaymill.plans.archive.store import refresh_summary, stored_archive, summary_table
 from assaymill.plans.batch.gates import merged_samples
 from assaymill.session import run_together
@@ -32,7 +33,7 @@ def upsert_samples(table: VersionedTable, batch: DataFrame) -> UpsertCounts:
     """
     version = table.upsert(batch)
     earlier = table.read(version - 1).select("sample_id", F.lit(True).alias("known"))
-    matched = table.written_in(version).join(earlier, "sample_id", "left")
+    matched = shuffle_join(table.written_in(version), earlier, ["sample_id"], "left")
     counts = UpsertCounts(*matched.agg(F.count_if(F.col("known").isNull()), F.count("known")).first())
     log.info("Version %d of %s: %d samples inserted, %d replaced", version, table.path, *counts)
     return counts
@@ -43,7 +44,7 @@ def compare_release(batch: DataFrame, published: DataFrame) -> DataFrame:
     compared = sorted(set(batch.columns) - {"sample_id"})
     earlier = null_nans(published).selectExpr("sample_id", f"struct({', '.join(compared)}) AS earlier")
     differing = ", ".join(f"CASE WHEN NOT {name} <=> earlier.{name} THEN '{name}' END" for name in compared)
-    matched = batch.join(earlier, "sample_id", "left")
+    matched = shuffle_join(batch, earlier, ["sample_id"], "left")
     listed = matched.selectExpr("sample_id", f"if(earlier IS NULL, NULL, concat_ws(',', {differing})) AS names")
     return listed.selectExpr(
         "sample_id",

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.operators.joins import Lookup
+from assaymill.operators.joins import Lookup, shuffle_join
 from assaymill.operators.keys import one_per_key
 from assaymill.sources.tables import read_table
 from assaymill.study import COHORTS, COHORT_KEY, MERGED, REGISTRATIONS, RESULTS
@@ -33,7 +33,7 @@ class StudyInputs(NamedTuple):
 
     def paired(self) -> DataFrame:
         """Each result with each registration of its sample. Rows without a partner are dropped."""
-        return self.results.join(self.registrations, "sample_id")
+        return shuffle_join(self.results, self.registrations, ["sample_id"])
 
     def joined(self) -> DataFrame:
         """``paired`` with the names of each matching cohort, which are null where none matches."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from assaymill.functions.columns import named
 from assaymill.functions.numbers import percentage
 from assaymill.operators.cleaning import with_expressions
+from assaymill.operators.joins import shuffle_join
 from assaymill.plans.batch.inputs import StudyInputs
 from assaymill.session import TASK_ROWS
 from assaymill.sources.datasets import write_csv
@@ -46,7 +47,7 @@ def summarize_inputs(inputs: StudyInputs) -> DataFrame:
     """
     cohorts, registrations, results = inputs.extracted()
     placements = registrations.groupBy("sample_id", *COHORT_KEY).count()
-    per_sample = placements.join(summarize(results, ["sample_id"]), "sample_id")
+    per_sample = shuffle_join(placements, summarize(results, ["sample_id"]), ["sample_id"])
     pairings = with_expressions(per_sample, {name: f"{name} * count" for name in (SAMPLES, FINISHED)})
     return name_cohorts(pairings.groupBy(*COHORT_KEY).agg(*combined_figures()), cohorts)
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import union_all
+from assaymill.operators.joins import shuffle_join, union_all
 from assaymill.operators.keys import repeated_keys
 from assaymill.plans.batch.inputs import INPUT_LAYOUTS, StudyInputs, attach_cohorts
 from assaymill.plans.batch.outputs import FAILURES, OutputFolder
@@ -53,9 +53,9 @@ def pairing_failures(inputs: StudyInputs) -> DataFrame:
     named_cohorts = COHORTS.extract(inputs.cohorts).where(f"NOT {IS_ORPHAN}")
     placed = attach_cohorts(inputs.registrations.where(REGISTRATIONS.is_identified), named_cohorts, "inner")
     results = inputs.results.where(RESULTS.is_identified)
-    paired = placed.select("sample_id").distinct().join(results.select("sample_id").distinct(), "sample_id")
+    paired = shuffle_join(placed.select("sample_id").distinct(), results.select("sample_id").distinct(), ["sample_id"])
     failures = union_all(INTAKE_RULES.failure_cases(side, "sample_id") for side in (placed, results))
-    return failures.distinct().join(paired, "sample_id", "left_semi")
+    return shuffle_join(failures.distinct(), paired, ["sample_id"], "left_semi")
 
 
 def contract_failure_cases(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import union_all
+from assaymill.operators.joins import shuffle_join, union_all
 from assaymill.operators.keys import latest_per_key, undisputed_rows
 from assaymill.plans.archive.store import merged_table
 from assaymill.plans.batch.inputs import StudyInputs, attach_one_cohort
@@ -87,9 +87,9 @@ def feed_quarantine_run(spark: SparkSession, tables: str, output: str | None = N
 def late_samples(batch: StudyInputs, result_feed: DataFrame) -> DataFrame:
     """Merged rows for the samples that ``batch`` registers beyond doubt, but whose result is only in the feed."""
     already_run = batch.results.select("sample_id").distinct()
-    late_results = latest_messages(result_feed, RESULTS).join(already_run, "sample_id", "left_anti")
+    late_results = shuffle_join(latest_messages(result_feed, RESULTS), already_run, ["sample_id"], "left_anti")
     registrations = undisputed_rows(batch.registrations.where(REGISTRATIONS.is_identified), REGISTRATIONS.key)
-    joined = attach_one_cohort(late_results.join(registrations, "sample_id"), COHORTS.extract(batch.cohorts))
+    joined = attach_one_cohort(shuffle_join(late_results, registrations, ["sample_id"]), COHORTS.extract(batch.cohorts))
     return as_merged(joined.where(f"{_outcome_of_pair(joined)} = '{PUBLISHED}'"))
 
 

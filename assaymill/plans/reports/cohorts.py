@@ -9,6 +9,7 @@ from assaymill.functions.columns import named
 from assaymill.functions.numbers import finite, percentage
 from assaymill.functions.text import strip
 from assaymill.operators.cleaning import null_nans
+from assaymill.operators.joins import shuffle_join
 from assaymill.operators.outliers import with_outlier_flag
 from assaymill.operators.ranking import top_rows
 from assaymill.plans.batch.inputs import StudyInputs
@@ -40,7 +41,7 @@ def cohort_completion(spark: SparkSession, tables: str) -> DataFrame:
     progress = named(
         registered_samples="count(*)", samples_with_result="count(finished)", finished_samples="count_if(finished)"
     )
-    samples = registrations.select(*codes, "sample_id").distinct().join(runs, "sample_id", "left")
+    samples = shuffle_join(registrations.select(*codes, "sample_id").distinct(), runs, ["sample_id"], "left")
     subjects = registrations.groupBy(codes).agg(*named(subjects="count(DISTINCT subject_id)"))
     catalog = inputs.cohorts.select(codes).dropna().distinct()
     return catalog.join(subjects, codes, "left").join(samples.groupBy(codes).agg(*progress), codes, "left").fillna(0)

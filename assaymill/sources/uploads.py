@@ -63,14 +63,15 @@ def with_distinct_records(parsed: DataFrame) -> DataFrame:
     A column in which all of a file's values are numbers compares by value, so 0.5 equals 0.50. Any other
     column compares as exact text.
     """
-    numbers = f"zip_with(cells, _numeric, (cell, numeric) -> CASE WHEN numeric THEN {number_key('cell')} END)"
-    texts = "zip_with(cells, _numeric, (cell, numeric) -> CASE WHEN NOT numeric THEN cell END)"
-    firsts = "filter(_sorted, (record, at) -> at = 0 OR NOT record.key <=> _sorted[at - 1].key)"
+    # Text follows its length, so that a comma in a cell cannot pass for the one between two cells.
+    cell_key = f"if(numeric, {number_key('cell')}, concat(string(octet_length(cell)), ':', cell))"
+    key = f"array_join(zip_with(cells, _numeric, (cell, numeric) -> {cell_key}), ',', '')"
+    firsts = "filter(_sorted, (record, at) -> at = 0 OR record.key != _sorted[at - 1].key)"
     return _with_computed(
         parsed,
         _numeric=f"transform(header, (_, at) -> forall(records, cells -> {is_number('get(cells, at)')} IS NOT FALSE))",
         # Sorting puts equal records side by side; array_distinct would compare every pair of them.
-        _sorted=f"sort_array(transform(records, (cells, at) -> struct(struct({numbers}, {texts}) AS key, at AS at)))",
+        _sorted=f"sort_array(transform(records, (cells, at) -> struct({key} AS key, at AS at)))",
         distinct_records=f"transform({firsts}, record -> records[record.at])",
     ).drop("_numeric", "_sorted")
 

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.operators.joins import Lookup, union_all
-from assaymill.session import no_rows
+from assaymill.session import BROADCAST_BYTES, no_rows
 from assaymill.sources.filesystem import SUCCESS_MARKER, glob
 
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
 _FOLDERS = f"[0-9]*-{{{_SNAPSHOT},{_APPEND},{_UPSERT}}}-*"
+# About the memory that a key takes in a hash table.
+_KEY_BYTES = 64
 
 
 class _Commit(NamedTuple):
@@ -61,7 +63,10 @@ class VersionedTable:
         upserts = [commit for commit in commits if commit.kind == _UPSERT]
         if not upserts:
             return self._scan(settled)
-        untouched = self._scan(settled).join(self._scan(upserts).select(*self.keys), self.keys, "left_anti")
+        if not settled:
+            return self._newest_rows(upserts)
+        touched = self._scan(upserts).select(*self.keys)
+        untouched = self._scan(settled).join(touched.hint(self._join_strategy(upserts)), self.keys, "left_anti")
         return self._newest_rows(upserts).unionByName(untouched)
 
     def changes(self, since: int, until: int) -> Changes | None:
@@ -153,9 +158,13 @@ class VersionedTable:
         rows = self._scan_changes(upserts)
         if len(upserts) > 1:
             newest = rows.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            rows = rows.join(newest, [*self.keys, "_version"], "left_semi")
+            rows = rows.join(newest.hint(self._join_strategy(upserts)), [*self.keys, "_version"], "left_semi")
         return rows.where("NOT _dropped").select(*self.columns)
 
+    def _join_strategy(self, upserts: Sequence[_Commit]) -> str:
+        """Broadcast the keys of ``upserts`` only if they are few. Parquet's footers give their number."""
+        return "broadcast" if self._scan(upserts).count() * _KEY_BYTES <= BROADCAST_BYTES.of(self.spark) else "merge"
+
     def _scan(self, commits: Sequence[_Commit], schema: str | None = None) -> DataFrame:
         if not commits:
             return no_rows(self.spark, schema or self.schema)

@@ -11,7 +11,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.functions.columns import named
-from assaymill.operators.joins import Lookup
+from assaymill.operators.joins import Lookup, shuffle_join
 from assaymill.operators.ranking import top_rows
 from assaymill.sources.tables import stream_table
 from assaymill.streaming.job import StreamJob
@@ -75,7 +75,7 @@ class RegistrationConflicts(SampleHistoryJob):
         versions = events.groupBy(*REGISTRATIONS.columns).agg(*named(conflict_at="min(received_at)"))
         counts = versions.groupBy("sample_id").agg(*named(versions="count(*)", subjects="count(DISTINCT subject_id)"))
         first_two = top_rows(versions.select("sample_id", "conflict_at"), ["conflict_at"], 2, by=["sample_id"])
-        return counts.where("versions > 1").join(first_two.where("position = 2"), "sample_id")
+        return shuffle_join(counts.where("versions > 1"), first_two.where("position = 2"), ["sample_id"])
 
 
 def stream_run_turnaround(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import Lookup, band_join, union_all
+from assaymill.operators.joins import Lookup, band_join, shuffle_join, union_all
 from assaymill.plans.archive.store import refresh_summary
 from assaymill.plans.batch.summary import FIGURES_SCHEMA, SUMMARY_KEY, SUMMARY_SCHEMA, name_cohorts
 from assaymill.plans.feeds.merge import latest_messages
@@ -85,7 +85,7 @@ class LiveCohortSummary(StreamJob):
     def store(self, rows: DataFrame, version: int) -> None:
         results, ids = measured_checkpoint(rows, low="min(sample_id)", high="max(sample_id)")
         nearby = self.registration_feed.where(F.col("sample_id").between(F.lit(ids["low"]), F.lit(ids["high"])))
-        self.samples.upsert(latest_messages(nearby, REGISTRATIONS).join(results, "sample_id"), version)
+        self.samples.upsert(shuffle_join(latest_messages(nearby, REGISTRATIONS), results, ["sample_id"]), version)
         refresh_summary(self.samples, self.by_codes)
         self.summary.replace(name_cohorts(self.by_codes.read(version), self.cohort_names), version)
 

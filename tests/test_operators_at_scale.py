@@ -130,11 +130,11 @@ def test_area_under_roc_counts_ties_half(spark):
 def test_trimming_repeats_until_nothing_is_removed(spark, either_strategy):
     rng = np.random.default_rng(2)
     groups = {
-        "geometric": 1.1 ** np.arange(80),
+        "geometric": 1.025 ** np.arange(300),
         "heavy tails": rng.standard_t(1.5, 400).round(2),
         "ties": [1] * 50 + [2, 9],
         "lone": [4],
-        "even": range(60),
+        "even": range(200),
     }
     expected = [(key, *trimmed_slowly(values)) for key, values in groups.items()]
     assert expected[0][1] > 2
