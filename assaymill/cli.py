@@ -18,6 +18,7 @@ from assaymill.plans.batch.gates import BatchRefused
 from assaymill.plans.batch.job import InputPaths, run_batch
 from assaymill.session import build_session
 from assaymill.sources.datasets import dataset_writer
+from assaymill.sources.filesystem import exists
 
 log = logging.getLogger("assaymill")
 
@@ -63,6 +64,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.command == "batch":
         run_batch(spark, InputPaths(arguments.cohorts, arguments.registrations, arguments.results), arguments.output)
     elif arguments.save:
+        if exists(spark, arguments.save):
+            raise ValueError(f"{arguments.save} already exists.")
         write = dataset_writer(arguments.save)
         write(_answer(spark, arguments), arguments.save)
     else:
@@ -107,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     def answering(name: str, purpose: str, subject: str = "dataset") -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument(subject)
-        command.add_argument("--save", metavar="PATH", help="write the whole answer to a .csv or .parquet path")
+        command.add_argument("--save", metavar="PATH", help="write the whole answer to a new .csv or .parquet path")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show if it is not saved")
         return command
 

@@ -22,6 +22,7 @@ from assaymill.operators.isolation_trees import Forest
 from assaymill.operators.joins import Lookup
 from assaymill.operators.quantiles import exact_quantiles, stacked_values
 from assaymill.session import TASK_ROWS, shuffle_partitions, spread
+from assaymill.sources.versioned import VersionedTable
 from assaymill.sources.workspace import checkpoint
 
 # Tasks receive the tree code with their functions, so executors do not need this package installed.
@@ -42,13 +43,21 @@ class AnomalyModel:
         return scored.selectExpr("*", _is_anomaly(f"{self.cutoff!r}D"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        stored = pa.table({"features": [list(self.features)], "cutoff": [self.cutoff], **self.forest.to_row()})
-        spark.createDataFrame(stored).write.mode("overwrite").parquet(path)
+        """Store the model as the newest version at ``path``. Earlier ones are kept."""
+        row = pa.table({"features": [list(self.features)], "cutoff": [self.cutoff], **self.forest.to_row()})
+        model_table(spark, path).replace(spark.createDataFrame(row))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AnomalyModel:
-        stored = spark.read.parquet(path).toArrow()
-        return cls(stored["features"][0].as_py(), Forest.from_row(stored), stored["cutoff"][0].as_py())
+        row = model_table(spark, path).read().toArrow()
+        if not row.num_rows:
+            raise FileNotFoundError(f"No model has been saved at {path}.")
+        return cls(row["features"][0].as_py(), Forest.from_row(row), row["cutoff"][0].as_py())
+
+
+def model_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Saved models. Each version is one row."""
+    return VersionedTable(spark, path, f"features array<string>, cutoff double, {Forest.SCHEMA}")
 
 
 @dataclass(frozen=True)

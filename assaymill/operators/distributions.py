@@ -25,7 +25,7 @@ def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int =
     values = finite_values(df, numeric_columns(df) if columns is None else columns)
     margin = "if(min(value) = max(value), 0.5D, 0D)"
     extents = values.groupBy("column_name").agg(*named(low=f"min(value) - {margin}", high=f"max(value) + {margin}"))
-    starts = [f"low + {number} * ((high - low) / {bins})" for number in range(bins)]
+    starts = ["low", *(f"low + {number} * ((high - low) / {bins})" for number in range(1, bins))]
     # Dividing by the bin width would carry some values across an edge, so they are compared with the edges.
     from_edge = [f"count_if(value >= {start})" for start in starts]
     figures = named(edges=f"array({', '.join(starts)}, high)", from_edge=f"array({', '.join(from_edge)}, 0)")

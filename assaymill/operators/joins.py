@@ -48,35 +48,48 @@ class Lookup:
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two tables that both grow with the data.
+    """Join two tables that both grow with the data, and have few rows per key.
 
     Spark would broadcast a side on an estimate from compressed file sizes, which can be ten times too low.
     """
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both. ``salts`` come from ``hot_key_salts``.
+
+    Each side's rows of a hot key are dealt into heaps, and every two heaps meet in a task of their own.
+    """
+    left_salts, right_salts = salts
+    left = left.selectExpr("*", f"{_draw_salt(left, left_salts)} AS _left_salt")
+    right = right.selectExpr("*", f"{_draw_salt(right, right_salts)} AS _right_salt")
+    return shuffle_join(
+        left.selectExpr("*", f"{_every_salt(right_salts)} AS _right_salt"),
+        right.selectExpr("*", f"{_every_salt(left_salts)} AS _left_salt"),
+        [*keys, "_left_salt", "_right_salt"],
+    ).drop("_left_salt", "_right_salt")
+
+
+def hot_key_salts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Find the hot keys of both sides of a join, or of the tables that the sides are drawn from."""
+    sides = [side.dropna(subset=list(keys)) for side in (left, right)]
+    return run_together(left.sparkSession, *(partial(_salts_per_key, side, keys) for side in sides))
+
+
 def band_join(left: DataFrame, right: DataFrame, keys: Sequence[str], position: str, reach: int) -> DataFrame:
     """The pairs with equal ``keys`` whose integer ``position`` differs by at most ``reach``, without that column.
 
     Positions are cut into stretches of twice the reach, and a row meets only the two stretches that its
-    partners can lie in. Rows of one key that lie far apart are therefore never compared, and keys that are
-    hot on either side are salted as well.
+    partners can lie in. Rows of one key that lie far apart are therefore never compared.
     """
 
     def stretch(shift: int) -> str:
         return f"{position} + {shift} - pmod({position} + {shift}, {2 * reach})"
 
-    left_salts, right_salts = run_together(
-        left.sparkSession, partial(_salts_per_key, left, keys), partial(_salts_per_key, right, keys)
-    )
-    left = left.selectExpr("*", f"{stretch(0)} AS _stretch", f"{_draw_salt(left, left_salts)} AS _left_salt")
-    left = left.selectExpr("*", f"{_every_salt(right_salts)} AS _right_salt").withColumnRenamed(position, "_position")
-    right = right.selectExpr("*", f"{_draw_salt(right, right_salts)} AS _right_salt")
-    right = right.selectExpr("*", f"{_every_salt(left_salts)} AS _left_salt")
-    right = right.selectExpr("*", f"explode(array({stretch(-reach)}, {stretch(reach)})) AS _stretch")
-    cell = ["_stretch", "_left_salt", "_right_salt"]
-    near = shuffle_join(left, right, [*keys, *cell]).where(f"abs(_position - {position}) <= {reach}")
-    return near.drop(*cell, "_position", position)
+    placed = left.selectExpr("*", f"{stretch(0)} AS _stretch").withColumnRenamed(position, "_position")
+    reaching = right.selectExpr("*", f"explode(array({stretch(-reach)}, {stretch(reach)})) AS _stretch")
+    candidates = salted_join(placed, reaching, [*keys, "_stretch"], hot_key_salts(left, right, keys))
+    return candidates.where(f"abs(_position - {position}) <= {reach}").drop("_stretch", "_position", position)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -61,14 +61,13 @@ def adhoc_sql_detection_rates(spark: SparkSession, tables: str) -> DataFrame:
 def positive_range_search(spark: SparkSession, tables: str, low: float = 0.2, high: float = 1.0) -> DataFrame:
     """The samples with cancer detected and a detection value strictly between the bounds.
 
-    Logs the number of matches and the first three.
+    Logs the number of matches and three of them.
     """
     value = F.col("detection_value")
     in_range = read_archive(spark, tables).where(IS_POSITIVE).where((value > low) & (value < high))
     matches = with_detected_flag(null_nans(in_range))
-    if log.isEnabledFor(logging.INFO):
-        found, examples = run_together(spark, matches.count, partial(matches.orderBy("sample_id").take, 3))
-        log.info("%d samples match, among them: %s", found, [row.asDict() for row in examples])
+    found, examples = run_together(spark, matches.count, partial(matches.take, 3))
+    log.info("%d samples match, among them: %s", found, [row.asDict() for row in examples])
     return matches
 
 

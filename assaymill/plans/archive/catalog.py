@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.operators.joins import shuffle_join, union_all
+from assaymill.operators.joins import Lookup, union_all
 from assaymill.operators.keys import latest_per_key, one_per_key, undisputed_rows
 from assaymill.plans.archive.store import merged_table, stored_archive
 from assaymill.plans.batch.audits import orphan_samples
@@ -77,8 +77,10 @@ def recover_orphans(outputs: OutputFolder, catalog: DataFrame, table: VersionedT
         ELSE 'recovered' END"""
     replayed = checkpoint(as_merged(completed.selectExpr("*", f"{outcome} AS outcome"), "outcome"))
     recovered = replayed.where(_IS_RECOVERED)
-    table.upsert(recovered)
-    outputs.write(ORPHANS, shuffle_join(orphans, recovered, ["sample_id"], "left_anti"))
+    _, released = run_together(
+        outputs.spark, partial(table.upsert, recovered), partial(Lookup, recovered.select("sample_id"), ["sample_id"])
+    )
+    outputs.write(ORPHANS, released.join(orphans, "left_anti"))
     return replayed
 
 

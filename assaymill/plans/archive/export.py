@@ -26,9 +26,9 @@ def _folder_name(project_code: Column) -> Column:
 class ProjectExport:
     """Parquet folders ``project=<code>/run_year=<year>``, whose files hold all columns of the merged table."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = f"{output.rstrip('/')}/samples_by_project.parquet"
 
     def publish(self, samples: DataFrame) -> None:
         """Replace the whole export."""
@@ -58,7 +58,7 @@ def _write_by_year(samples: DataFrame, path: str, *outer_folders: str) -> None:
 def archive_project_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Export the archive by project and year, republish its largest project, and take stock of the folders."""
     archive = read_archive(spark, tables)
-    export = ProjectExport(spark, f"{output or new_folder(spark, 'export')}/samples_by_project.parquet")
+    export = ProjectExport(spark, output or new_folder(spark, "export"))
     by_size = archive.groupBy("project_code").count().orderBy(F.desc("count"), "project_code")
     _, largest = run_together(spark, partial(export.publish, archive), by_size.first)
     if largest:

@@ -55,8 +55,14 @@ def refresh_summary(samples: VersionedTable, summary: VersionedTable) -> None:
         return
     removed, added = (sample_figures(rows, summary.keys) for rows in changes)
     subtracted = with_expressions(removed, {name: f"-{name}" for name in (SAMPLES, FINISHED)})
-    ledger = union_all([summary.read(known), added, subtracted.withColumnRenamed(LOWEST, "lowest_removed")])
-    in_doubt = f"coalesce(min(lowest_removed) <= min({LOWEST}), false)"
+    ledger = union_all(
+        [
+            summary.read(known),
+            added.selectExpr("*", f"{LOWEST} AS lowest_added"),
+            subtracted.withColumnRenamed(LOWEST, "lowest_removed"),
+        ]
+    )
+    in_doubt = f"coalesce(min(lowest_removed) <= min({LOWEST}) AND NOT min(lowest_added) <=> min({LOWEST}), false)"
     balance = ledger.groupBy(*summary.keys).agg(*combined_figures(), *named(in_doubt=in_doubt))
     groups, metrics = measured_checkpoint(balance.where(f"{SAMPLES} > 0"), in_doubt="count_if(in_doubt)")
     if metrics["in_doubt"]:

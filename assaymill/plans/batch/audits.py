@@ -29,7 +29,7 @@ from assaymill.study import (
 def orphan_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine the joined samples that have no project, as they were before any cleaning."""
     outputs = OutputFolder(spark, output)
-    outputs.write(ORPHANS, joined_samples(spark, tables).where(IS_ORPHAN))
+    outputs.write(ORPHANS, StudyInputs.from_tables(spark, tables).orphans())
     return outputs.read(ORPHANS)
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.operators.joins import Lookup, shuffle_join
+from assaymill.operators.joins import Lookup, hot_key_salts, salted_join
 from assaymill.operators.keys import one_per_key
+from assaymill.session import run_together
 from assaymill.sources.tables import read_table
-from assaymill.study import COHORTS, COHORT_KEY, MERGED, REGISTRATIONS, RESULTS
+from assaymill.study import COHORTS, COHORT_KEY, IS_ORPHAN, MERGED, REGISTRATIONS, RESULTS
 
 INPUT_LAYOUTS = (COHORTS, REGISTRATIONS, RESULTS)
 INPUT_TABLES = ("project_cohorts", "subject_samples", "sample_run_results")
@@ -32,12 +34,23 @@ class StudyInputs(NamedTuple):
         return StudyInputs(*(layout.extract(rows) for layout, rows in zip(INPUT_LAYOUTS, self)))
 
     def paired(self) -> DataFrame:
-        """Each result with each registration of its sample. Rows without a partner are dropped."""
-        return shuffle_join(self.results, self.registrations, ["sample_id"])
+        """Each extracted result with each extracted registration of its sample. Unpaired rows are dropped."""
+        return self._with_results(REGISTRATIONS.extract(self.registrations))
 
     def joined(self) -> DataFrame:
         """``paired`` with the names of each matching cohort, which are null where none matches."""
-        return attach_cohorts(self.paired(), self.cohorts).select(*MERGED.columns)
+        catalog = partial(Lookup, COHORTS.extract(self.cohorts), COHORT_KEY)
+        paired, cohorts = run_together(self.cohorts.sparkSession, self.paired, catalog)
+        return cohorts.join(paired, "left").select(*MERGED.columns)
+
+    def orphans(self) -> DataFrame:
+        """The ``joined`` rows without a project. All other registrations are dropped before they are shuffled."""
+        placed = attach_cohorts(self.registrations.where(REGISTRATIONS.is_identified), COHORTS.extract(self.cohorts))
+        return self._with_results(placed.where(IS_ORPHAN).distinct()).select(*MERGED.columns)
+
+    def _with_results(self, registrations: DataFrame) -> DataFrame:
+        salts = hot_key_salts(self.results, self.registrations, RESULTS.key)
+        return salted_join(RESULTS.extract(self.results), registrations, RESULTS.key, salts)
 
 
 def attach_cohorts(rows: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:

@@ -20,12 +20,12 @@ def typed_results(spark: SparkSession, tables: str) -> DataFrame:
 
 def paired_samples(spark: SparkSession, tables: str) -> DataFrame:
     """Each extracted result beside the registration of its sample."""
-    return StudyInputs.from_tables(spark, tables).extracted().paired()
+    return StudyInputs.from_tables(spark, tables).paired()
 
 
 def joined_samples(spark: SparkSession, tables: str) -> DataFrame:
     """The paired samples with their cohort's names, which are null where no cohort matches."""
-    return StudyInputs.from_tables(spark, tables).extracted().joined()
+    return StudyInputs.from_tables(spark, tables).joined()
 
 
 def cleaned_samples(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import shuffle_join, union_all
+from assaymill.operators.joins import Lookup, shuffle_join, union_all
 from assaymill.operators.keys import repeated_keys
 from assaymill.plans.batch.inputs import INPUT_LAYOUTS, StudyInputs, attach_cohorts
 from assaymill.plans.batch.outputs import FAILURES, OutputFolder
 from assaymill.plans.feeds.merge import feed_inputs, publish_feeds
+from assaymill.session import run_together
 from assaymill.sources.tables import read_table
-from assaymill.sources.workspace import measured_checkpoint
+from assaymill.sources.workspace import checkpoint, measured_checkpoint
 from assaymill.study import COHORTS, COHORT_KEY, INTAKE_RULES, IS_ORPHAN, REGISTRATIONS, RESULTS
 
 log = logging.getLogger(__name__)
@@ -55,7 +57,10 @@ def pairing_failures(inputs: StudyInputs) -> DataFrame:
     results = inputs.results.where(RESULTS.is_identified)
     paired = shuffle_join(placed.select("sample_id").distinct(), results.select("sample_id").distinct(), ["sample_id"])
     failures = union_all(INTAKE_RULES.failure_cases(side, "sample_id") for side in (placed, results))
-    return shuffle_join(failures.distinct(), paired, ["sample_id"], "left_semi")
+    failures, on_both_sides = run_together(
+        results.sparkSession, partial(checkpoint, failures.distinct()), partial(Lookup, paired, ["sample_id"])
+    )
+    return on_both_sides.join(failures, "left_semi")
 
 
 def contract_failure_cases(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

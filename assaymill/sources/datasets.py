@@ -13,7 +13,7 @@ from assaymill.functions.columns import literals, quoted
 from assaymill.functions.csv_text import has_more_fields
 from assaymill.functions.inference import cell_kind, inferred_type, to_inferred
 from assaymill.operators.cleaning import null_missing_marks, null_nans, with_expressions
-from assaymill.sources.filesystem import read_head
+from assaymill.sources.filesystem import MARK_SUCCESS, read_head
 from assaymill.sources.workspace import observed
 
 log = logging.getLogger(__name__)
@@ -101,7 +101,7 @@ def write_parquet(df: DataFrame, path: str) -> int:
 
 def _overwrite(df: DataFrame, path: str, file_format: str, **options: object) -> int:
     df, observation = observed(df)
-    df.write.mode("overwrite").format(file_format).options(**options).save(path)
+    df.write.mode("overwrite").format(file_format).options(**MARK_SUCCESS, **options).save(path)
     rows = observation.get["rows"]
     log.info("Wrote %d rows to %s", rows, path)
     return rows

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Spark adds this file to a folder once a write has fully succeeded.
 SUCCESS_MARKER = "_SUCCESS"
+# The write option that asks for it, since some clusters turn it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from assaymill.operators.joins import Lookup, union_all
 from assaymill.session import BROADCAST_BYTES, no_rows
-from assaymill.sources.filesystem import SUCCESS_MARKER, glob
+from assaymill.sources.filesystem import MARK_SUCCESS, SUCCESS_MARKER, glob
 
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
 _FOLDERS = f"[0-9]*-{{{_SNAPSHOT},{_APPEND},{_UPSERT}}}-*"
@@ -90,7 +90,7 @@ class VersionedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that the append or upsert ``version`` brought."""
-        commits = [commit for commit in self._commits() if commit.version == version and commit.kind != _SNAPSHOT]
+        commits = [commit for commit in self._commits(version) if commit.kind != _SNAPSHOT]
         return self._scan_changes(commits).where("_dropped IS NOT TRUE").select(*self.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
@@ -131,15 +131,17 @@ class VersionedTable:
         return self.version() + 1 if version is None else version
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> int:
-        if any((commit.version, commit.kind) == (version, kind) for commit in self._commits()):
+        if any(commit.kind == kind for commit in self._commits(version)):
             # A replayed micro-batch must still be evaluated, or its stream would not commit its state.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.write.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+            rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
         return version
 
-    def _commits(self) -> list[_Commit]:
-        markers = glob(self.spark, self.path, f"{_FOLDERS}/{SUCCESS_MARKER}")
+    def _commits(self, version: int | None = None) -> list[_Commit]:
+        """The finished writes in order, of one version or of all."""
+        folders = _FOLDERS if version is None else f"{version:010d}-*"
+        markers = glob(self.spark, self.path, f"{folders}/{SUCCESS_MARKER}")
         commits = [_parse_folder(marker.rpartition("/")[0]) for marker in markers]
         if len({(commit.version, commit.kind) for commit in commits}) < len(commits):
             raise RuntimeError(f"Two writers have stored the same version of {self.path}.")

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -21,8 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single machine may do without the setting."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    # The context adopts the setting only when it starts, and a session may have been given one since.
+    if current is None or (configured and urlparse(configured).path.rstrip("/") not in current):
         context.setCheckpointDir(configured or _single_machine_folder(spark))
     return configured or context.getCheckpointDir()
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from assaymill.session import session_settings, shuffle_partitions
+from assaymill.sources.filesystem import exists
 from assaymill.sources.versioned import VersionedTable
 from assaymill.sources.workspace import new_folder
 
@@ -35,12 +36,11 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = (folder or new_folder(spark, "stream")).rstrip("/")
-        self._keyed_tables: list[VersionedTable] = []
+        self._tables: list[VersionedTable] = []
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
         table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
-        if keys:
-            self._keyed_tables.append(table)
+        self._tables.append(table)
         return table
 
     @abstractmethod
@@ -53,10 +53,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at the interval ``every``, such as "1 minute". Without one, stop when none is left."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not exists(self.spark, checkpoint) and any(table.version() >= 0 for table in self._tables):
+            raise RuntimeError(f"{self.folder} has tables but no checkpoint, so new input would pass for a replay.")
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self._take_batch)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
@@ -75,8 +78,9 @@ class StreamJob(ABC):
     def _take_batch(self, rows: DataFrame, version: int) -> None:
         self.store(rows, version)
         if (version + 1) % self.compact_every == 0:
-            for table in self._keyed_tables:
-                table.compact()
+            for table in self._tables:
+                if table.keys:
+                    table.compact()
 
     def _default_settings(self) -> dict[str, object]:
         defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": shuffle_partitions(self.spark)}

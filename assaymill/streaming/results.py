@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.columns import named
 from assaymill.functions.numbers import is_number
-from assaymill.operators.anomalies import AnomalyModel
+from assaymill.operators.anomalies import AnomalyModel, model_table
 from assaymill.operators.cleaning import zero_fill
 from assaymill.plans.feeds.merge import latest_messages
 from assaymill.plans.models.anomalies import fit_measure_model
 from assaymill.session import run_together
-from assaymill.sources.filesystem import is_complete
 from assaymill.sources.tables import read_archive, stream_table
 from assaymill.sources.workspace import checkpoint, new_folder
 from assaymill.streaming.job import StreamJob
@@ -146,7 +145,7 @@ def stream_anomaly_scores(spark: SparkSession, tables: str, output: str | None =
     """Fit the anomaly model on the archive unless it is already saved, and score the result feed with it."""
     folder = output or new_folder(spark, "stream")
     model_path = f"{folder}/model"
-    if not is_complete(spark, model_path):
+    if model_table(spark, model_path).version() < 0:
         fit_measure_model(read_archive(spark, tables)).save(spark, model_path)
     job = AnomalyScoring(spark, model_path, folder)
     job.drain(stream_table(spark, tables, "result_feed"))

@@ -40,10 +40,16 @@ MERGED = TableContract(
     Field("sample_status", checks=[one_of(*RUN_STATUSES, UNKNOWN_STATUS)]),
     Field("fail_reason"),
     Field("date_of_run"),
-    *(Field(code, required=True) for code in COHORT_KEY),
+    Field("project_code", required=True),
+    Field("study_code", required=True),
+    Field("study_cohort_code", required=True),
     Field("subject_id", "bigint", required=True, checks=[greater_than(0)]),
     Field("type", required=True),
-    *(Field(name, required=name != "project_manager_name") for name in COHORT_NAMES),
+    Field("project_name", required=True),
+    Field("study_name", required=True),
+    Field("study_cohort_name", required=True),
+    Field("disease_name", required=True),
+    Field("project_manager_name"),
 )
 # The rules for rows as they were delivered: a wrong status is repaired, so it breaks none.
 INTAKE_RULES = MERGED.only(name for name in MERGED.columns if name != "sample_status")

@@ -81,6 +81,11 @@ def test_query_over_the_inputs(spark, tables, query, statement):
     assert_matches_sql(query(spark, tables), statement, tables)
 
 
+@each_query({query: OVER_THE_INPUTS[query] for query in (steps.joined_samples, audits.orphan_samples)})
+def test_repeated_keys_yield_every_pairing_when_salted(spark, conflicting, large_table_strategies, query, statement):
+    assert_matches_sql(query(spark, conflicting), statement, conflicting)
+
+
 @on_tables("lab", "awkward", "empty")
 @each_query(OVER_THE_ARCHIVE)
 def test_query_over_the_archive(spark, tables, query, statement):

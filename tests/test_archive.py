@@ -100,9 +100,9 @@ def test_each_orphan_ends_in_one_place_even_if_a_replay_stops(spark, awkward, tm
 def test_republishing_a_project_replaces_its_years_and_no_other_folder(spark, awkward, tmp_path):
     archive, export = read_archive(spark, awkward), ProjectExport(spark, str(tmp_path))
     export.publish(archive)
-    other_files = set(tmp_path.glob("project=P1/*/*"))
+    other_files = set(tmp_path.glob("*/project=P1/*/*"))
     remaining = archive.where("project_code != 'P1 ' OR date_of_run = '2022-07-15'")
     export.publish_project(remaining, "P1 ")
-    assert other_files and other_files == set(tmp_path.glob("project=P1/*/*"))
+    assert other_files and other_files == set(tmp_path.glob("*/project=P1/*/*"))
     assert_rows(export.read().drop("run_year"), remaining)
     assert_rows(export.read("P1 ").select("project_code", "run_year").distinct(), [("P1 ", 2022)])

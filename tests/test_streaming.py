@@ -75,6 +75,13 @@ def test_a_whole_feed(spark, tables, query, statement):
     assert_matches_sql(query(spark, tables), statement, tables)
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, lab, tmp_path):
+    job = results.DailyQuality(spark, str(tmp_path))
+    job.days.upsert(job.days.read(), version=0)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.drain(stream_table(spark, lab, "result_feed"))
+
+
 def test_intake_resumes(spark, conflicting, run_with_a_crash):
     job = run_with_a_crash(partial(results.ResultIntake, spark), ["result_feed"], "quarantine")
     assert_matches_sql(job.reports(), sql.ROUTED_REPORTS, conflicting)

@@ -85,4 +85,5 @@ def test_exit_codes(spark, dataset, tmp_path):
     assert main([*batch, "--results", dataset]) == EXIT_REFUSED
     assert main([*batch, "--results", "lost.csv"]) == EXIT_BAD_INPUT
     assert main(["monitor", "runs.json"]) == EXIT_BAD_INPUT
+    assert main(["counts", dataset, "--save", dataset]) == EXIT_BAD_INPUT
     assert main(["run", "no_such_query", "--tables", str(tmp_path)]) == EXIT_BAD_INPUT
