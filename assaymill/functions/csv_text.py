@@ -19,10 +19,19 @@ _LINE = rf'\G{_BYTE_ORDER_MARK}([^"\r\n]*+|{_RECORD})(?:\r?\n|\z)'
 _ALL_QUOTES_CLOSE = rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z"
 
 
+def without_byte_order_mark(text: str) -> str:
+    return rf"regexp_replace({text}, r'\A{_BYTE_ORDER_MARK}', '')"
+
+
+def closes_quotes(text: str) -> str:
+    """Whether every quoted field that starts in ``text`` also ends in it."""
+    return f"""(NOT contains({text}, '"') OR rlike({text}, r'{_ALL_QUOTES_CLOSE}'))"""
+
+
 def record_texts(content: str) -> str:
     """The text of each record, header included and empty lines left out. Null if a quote never closes."""
-    return f"""CASE WHEN NOT contains({content}, '"') OR rlike({content}, r'{_ALL_QUOTES_CLOSE}')
-        THEN array_remove(regexp_extract_all({content}, r'{_LINE}', 1), '') END"""
+    lines = f"regexp_extract_all({content}, r'{_LINE}', 1)"
+    return f"CASE WHEN {closes_quotes(content)} THEN array_remove({lines}, '') END"
 
 
 def split_fields(record: str) -> str:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from assaymill.functions.columns import quoted
+from assaymill.functions.columns import named, quoted
 from assaymill.session import BROADCAST_BYTES, TASK_ROWS, run_together
 from assaymill.sources.workspace import measured_checkpoint
 
-# A key is hot if a sample of this share of the rows suggests that it has more than TASK_ROWS of them.
-_HOT_SAMPLE = 0.05
+# Keys are sampled at a rate that draws this many rows from a key with TASK_ROWS rows. A key with more is hot.
+_DRAWS_PER_TASK = 100
 # Further keys hold under a thousandth of the rows each, and are left to adaptive execution.
 _MOST_HOT_KEYS = 1000
 _MOST_SALTS = 8192
@@ -107,10 +107,11 @@ def _join_groups(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
 def _salts_per_key(df: DataFrame, keys: Sequence[str]) -> str:
     """Over how many tasks to spread a key: many if it is hot in ``df``, else one. Costs a pass over the keys."""
     key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
-    sampled = df.select(*keys).sample(_HOT_SAMPLE, seed=0)
-    frequent = sampled.selectExpr(f"inline(approx_top_k({key_hash}, {_MOST_HOT_KEYS}, {10 * _MOST_HOT_KEYS}))")
-    tasks = f"least(ceil(count / {_HOT_SAMPLE * TASK_ROWS.of(df.sparkSession)}D), {_MOST_SALTS})"
-    hot = frequent.selectExpr("item", f"{tasks} AS salts").where("salts > 1").take(_MOST_HOT_KEYS)
+    task_rows = TASK_ROWS.of(df.sparkSession)
+    rate = min(1.0, _DRAWS_PER_TASK / task_rows)
+    drawn = df.select(*keys).sample(rate, seed=0).groupBy(*named(key=key_hash))
+    spreads = drawn.agg(*named(salts=f"least(ceil(count(*) / {rate * task_rows}D), {_MOST_SALTS})"))
+    hot = spreads.where("salts > 1").orderBy(F.desc("salts")).take(_MOST_HOT_KEYS)
     if not hot:
         return "1"
     hashes, salts = (", ".join(map(str, values)) for values in zip(*hot))

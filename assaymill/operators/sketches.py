@@ -54,7 +54,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> Data
     ``count_estimate`` is off by less than a quarter of ``share`` times the exact ``value_count``.
     """
     # A frequent-items sketch with m counters is off by less than 3.5 / m of the cells.
-    counters = math.ceil(40 / share)
+    counters = math.ceil(3.5 * 4 / share)
     sketched = stacked_texts(df, columns).groupBy("column_name").agg(
         F.count("*").alias("value_count"),
         F.expr(f"approx_top_k(column_value, {math.ceil(2 / share)}, {counters})").alias("top"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from assaymill.functions.csv_text import has_more_fields
 from assaymill.functions.inference import cell_kind, inferred_type, to_inferred
 from assaymill.operators.cleaning import null_missing_marks, null_nans, with_expressions
 from assaymill.sources.filesystem import MARK_SUCCESS, read_head
+from assaymill.sources.large_csv import has_huge_file, has_quoted_line_breaks, read_records
 from assaymill.sources.workspace import observed
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _RAGGED_RECORD = "_ragged_record"
+_REPORT_RAGGED = {"columnNameOfCorruptRecord": _RAGGED_RECORD, "columnPruning": False}
 
 
 def load_dataset(spark: SparkSession, path: str) -> DataFrame:
@@ -50,11 +52,8 @@ def _file_format(path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None, **options: object) -> DataFrame:
-    """Read CSV whose columns are known, as ``write_csv`` wrote it.
-
-    Values may hold line breaks, so one task reads each file: a large dataset is a folder of parts.
-    """
-    return spark.read.options(multiLine=True, **_CSV_DIALECT, **options).csv(path, schema)
+    """Read CSV whose columns are known, as ``write_csv`` wrote it: one task for each part file."""
+    return spark.read.options(**({"multiLine": True} | _CSV_DIALECT | options)).csv(path, schema)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -64,15 +63,41 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     header, fails the job, since values would otherwise be lost or land in the wrong column.
     """
     options = {"lineSep": "\r\n"} if _has_crlf_records(spark, path) else {}
-    header = read_csv(spark, path, None, **options).schema
-    with_ragged = StructType([*header, StructField(_RAGGED_RECORD, StringType())])
-    options |= {"enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED_RECORD}
-    records = read_csv(spark, path, with_ragged, **options)
+    header = read_csv(spark, path, None, **options).columns
+    if has_huge_file(spark, path):
+        if not has_quoted_line_breaks(spark, path):
+            options = {"multiLine": False}
+        elif (records := read_records(spark, path)) is not None:
+            return null_missing_marks(_bind_fields(records, path, header))
+        else:
+            log.warning("%s has stray quotes, so each of its files is read by a single task", path)
+    return null_missing_marks(_scan_text(spark, path, header, options))
+
+
+def _scan_text(spark: SparkSession, path: str, header: Sequence[str], options: Mapping[str, object]) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED_RECORD)])
+    records = read_csv(spark, path, schema, enforceSchema=_has_made_up_names(header), **_REPORT_RAGGED, **options)
     # Spark refuses a scan of the ragged text alone, so the message also reads a real column.
-    complaint = literals(f"A record of {path} has more fields than the header. It starts with:")
-    failure = f"raise_error(concat_ws(' ', {complaint}, {quoted(header[0].name)}))"
-    fitting = records.where(f"if({has_more_fields(_RAGGED_RECORD, len(header))}, {failure}, true)")
-    return null_missing_marks(fitting.drop(_RAGGED_RECORD))
+    failure = _misfit(path, first_field=quoted(header[0]))
+    return records.where(f"if({has_more_fields(_RAGGED_RECORD, len(header))}, {failure}, true)").drop(_RAGGED_RECORD)
+
+
+def _bind_fields(records: DataFrame, path: str, header: Sequence[str]) -> DataFrame:
+    same_header = "true" if _has_made_up_names(header) else f"fields = array({literals(*header)})"
+    fits = f"if(is_header, {same_header}, size(fields) <= {len(header)})"
+    rows = records.where(f"if({fits}, NOT is_header, {_misfit(path, first_field='fields[0]')})")
+    return rows.selectExpr(*(f"get(fields, {position}) AS {quoted(name)}" for position, name in enumerate(header)))
+
+
+def _has_made_up_names(header: Sequence[str]) -> bool:
+    """Whether Spark has numbered blank or repeated fields. Such names cannot be compared with a file's header."""
+    stems = [name.lower().removesuffix(str(at)) for at, name in enumerate(header) if name.endswith(str(at))]
+    return "_c" in stems or len(set(stems)) < len(stems)
+
+
+def _misfit(path: str, first_field: str) -> str:
+    complaint = f"A line of {path} has more fields than the header, or is another header. It starts with:"
+    return f"raise_error(concat_ws(' ', {literals(complaint)}, {first_field}))"
 
 
 def _has_crlf_records(spark: SparkSession, path: str) -> bool:

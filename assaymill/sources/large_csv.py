@@ -1,0 +1,73 @@
+"""Reading a huge CSV file with many tasks, although its quoted values may hold line breaks.
+
+A task that starts in the middle of a file cannot see whether it is inside quotes, so Spark gives such a file
+to a single task. Here the file is read as lines. A line starts inside quotes if an odd number of quotes comes
+before it, which a running total tells, and only the lines of such records are put together again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from assaymill.functions.columns import named
+from assaymill.functions.csv_text import closes_quotes, split_fields, without_byte_order_mark
+from assaymill.operators.joins import union_all
+from assaymill.operators.ordered import running_totals
+from assaymill.session import CSV_FILE_BYTES
+from assaymill.sources.filesystem import exists, total_bytes
+from assaymill.sources.workspace import measured_checkpoint
+
+
+def has_huge_file(spark: SparkSession, path: str) -> bool:
+    limit = CSV_FILE_BYTES.of(spark)
+    if exists(spark, path) and total_bytes(spark, path) <= limit:
+        return False
+    return spark.read.format("binaryFile").load(path).where(f"length > {limit}").count() > 0
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any value holds LF or CR, at either of which Spark's line-by-line reader would end a record."""
+    return not _lines(spark, path).where(rf"NOT {closes_quotes('value')} OR value LIKE '%\r_%'").isEmpty()
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ``fields`` of every record, and whether it ``is_header``.
+
+    Returns None if counting is misled by a quote that is plain text, as in ``5" tube``. That is found by
+    checking each line's end against the CSV rules, so a result is always exact.
+    """
+    lines = _lines(spark, path).selectExpr(
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS place",
+        "value",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        r"int(value NOT IN ('', '\r')) AS filled",
+    )
+    counted = running_totals(lines, ["file"], "place", ["odd", "filled"]).selectExpr(
+        "file",
+        "place",
+        "running_filled = 1 AND filled = 1 AS is_header",
+        f"if(is_header, {without_byte_order_mark('value')}, value) AS text",
+        "(running_odd - odd) % 2 = 1 AS starts_inside",
+        "running_odd % 2 = 1 AS ends_inside",
+        "ceil(running_odd / 2) AS broken_record",
+    )
+    really_closes = closes_quotes("""if(starts_inside, concat('"', text), text)""")
+    placed, seen = measured_checkpoint(
+        counted.selectExpr("*", f"ends_inside = {really_closes} AS misjudged"),
+        misjudged="count_if(misjudged)",
+        left_open="count_if(ends_inside) - count_if(starts_inside)",
+    )
+    if seen["misjudged"] or seen["left_open"]:
+        return None
+    pieces = placed.where("starts_inside OR ends_inside").groupBy("file", "broken_record")
+    mended = pieces.agg(
+        *named(is_header="bool_or(is_header)", text=r"array_join(sort_array(collect_list((place, text))).text, '\n')")
+    )
+    records = union_all([placed.where("NOT (starts_inside OR ends_inside)"), mended])
+    unterminated = records.selectExpr("is_header", r"regexp_replace(text, r'\r\z', '') AS text").where("text != ''")
+    return unterminated.selectExpr("is_header", f"explode(array({split_fields('text')})) AS fields")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n")

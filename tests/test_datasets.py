@@ -7,16 +7,26 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from assaymill.operators.cleaning import normalize_columns
+from assaymill.session import CSV_FILE_BYTES, session_settings
 from assaymill.sources.datasets import load_dataset, read_csv_text, write_csv, write_parquet
+from assaymill.sources.large_csv import read_records
 from tests.comparing import assert_rows
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def either_reader(request, spark):
+    """Run a test as it stands, and again with every file counting as huge and cut into several splits."""
+    settings = {CSV_FILE_BYTES.name: 0, "spark.sql.files.openCostInBytes": 1} if request.param == "split files" else {}
+    with session_settings(spark, settings):
+        yield
+
+
 def csv_file(folder, text, name="data.csv"):
     (folder / name).write_bytes(text.encode())
     return str(folder / name)
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, either_reader):
     # Deliberately garbled text, made of every character that means something to a CSV reader.
     rng, pieces = random.Random(3), ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "\0", "é", "𝛄", "﻿", "a"]
     rows = [tuple("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2)) for _ in range(3000)]
@@ -25,14 +35,14 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_rows(load_dataset(spark, str(tmp_path / "out.csv")), table)
 
 
-def test_types_are_inferred_from_all_values(spark, tmp_path):
+def test_types_are_inferred_from_all_values(spark, tmp_path, either_reader):
     lines = ["id,gaps,late text,flag,no.values,ratio", *([" 1,2,3,TRUE,NA,1e-1"] * 2000), "-2,,x,false,,inf"]
     loaded = load_dataset(spark, csv_file(tmp_path, "\n".join(lines), "v1.2.CSV"))
     assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "string", "boolean", "double", "double"]
     assert_rows(loaded.distinct(), [(1, 2.0, "3", True, None, 0.1), (-2, None, "x", False, None, math.inf)])
 
 
-def test_spreadsheet_exports_are_read(spark, tmp_path):
+def test_spreadsheet_exports_are_read(spark, tmp_path, either_reader):
     text = '﻿"Sample ID",Note (free)\r\n1, padded \r\n\r\n2\r\n3,"two\r\nlines, ""quoted"""\r\n4,"NA"\r\n'
     loaded = normalize_columns(read_csv_text(spark, csv_file(tmp_path, text)))
     assert loaded.columns == ["sample_id", "note"]
@@ -40,18 +50,39 @@ def test_spreadsheet_exports_are_read(spark, tmp_path):
     assert loaded.count() == 4
 
 
-def test_a_record_with_surplus_fields_fails_the_read(spark, tmp_path):
+@pytest.mark.parametrize("note", ["2", '"two\nlines"'])
+def test_a_record_with_surplus_fields_fails_the_read(spark, tmp_path, either_reader, note):
     with pytest.raises(Exception, match="more fields than the header"):
-        read_csv_text(spark, csv_file(tmp_path, "a,b\n1,2\n\n3,4,5\n")).select("b").collect()
+        read_csv_text(spark, csv_file(tmp_path, f"a,b\n1,{note}\n\n3,4,5\n")).select("b").collect()
 
 
-def test_parts_with_different_headers_fail_the_read(spark, tmp_path):
-    csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
+@pytest.mark.parametrize("note", ["2", '"two\nlines"'])
+def test_parts_with_different_headers_fail_the_read(spark, tmp_path, either_reader, note):
+    csv_file(tmp_path, f"a,b\n1,{note}\n", "one.csv")
     csv_file(tmp_path, "b,a\n2,1\n", "two.csv")
-    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="header does not conform|another header|FAILED_READ_FILE"):
         read_csv_text(spark, str(tmp_path)).collect()
 
 
+def test_a_value_may_span_several_splits_and_look_like_records(spark, tmp_path, either_reader):
+    note = "\n\n".join(f"{number},fake" for number in range(500))
+    path = csv_file(tmp_path, f'id,"two\nlines"\n1,"{note}"\n"2\n","\n"\n3,last')
+    assert read_records(spark, path).count() == 4
+    assert_rows(read_csv_text(spark, path), [("1", note), ("2\n", "\n"), ("3", "last")])
+
+
+def test_stray_quotes_are_not_taken_for_the_start_of_a_value(spark, tmp_path, either_reader):
+    path = csv_file(tmp_path, 'id,note\n1,5" tube\n2,"two\nlines"\n3,7" tube\n')
+    assert read_records(spark, path) is None
+    assert_rows(read_csv_text(spark, path), [("1", '5" tube'), ("2", "two\nlines"), ("3", '7" tube')])
+
+
+def test_blank_and_repeated_headers_get_names_of_their_own(spark, tmp_path, either_reader):
+    loaded = read_csv_text(spark, csv_file(tmp_path, ',a,a\n0,1,"2\n"\n'))
+    assert len(set(loaded.columns)) == 3
+    assert_rows(loaded, [("0", "1", "2\n")])
+
+
 @pytest.mark.parametrize("name, extension", [("data.json", "json"), ("data.csv.GZ", "gz"), ("v1.csv/parquet", "")])
 def test_other_extensions_are_rejected_by_name(spark, name, extension):
     with pytest.raises(ValueError, match=f"extension '{extension}'"):
