@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.columns import named
 from assaymill.operators.joins import Lookup
-from assaymill.sources.workspace import checkpoint
+from assaymill.sources.workspace import checkpoint, new_folder, stage
 
 
 def shared_key_links(df: DataFrame, key: str, node: str) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node > parent")
     while True:
-        edges = checkpoint(_shortcut(edges.distinct()))
+        edges = stage(_shortcut(edges.distinct()), new_folder(links.sparkSession, "edges"))
         neighbourhoods = Lookup(_neighbourhoods(edges), ["center"], unsettled="count_if(NOT settled)")
         if not neighbourhoods.metrics["unsettled"]:
             return neighbourhoods.table.selectExpr("center AS node", "least AS component")

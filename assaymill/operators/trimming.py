@@ -15,7 +15,7 @@ from assaymill.operators.ordered import running_totals
 from assaymill.operators.outliers import FENCE_REACH, FENCE_TOLERANCE, QUARTILES, with_sides
 from assaymill.operators.quantiles import finite_values, holds_quantile, holds_rank, quantile_position
 from assaymill.session import TASK_ROWS
-from assaymill.sources.workspace import checkpoint, measured_checkpoint
+from assaymill.sources.workspace import checkpoint, measured_checkpoint, new_folder, stage
 
 # A tallied value takes 16 bytes, so a task holds this many in the room of one ordinary row: 32 MB by default.
 _VALUES_PER_ROW = 8
@@ -105,4 +105,5 @@ def _kept_ranges(sided: DataFrame, by: Sequence[str]) -> Lookup:
         first_rank=f"min(before) {inside}",
         shrunk="count(side) > 0",
     )
-    return Lookup(sided.groupBy(*by).agg(*figures), by, shrunk="count_if(shrunk)")
+    ranges = stage(sided.groupBy(*by).agg(*figures), new_folder(sided.sparkSession, "ranges"))
+    return Lookup(ranges, by, shrunk="count_if(shrunk)")

@@ -100,7 +100,7 @@ def orphan_recovery(spark: SparkSession, tables: str, output: str | None = None)
     outputs = OutputFolder(spark, output)
     quarantine = partial(orphan_samples, spark, tables, outputs.folder)
     _, catalog = run_together(spark, quarantine, partial(checkpoint, _amended_catalog(spark, tables)))
-    replayed = recover_orphans(outputs, catalog, merged_table(spark, outputs.folder))
+    replayed = recover_orphans(outputs, catalog, merged_table(spark, outputs.folder, "completed_samples"))
     details = ("project_name", "study_cohort_name", "sample_status", "detection_value")
     if_recovered = [f"CASE WHEN {_IS_RECOVERED} THEN {name} END AS {name}" for name in details]
     return replayed.selectExpr("sample_id", "outcome", *if_recovered)

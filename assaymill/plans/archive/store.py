@@ -23,8 +23,8 @@ from assaymill.sources.workspace import measured_checkpoint
 from assaymill.study import MERGED
 
 
-def merged_table(spark: SparkSession, store: str) -> VersionedTable:
-    return VersionedTable(spark, f"{store}/samples", MERGED.schema, ["sample_id"])
+def merged_table(spark: SparkSession, store: str, name: str = "archive") -> VersionedTable:
+    return VersionedTable(spark, f"{store}/{name}", MERGED.schema, ["sample_id"])
 
 
 def summary_table(spark: SparkSession, store: str) -> VersionedTable:
@@ -32,7 +32,7 @@ def summary_table(spark: SparkSession, store: str) -> VersionedTable:
 
 
 def stored_archive(spark: SparkSession, tables: str, store: str) -> VersionedTable:
-    """The merged table of ``store``, which starts as a copy of the archive."""
+    """The archive in ``store``, which starts as a copy of the one among the lab's tables."""
     table = merged_table(spark, store)
     if table.version() < 0:
         table.replace(null_nans(read_archive(spark, tables)))

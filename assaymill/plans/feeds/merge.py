@@ -94,7 +94,7 @@ def late_samples(batch: StudyInputs, result_feed: DataFrame) -> DataFrame:
 
 
 def late_result_backfill(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Complete the samples whose results came only later, and add them once to the stored merged table."""
-    table = merged_table(spark, output or new_folder(spark, "backfill"))
+    """Complete the samples whose results came only later, and add them once to a stored merged table."""
+    table = merged_table(spark, output or new_folder(spark, "backfill"), "completed_samples")
     late = late_samples(StudyInputs.from_tables(spark, tables), read_table(spark, tables, "result_feed"))
     return table.written_in(table.upsert(late))

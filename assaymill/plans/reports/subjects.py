@@ -37,11 +37,11 @@ def subject_detection_changes(spark: SparkSession, tables: str) -> DataFrame:
         read_archive(spark, tables)
         .where(f"{has_status('Finished')} AND {HAS_CALL}")
         .selectExpr(*IDS, f"{RUN_DATE} AS run_date", "cancer_detected")
-        .dropna(subset="run_date")
     )
     order = ["run_date", "sample_id"]
     linked = with_previous(calls, ["subject_id"], order, [*order, "cancer_detected"])
-    return linked.where("cancer_detected != previous.cancer_detected").selectExpr(
+    # Undated samples sort first, so one that follows a dated sample is dated too. An earlier filter would parse twice.
+    return linked.where("previous.run_date IS NOT NULL AND cancer_detected != previous.cancer_detected").selectExpr(
         *calls.columns,
         "previous.sample_id AS previous_sample_id",
         "datediff(run_date, previous.run_date) AS days_between",

@@ -72,6 +72,10 @@ def measured_checkpoint(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[
 
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
-    """Compute ``df`` now into a new Parquet folder. Suits wide tables whose readers need only a part."""
+    """Compute ``df`` now into a new Parquet folder. Suits wide tables whose readers need only a part, and loops.
+
+    A checkpoint inherits Spark's size estimate, which is multiplied at every join. In a loop that number can
+    double its digits with each pass, until planning takes hours. Files bring their true size.
+    """
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

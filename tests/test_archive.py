@@ -74,7 +74,7 @@ def test_restating_keeps_every_sample_once_and_then_has_nothing_to_do(spark, awk
 def test_a_backfill_adds_its_samples_once(spark, awkward, tmp_path):
     completed = [late_result_backfill(spark, awkward, str(tmp_path)).collect() for _ in range(2)]
     assert completed[0]
-    assert_rows(merged_table(spark, str(tmp_path)).read(), completed[0])
+    assert_rows(merged_table(spark, str(tmp_path), "completed_samples").read(), completed[0])
 
 
 def test_a_failed_validation_gate_publishes_nothing(spark, awkward, tmp_path, caplog):
