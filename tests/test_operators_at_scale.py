@@ -42,10 +42,10 @@ def trimmed_slowly(values):
 
 def groups_slowly(linked_sets):
     groups = []
-    for linked in linked_sets:
+    for linked in (members for members in linked_sets if len(members) > 1):
         touching = [group for group in groups if group & linked]
         groups = [group for group in groups if not group & linked] + [linked.union(*touching)]
-    return [group for group in groups if len(group) > 1]
+    return groups
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
