@@ -1,12 +1,13 @@
 """Comparing results as bags of rows."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from assaymill.sources.tables import SCHEMAS, table_path
+from assaymill.sources.tables import table_path
 
 
 def on_tables(*names):
@@ -37,8 +38,8 @@ def assert_rows(actual, expected):
 
 def assert_matches_sql(df, statement, tables):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(tables, name)).create_view(name)
+        for path in Path(tables).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         expected = database.sql(statement)
         assert df.columns == expected.columns
         assert_rows(df, expected.fetchall())
