@@ -233,22 +233,14 @@ def _find_repeats(pieces: pa.Table, length: int) -> pa.Table:
     data, offsets = flat_bytes(pieces["text"])
     ids, starts = pieces["id"], pieces["start"].to_numpy()
     documents = owners(runs(ids.is_null().to_numpy(), ids.fill_null(0).to_numpy(), pieces["key"].to_numpy())[1])
-    windows = np.diff(offsets) - length + 1
-    positions = ranges(offsets[:-1], windows)
-    # Where in the corpus the window at each position starts. One that spans two pieces is never the earliest.
-    places = np.full(len(data), np.iinfo(np.int64).max)
-    places[positions] = ranges(documents << _OFFSET_BITS | starts, windows)
-
-    order = sort_suffixes(data, length)
-    firsts = np.flatnonzero(common_prefixes(data, order, length) < length)
-    places = places[order]
-    is_repeat = np.empty(len(data), bool)
-    is_repeat[order] = places > np.repeat(np.minimum.reduceat(places, firsts), np.diff(firsts, append=len(data)))
-
-    kept, unsettled, repeat = range(3)
-    verdicts = np.full(len(data), kept, np.int8)
-    verdicts[positions] = np.where(is_repeat[positions], repeat, np.repeat(pieces["salted"].to_numpy(), windows))
-    firsts, sizes = runs(verdicts, owners(np.diff(offsets)))
+    piece_of = np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(offsets))
+    is_window = piece_of == np.pad(piece_of, (0, length - 1), constant_values=-1)[length - 1 :]
+    places = ranges(documents << _OFFSET_BITS | starts, np.diff(offsets))
+    is_repeat = _has_earlier_equal(data, is_window, places, length)
+
+    kept, unsettled, repeat = np.arange(3, dtype=np.int8)
+    verdicts = np.where(is_repeat, repeat, np.where(pieces["salted"].to_numpy()[piece_of] & is_window, unsettled, kept))
+    firsts, sizes = runs(verdicts, piece_of)
     firsts, sizes = firsts[verdicts[firsts] != kept], sizes[verdicts[firsts] != kept]
     piece = np.searchsorted(offsets, firsts, "right") - 1
     findings = {
@@ -262,6 +254,19 @@ def _find_repeats(pieces: pa.Table, length: int) -> pa.Table:
     return pa.table(findings)
 
 
+def _has_earlier_equal(data: np.ndarray, is_window: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """For each position, whether its window also starts at a smaller one of the ``places`` in the corpus."""
+    order = sort_suffixes(data, length)
+    groups = np.cumsum(common_prefixes(data, order, length) < length, dtype=np.int32)
+    is_window = is_window[order]
+    order = order[is_window]
+    firsts, sizes = runs(groups[is_window])
+    places = places[order]
+    is_repeat = np.zeros(len(data), bool)
+    is_repeat[order] = places > np.repeat(np.minimum.reduceat(places, firsts), sizes)
+    return is_repeat
+
+
 def _settled(findings: DataFrame, length: int) -> DataFrame:
     """All runs of repeats. An unsettled window is one unless it is the earliest among the parts of its bucket."""
     is_open = "length(unsettled) > 0"

@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 from assaymill.llm.arrays import offsets_of, ranges, runs
 
+# Adjacent prefixes are compared this many bytes at a time.
+_COMPARED_BYTES = 1 << 18
+
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     """The start of every suffix of the bytes ``data``, ordered by its first ``depth`` bytes.
@@ -18,19 +21,12 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     The text counts as followed by zeros. Suffixes that are smaller than their successors are sorted directly.
     Each other suffix is then placed from its successor, in one scan over the buckets of equal first bytes.
     """
-    text = np.concatenate([data, np.zeros(depth, np.uint8)])
-    run_starts, run_sizes = runs(data)
-    run_bytes = data[run_starts].astype(np.int16)
-    is_smaller = np.repeat(run_bytes < np.append(run_bytes[1:], -1), run_sizes)
-
-    smaller = np.flatnonzero(is_smaller)
-    prefixes = np.lib.stride_tricks.sliding_window_view(text, depth)[smaller]
-    keys = pa.Array.from_buffers(pa.binary(depth), len(smaller), [None, pa.py_buffer(prefixes.reshape(-1))])
-    smaller = smaller[pc.array_sort_indices(keys).to_numpy()]
+    prefixes = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, depth)), depth)
+    is_smaller, run_start_of = _suffix_types(data)
+    smaller = np.flatnonzero(is_smaller).astype(np.int32)
+    smaller = smaller[np.argsort(data[smaller], kind="stable")]
     buckets = offsets_of(np.bincount(data[smaller], minlength=256))
-
     waiting: list[list[np.ndarray]] = [[smaller[:0]] for _ in range(256)]
-    run_start_of = np.repeat(run_starts, run_sizes)
 
     def induce(scanned: np.ndarray, byte: int) -> None:
         """Queue, in its own bucket, each predecessor that starts with a greater byte."""
@@ -40,31 +36,37 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
         for start, size in zip(*(part.tolist() for part in runs(data[before]))):
             waiting[data[before[start]]].append(before[start : start + size])
 
-    induce(np.array([len(data)]), -1)
+    induce(np.array([len(data)], np.int32), -1)
     order = [smaller[:0]]
-    for byte in np.flatnonzero(np.bincount(run_bytes)).tolist():
+    for byte in np.flatnonzero(np.bincount(data)).tolist():
+        direct = smaller[buckets[byte] : buckets[byte + 1]]
+        keys = pa.Array.from_buffers(pa.binary(depth), len(direct), [None, pa.py_buffer(prefixes[direct].reshape(-1))])
         # A queued suffix ends a run of its byte. The scan would walk back through all these runs in lockstep.
         queued = np.concatenate(waiting[byte])
         lengths = queued - run_start_of[queued] + 1
         steps_back = ranges(0, lengths)
-        larger = (np.repeat(queued, lengths) - steps_back)[np.argsort(steps_back, kind="stable")]
-        order.append(np.concatenate([larger, smaller[buckets[byte] : buckets[byte + 1]]]))
+        induced = (np.repeat(queued, lengths) - steps_back)[np.argsort(steps_back, kind="stable")]
+        order.append(np.concatenate([induced, direct[pc.array_sort_indices(keys).to_numpy()]], dtype=np.int32))
         induce(order[-1], byte)
     return np.concatenate(order)
 
 
+def _suffix_types(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each suffix is smaller than its successor, and where its run of equal bytes starts."""
+    starts, sizes = runs(data)
+    run_bytes = data[starts]
+    is_smaller = np.append(run_bytes[:-1] < run_bytes[1:], False)
+    return np.repeat(is_smaller, sizes), np.repeat(starts.astype(np.int32), sizes)
+
+
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before it."""
-    text = np.concatenate([data, np.zeros(depth + 8, np.uint8)])
-    eight_from = np.ndarray(len(data) + depth, "<u8", text, strides=1).copy()
-    shared = np.full(len(order), depth)
-    shared[:1] = 0
-    pairs, left, right = np.arange(1, len(order)), order[:-1], order[1:]
-    for compared in range(0, depth, 8):
-        difference = eight_from[compared:].take(left) ^ eight_from[compared:].take(right)
-        differs = difference != 0
-        bits = difference[differs]
-        shared[pairs[differs]] = compared + np.bitwise_count(~bits & (bits - np.uint64(1))).astype(np.int64) // 8
-        agreeing = np.flatnonzero(~differs)
-        pairs, left, right = pairs.take(agreeing), left.take(agreeing), right.take(agreeing)
-    return np.minimum(shared, depth)
+    prefixes = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, depth)), depth + 1)
+    shared = np.zeros(len(order), np.int32)
+    step = _COMPARED_BYTES // depth + 1
+    for first in range(1, len(order), step):
+        rows = prefixes[order[first - 1 : first + step]]
+        differs = rows[1:] != rows[:-1]
+        differs[:, depth] = True
+        shared[first : first + step] = differs.argmax(axis=1)
+    return shared
