@@ -101,8 +101,9 @@ def alphabet(points: np.ndarray) -> np.ndarray:
 
 def excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Stretches of ``data``, which may overlap, as a binary array."""
-    view = memoryview(data)
-    return pa.array([view[start:stop] for start, stop in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
+    # Slices of bytes, since PyArrow never releases a memoryview that it has converted, nor the array behind it.
+    whole, bounds = data.tobytes(), zip(starts.tolist(), (starts + sizes).tolist())
+    return pa.array([whole[start:stop] for start, stop in bounds], pa.binary())
 
 
 def lists(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
