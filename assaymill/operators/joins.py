@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from assaymill.functions.columns import named, quoted
-from assaymill.session import BROADCAST_BYTES, TASK_ROWS, run_together
+from assaymill.session import BROADCAST_BYTES, TASK_ROWS, shuffle_partitions
 from assaymill.sources.workspace import measured_checkpoint
 
-# Keys are sampled at a rate that draws this many rows from a key with TASK_ROWS rows. A key with more is hot.
-_DRAWS_PER_TASK = 100
-# Further keys hold under a thousandth of the rows each, and are left to adaptive execution.
-_MOST_HOT_KEYS = 1000
-_MOST_SALTS = 8192
+# Keys are sampled at a rate that draws this many rows from the smallest key that can be hot.
+_DRAWS_PER_HOT_KEY = 20
 
 
 class Lookup:
@@ -39,12 +37,60 @@ class Lookup:
         """Join ``facts``, on the left, to the table. ``how`` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot serve a {how} join.")
-        if (self.metrics["bytes"] or 0) <= BROADCAST_BYTES.of(facts.sparkSession):
+        if self.is_small():
             return _join_groups(facts, self.table.hint("broadcast"), self.keys, how)
-        salts = _salts_per_key(facts, self.keys)
-        salted = facts.selectExpr("*", f"{_draw_salt(facts, salts)} AS _salt")
-        copied = self.table.selectExpr("*", f"{_every_salt(salts)} AS _salt")
-        return _join_groups(salted, copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        hot = HotKeys(facts, None, self.keys)
+        salted, copied = hot.dealt(facts, "left"), hot.dealt(self.table, "right")
+        return _join_groups(salted, copied.hint("merge"), [*self.keys, *hot.columns], how).drop(*hot.columns)
+
+    def is_small(self) -> bool:
+        return (self.metrics["bytes"] or 0) <= BROADCAST_BYTES.of(self.table.sparkSession)
+
+
+class HotKeys:
+    """The keys for which a join of ``left`` and ``right`` gives more than ``TASK_ROWS`` pairs, however many.
+
+    Each side's rows of such a key are dealt into heaps, so many that two heaps give about that number of pairs.
+    The counts come from a sample, of the sides or of the tables that they are drawn from. Without ``right``,
+    that side has few rows per key.
+    """
+
+    def __init__(self, left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> None:
+        self._hash = f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _hot"
+        pairs = TASK_ROWS.of(left.sparkSession)
+        square = math.sqrt(pairs)
+        rate = min(1.0, _DRAWS_PER_HOT_KEY / (pairs if right is None else square))
+        drawn = union_all(
+            side.select(*keys).sample(rate, seed=0).selectExpr(self._hash, f"{is_left} AS is_left")
+            for side, is_left in ((left, True), (right, False))
+            if side is not None
+        )
+        sides = {"left": "is_left", "right": "NOT is_left"}
+        sizes = {f"{side}_rows": f"greatest(count_if({is_own}) / {rate}D, 1)" for side, is_own in sides.items()}
+        heaps = named(
+            _left_heaps=f"ceil(left_rows / greatest({square}D, {pairs} / right_rows))",
+            _right_heaps=f"ceil(right_rows / greatest({square}D, {pairs} / left_rows))",
+        )
+        counted = drawn.groupBy("_hot").agg(*named(**sizes)).select("_hot", *heaps)
+        self._heaps = Lookup(counted.where("_left_heaps > 1 OR _right_heaps > 1"), ["_hot"])
+        # What ``dealt`` adds, to be joined on beside the keys.
+        self.columns = ["_meeting", "_task"] if self._heaps.metrics["rows"] else []
+
+    def dealt(self, df: DataFrame, side: str) -> DataFrame:
+        """The rows of the left or right ``side``, once for each heap of the other side that they are to meet."""
+        if not self.columns:
+            return df
+        heaps = self._heaps.table.hint("broadcast" if self._heaps.is_small() else "merge")
+        sized = df.selectExpr("*", self._hash).join(heaps, "_hot", "left").fillna(1, ["_left_heaps", "_right_heaps"])
+        other, width = "right" if side == "left" else "left", shuffle_partitions(df.sparkSession)
+        # Unlike ``rand``, content and partition give a row the same heap when a lost task runs again.
+        draw = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, df.columns))})"
+        copies = sized.selectExpr("*", f"pmod({draw}, _{side}_heaps) AS _{side}")
+        copies = copies.selectExpr("*", f"explode(sequence(0, _{other}_heaps - 1)) AS _{other}")
+        meeting = "_left * _right_heaps + _right"
+        placed = named(_meeting=meeting, _task=f"int(pmod(_hot % {width} + {meeting}, {width}))")
+        # Adaptive execution goes by the bytes that enter a join, and would merge these tasks again.
+        return copies.select(*map(quoted, df.columns), *placed).repartitionById(width, "_task")
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,25 +101,14 @@ def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be hot on either side or on both. ``salts`` come from ``hot_key_salts``.
-
-    Each side's rows of a hot key are dealt into heaps, and every two heaps meet in a task of their own.
-    """
-    left_salts, right_salts = salts
-    left = left.selectExpr("*", f"{_draw_salt(left, left_salts)} AS _left_salt")
-    right = right.selectExpr("*", f"{_draw_salt(right, right_salts)} AS _right_salt")
-    return shuffle_join(
-        left.selectExpr("*", f"{_every_salt(right_salts)} AS _right_salt"),
-        right.selectExpr("*", f"{_every_salt(left_salts)} AS _left_salt"),
-        [*keys, "_left_salt", "_right_salt"],
-    ).drop("_left_salt", "_right_salt")
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both. ``hot`` comes from ``hot_key_salts``."""
+    return shuffle_join(hot.dealt(left, "left"), hot.dealt(right, "right"), [*keys, *hot.columns]).drop(*hot.columns)
 
 
-def hot_key_salts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Find the hot keys of both sides of a join, or of the tables that the sides are drawn from."""
-    sides = [side.dropna(subset=list(keys)) for side in (left, right)]
-    return run_together(left.sparkSession, *(partial(_salts_per_key, side, keys) for side in sides))
+def hot_key_salts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the hot keys of an inner join, in which null matches nothing. Costs a pass over the keys."""
+    return HotKeys(left.dropna(subset=list(keys)), right.dropna(subset=list(keys)), keys)
 
 
 def band_join(left: DataFrame, right: DataFrame, keys: Sequence[str], position: str, reach: int) -> DataFrame:
@@ -104,29 +139,6 @@ def _join_groups(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return facts.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def _salts_per_key(df: DataFrame, keys: Sequence[str]) -> str:
-    """Over how many tasks to spread a key: many if it is hot in ``df``, else one. Costs a pass over the keys."""
-    key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
-    task_rows = TASK_ROWS.of(df.sparkSession)
-    rate = min(1.0, _DRAWS_PER_TASK / task_rows)
-    drawn = df.select(*keys).sample(rate, seed=0).groupBy(*named(key=key_hash))
-    spreads = drawn.agg(*named(salts=f"least(ceil(count(*) / {rate * task_rows}D), {_MOST_SALTS})"))
-    hot = spreads.where("salts > 1").orderBy(F.desc("salts")).take(_MOST_HOT_KEYS)
-    if not hot:
-        return "1"
-    hashes, salts = (", ".join(map(str, values)) for values in zip(*hot))
-    return f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({salts}))[{key_hash}], 1)"
-
-
-def _draw_salt(df: DataFrame, salts: str) -> str:
-    """Unlike ``rand``, content and partition give a row the same salt when a lost task runs again."""
-    return "0" if salts == "1" else f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, df.columns))}), {salts})"
-
-
-def _every_salt(salts: str) -> str:
-    return "0" if salts == "1" else f"explode(sequence(0, {salts} - 1))"
-
-
 def _row_bytes(df: DataFrame) -> str:
     """About the memory that a row takes in a hash table."""
     variable = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
