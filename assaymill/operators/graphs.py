@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.columns import named
-from assaymill.operators.joins import Lookup
-from assaymill.sources.workspace import checkpoint, new_folder, stage
+from assaymill.operators.joins import Lookup, hot_key_salts, salted_join
+from assaymill.session import TASK_ROWS
+from assaymill.sources.workspace import checkpoint, observed, scratch_folder, stage
 
 
 def shared_key_links(df: DataFrame, key: str, node: str) -> DataFrame:
@@ -30,13 +33,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node > parent")
-    while True:
-        edges = stage(_shortcut(edges.distinct()), new_folder(links.sparkSession, "edges"))
-        neighbourhoods = Lookup(_neighbourhoods(edges), ["center"], unsettled="count_if(NOT settled)")
-        if not neighbourhoods.metrics["unsettled"]:
-            return neighbourhoods.table.selectExpr("center AS node", "least AS component")
-        large_star = neighbourhoods.join(edges.withColumnRenamed("parent", "center"))
-        edges = _small_star(large_star.selectExpr("node", "least AS parent"))
+    task_rows, size = TASK_ROWS.of(links.sparkSession), edges.count()
+    with scratch_folder(links.sparkSession, "edges") as folder:
+        for number in count():
+            # No step adds edges. The fuller a task is, the more its shortcut finds.
+            shares = edges.distinct().coalesce(max(1, math.ceil(size / task_rows)))
+            edges, written = observed(_shortcut(shares, task_rows))
+            edges = stage(edges, f"{folder}/{number}")
+            size = written.get["rows"]
+            neighbourhoods = Lookup(_neighbourhoods(edges), ["center"], unsettled="count_if(NOT settled)")
+            if not neighbourhoods.metrics["unsettled"]:
+                return neighbourhoods.table.selectExpr("center AS node", "least AS component")
+            large_star = neighbourhoods.join(edges.withColumnRenamed("parent", "center"))
+            edges = _small_star(large_star.selectExpr("node", "least AS parent"))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -53,11 +62,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return least_parents.table.union(other_parents).toDF("node", "parent")
 
 
-def _shortcut(edges: DataFrame) -> DataFrame:
-    """Replace the edges of each Arrow batch by stars. That keeps every connection and saves whole passes."""
+def _shortcut(edges: DataFrame, rows: int) -> DataFrame:
+    """Replace the edges by stars, about ``rows`` at a time. That keeps every connection and saves whole passes."""
 
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= rows:
+                yield pa.Table.from_batches(held)
+                held = []
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches):
             nodes, ends = np.unique(np.concatenate([batch["node"], batch["parent"]]), return_inverse=True)
             ends = ends.reshape(2, -1)
             roots = np.arange(len(nodes))
@@ -76,15 +95,17 @@ def set_overlaps(df: DataFrame, group: str, member: str) -> DataFrame:
 
     Meant for few groups with many members. Members are never paired. They are first counted by the exact
     combination of groups they are in, and only each different combination is spelt out into its pairs, all
-    of which belong to the result.
+    of which belong to the result. The pairs of a large combination are shared among many tasks.
     """
     memberships = df.select(member, group).distinct()
     groups_of_member = memberships.groupBy(member).agg(F.sort_array(F.collect_list(group)).alias("groups"))
-    combinations = checkpoint(groups_of_member.groupBy("groups").agg(F.count("*").alias("members")))
-    listed = combinations.select("*", F.posexplode("groups").alias("position", "group_a"))
+    counted = groups_of_member.groupBy("groups").agg(F.count("*").alias("members"))
+    combinations = checkpoint(counted.withColumn("combination", F.monotonically_increasing_id()))
+    listed = combinations.select("combination", "members", F.explode("groups").alias("group_a"))
     sizes = Lookup(listed.groupBy(F.col("group_a").alias("_group")).agg(F.sum("members").alias("_size")), ["_group"])
-    later = F.explode(F.expr("slice(groups, position + 2, size(groups))"))
-    pairs = listed.withColumn("group_b", later).groupBy("group_a", "group_b").agg(F.sum("members").alias("shared"))
+    others = listed.selectExpr("combination", "group_a AS group_b")
+    paired = salted_join(listed, others, ["combination"], hot_key_salts(listed, others, ["combination"]))
+    pairs = paired.where("group_a < group_b").groupBy("group_a", "group_b").agg(F.sum("members").alias("shared"))
     for side in "ab":
         sized = sizes.join(pairs.withColumn("_group", F.col(f"group_{side}")))
         pairs = sized.withColumnRenamed("_size", f"size_{side}").drop("_group")
