@@ -74,8 +74,7 @@ def candidate_clusters(sets: DataFrame, threshold: float, recall: float, bucket_
         small.append(crowded.join(placed.drop("signature"), "left_anti"))
         if not crowded.metrics["rows"]:
             break
-        paths = F.collect_list("path").alias("paths")
-        frontier = crowded.join(placed.drop("sketch"), "left_semi").groupBy("node", "signature").agg(paths)
+        frontier = crowded.join(placed.drop("sketch"), "left_semi").withColumn("paths", F.array("path"))
     else:
         clusters.append(crowded.join(placed.select("path", "node")).withColumnRenamed("path", "cluster"))
 
