@@ -1,4 +1,4 @@
-"""CSV text that is stored in a column.
+"""The CSV rules, for uploaded files that are stored in a column and for the lines of stored files.
 
 ``from_csv`` needs one record per row and one schema for all rows, while each uploaded file has many
 records and its own header. These expressions split such text instead. Lines end in LF or CRLF. A field
@@ -16,34 +16,33 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 # Most lines have no quote, and need not be taken field by field.
 _LINE = rf'\G{_BYTE_ORDER_MARK}([^"\r\n]*+|{_RECORD})(?:\r?\n|\z)'
-_ALL_QUOTES_CLOSE = rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z"
+_ALL_QUOTES_CLOSE = rf"{_RECORD}(?:\r?\n{_RECORD})*+\z"
 
 
-def without_byte_order_mark(text: str) -> str:
-    return rf"regexp_replace({text}, r'\A{_BYTE_ORDER_MARK}', '')"
-
-
-def closes_quotes(text: str) -> str:
-    """Whether every quoted field that starts in ``text`` also ends in it."""
-    return f"""(NOT contains({text}, '"') OR rlike({text}, r'{_ALL_QUOTES_CLOSE}'))"""
+def closes_quotes(text: str, skipped: str = "") -> str:
+    """Whether every quoted field that starts in ``text``, after the pattern ``skipped``, also ends in it."""
+    return rf"""(NOT contains({text}, '"') OR rlike({text}, r'\A{skipped}{_ALL_QUOTES_CLOSE}'))"""
 
 
 def record_texts(content: str) -> str:
     """The text of each record, header included and empty lines left out. Null if a quote never closes."""
     lines = f"regexp_extract_all({content}, r'{_LINE}', 1)"
-    return f"CASE WHEN {closes_quotes(content)} THEN array_remove({lines}, '') END"
+    return f"CASE WHEN {closes_quotes(content, _BYTE_ORDER_MARK)} THEN array_remove({lines}, '') END"
 
 
 def split_fields(record: str) -> str:
     """The unquoted fields of one record."""
-    raw_fields = rf"regexp_extract_all(concat({record}, ','), r'\G({_FIELD}),', 1)"
-    unquoted_fields = f"transform({raw_fields}, raw -> {_unquote('raw')})"
+    unquoted_fields = f"transform({_raw_fields(record)}, raw -> {_unquote('raw')})"
     return f"""if(contains({record}, '"'), {unquoted_fields}, split({record}, ','))"""
 
 
-def has_more_fields(record: str, count: int) -> str:
-    """Whether one record has more than ``count`` fields."""
-    return rf"rlike({record}, r'\A[\r\n]*+(?:{_FIELD},){{{count}}}+')"
+def count_fields(record: str) -> str:
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    return f"""if(contains({record}, '"'), size({_raw_fields(record)}), {commas} + 1)"""
+
+
+def _raw_fields(record: str) -> str:
+    return rf"regexp_extract_all(concat({record}, ','), r'\G({_FIELD}),', 1)"
 
 
 def _unquote(field: str) -> str:

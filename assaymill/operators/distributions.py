@@ -9,10 +9,32 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.columns import named, numeric_columns, quoted, text_columns
 from assaymill.functions.numbers import is_finite
+from assaymill.operators.cleaning import with_expressions
+from assaymill.operators.joins import union_all
 from assaymill.operators.ordered import running_totals
 from assaymill.operators.quantiles import finite_values
 from assaymill.session import no_rows
 
+# By type, a timestamp as microseconds since 1970. One without a zone is taken as UTC.
+_MICROSECONDS = {
+    "timestamp": "unix_micros({})",
+    "timestamp_ntz": "(({} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND)",
+}
+
+
+def column_charts(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
+    """The histogram that suits each column's type: bins for numbers and timestamps, else a count per value.
+
+    Timestamps are binned as seconds since 1970. ``columns`` defaults to all.
+    """
+    chosen = df if columns is None else df.select(*map(quoted, dict.fromkeys(columns)))
+    times = {name: _MICROSECONDS[kind].format(quoted(name)) for name, kind in chosen.dtypes if kind in _MICROSECONDS}
+    chosen = with_expressions(chosen, {name: f"{microseconds} / 1e6" for name, microseconds in times.items()})
+    numbers = numeric_columns(chosen)
+    others = [name for name in chosen.columns if name not in numbers]
+    charts = union_all([histograms(chosen, numbers, bins), count_values(chosen, others)])
+    return charts.select("column_name", "bin", "column_value", "bin_start", "bin_end", "row_count")
+
 
 def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
     """Equal-width bins from the least to the greatest finite value of each column, empty bins included.

@@ -17,6 +17,8 @@ from pyspark.errors import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import floating_columns, quoted
+from assaymill.operators.cleaning import null_nans, with_expressions
 from assaymill.operators.joins import union_all
 from assaymill.session import run_together
 
@@ -37,7 +39,7 @@ def search(df: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
     """All rows that match each named predicate, after ``search_name``, ``outcome`` and ``error_message``.
 
     The outcome of a matching row is 'match'. A search without matches gives one row 'no_match', and an
-    invalid one gives one row 'error' without stopping the others.
+    invalid one gives one row 'error' without stopping the others. NaN counts as null.
     """
     searches = [partial(_search_one, df, name, predicate) for name, predicate in predicates.items()]
     return union_all([_labelled(df.limit(0), "", "match"), *run_together(df.sparkSession, *searches)])
@@ -46,7 +48,7 @@ def search(df: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
 def _search_one(df: DataFrame, name: str, predicate: str) -> DataFrame:
     notice = df.sparkSession.range(1, numPartitions=1).select()
     try:
-        matches = df.where(predicate)
+        matches = _matches(df, predicate)
         # Counting reads only the predicate's columns, and exposes errors that depend on the values.
         found = matches.count()
     except _PREDICATE_ERRORS as error:
@@ -57,6 +59,26 @@ def _search_one(df: DataFrame, name: str, predicate: str) -> DataFrame:
     return _labelled(matches, name, "match") if found else _labelled(notice, name, "no_match")
 
 
+def _matches(df: DataFrame, predicate: str) -> DataFrame:
+    """``null_nans(df).where(predicate)``, but in a form whose comparisons reach the scan.
+
+    Rows without NaN in the predicate's columns are tested as they are stored. For the others such a column is a
+    constant null, which mostly lets the optimizer see that none of them can match.
+    """
+    types, branches = dict(df.dtypes), []
+    for name in floating_columns(df):
+        if _may_mention(predicate, name):
+            blanked = with_expressions(df.where(f"isnan({quoted(name)})"), {name: f"CAST(NULL AS {types[name]})"})
+            branches.append(null_nans(blanked).where(predicate))
+            df = df.where(f"NOT isnan({quoted(name)})")
+    return union_all([null_nans(df.where(predicate)), *branches])
+
+
+def _may_mention(predicate: str, name: str) -> bool:
+    """Whether the predicate can refer to a column: by its name, by a star, or by a computed name."""
+    return any(text in predicate.lower() for text in (name.lower().replace("`", "``"), "*", "identifier", "${"))
+
+
 def _labelled(rows: DataFrame, name: str, outcome: str, message: str | None = None) -> DataFrame:
     labels = {"search_name": name, "outcome": outcome, "error_message": message}
     return rows.select(*(F.lit(text).cast("string").alias(label) for label, text in labels.items()), "*")

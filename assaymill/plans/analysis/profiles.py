@@ -18,7 +18,7 @@ from assaymill.plans.analysis.tools import dataset_histograms, monitor_dataset
 from assaymill.plans.batch.inputs import INPUT_TABLES
 from assaymill.session import run_together
 from assaymill.sources.tables import has_missing_marks, read_archive, read_table, table_path
-from assaymill.study import COHORT_KEY, MERGED, READINGS
+from assaymill.study import COHORT_KEY, IDS, MEASURES, MERGED, READINGS
 
 MONITORED_TABLES = ("sample_archive", "subject_samples", "project_cohorts")
 
@@ -61,7 +61,17 @@ def project_null_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_histograms(spark: SparkSession, tables: str) -> DataFrame:
     """A ten-bin histogram of every numeric column of the archive."""
-    return dataset_histograms(spark, table_path(tables, "sample_archive"))
+    return dataset_histograms(spark, table_path(tables, "sample_archive"), [*IDS, *MEASURES]).drop("column_value")
+
+
+def histogram_any_column(spark: SparkSession, tables: str) -> DataFrame:
+    """A histogram of every column of the archive and of the registration feed, each in the form that suits its type."""
+
+    def charts(name: str) -> DataFrame:
+        figures = dataset_histograms(spark, table_path(tables, name), marks_are_missing=has_missing_marks(name))
+        return figures.select(F.lit(name).alias("dataset"), "*")
+
+    return union_all(map(charts, ("sample_archive", "registration_feed")))
 
 
 def value_counts(spark: SparkSession, tables: str) -> DataFrame:

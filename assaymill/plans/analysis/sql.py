@@ -126,12 +126,14 @@ MISSING_VALUES_BY_PROJECT = " UNION ALL ".join(
     for name in MERGED.columns
 )
 
-HISTOGRAMS = f"""
+
+def _bins(numbers: str) -> str:
+    return f"""
 WITH extents AS (
     SELECT column_name,
            min(value) - if(min(value) = max(value), 0.5, 0) AS low,
            max(value) + if(min(value) = max(value), 0.5, 0) AS high
-    FROM {_FINITE_NUMBERS} GROUP BY ALL
+    FROM {numbers} GROUP BY ALL
 ),
 bins AS (
     SELECT column_name, bin::INTEGER AS bin, low + bin * ((high - low) / 10) AS bin_start,
@@ -139,9 +141,12 @@ bins AS (
     FROM (SELECT *, unnest(range(10)) AS bin FROM extents)
 )
 SELECT bins.*, count(*) FILTER (value >= bin_start AND (value < bin_end OR bin = 9)) AS row_count
-FROM bins JOIN {_FINITE_NUMBERS} USING (column_name) GROUP BY ALL
+FROM bins JOIN {numbers} USING (column_name) GROUP BY ALL
 """
 
+
+HISTOGRAMS = _bins(_FINITE_NUMBERS)
+
 VALUE_COUNTS = f"""
 SELECT column_name, column_value, count(*) AS row_count
 FROM sample_archive UNPIVOT (
@@ -170,3 +175,24 @@ EXTREME_VALUES = f"""
 SELECT sample_id, column_name, project_name, value AS measured_value, side
 FROM {_FENCED_NUMBERS} WHERE column_name IN ('detection_value', 'sample_quality') AND side IS NOT NULL
 """
+
+_FEED_NUMBERS = """(
+    FROM (
+        SELECT message_id::DOUBLE AS message_id, sample_id::DOUBLE AS sample_id, subject_id::DOUBLE AS subject_id,
+               epoch_us(reported_at) / 1e6 AS reported_at, epoch_us(received_at) / 1e6 AS received_at
+        FROM registration_feed
+    ) UNPIVOT (value FOR column_name IN (message_id, sample_id, subject_id, reported_at, received_at)))"""
+_FEED_TEXTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {unless_missing(name)} AS column_value FROM registration_feed"
+    for name in (*COHORT_KEY, "type")
+)
+
+CHARTS_OF_ALL_COLUMNS = f"""
+SELECT dataset, column_name, bin, column_value, bin_start, bin_end, row_count FROM (
+    SELECT 'sample_archive' AS dataset, * FROM ({HISTOGRAMS})
+    UNION ALL BY NAME SELECT 'sample_archive' AS dataset, * FROM ({VALUE_COUNTS})
+    UNION ALL BY NAME SELECT 'registration_feed' AS dataset, * FROM ({_bins(_FEED_NUMBERS)})
+    UNION ALL BY NAME SELECT 'registration_feed' AS dataset, *, count(*) AS row_count FROM ({_FEED_TEXTS})
+        WHERE column_value IS NOT NULL GROUP BY ALL
+)
+"""

@@ -7,12 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.functions.columns import quoted
+from assaymill.functions.csv_text import split_fields
+from assaymill.functions.text import unless_missing
 from assaymill.operators.cleaning import null_missing_marks, with_expressions
-from assaymill.operators.distributions import count_values, histograms
+from assaymill.operators.distributions import column_charts, count_values
 from assaymill.operators.outliers import boxplots
 from assaymill.operators.profiling import quality_report
 from assaymill.operators.search import run_sql, search
-from assaymill.sources.datasets import load_dataset
+from assaymill.sources.csv_files import CsvFiles
+from assaymill.sources.datasets import load_dataset, open_dataset
 from assaymill.study import IS_POSITIVE
 
 
@@ -25,7 +28,7 @@ def with_detected_flag(df: DataFrame) -> DataFrame:
 
 def search_dataset(spark: SparkSession, path: str, predicates: Mapping[str, str]) -> DataFrame:
     """All matches of each named Spark SQL predicate, and one row for each search that is empty or invalid."""
-    return search(with_detected_flag(load_dataset(spark, path)), predicates)
+    return search(with_detected_flag(open_dataset(spark, path)), predicates)
 
 
 def query_dataset(spark: SparkSession, path: str, question: str) -> DataFrame:
@@ -34,10 +37,15 @@ def query_dataset(spark: SparkSession, path: str, question: str) -> DataFrame:
 
 
 def dataset_histograms(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, bins: int = 10
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    bins: int = 10,
+    marks_are_missing: bool = False,
 ) -> DataFrame:
-    """The bins of a histogram for each of ``columns``, by default for all numeric ones."""
-    return histograms(load_dataset(spark, path), columns, bins)
+    """A histogram of each of ``columns``, by default of all: bins for numbers and times, else counts per value."""
+    dataset = load_dataset(spark, path)
+    return column_charts(null_missing_marks(dataset) if marks_are_missing else dataset, columns, bins)
 
 
 def dataset_value_counts(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -57,3 +65,15 @@ def monitor_dataset(spark: SparkSession, path: str, marks_are_missing: bool = Fa
     """The data-quality report. Set ``marks_are_missing`` for Parquet whose text still holds marks such as NA."""
     dataset = load_dataset(spark, path)
     return quality_report(null_missing_marks(dataset) if marks_are_missing else dataset)
+
+
+def check_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Vet a CSV file, or each file of a folder by itself, by the rules that every load follows.
+
+    Gives a file's first ``fault`` and that record's number, or else its ``records`` after the header, their cells
+    that hold a value, and the ``characters`` in those.
+    """
+    values = f"filter({split_fields('text')}, cell -> {unless_missing('cell')} IS NOT NULL)"
+    totals = {"filled_cells": f"size({values})", "characters": f"length(array_join({values}, ''))"}
+    figures = {name: f"sum(if(number > 0, {amount}, 0))" for name, amount in totals.items()}
+    return CsvFiles(spark, path).report(records="count(*) - 1", **figures).drop("header")

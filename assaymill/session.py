@@ -29,8 +29,6 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.assaymill.broadcastBytes", 32 * 1024 * 1024)
 # A group or key with more rows than this is shared among several tasks.
 TASK_ROWS = Limit("spark.assaymill.taskRows", 250_000)
-# A CSV file beyond this size is shared among several tasks, at the price of further passes over it.
-CSV_FILE_BYTES = Limit("spark.assaymill.csvFileBytes", 2 * 1024**3)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

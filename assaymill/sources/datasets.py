@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from urllib.parse import unquote
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
-from assaymill.functions.columns import literals, quoted
-from assaymill.functions.csv_text import has_more_fields
+from assaymill.functions.columns import quoted
+from assaymill.functions.csv_text import split_fields
 from assaymill.functions.inference import cell_kind, inferred_type, to_inferred
 from assaymill.operators.cleaning import null_missing_marks, null_nans, with_expressions
-from assaymill.sources.filesystem import MARK_SUCCESS, read_head
-from assaymill.sources.large_csv import has_huge_file, has_quoted_line_breaks, read_records
+from assaymill.sources.csv_files import CsvFiles
+from assaymill.sources.filesystem import MARK_SUCCESS
 from assaymill.sources.workspace import observed
 
 log = logging.getLogger(__name__)
@@ -27,15 +26,20 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_RAGGED_RECORD = "_ragged_record"
-_REPORT_RAGGED = {"columnNameOfCorruptRecord": _RAGGED_RECORD, "columnPruning": False}
+
+
+class MalformedCsv(ValueError):
+    """A CSV dataset cannot be read without losing values or putting them into the wrong column."""
 
 
 def load_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Open ``path`` as CSV or Parquet by its extension. Missing values are null from either format."""
-    if _file_format(path) == "csv":
-        return infer_types(read_csv_text(spark, path))
-    return null_nans(spark.read.parquet(path))
+    return null_nans(open_dataset(spark, path))
+
+
+def open_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """``load_dataset``, but with NaN left in place, so that filters on doubles can reach a Parquet scan."""
+    return infer_types(read_csv_text(spark, path)) if _file_format(path) == "csv" else spark.read.parquet(path)
 
 
 def dataset_writer(path: str) -> Callable[[DataFrame, str], int]:
@@ -51,61 +55,44 @@ def _file_format(path: str) -> str:
     return extension
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None, **options: object) -> DataFrame:
-    """Read CSV whose columns are known, as ``write_csv`` wrote it: one task for each part file."""
-    return spark.read.options(**({"multiLine": True} | _CSV_DIALECT | options)).csv(path, schema)
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back what ``write_csv`` wrote: one task for each part file."""
+    return spark.read.options(multiLine=True, **_CSV_DIALECT).csv(path, schema)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV by its header, with every column as text and missing marks as null.
 
-    A short record is filled up with nulls. A record with surplus fields, or a part file with another
-    header, fails the job, since values would otherwise be lost or land in the wrong column.
+    A short record is filled up with nulls. A file without a header, with an unclosed quote or with surplus
+    fields, or a part file with another header, raises ``MalformedCsv`` with its name before any row is given.
     """
-    options = {"lineSep": "\r\n"} if _has_crlf_records(spark, path) else {}
-    header = read_csv(spark, path, None, **options).columns
-    if has_huge_file(spark, path):
-        if not has_quoted_line_breaks(spark, path):
-            options = {"multiLine": False}
-        elif (records := read_records(spark, path)) is not None:
-            return null_missing_marks(_bind_fields(records, path, header))
-        else:
-            log.warning("%s has stray quotes, so each of its files is read by a single task", path)
-    return null_missing_marks(_scan_text(spark, path, header, options))
-
-
-def _scan_text(spark: SparkSession, path: str, header: Sequence[str], options: Mapping[str, object]) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED_RECORD)])
-    records = read_csv(spark, path, schema, enforceSchema=_has_made_up_names(header), **_REPORT_RAGGED, **options)
-    # Spark refuses a scan of the ragged text alone, so the message also reads a real column.
-    failure = _misfit(path, first_field=quoted(header[0]))
-    return records.where(f"if({has_more_fields(_RAGGED_RECORD, len(header))}, {failure}, true)").drop(_RAGGED_RECORD)
-
-
-def _bind_fields(records: DataFrame, path: str, header: Sequence[str]) -> DataFrame:
-    same_header = "true" if _has_made_up_names(header) else f"fields = array({literals(*header)})"
-    fits = f"if(is_header, {same_header}, size(fields) <= {len(header)})"
-    rows = records.where(f"if({fits}, NOT is_header, {_misfit(path, first_field='fields[0]')})")
-    return rows.selectExpr(*(f"get(fields, {position}) AS {quoted(name)}" for position, name in enumerate(header)))
-
-
-def _has_made_up_names(header: Sequence[str]) -> bool:
-    """Whether Spark has numbered blank or repeated fields. Such names cannot be compared with a file's header."""
-    stems = [name.lower().removesuffix(str(at)) for at, name in enumerate(header) if name.endswith(str(at))]
-    return "_c" in stems or len(set(stems)) < len(stems)
-
-
-def _misfit(path: str, first_field: str) -> str:
-    complaint = f"A line of {path} has more fields than the header, or is another header. It starts with:"
-    return f"raise_error(concat_ws(' ', {literals(complaint)}, {first_field}))"
-
-
-def _has_crlf_records(spark: SparkSession, path: str) -> bool:
-    """Whether the first records all end in CRLF. Left to detect that itself, Spark turns quoted CRLF into LF."""
-    files = spark.read.text(path).inputFiles()
-    head = read_head(spark, unquote(min(files))) if files else b""
-    outside_quotes = b"".join(head.split(b'"')[::2])
-    return outside_quotes.count(b"\n") == outside_quotes.count(b"\r\n") > 0
+    files = CsvFiles(spark, path)
+    faulty = "min(struct(path, fault, fault_record)) FILTER (WHERE fault IS NOT NULL)"
+    fault, one, other = files.report().selectExpr(faulty, "min((header, path))", "max((header, path))").first()
+    if fault:
+        where = "" if fault.fault_record is None else f" in record {fault.fault_record}"
+        raise MalformedCsv(f"{fault.path} is malformed: {fault.fault}{where}")
+    if not one:
+        raise MalformedCsv(f"{path} holds no file")
+    if one.header != other.header:
+        raise MalformedCsv(f"{other.path} has another header than {one.path}")
+    # Through a generator, the fields are split once however many columns and filters use them.
+    rows = files.records().where("number > 0").selectExpr(f"explode(array({split_fields('text')})) AS fields")
+    cells = (f"get(fields, {position}) AS {quoted(name)}" for position, name in enumerate(_column_names(one.header)))
+    return null_missing_marks(rows.selectExpr(*cells))
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """The header's fields. One that is blank or repeated, in any case, is followed by its position."""
+    uses, names = Counter(field.lower() for field in header), []
+    for position, name in enumerate(header):
+        if not name or uses[name.lower()] > 1:
+            name = f"{name or '_c'}{position}"
+            while name.lower() in uses:
+                name += "_"
+            uses[name.lower()] = 1
+        names.append(name)
+    return names
 
 
 def infer_types(text: DataFrame) -> DataFrame:

@@ -24,12 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -44,9 +44,17 @@ def large_table_strategies(spark):
 
 
 @pytest.fixture(scope="session")
-def lab():
+def scales():
+    """The folder that holds the lab's tables at several scales. Tests that need it are skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def lab(scales):
     """The smallest copy of the lab's tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return f"{scales}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -35,6 +35,20 @@ def column_name(field):
 
 def split_csv(content):
     """The non-empty lines as lists of fields, or None if a quote is never closed."""
+    lines, is_closed = complete_lines(content)
+    return lines if is_closed else None
+
+
+def vetted(content):
+    """A file's first fault and its record, or its numbers of records, filled cells and characters."""
+    lines, is_closed = complete_lines(content or "")
+    faults = [("long_record", number) for number, line in enumerate(lines) if len(line) > len(lines[0])]
+    faults += [("open_quote", len(lines))] * (not is_closed) + [("no_header", None)] * (not lines)
+    cells = [cell for line in lines[1:] for cell in line if cell not in MISSING_MARKS]
+    return (*faults[0], None, None, None) if faults else (None, None, len(lines) - 1, len(cells), len("".join(cells)))
+
+
+def complete_lines(content):
     text, at = content.removeprefix("﻿"), 0
     lines = []
     while at < len(text):
@@ -44,7 +58,7 @@ def split_csv(content):
                 at += 1
                 while not text.startswith('"', at) or text.startswith('""', at):
                     if at >= len(text):
-                        return None
+                        return lines, False
                     fields[-1] += text[at]
                     at += 2 if text[at] == '"' else 1
             elif text[at] == ",":
@@ -56,7 +70,7 @@ def split_csv(content):
         if at > line_start:
             lines.append(fields)
         at += 2 if text.startswith("\r\n", at) else 1
-    return lines
+    return lines, True
 
 
 class Upload:

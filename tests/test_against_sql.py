@@ -60,6 +60,7 @@ OVER_THE_ARCHIVE = {
     searches.dataset_preview: analysis_sql.FIRST_SAMPLES,
     profiles.project_null_profile: analysis_sql.MISSING_VALUES_BY_PROJECT,
     profiles.column_histograms: analysis_sql.HISTOGRAMS,
+    profiles.histogram_any_column: analysis_sql.CHARTS_OF_ALL_COLUMNS,
     profiles.value_counts: analysis_sql.VALUE_COUNTS,
     profiles.numeric_column_stats: analysis_sql.NUMERIC_COLUMN_STATS,
     profiles.boxplot_stats: analysis_sql.BOXPLOTS,

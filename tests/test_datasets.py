@@ -7,17 +7,22 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from assaymill.operators.cleaning import normalize_columns
-from assaymill.session import CSV_FILE_BYTES, session_settings
-from assaymill.sources.datasets import load_dataset, read_csv_text, write_csv, write_parquet
-from assaymill.sources.large_csv import read_records
+from assaymill.plans.analysis.tools import check_csv_files
+from assaymill.session import session_settings
+from assaymill.sources.datasets import MalformedCsv, load_dataset, read_csv_text, write_csv, write_parquet
 from tests.comparing import assert_rows
+from tests.slow_uploads import vetted
 
 
 @pytest.fixture(params=["whole files", "split files"])
-def either_reader(request, spark):
-    """Run a test as it stands, and again with every file counting as huge and cut into several splits."""
-    settings = {CSV_FILE_BYTES.name: 0, "spark.sql.files.openCostInBytes": 1} if request.param == "split files" else {}
-    with session_settings(spark, settings):
+def either_split(request, spark):
+    """Run a test as it stands, and again with the files cut into many splits and small batches."""
+    settings = {
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.files.minPartitionNum": 12,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with session_settings(spark, settings if request.param == "split files" else {}):
         yield
 
 
@@ -26,7 +31,7 @@ def csv_file(folder, text, name="data.csv"):
     return str(folder / name)
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path, either_reader):
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, either_split):
     # Deliberately garbled text, made of every character that means something to a CSV reader.
     rng, pieces = random.Random(3), ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "\0", "é", "𝛄", "﻿", "a"]
     rows = [tuple("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2)) for _ in range(3000)]
@@ -35,14 +40,14 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path, either_reader):
     assert_rows(load_dataset(spark, str(tmp_path / "out.csv")), table)
 
 
-def test_types_are_inferred_from_all_values(spark, tmp_path, either_reader):
+def test_types_are_inferred_from_all_values(spark, tmp_path, either_split):
     lines = ["id,gaps,late text,flag,no.values,ratio", *([" 1,2,3,TRUE,NA,1e-1"] * 2000), "-2,,x,false,,inf"]
     loaded = load_dataset(spark, csv_file(tmp_path, "\n".join(lines), "v1.2.CSV"))
     assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "string", "boolean", "double", "double"]
     assert_rows(loaded.distinct(), [(1, 2.0, "3", True, None, 0.1), (-2, None, "x", False, None, math.inf)])
 
 
-def test_spreadsheet_exports_are_read(spark, tmp_path, either_reader):
+def test_spreadsheet_exports_are_read(spark, tmp_path, either_split):
     text = '﻿"Sample ID",Note (free)\r\n1, padded \r\n\r\n2\r\n3,"two\r\nlines, ""quoted"""\r\n4,"NA"\r\n'
     loaded = normalize_columns(read_csv_text(spark, csv_file(tmp_path, text)))
     assert loaded.columns == ["sample_id", "note"]
@@ -51,33 +56,58 @@ def test_spreadsheet_exports_are_read(spark, tmp_path, either_reader):
 
 
 @pytest.mark.parametrize("note", ["2", '"two\nlines"'])
-def test_a_record_with_surplus_fields_fails_the_read(spark, tmp_path, either_reader, note):
-    with pytest.raises(Exception, match="more fields than the header"):
+def test_a_record_with_surplus_fields_fails_the_read(spark, tmp_path, either_split, note):
+    with pytest.raises(MalformedCsv, match="data.csv is malformed: long_record in record 2"):
         read_csv_text(spark, csv_file(tmp_path, f"a,b\n1,{note}\n\n3,4,5\n")).select("b").collect()
 
 
 @pytest.mark.parametrize("note", ["2", '"two\nlines"'])
-def test_parts_with_different_headers_fail_the_read(spark, tmp_path, either_reader, note):
-    csv_file(tmp_path, f"a,b\n1,{note}\n", "one.csv")
-    csv_file(tmp_path, "b,a\n2,1\n", "two.csv")
-    with pytest.raises(Exception, match="header does not conform|another header|FAILED_READ_FILE"):
+def test_parts_with_different_headers_fail_the_read(spark, tmp_path, either_split, note):
+    csv_file(tmp_path, f"x0,x1\n1,{note}\n", "one.csv")
+    csv_file(tmp_path, "x1,x0\n2,1\n", "two.csv")
+    with pytest.raises(MalformedCsv, match="two.csv has another header"):
         read_csv_text(spark, str(tmp_path)).collect()
 
 
-def test_a_value_may_span_several_splits_and_look_like_records(spark, tmp_path, either_reader):
+def test_a_value_may_span_several_splits_and_look_like_records(spark, tmp_path, either_split):
     note = "\n\n".join(f"{number},fake" for number in range(500))
     path = csv_file(tmp_path, f'id,"two\nlines"\n1,"{note}"\n"2\n","\n"\n3,last')
-    assert read_records(spark, path).count() == 4
     assert_rows(read_csv_text(spark, path), [("1", note), ("2\n", "\n"), ("3", "last")])
 
 
-def test_stray_quotes_are_not_taken_for_the_start_of_a_value(spark, tmp_path, either_reader):
+def test_stray_quotes_are_not_taken_for_the_start_of_a_value(spark, tmp_path, either_split):
     path = csv_file(tmp_path, 'id,note\n1,5" tube\n2,"two\nlines"\n3,7" tube\n')
-    assert read_records(spark, path) is None
     assert_rows(read_csv_text(spark, path), [("1", '5" tube'), ("2", "two\nlines"), ("3", '7" tube')])
 
 
-def test_blank_and_repeated_headers_get_names_of_their_own(spark, tmp_path, either_reader):
+def test_line_ends_may_differ_within_and_between_parts(spark, tmp_path, either_split):
+    csv_file(tmp_path, ",id,v\r\n0,1,a\r\n1,9001,x\n2,9002,\r\n", "one.csv")
+    csv_file(tmp_path, ',id,v\n3,3,Finished\r\n  \n4,"a"b,"c\r\nx"\r\n', "two.csv")
+    expected = [("0", "1", "a"), ("1", "9001", "x"), ("2", "9002", None), ("3", "3", "Finished"), ("  ", None, None)]
+    assert_rows(read_csv_text(spark, str(tmp_path)), [*expected, ("4", "ab", "c\r\nx")])
+
+
+@pytest.mark.parametrize("text, fault", [('a\n1\n"cracked tube\n3\n', "open_quote in record 2"), ("", "no_header")])
+def test_a_malformed_file_is_named_and_gives_no_rows(spark, tmp_path, text, fault):
+    with pytest.raises(MalformedCsv, match=f"data.csv is malformed: {fault}"):
+        load_dataset(spark, csv_file(tmp_path, text))
+
+
+@pytest.mark.parametrize("split_bytes", [1_000_000, 5])
+def test_any_text_is_vetted_as_a_reader_of_single_characters_would(spark, tmp_path, split_bytes):
+    # Deliberately garbled files.
+    rng, pieces = random.Random(4), ['"', '"', ",", "\n", "\n", "\r", "\r\n", " ", "é", "NA", "x"]
+    starts = ["", "a,b,c,d\n", "\ufeffa,b,c\r\n", "\ufeff"]
+    texts = [rng.choice(starts) + "".join(rng.choices(pieces, k=rng.randrange(20))) for _ in range(300)]
+    for number, text in enumerate(texts):
+        csv_file(tmp_path, text, f"file {number:03}.csv")
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}
+    with session_settings(spark, settings):
+        report = check_csv_files(spark, str(tmp_path)).orderBy("path").drop("path").collect()
+    assert list(zip(texts, map(tuple, report), strict=True)) == [(text, vetted(text)) for text in texts]
+
+
+def test_blank_and_repeated_headers_get_names_of_their_own(spark, tmp_path, either_split):
     loaded = read_csv_text(spark, csv_file(tmp_path, ',a,a\n0,1,"2\n"\n'))
     assert len(set(loaded.columns)) == 3
     assert_rows(loaded, [("0", "1", "2\n")])
