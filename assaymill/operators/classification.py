@@ -6,42 +6,59 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.columns import named, quoted
+from assaymill.operators.joins import Lookup
 from assaymill.sources.workspace import measured_checkpoint
 
-# Categories are hashed, so the model has at most this many weights for them however many there are.
-_CATEGORY_SLOTS = 512
+# A category's share of true labels is drawn towards the overall share as if by this many average rows.
+_PRIOR_ROWS = 20
+# The range of the weight of that share. Unbounded, it would learn the labels of rare categories by heart.
+_CATEGORY_WEIGHT = (0.0, 2.0)
+# MLlib multiplies a bound by its feature's deviation, which may be 0, so infinity would not do.
+_UNBOUNDED = 1e30
 
 
 def with_probability(
-    df: DataFrame, name: str, label: str, numbers: Sequence[str], category: str | None = None, penalty: float = 0.0
+    df: DataFrame,
+    name: str,
+    label: str,
+    numbers: Sequence[str],
+    category: str | None = None,
+    penalty: float = 0.0,
+    greatest_weight: float = _UNBOUNDED,
 ) -> DataFrame:
     """Learn from the rows where the SQL condition ``label`` is not null, and add every row's probability as ``name``.
 
-    The features are the finite ``numbers`` and the text ``category``, whose unseen values have no effect.
-    ``penalty`` is the strength of L2 regularization. Unless both labels occur, the probability is the share
-    of true labels, and null without any label.
+    The features are the finite ``numbers``, whose weights are at most ``greatest_weight``, and the log odds ratio
+    of the exact text ``category``. Those ratios stay in a table, so there may be any number of categories, and an
+    unseen one has no effect. ``penalty`` is the strength of L2 regularization. Unless both labels occur, the
+    probability is the share of true labels, and null without any label.
     """
-    terms = [quoted(number) for number in numbers]
-    slot = f"pmod(hash({quoted(category)}), {_CATEGORY_SLOTS})" if category else "CAST(NULL AS INT)"
+    terms, bounds = [quoted(number) for number in numbers], [(-_UNBOUNDED, greatest_weight)] * len(numbers)
+    rows = df.selectExpr("*", f"{quoted(category) if category else 0} AS _category")
     # Equal examples are tallied, so each step of the optimizer reads fewer rows than the table has.
-    tally = df.where(f"({label}) IS NOT NULL").groupBy(*terms, *named(slot=slot, label=f"double({label})")).count()
-    examples, seen = measured_checkpoint(tally, share="sum(label * count) / sum(count)", slots="collect_set(slot)")
-    if seen["share"] in (None, 0.0, 1.0):
-        return df.withColumn(name, F.lit(seen["share"]).cast("double"))
+    labelled = rows.where(f"({label}) IS NOT NULL").groupBy(*terms, "_category", *named(label=f"double({label})"))
+    examples, seen = measured_checkpoint(labelled.count(), share="sum(label * count) / sum(count)")
+    if (share := seen["share"]) in (None, 0.0, 1.0):
+        return df.withColumn(name, F.lit(share).cast("double"))
 
-    slots = sorted(seen["slots"])
-    features = F.expr("array({})".format(", ".join([*terms, *(f"double(slot = {used})" for used in slots)])))
-    training = examples.select(array_to_vector(features).alias("features"), "label", "count")
-    model = LogisticRegression(weightCol="count", regParam=penalty).fit(training)
+    if category:
+        yes, no = f"sum(label * count) / {share!r}D", f"sum((1 - label) * count) / {1 - share!r}D"
+        ratio = named(_effect=f"ln(({yes} + {_PRIOR_ROWS}) / ({no} + {_PRIOR_ROWS}))")
+        effects = Lookup(examples.groupBy("_category").agg(*ratio), ["_category"])
+        examples, rows = effects.join(examples), effects.join(rows, "left").fillna({"_effect": 0.0})
+        terms, bounds = [*terms, "_effect"], [*bounds, _CATEGORY_WEIGHT]
+    regression = LogisticRegression(weightCol="count", regParam=penalty)
+    if category or greatest_weight < _UNBOUNDED:
+        low, high = (Matrices.dense(1, len(terms), limits) for limits in zip(*bounds))
+        regression.setLowerBoundsOnCoefficients(low).setUpperBoundsOnCoefficients(high)
+    model = regression.fit(examples.select(array_to_vector(F.array(*terms)).alias("features"), "label", "count"))
 
     # Scoring is plain arithmetic in generated code, with no vector built per row.
-    weights = [f"{weight!r}D" for weight in model.coefficients.toArray().tolist()]
-    log_odds = [f"{model.intercept!r}D", *(f"{weight} * {term}" for weight, term in zip(weights, terms))]
-    if category:
-        by_slot = dict(zip(slots, weights[len(terms):]))
-        log_odds.append("array({})[{}]".format(", ".join(by_slot.get(at, "0D") for at in range(_CATEGORY_SLOTS)), slot))
-    return df.withColumn(name, F.expr(f"1 / (1 + exp(-({' + '.join(log_odds)})))"))
+    weighted = (f"{weight!r}D * {term}" for weight, term in zip(model.coefficients.toArray().tolist(), terms))
+    log_odds = " + ".join([f"{model.intercept!r}D", *weighted])
+    return rows.withColumn(name, F.expr(f"1 / (1 + exp(-({log_odds})))")).drop("_category", "_effect")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.operators.anomalies import AnomalyModel, IsolationForest
 from assaymill.operators.cleaning import zero_fill
-from assaymill.session import spread
 from assaymill.sources.tables import read_archive
 from assaymill.study import IDS, MEASURES
 
@@ -17,7 +16,7 @@ def isolation_forest_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score every sample on all of its numbers, ids included, and flag the most isolated 5%."""
     features = [*IDS, *MEASURES]
     numbers = zero_fill(read_archive(spark, tables).select(features), features)
-    _, flagged = IsolationForest(features, identity=["sample_id"]).fit(spread(numbers))
+    _, flagged = IsolationForest(features, identity=["sample_id"]).fit(numbers)
     return flagged
 
 
@@ -29,5 +28,5 @@ def project_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_measure_model(samples: DataFrame) -> AnomalyModel:
     """A model of the usual measures in ``samples``, for scoring results that arrive later."""
-    model, _ = _ON_MEASURES.fit(spread(samples.select("sample_id", *MEASURES)))
+    model, _ = _ON_MEASURES.fit(samples.select("sample_id", *MEASURES))
     return model

@@ -17,22 +17,18 @@ from assaymill.sources.tables import read_archive
 from assaymill.sources.workspace import checkpoint
 from assaymill.study import HAS_CALL, IS_POSITIVE, READINGS, THRESHOLD
 
-# Keeps the weight of a rare sample type finite even if all of its runs ended alike.
-_TYPE_PENALTY = 1e-4
+# Keeps the weights finite even if the features tell all outcomes apart.
+_PENALTY = 1e-4
+# How far the failure model's ROC area may fall below that of quality alone before quality alone is used.
+_AREA_MARGIN = 0.01
 # Probabilities are kept this far from 0 and 1 when their logarithm is taken.
 _LEAST_PROBABILITY = 1e-15
 
 _CALL_LABEL = f"CASE WHEN {HAS_CALL} THEN {IS_POSITIVE} END"
 _FAILURE_LABEL = "CASE sample_status WHEN 'Failed' THEN true WHEN 'Finished' THEN false END"
 
-# The risk jumps where the quality falls below the threshold and levels off well above it, which a straight
-# line cannot follow. A threshold above 1 was typed as a percentage.
-_ON_SCALE = "greatest(least(sample_quality, 1), 0)"
-_FAILURE_FEATURES = {
-    "_quality": _ON_SCALE,
-    "_quality_squared": f"pow({_ON_SCALE}, 2)",
-    "_is_too_low": f"double(sample_quality < if({THRESHOLD} > 1, {THRESHOLD} / 100, {THRESHOLD}))",
-}
+# The risk jumps where the quality falls below the threshold. Either of them above 1 was typed as a percentage.
+_IS_TOO_LOW = " < ".join(f"if({name} > 1, {name} / 100, {name})" for name in ("sample_quality", THRESHOLD))
 
 
 def with_yes_probability(samples: DataFrame, label: str = _CALL_LABEL) -> DataFrame:
@@ -42,11 +38,23 @@ def with_yes_probability(samples: DataFrame, label: str = _CALL_LABEL) -> DataFr
 
 
 def with_failure_probability(samples: DataFrame, label: str = _FAILURE_LABEL) -> DataFrame:
-    """The samples with quality and threshold, and ``failure_probability`` as learnt from the labelled ones."""
+    """The samples with quality and threshold, and ``failure_probability`` as learnt from the labelled ones.
+
+    Should the model rank those worse than lower quality alone does, a curve that falls with quality replaces it.
+    """
     usable = samples.where(f"{is_finite('sample_quality')} AND {is_finite(THRESHOLD)}")
-    features = with_expressions(usable, _FAILURE_FEATURES)
-    rated = with_probability(features, "failure_probability", label, list(_FAILURE_FEATURES), "type", _TYPE_PENALTY)
-    return rated.fillna({"failure_probability": 0.0}).drop(*_FAILURE_FEATURES)
+    low, middle, high = usable.approxQuantile("sample_quality", [0.05, 0.5, 0.95], 0.001) or (0.0, 0.0, 0.0)
+    # This suits qualities on any scale, tames wild ones, and keeps their order.
+    quality = f"asinh((sample_quality - {middle!r}D) / {high - low or 1.0!r}D)"
+    terms = {"_quality": quality, "_quality_squared": f"pow({quality}, 2)", "_is_too_low": f"double({_IS_TOO_LOW})"}
+    fit = partial(with_probability, with_expressions(usable, terms), "failure_probability", label, penalty=_PENALTY)
+    rated = fit(list(terms), "type")
+    rankings = "stack(2, true, failure_probability, false, -sample_quality) AS (is_model, score)"
+    scores = rated.where(f"({label}) IS NOT NULL").selectExpr(f"{label} AS failed", rankings)
+    lead = area_under_roc(scores, "score", "failed", ["is_model"]).selectExpr("sum(if(is_model, auc, -auc))").first()[0]
+    if (lead or 0) < -_AREA_MARGIN:
+        rated = fit(["_quality"], greatest_weight=-0.001)
+    return rated.fillna({"failure_probability": 0.0}).drop(*terms)
 
 
 def detection_flag_model(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """The models of the lab's call and of run failure."""
 
-import os
-
 import numpy as np
 import pytest
 
@@ -56,8 +54,8 @@ def test_the_failure_model_is_calibrated_and_no_worse_than_quality_alone(spark,
     assert area_under_curve(labels, risks) >= area_under_curve(labels, -labelled.sample_quality.to_numpy()) - 0.02
 
 
-def test_both_models_predict_subjects_they_have_not_seen(spark):
-    report = classifiers.model_holdout_report(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def test_both_models_predict_subjects_they_have_not_seen(spark, scales):
+    report = classifiers.model_holdout_report(spark, f"{scales}/sf0.01")
     by_model = {row.model: row for row in report.collect()}
     assert by_model["detection_flag"].auc > 0.9 and by_model["run_failure"].auc > 0.65
     for row in by_model.values():
@@ -78,3 +76,26 @@ def test_separable_labels_and_unseen_categories_give_probabilities(spark):
     table = spark.createDataFrame(rows, "x double, kind string, label boolean")
     rated = with_probability(table, "p", "label", ["x"], "kind").orderBy("x").collect()
     assert [row.p for row in rated] == pytest.approx([0, 0, 1, 1, 1], abs=0.01)
+
+
+def test_with_many_categories_each_has_its_own_effect_and_an_unseen_one_none(spark):
+    seen = spark.range(12_000).selectExpr("0D AS x", "string(id % 1200) AS kind", "id % 2 = 0 AS label")
+    unseen = spark.range(300).selectExpr("0D", "concat('new', id)", "boolean(NULL)")
+    rated = with_probability(seen.union(unseen), "p", "label", ["x"], "kind").select("label", "p").distinct()
+    by_label = dict(rated.collect())
+    assert rated.count() == 3 and by_label[False] < by_label[None] == pytest.approx(0.5) and by_label[True] > 0.7
+
+
+@pytest.mark.parametrize("quality", ["100 * u", "exp(40 * u)", "if(u < 0.9, u * 1e-6, 1e6 * u)"])
+def test_the_failure_model_keeps_up_with_quality_on_any_scale(spark, quality):
+    draws = spark.range(3000).selectExpr("(id + 0.5D) / 3000 AS u", "pmod(hash(id), 1000) / 1000 AS luck", "id")
+    samples = draws.selectExpr(
+        f"{quality} AS sample_quality",
+        f"0.3D AS {THRESHOLD}",
+        "string(id % 7) AS type",
+        "if(luck > u, 'Failed', 'Finished') AS sample_status",
+    )
+    rated = classifiers.with_failure_probability(samples).toPandas()
+    labels, risks = (rated.sample_status == "Failed").to_numpy(), rated.failure_probability.to_numpy()
+    assert risks.mean() == pytest.approx(labels.mean(), abs=0.002)
+    assert area_under_curve(labels, risks) >= area_under_curve(labels, -rated.sample_quality.to_numpy()) - 0.02
