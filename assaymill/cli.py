@@ -8,21 +8,24 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill import plans, streaming
 from assaymill.plans.analysis import tools
-from assaymill.plans.batch.gates import BatchRefused
-from assaymill.plans.batch.job import InputPaths, run_batch
+from assaymill.plans.batch.job import InputPaths
+from assaymill.plans.batch.queue import EXIT_REFUSED, attempt_batch
 from assaymill.session import build_session
 from assaymill.sources.datasets import dataset_writer
 from assaymill.sources.filesystem import exists
 
 log = logging.getLogger("assaymill")
 
-EXIT_REFUSED, EXIT_BAD_INPUT = 1, 2
+EXIT_BAD_INPUT = 2
+# Where a job keeps its tables unless ``--output`` names a folder. Each such run gets a new folder in here.
+_DEFAULT_OUTPUTS = "assaymill-output"
 
 
 def table_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -51,28 +54,30 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master, dict(arguments.conf))
     try:
-        _run(spark, arguments)
-    except BatchRefused:
-        return EXIT_REFUSED
+        return _run(spark, arguments)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", str(error).strip().partition("\n")[0])
         return EXIT_BAD_INPUT
-    return 0
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.command == "batch":
-        run_batch(spark, InputPaths(arguments.cohorts, arguments.registrations, arguments.results), arguments.output)
-    elif arguments.save:
+        paths = InputPaths(arguments.cohorts, arguments.registrations, arguments.results)
+        return attempt_batch(spark, paths, arguments.output).exit_status
+    refusals: list[str] = []
+    if arguments.save:
         if exists(spark, arguments.save):
             raise ValueError(f"{arguments.save} already exists.")
         write = dataset_writer(arguments.save)
-        write(_answer(spark, arguments), arguments.save)
+        write(_answer(spark, arguments, refusals.append), arguments.save)
     else:
-        _answer(spark, arguments).show(arguments.rows, truncate=60)
+        _answer(spark, arguments, refusals.append).show(arguments.rows, truncate=60)
+    for reason in refusals:
+        log.error("Refused: %s", reason)
+    return EXIT_REFUSED if refusals else 0
 
 
-def _answer(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _answer(spark: SparkSession, arguments: argparse.Namespace, on_refusal: Callable[[str], None]) -> DataFrame:
     match arguments.command:
         case "search":
             return tools.search_dataset(spark, arguments.dataset, {text: text for text in arguments.predicates})
@@ -84,16 +89,21 @@ def _answer(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             return tools.dataset_value_counts(spark, arguments.dataset, arguments.columns or None)
         case "boxplot":
             return tools.dataset_boxplots(spark, arguments.dataset, arguments.columns, arguments.by)
+        case "check":
+            return tools.check_csv_files(spark, arguments.dataset)
         case "monitor":
             return tools.monitor_dataset(spark, arguments.dataset, arguments.marks_are_missing)
     query = table_queries().get(arguments.name)
     if query is None:
         raise ValueError(f"There is no query {arguments.name}. The command 'list' shows all.")
-    if not arguments.output:
-        return query(spark, arguments.tables)
-    if "output" not in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    options = {"on_refusal": on_refusal} if "on_refusal" in parameters else {}
+    if "output" in parameters:
+        options["output"] = arguments.output or f"{_DEFAULT_OUTPUTS}/{arguments.name}-{datetime.now():%Y%m%d-%H%M%S-%f}"
+        log.info("%s keeps its tables in %s", arguments.name, options["output"])
+    elif arguments.output:
         raise ValueError(f"{arguments.name} keeps no tables of its own. Use --save to store its result.")
-    return query(spark, arguments.tables, output=arguments.output)
+    return query(spark, arguments.tables, **options)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -119,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
         batch.add_argument(option, required=True, metavar="PATH")
     answering("search", "find all rows that match SQL predicates").add_argument("predicates", nargs="+")
     answering("sql", "answer a SQL query over the table 'dataset'").add_argument("question")
-    histogram = answering("histogram", "bin numeric columns, by default all")
+    histogram = answering("histogram", "bin numbers and times and count other values, by default of all columns")
     histogram.add_argument("columns", nargs="*")
     histogram.add_argument("--bins", type=int, default=10)
     answering("counts", "count rows per value, by default of all text columns").add_argument("columns", nargs="*")
@@ -128,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     boxplot.add_argument("--by", nargs="+", default=[])
     monitor = answering("monitor", "report missing values, duplicate rows and anomalies")
     monitor.add_argument("--marks-are-missing", action="store_true", help="read text such as NA in Parquet as null")
+    answering("check", "find the malformed files in a folder of CSV files, and measure the others")
     commands.add_parser("list", help="list the queries over the lab's tables")
     query = answering("run", "run a query over the lab's tables", subject="name")
     query.add_argument("--tables", required=True, metavar="FOLDER")

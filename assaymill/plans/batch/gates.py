@@ -6,10 +6,12 @@ A gate that fails raises ``BatchRefused`` with every failure it found, not only
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaymill.functions.text import normalized_name
 from assaymill.operators.cleaning import normalize_columns, with_expressions
@@ -23,6 +25,7 @@ from assaymill.study import (
     COHORTS,
     INTAKE_RULES,
     IS_ORPHAN,
+    MEASURES,
     MERGED,
     REGISTRATIONS,
     RESULTS,
@@ -35,17 +38,28 @@ log = logging.getLogger(__name__)
 
 FAILURES_SCHEMA = f"sample_id bigint, {FAILURE_FIELDS}"
 
+# The verdicts of the gates, in the order in which a batch meets them.
+UNREADABLE, WRONG_COLUMNS, BAD_ID, REPEATED_KEY, BROKEN_RULE = (
+    "unreadable", "wrong_columns", "bad_id", "repeated_key", "broken_rule",
+)
+
 _IS_PAIRED = "subjects_rows > 0 AND results_rows > 0 AND sample_id IS NOT NULL"
 
 
 class BatchRefused(Exception):
     """A batch has failed a gate. ``failures`` has one row of ``FAILURES_SCHEMA`` per finding."""
 
-    def __init__(self, reason: str, failures: DataFrame) -> None:
+    def __init__(self, verdict: str, reason: str, failures: DataFrame) -> None:
         super().__init__(reason)
+        self.verdict = verdict
         self.failures = failures
 
 
+def log_refusal(reason: str) -> None:
+    """What a query does about a failed gate, unless its caller passes an ``on_refusal`` of its own."""
+    log.warning("Refused: %s", reason)
+
+
 def require_columns(inputs: StudyInputs) -> StudyInputs:
     """The inputs under their normalized headers, provided that no column is missing, extra or repeated."""
     problems = [
@@ -55,7 +69,8 @@ def require_columns(inputs: StudyInputs) -> StudyInputs:
     ]
     if problems:
         reason = "; ".join(f"column {name!r} is {problem} in {source}" for _, name, problem, source in problems)
-        raise BatchRefused(reason, inputs.cohorts.sparkSession.createDataFrame(problems, FAILURES_SCHEMA))
+        failures = inputs.cohorts.sparkSession.createDataFrame(problems, FAILURES_SCHEMA)
+        raise BatchRefused(WRONG_COLUMNS, reason, failures)
     return StudyInputs(*map(normalize_columns, inputs))
 
 
@@ -68,8 +83,22 @@ class UniqueInputs(NamedTuple):
 
     def joined(self) -> DataFrame:
         """Each sample that has both a registration and a result, with its cohort's names if one matches."""
-        paired = self.samples.where(_IS_PAIRED).select("sample_id", "subjects.*", "results.*")
-        return self.cohorts.join(paired, "left").select("*", "cohorts.*").select(*MERGED.columns)
+        return self._joined().select(*MERGED.columns)
+
+    def merged(self) -> DataFrame:
+        """The ``joined`` samples that have a project, as rows of the merged table."""
+        return as_merged(self._joined().where(f"NOT {IS_ORPHAN}").drop(*MEASURES).select("*", "parsed.*"))
+
+    def rule_failures(self) -> DataFrame:
+        """Every rule that a ``merged`` row breaks, with the cell as it was delivered."""
+        cleaned = self._joined().where(f"NOT {IS_ORPHAN}").withColumn("delivered", F.struct(*MEASURES))
+        parsed = cleaned.drop(*MEASURES).select("*", "parsed.*")
+        broken = parsed.where(INTAKE_RULES.is_broken(parsed)).drop(*MEASURES).select("*", "delivered.*")
+        return INTAKE_RULES.failure_cases(broken, "sample_id")
+
+    def _joined(self) -> DataFrame:
+        paired = self.samples.select("sample_id", "subjects.*", "results.*", "parsed")
+        return self.cohorts.join(paired, "left").select("*", "cohorts.*")
 
 
 def require_unique_keys(inputs: StudyInputs, folder: str) -> UniqueInputs:
@@ -77,22 +106,28 @@ def require_unique_keys(inputs: StudyInputs, folder: str) -> UniqueInputs:
 
     Each input is read and shuffled once. That shuffle drops repeated rows, checks every key whether or not it
     has a partner, and leaves a sample's registration beside its result, so that the join moves no further row.
+    Measures are parsed here, once, and kept beside their texts.
     """
     cohorts, registrations, results = map(_keyed, INPUT_LAYOUTS, inputs)
     by_cohort = line_up({COHORTS.name: cohorts}, COHORTS.key, ["bad_id"])
     by_sample = line_up({REGISTRATIONS.name: registrations, RESULTS.name: results}, RESULTS.key, ["bad_id"])
     metrics = {"joined": f"count_if({_IS_PAIRED})", "bad_ids": "count_if(bad_id)"}
     by_sample, observation = observed(by_sample, **metrics, **_key_metrics(REGISTRATIONS), **_key_metrics(RESULTS))
+    measures = (f"{field.typed('string')} AS {field.name}" for field in MERGED.only(MEASURES).fields)
+    paired = by_sample.where(_IS_PAIRED).select("*", "results.*")
+    paired = paired.selectExpr("sample_id", "subjects", "results", f"struct({', '.join(measures)}) AS parsed")
     catalog, samples = run_together(
         cohorts.sparkSession,
         partial(Lookup, by_cohort, COHORTS.key, **_key_metrics(COHORTS)),
-        partial(stage, by_sample.select("sample_id", "subjects", "subjects_rows", "results", "results_rows"), folder),
+        partial(stage, paired, folder),
     )
     seen = catalog.metrics | observation.get
     at_fault = ", ".join(layout.name for layout in INPUT_LAYOUTS if seen[f"{layout.name}_faults"])
     if at_fault or seen["bad_ids"]:
         failures = union_all(map(_key_failures, INPUT_LAYOUTS, inputs))
-        raise BatchRefused(f"keys repeat in {at_fault}" if at_fault else "some ids are not whole numbers", failures)
+        if at_fault:
+            raise BatchRefused(REPEATED_KEY, f"keys repeat in {at_fault}", failures)
+        raise BatchRefused(BAD_ID, "some ids are not whole numbers", failures)
     return UniqueInputs(catalog, samples, {name: seen[name] for name in (*INPUT_STAGES, "joined")})
 
 
@@ -124,24 +159,23 @@ def _key_failures(layout: Layout, rows: DataFrame) -> DataFrame:
     return union_all([conflicts, WHOLE_IDS.failure_cases(identified)]) if is_by_sample else conflicts
 
 
-def rule_failures(joined: DataFrame) -> DataFrame:
-    """Every rule of the merged table that is broken by a joined row with a project."""
-    return INTAKE_RULES.failure_cases(joined.where(f"NOT {IS_ORPHAN}"), "sample_id")
+def validated_samples(inputs: StudyInputs, folder: str) -> DataFrame:
+    """The rows that the batch job would publish, staged in ``folder``. Raises ``BatchRefused`` where it would."""
+    unique = require_unique_keys(inputs, folder)
+    if unique.rule_failures().count():
+        raise BatchRefused(BROKEN_RULE, "rows break the rules of the merged table", unique.rule_failures())
+    return unique.merged()
 
 
-def validated_samples(inputs: StudyInputs) -> DataFrame:
-    """The rows that the batch job would publish. Raises ``BatchRefused`` where the job would."""
-    joined = require_unique_keys(inputs, new_folder(inputs.cohorts.sparkSession, "batch")).joined()
-    cleaned = joined.where(f"NOT {IS_ORPHAN}")
-    if cleaned.where(INTAKE_RULES.is_broken(cleaned)).count():
-        raise BatchRefused("rows break the rules of the merged table", rule_failures(joined))
-    return as_merged(cleaned)
+def merged_samples(
+    spark: SparkSession, tables: str, scratch: str | None = None, on_refusal: Callable[[str], None] = log_refusal
+) -> DataFrame:
+    """The current batch, joined, cleaned and validated but not published. A refused batch has no rows.
 
-
-def merged_samples(spark: SparkSession, tables: str) -> DataFrame:
-    """The current batch, joined, cleaned and validated but not published. A refused batch has no rows."""
+    The rows are read from a new folder. A caller that uses them up passes a ``scratch`` folder of its own.
+    """
     try:
-        return validated_samples(StudyInputs.from_tables(spark, tables))
+        return validated_samples(StudyInputs.from_tables(spark, tables), scratch or new_folder(spark, "batch"))
     except BatchRefused as refusal:
-        log.warning("The current batch is refused: %s", refusal)
+        on_refusal(str(refusal))
         return no_rows(spark, MERGED.schema)

@@ -13,16 +13,32 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.plans.batch.gates import BatchRefused, UniqueInputs, require_columns, require_unique_keys, rule_failures
+from assaymill.plans.batch.gates import (
+    BROKEN_RULE,
+    FAILURES_SCHEMA,
+    UNREADABLE,
+    BatchRefused,
+    log_refusal,
+    require_columns,
+    require_unique_keys,
+)
 from assaymill.plans.batch.inputs import INPUT_TABLES, StudyInputs
-from assaymill.plans.batch.outputs import FAILURES, INVALID_STATUS, MERGED_DATA, ORPHANS, SUMMARY, OutputFolder
+from assaymill.plans.batch.outputs import (
+    FAILURES,
+    INVALID_STATUS,
+    MERGED_DATA,
+    ORPHANS,
+    REFUSED_INPUTS,
+    SUMMARY,
+    OutputFolder,
+)
 from assaymill.plans.batch.summary import in_summary_order, summarize
 from assaymill.session import no_rows, run_together, spread
-from assaymill.sources.datasets import read_csv_text, write_csv
+from assaymill.sources.datasets import MalformedCsv, read_csv_text, write_csv
 from assaymill.sources.filesystem import exists
 from assaymill.sources.tables import read_stored
 from assaymill.sources.workspace import scratch_folder
-from assaymill.study import HAS_INVALID_STATUS, IS_ORPHAN, MERGED, as_merged
+from assaymill.study import HAS_INVALID_STATUS, IS_ORPHAN, MERGED
 
 log = logging.getLogger(__name__)
 
@@ -40,29 +56,33 @@ def run_batch(
 ) -> dict[str, int]:
     """Run the job and return the number of rows after each stage.
 
-    A missing input raises ``FileNotFoundError``. A batch that fails a gate has its failures written to
-    ``schema_anomalies`` and raises ``BatchRefused``; the earlier merged table and summary stay as they are.
+    A missing input raises ``FileNotFoundError``. A batch that fails a gate raises ``BatchRefused``, and the earlier
+    merged table and summary stay as they are. Broken rules are written to ``schema_anomalies``. What stops a batch
+    before the join is written to ``refused_inputs``, and leaves the earlier anomaly tables alone as well.
     ``on_written`` is told the name of each main output as soon as it is in place.
     """
-    inputs = read_inputs(spark, paths)
     outputs = OutputFolder(spark, output)
     with scratch_folder(spark, "extracted") as scratch:
-        unique = _extract(inputs, outputs, scratch)
+        try:
+            unique = require_unique_keys(require_columns(read_inputs(spark, paths)), scratch)
+        except BatchRefused as refusal:
+            outputs.write(REFUSED_INPUTS, refusal.failures)
+            raise _refusal(refusal.verdict, str(refusal), outputs, REFUSED_INPUTS) from None
         joined = unique.joined()
         cleaned = joined.where(f"NOT {IS_ORPHAN}")
         orphans, invalid_status, failures = run_together(
             spark,
             partial(outputs.write, ORPHANS, joined.where(IS_ORPHAN)),
             partial(outputs.write, INVALID_STATUS, cleaned.where(HAS_INVALID_STATUS)),
-            partial(outputs.write, FAILURES, rule_failures(joined)),
+            partial(outputs.write, FAILURES, unique.rule_failures()),
         )
         counts = unique.counts | {"orphans": orphans, "cleaned": unique.counts["joined"] - orphans}
         counts["invalid_status"] = invalid_status
         for step, rows in counts.items():
             log.info("%s: %d rows", step, rows)
         if failures:
-            raise _refusal(f"the merged table would have {failures} failed checks", outputs)
-        merged = as_merged(cleaned)
+            raise _refusal(BROKEN_RULE, f"the merged table would have {failures} failed checks", outputs, FAILURES)
+        merged = unique.merged()
         with outputs.publishing():
             _, summary = run_together(
                 spark, partial(outputs.write, MERGED_DATA, merged), partial(in_summary_order, summarize(merged))
@@ -77,42 +97,46 @@ def read_inputs(spark: SparkSession, paths: InputPaths) -> StudyInputs:
     absent = [path for path in paths if not exists(spark, path)]
     if absent:
         raise FileNotFoundError(f"The batch lacks its input {' and '.join(absent)}")
-    return StudyInputs(*run_together(spark, *(partial(read_csv_text, spark, path) for path in paths)))
-
-
-def _extract(inputs: StudyInputs, outputs: OutputFolder, scratch: str) -> UniqueInputs:
-    """Pass the gates that come before the join. If one fails, the anomaly tables say only that."""
-    try:
-        return require_unique_keys(require_columns(inputs), scratch)
-    except BatchRefused as refusal:
-        run_together(
-            outputs.spark,
-            partial(outputs.write, FAILURES, refusal.failures),
-            partial(outputs.clear, ORPHANS),
-            partial(outputs.clear, INVALID_STATUS),
-        )
-        raise _refusal(str(refusal), outputs) from None
 
+    def read(path: str) -> DataFrame | MalformedCsv:
+        try:
+            return read_csv_text(spark, path)
+        except MalformedCsv as error:
+            return error
 
-def _refusal(reason: str, outputs: OutputFolder) -> BatchRefused:
-    log.error("The batch is refused: %s. See %s", reason, outputs.path(FAILURES))
-    return BatchRefused(reason, outputs.read(FAILURES))
+    inputs = run_together(spark, *(partial(read, path) for path in paths))
+    if errors := [str(error) for error in inputs if isinstance(error, MalformedCsv)]:
+        failures = spark.createDataFrame([(None, None, UNREADABLE, error) for error in errors], FAILURES_SCHEMA)
+        raise BatchRefused(UNREADABLE, "; ".join(errors), failures)
+    return StudyInputs(*inputs)
 
 
-def export_inputs(spark: SparkSession, tables: str, folder: str) -> InputPaths:
-    """Hand the three input tables over as headered CSV, cell for cell."""
+def _refusal(verdict: str, reason: str, outputs: OutputFolder, report: str) -> BatchRefused:
+    log.error("The batch is refused: %s. See %s", reason, outputs.path(report))
+    return BatchRefused(verdict, reason, outputs.read(report))
+
+
+def write_inputs(inputs: StudyInputs, folder: str) -> InputPaths:
+    """Hand three tables over as headered CSV, cell for cell."""
     paths = InputPaths(*(f"{folder}/{name}.csv" for name in INPUT_TABLES))
-    stored = [spread(read_stored(spark, tables, name)) for name in INPUT_TABLES]
-    run_together(spark, *(partial(write_csv, rows, path) for rows, path in zip(stored, paths)))
+    run_together(inputs.cohorts.sparkSession, *(partial(write_csv, rows, path) for rows, path in zip(inputs, paths)))
     return paths
 
 
-def study_batch_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def export_inputs(spark: SparkSession, tables: str, folder: str) -> InputPaths:
+    """``write_inputs`` for the three current tables as they are stored."""
+    return write_inputs(StudyInputs(*(read_stored(spark, tables, name) for name in INPUT_TABLES)), folder)
+
+
+def study_batch_run(
+    spark: SparkSession, tables: str, output: str | None = None, on_refusal: Callable[[str], None] = log_refusal
+) -> DataFrame:
     """Run the whole batch job on the current tables and read the merged table back; no rows if refused."""
     outputs = OutputFolder(spark, output)
     with scratch_folder(spark, "inputs") as handover:
         try:
             run_batch(spark, export_inputs(spark, tables, handover), outputs.folder)
-        except BatchRefused:
+        except BatchRefused as refusal:
+            on_refusal(str(refusal))
             return no_rows(spark, MERGED.schema)
     return outputs.read(MERGED_DATA)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.plans.batch.gates import FAILURES_SCHEMA
 from assaymill.plans.batch.summary import SUMMARY_SCHEMA
-from assaymill.session import no_rows
 from assaymill.sources.datasets import read_csv, write_csv, write_parquet
 from assaymill.sources.filesystem import is_complete, read_head, write_note
 from assaymill.sources.workspace import new_folder
@@ -20,6 +19,7 @@ SUMMARY = "summary_statistics"
 ORPHANS = "samples_with_empty_project"
 INVALID_STATUS = "samples_with_invalid_status"
 FAILURES = "schema_anomalies"
+REFUSED_INPUTS = "refused_inputs"
 
 _PLACE_AND_SCHEMA = {
     MERGED_DATA: (f"{MERGED_DATA}.parquet", MERGED.schema),
@@ -27,6 +27,7 @@ _PLACE_AND_SCHEMA = {
     ORPHANS: (f"anomaly/{ORPHANS}.csv", JOINED.schema),
     INVALID_STATUS: (f"anomaly/{INVALID_STATUS}.csv", JOINED.schema),
     FAILURES: (f"anomaly/{FAILURES}.csv", FAILURES_SCHEMA),
+    REFUSED_INPUTS: (f"{REFUSED_INPUTS}.csv", FAILURES_SCHEMA),
 }
 _STATE_FILE, _PUBLISHING, _PUBLISHED = "_STATE", "publishing\n", "published\n"
 
@@ -36,7 +37,7 @@ class IncompleteOutput(Exception):
 
 
 class OutputFolder:
-    """The main outputs of the last accepted batch, and the anomaly tables of the last attempt.
+    """The main outputs of the last accepted batch, and the anomaly tables of the last one that reached the join.
 
     Two marks keep unfinished work from passing for finished. Each output has Spark's success marker, and the
     file ``_STATE`` reads "published" only while the merged table and its summary come from the same run.
@@ -53,9 +54,6 @@ class OutputFolder:
         """Replace an output, even with no rows, and return its row count."""
         return (write_parquet if name == MERGED_DATA else write_csv)(rows, self.path(name))
 
-    def clear(self, name: str) -> None:
-        self.write(name, no_rows(self.spark, _PLACE_AND_SCHEMA[name][1]))
-
     @contextmanager
     def publishing(self) -> Iterator[None]:
         """Mark the main outputs as unusable until the block has run to its end."""

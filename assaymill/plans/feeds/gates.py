@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from assaymill.operators.joins import Lookup, shuffle_join, union_all
 from assaymill.operators.keys import repeated_keys
+from assaymill.plans.batch.gates import log_refusal
 from assaymill.plans.batch.inputs import INPUT_LAYOUTS, StudyInputs, attach_cohorts
 from assaymill.plans.batch.outputs import FAILURES, OutputFolder
 from assaymill.plans.feeds.merge import feed_inputs, publish_feeds
@@ -18,8 +19,6 @@ from assaymill.sources.tables import read_table
 from assaymill.sources.workspace import checkpoint, measured_checkpoint
 from assaymill.study import COHORTS, COHORT_KEY, INTAKE_RULES, IS_ORPHAN, REGISTRATIONS, RESULTS
 
-log = logging.getLogger(__name__)
-
 _LATER_ARRIVALS = ("cohort_amendments", "registration_feed", "result_feed")
 
 
@@ -34,15 +33,20 @@ def key_violations(inputs: StudyInputs) -> tuple[DataFrame, list[str]]:
     return violations, sorted(metrics["at_fault"])
 
 
-def join_key_violations(spark: SparkSession, tables: str) -> DataFrame:
-    """The cardinality gate: every key that would break a join once later arrivals are appended to the inputs."""
+def with_later_arrivals(spark: SparkSession, tables: str) -> StudyInputs:
+    """The current inputs, with the amendments and both feeds appended."""
     appended = (
         rows.unionByName(read_table(spark, tables, later).select(*rows.columns))
         for rows, later in zip(StudyInputs.from_tables(spark, tables), _LATER_ARRIVALS)
     )
-    violations, at_fault = key_violations(StudyInputs(*appended))
+    return StudyInputs(*appended)
+
+
+def join_key_violations(spark: SparkSession, tables: str, on_refusal: Callable[[str], None] = log_refusal) -> DataFrame:
+    """The cardinality gate: every key that would break a join once later arrivals are appended to the inputs."""
+    violations, at_fault = key_violations(with_later_arrivals(spark, tables))
     if at_fault:
-        log.warning("The cardinality gate failed: keys repeat in %s", ", ".join(at_fault))
+        on_refusal(f"the cardinality gate failed, as keys repeat in {', '.join(at_fault)}")
     return violations
 
 
@@ -63,12 +67,14 @@ def pairing_failures(inputs: StudyInputs) -> DataFrame:
     return on_both_sides.join(failures, "left_semi")
 
 
-def contract_failure_cases(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def contract_failure_cases(
+    spark: SparkSession, tables: str, output: str | None = None, on_refusal: Callable[[str], None] = log_refusal
+) -> DataFrame:
     """The validation gate for the feeds as one batch: every broken rule. Publishes only if there is none."""
     inputs, outputs = feed_inputs(spark, tables), OutputFolder(spark, output)
     failures = outputs.write(FAILURES, pairing_failures(inputs))
     if failures:
-        log.warning("The validation gate failed with %d failures, so nothing is published", failures)
+        on_refusal(f"the validation gate failed with {failures} failures, so nothing is published")
     else:
         publish_feeds(inputs, outputs.folder)
     return outputs.read(FAILURES)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from assaymill.plans.archive.catalog import orphan_recovery
 from assaymill.plans.batch.gates import BatchRefused
 from assaymill.plans.batch.job import InputPaths, run_batch
 from assaymill.plans.batch.outputs import (
@@ -9,10 +10,12 @@ from assaymill.plans.batch.outputs import (
     INVALID_STATUS,
     MERGED_DATA,
     ORPHANS,
+    REFUSED_INPUTS,
     SUMMARY,
     IncompleteOutput,
     OutputFolder,
 )
+from assaymill.plans.batch.queue import run_queue
 from assaymill.study import THRESHOLD
 from tests.comparing import assert_rows
 
@@ -139,7 +142,7 @@ def test_a_refusal_reports_every_failure_and_keeps_the_main_outputs(spark, tmp_p
     with pytest.raises(BatchRefused) as refusal:
         run_batch(spark, write_inputs(tmp_path, **changes), str(published))
     outputs = OutputFolder(spark, str(published))
-    assert_rows(outputs.read(FAILURES), failures)
+    assert_rows(outputs.read(FAILURES if refusal.value.verdict == "broken_rule" else REFUSED_INPUTS), failures)
     assert_rows(refusal.value.failures, failures)
     assert outputs.is_published() and summary_text(published) == SUMMARY_CSV
     assert set(published.glob("merged_data.parquet/*")) == merged_files
@@ -167,3 +170,20 @@ def test_a_stopped_run_is_detected_and_a_restart_leaves_nothing_stale(spark, tmp
             outputs.read(name)
     run_batch(spark, first_result_only, str(tmp_path))
     assert [outputs.read(name).count() for name in (MERGED_DATA, SUMMARY, ORPHANS, INVALID_STATUS)] == [1, 1, 0, 0]
+
+
+def test_refused_batches_in_a_queue_leave_the_published_rows_and_their_orphans(spark, tmp_path_factory, empty, caplog):
+    changes = {
+        "unreadable": {"cohorts": "", "results": RESULTS.replace(",quality,", ',"cracked tube,')},
+        "good": {"registrations": REGISTRATIONS.replace("blood\n", "blood\r\n")},
+        "repeated": {"results": RESULTS + "99,No\n99,Yes\n"},
+    }
+    batches = {name: write_inputs(tmp_path_factory.mktemp(name), **files) for name, files in changes.items()}
+    outputs = OutputFolder(spark)
+    report = [("unreadable", 2, 1, 0, 0), ("accepted", 0, 0, 5, 2), ("repeated_key", 1, 1, 5, 2)]
+    assert_rows(run_queue(spark, batches, outputs.folder), [(name, *row) for name, row in zip(batches, report)])
+    assert "results.csv is malformed: open_quote in record 3" in caplog.text
+    assert {row.type for row in outputs.read(MERGED_DATA).collect()} == {"blood", "tissue"}
+    assert [outputs.read(name).count() for name in (ORPHANS, INVALID_STATUS, FAILURES)] == [2, 2, 0]
+    replayed = orphan_recovery(spark, empty, outputs.folder).select("sample_id", "outcome")
+    assert_rows(replayed, [(6, "still_orphan"), (7, "still_orphan")])

@@ -1,13 +1,14 @@
 """The analyst's tools and the command line."""
 
 import logging
+from collections import Counter
 
 import pytest
 from pyspark.errors import ParseException
 
 from assaymill.cli import EXIT_BAD_INPUT, EXIT_REFUSED, main
 from assaymill.operators.search import run_sql, search
-from assaymill.plans.analysis.searches import latest_samples, positive_range_search
+from assaymill.plans.analysis.searches import dataset_search, latest_samples, positive_range_search
 from assaymill.sources.datasets import load_dataset
 from tests.comparing import assert_rows, plan_of
 
@@ -58,7 +59,8 @@ def test_the_latest_samples_need_no_shuffle(spark, lab):
     [
         (["search", "id = 1"], [("id = 1", "match", None, 1, "north", 1)]),
         (["sql", "SELECT sum(value) AS total FROM dataset"], [(9,)]),
-        (["histogram", "value", "--bins", "2"], [("value", 0, 1.0, 3.0, 1), ("value", 1, 3.0, 5.0, 2)]),
+        (["histogram", "value", "--bins", "2"], [("value", 0, None, 1.0, 3.0, 1), ("value", 1, None, 3.0, 5.0, 2)]),
+        (["histogram", "Site Name"], [("Site Name", None, "north", None, None, 2)]),
         (["counts"], [("Site Name", "north", 2)]),
         (
             ["boxplot", "value", "--by", "Site Name"],
@@ -87,3 +89,27 @@ def test_exit_codes(spark, dataset, tmp_path):
     assert main(["monitor", "runs.json"]) == EXIT_BAD_INPUT
     assert main(["counts", dataset, "--save", dataset]) == EXIT_BAD_INPUT
     assert main(["run", "no_such_query", "--tables", str(tmp_path)]) == EXIT_BAD_INPUT
+
+
+@pytest.mark.parametrize("gate", ["study_batch_run", "join_key_violations", "contract_failure_cases"])
+def test_a_failed_gate_fails_its_command_and_leaves_its_report(spark, conflicting, tmp_path, monkeypatch, caplog, gate):
+    monkeypatch.setattr("assaymill.cli._DEFAULT_OUTPUTS", str(tmp_path))
+    assert main(["run", gate, "--tables", conflicting]) == EXIT_REFUSED
+    if gate == "join_key_violations":
+        assert "keys repeat in cohorts, results, subjects" in caplog.text
+    else:
+        assert list(tmp_path.glob(f"{gate}-*/**/*.csv/part-*"))
+
+
+def test_searches_on_doubles_reach_the_scan(spark, lab):
+    assert "GreaterThan(detection_value,0.5)" in plan_of(dataset_search(spark, lab))
+
+
+def test_nan_is_null_in_any_predicate(spark):
+    values = "explode(array(double('nan'), NULL, 0D, 2D))"
+    stored = spark.sql(f"SELECT {values} AS x").selectExpr("x", f"{values} AS y")
+    predicates = ["x > 1", "NOT X < 1", "x IS NULL", "x <=> y", "x > 1 OR y IS NULL", "NOT (x > 1 AND y > 1)"]
+    found = search(stored, {text: text for text in predicates}).select("search_name", "x", "y")
+    nulled = stored.selectExpr("nanvl(x, NULL) AS x", "nanvl(y, NULL) AS y")
+    expected = [(text, *row) for text in predicates for row in nulled.where(text).collect()]
+    assert Counter(found.collect()) == Counter(expected)
