@@ -14,13 +14,14 @@ from assaymill.plans.batch.inputs import attach_cohorts, attach_one_cohort
 from assaymill.plans.batch.outputs import ORPHANS, IncompleteOutput, OutputFolder
 from assaymill.session import run_together
 from assaymill.sources.datasets import write_parquet
-from assaymill.sources.filesystem import is_complete
+from assaymill.sources.filesystem import exists, is_complete
 from assaymill.sources.tables import read_table
 from assaymill.sources.versioned import VersionedTable
 from assaymill.sources.workspace import checkpoint, new_folder
 from assaymill.study import COHORTS, COHORT_KEY, COHORT_NAMES, INTAKE_RULES, IS_ORPHAN, JOINED, MERGED, as_merged
 
 _IS_RECOVERED = "outcome = 'recovered'"
+_REPLAY_COPY = "replayed_orphans.parquet"
 
 
 def merge_amendments(catalog: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def restate_names(table: VersionedTable, catalog: DataFrame) -> DataFrame:
     entries, names = undisputed_rows(catalog.select(*COHORTS.columns), COHORT_KEY), f"struct({', '.join(COHORT_NAMES)})"
     trusted = entries.where(f"NOT {MERGED.is_broken(entries)}").selectExpr(*COHORT_KEY, f"{names} AS new_names")
     outdated = attach_cohorts(table.read(), trusted, "inner").where(f"NOT {names} <=> new_names")
-    return table.written_in(table.upsert(outdated.drop(*COHORT_NAMES).select("*", "new_names.*")))
+    return table.written_in(table.merge(outdated.drop(*COHORT_NAMES).select("*", "new_names.*")))
 
 
 def archive_name_restatement(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -86,7 +87,7 @@ def recover_orphans(outputs: OutputFolder, catalog: DataFrame, table: VersionedT
 
 def _replay_copy(outputs: OutputFolder) -> DataFrame:
     """A copy of the quarantine. If a replay stopped while it rewrote the quarantine, that replay's copy."""
-    path = f"{outputs.folder}/replayed_orphans.parquet"
+    path = f"{outputs.folder}/{_REPLAY_COPY}"
     try:
         write_parquet(outputs.read(ORPHANS), path)
     except IncompleteOutput:
@@ -96,10 +97,14 @@ def _replay_copy(outputs: OutputFolder) -> DataFrame:
 
 
 def orphan_recovery(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Quarantine the current orphans, replay them against the amended catalog, and report each one's outcome."""
+    """Replay the stored quarantine against the amended catalog, and report each orphan's outcome.
+
+    A folder in which no quarantine was ever stored starts with the orphans of the current tables.
+    """
     outputs = OutputFolder(spark, output)
-    quarantine = partial(orphan_samples, spark, tables, outputs.folder)
-    _, catalog = run_together(spark, quarantine, partial(checkpoint, _amended_catalog(spark, tables)))
+    was_stored = exists(spark, outputs.path(ORPHANS)) or exists(spark, f"{outputs.folder}/{_REPLAY_COPY}")
+    seeding = [] if was_stored else [partial(orphan_samples, spark, tables, outputs.folder)]
+    catalog, *_ = run_together(spark, partial(checkpoint, _amended_catalog(spark, tables)), *seeding)
     replayed = recover_orphans(outputs, catalog, merged_table(spark, outputs.folder, "completed_samples"))
     details = ("project_name", "study_cohort_name", "sample_status", "detection_value")
     if_recovered = [f"CASE WHEN {_IS_RECOVERED} THEN {name} END AS {name}" for name in details]

@@ -16,7 +16,7 @@ from assaymill.plans.batch.gates import merged_samples
 from assaymill.session import run_together
 from assaymill.sources.tables import read_archive
 from assaymill.sources.versioned import VersionedTable
-from assaymill.sources.workspace import new_folder
+from assaymill.sources.workspace import new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def upsert_samples(table: VersionedTable, batch: DataFrame) -> UpsertCounts:
 
     The change takes effect at once or not at all, and applying it twice gives the same table.
     """
-    version = table.upsert(batch)
+    version = table.merge(batch)
     earlier = table.read(version - 1).select("sample_id", F.lit(True).alias("known"))
     matched = shuffle_join(table.written_in(version), earlier, ["sample_id"], "left")
     counts = UpsertCounts(*matched.agg(F.count_if(F.col("known").isNull()), F.count("known")).first())
@@ -61,10 +61,11 @@ def release_changes(spark: SparkSession, tables: str) -> DataFrame:
 def archive_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Upsert the current batch into the stored archive, and read the whole table back."""
     store = output or new_folder(spark, "archive")
-    table, batch = run_together(
-        spark, partial(stored_archive, spark, tables, store), partial(merged_samples, spark, tables)
-    )
-    upsert_samples(table, batch)
+    with scratch_folder(spark, "batch") as scratch:
+        table, batch = run_together(
+            spark, partial(stored_archive, spark, tables, store), partial(merged_samples, spark, tables, scratch)
+        )
+        upsert_samples(table, batch)
     return table.read()
 
 
@@ -78,7 +79,8 @@ def summary_incremental_refresh(spark: SparkSession, tables: str, output: str |
         refresh_summary(archive, summary)
         return archive
 
-    table, batch = run_together(spark, summarized_archive, partial(merged_samples, spark, tables))
-    table.upsert(batch)
+    with scratch_folder(spark, "batch") as scratch:
+        table, batch = run_together(spark, summarized_archive, partial(merged_samples, spark, tables, scratch))
+        table.merge(batch)
     refresh_summary(table, summary)
     return summary.read()

@@ -18,7 +18,7 @@ from assaymill.plans.batch.summary import (
     summarize,
 )
 from assaymill.sources.tables import read_archive
-from assaymill.sources.versioned import VersionedTable
+from assaymill.sources.versioned import Changes, VersionedTable
 from assaymill.sources.workspace import measured_checkpoint
 from assaymill.study import MERGED
 
@@ -39,17 +39,20 @@ def stored_archive(spark: SparkSession, tables: str, store: str) -> VersionedTab
     return table
 
 
-def refresh_summary(samples: VersionedTable, summary: VersionedTable) -> None:
+def refresh_summary(samples: VersionedTable, summary: VersionedTable, last_changes: Changes | None = None) -> None:
     """Bring ``summary``, whose keys are the groups, up to the newest version of ``samples``.
 
     Version n of the summary always describes version n of the samples, so a refresh can be repeated, and
     one that was missed is made up for. The old forms of changed samples are subtracted and their new forms
     added. A minimum cannot be subtracted, so a group is recounted if it may have lost its lowest value.
+    A caller that knows the ``last_changes``, those of the newest version, spares the search for the old forms.
     """
     known, newest = summary.version(), samples.version()
     if known == newest:
         return
-    changes = samples.changes(known, newest) if known >= 0 else None
+    changes = None
+    if known >= 0:
+        changes = last_changes if last_changes and known == newest - 1 else samples.changes(known, newest)
     if changes is None:
         summary.replace(summarize(samples.read(newest), summary.keys), newest)
         return

@@ -19,7 +19,7 @@ from assaymill.session import run_together, spread
 from assaymill.sources.tables import read_table
 from assaymill.sources.uploads import bind_records, parse_files
 from assaymill.sources.versioned import VersionedTable
-from assaymill.sources.workspace import checkpoint, new_folder
+from assaymill.sources.workspace import new_folder, scratch_folder, stage
 from assaymill.study import COHORTS, INTAKE_RULES, IS_ORPHAN, MERGED, WHOLE_IDS, Layout, as_merged
 
 _IS_ACCEPTED = "(verdict = 'accepted')"
@@ -40,20 +40,21 @@ def run_deliveries(files: DataFrame, catalog: DataFrame, store: str) -> DataFram
     """
     spark = files.sparkSession
     entries = line_up({COHORTS.name: catalog.where(COHORTS.is_identified)}, COHORTS.key)
-    extracted, cohorts = run_together(
-        spark,
-        partial(checkpoint, _extract(files)),
-        partial(Lookup, entries, COHORTS.key, disputed="count_if(cohorts_disputed)"),
-    )
-    samples = checkpoint(_join_samples(extracted, cohorts))
-    verdicts = Lookup(_judge(extracted, samples, cohorts.metrics["disputed"] > 0), ["delivery_id"])
-    published = as_merged(verdicts.join(samples.where("is_final")).where(_IS_ACCEPTED), "delivery_id")
-    refused = verdicts.table.where(f"NOT {_IS_ACCEPTED}")
-    run_together(
-        spark,
-        partial(accepted_table(spark, store).upsert, published, drop=verdicts.table),
-        partial(refused_table(spark, store).upsert, refused, drop=verdicts.table),
-    )
+    with scratch_folder(spark, "deliveries") as scratch:
+        extracted, cohorts = run_together(
+            spark,
+            partial(stage, _extract(files), f"{scratch}/files"),
+            partial(Lookup, entries, COHORTS.key, disputed="count_if(cohorts_disputed)"),
+        )
+        samples = stage(_join_samples(extracted, cohorts), f"{scratch}/samples")
+        verdicts = Lookup(_judge(extracted, samples, cohorts.metrics["disputed"] > 0), ["delivery_id"])
+        published = as_merged(verdicts.join(samples.where("is_final")).where(_IS_ACCEPTED), "delivery_id")
+        refused = verdicts.table.where(f"NOT {_IS_ACCEPTED}")
+        run_together(
+            spark,
+            partial(accepted_table(spark, store).upsert, published, drop=verdicts.table),
+            partial(refused_table(spark, store).upsert, refused, drop=verdicts.table),
+        )
     return verdicts.table
 
 

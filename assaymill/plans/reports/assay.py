@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from assaymill.operators.distributions import compare_distributions, cutoff_curve
 from assaymill.plans.batch.gates import merged_samples
 from assaymill.sources.tables import read_archive
+from assaymill.sources.workspace import scratch_folder
 from assaymill.study import HAS_CALL, IS_POSITIVE
 
 
 def detection_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Per project: how far the detection values of the current batch are distributed from the archived ones."""
-    current = merged_samples(spark, tables)
-    drift = compare_distributions(read_archive(spark, tables), current, "detection_value", by=["project_code"])
+    with scratch_folder(spark, "batch") as scratch:
+        archive, current = read_archive(spark, tables), merged_samples(spark, tables, scratch)
+        # The comparison checkpoints its tallies, so the staged batch is not needed any longer.
+        drift = compare_distributions(archive, current, "detection_value", by=["project_code"])
     return drift.toDF("project_code", "archive_count", "current_count", "archive_mean", "current_mean", "max_gap")
 
 

@@ -112,6 +112,17 @@ class VersionedTable:
             changes = union_all([changes, drop.selectExpr(*self.keys, "true AS _dropped")])
         return self._write(changes.selectExpr("*", f"{version}L AS _version"), _UPSERT, version)
 
+    def merge(self, rows: DataFrame) -> int:
+        """``upsert`` for batch jobs, whose tables are read more often than they are changed.
+
+        Once the changed keys are too many to broadcast, each read would shuffle the table. It is compacted then.
+        """
+        version = self.upsert(rows)
+        commits = self._live_commits(version)
+        if len(commits) > 1 and self._join_strategy([c for c in commits if c.kind == _UPSERT]) != "broadcast":
+            self.compact()
+        return version
+
     def compact(self) -> str | None:
         """Store the newest version as one plain Parquet folder, which reads faster, and return that folder."""
         commits = self._live_commits(None)

@@ -87,6 +87,7 @@ def test_a_saved_model_scores_as_before(spark, tmp_path, rows):
 @on_tables("lab", "awkward", "empty")
 def test_quality_monitor(spark, tables):
     report, expected = quality_monitor(spark, tables).collect(), []
+    most_tied = {}
     for name in MONITORED_TABLES:
         marks = () if name == "sample_archive" else MISSING_MARKS
         rows = [
@@ -98,10 +99,13 @@ def test_quality_monitor(spark, tables):
         expected.append((name, "duplicate_rows", "*", len(rows) - len({tuple(row.values()) for row in rows})))
         if rows and name != "project_cohorts":
             expected.append((name, "anomalies", "*", len(rows)))
+            points = as_points(rows, [column for column in (*IDS, *MEASURES) if column in rows[0]])
+            most_tied[name] = np.unique(points, axis=0, return_counts=True)[1].max()
     assert_rows([row[:4] for row in report], expected)
     for row in report:
         if row.finding == "anomalies":
-            assert 0.04 * row.row_count <= row.flagged_rows <= math.ceil(0.05 * row.row_count)
+            share = 0.05 * row.row_count
+            assert math.floor(share) - most_tied[row[0]] <= row.flagged_rows <= math.ceil(share)
         else:
             assert row.flagged_rows is None
 

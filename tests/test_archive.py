@@ -14,11 +14,13 @@ from assaymill.plans.archive.releases import summary_incremental_refresh, upsert
 from assaymill.plans.archive.store import merged_table, refresh_summary
 from assaymill.plans.batch.audits import orphan_samples
 from assaymill.plans.batch.outputs import ORPHANS, OutputFolder
-from assaymill.plans.batch.summary import FIGURES_SCHEMA
+from assaymill.plans.batch.summary import FIGURES_SCHEMA, SUMMARY_SCHEMA, cohort_summary
 from assaymill.plans.feeds.gates import contract_failure_cases
-from assaymill.plans.feeds.merge import late_result_backfill
+from assaymill.plans.feeds.merge import feed_quarantine_run, late_result_backfill
+from assaymill.sources.datasets import read_csv
 from assaymill.sources.tables import read_archive, read_table
 from assaymill.sources.versioned import VersionedTable
+from assaymill.study import RESULTS
 from tests.comparing import assert_matches_sql, assert_rows
 
 SAMPLES = "sample_id bigint, cohort string, sample_status string, detection_value double"
@@ -106,3 +108,18 @@ def test_republishing_a_project_replaces_its_years_and_no_other_folder(spark, aw
     assert other_files and other_files == set(tmp_path.glob("*/project=P1/*/*"))
     assert_rows(export.read().drop("run_year"), remaining)
     assert_rows(export.read("P1 ").select("project_code", "run_year").distinct(), [("P1 ", 2022)])
+
+
+def test_the_cohort_summary_is_written_as_sorted_csv(spark, awkward, tmp_path):
+    summary = cohort_summary(spark, awkward, str(tmp_path)).collect()
+    written = read_csv(spark, f"{tmp_path}/summary_statistics.csv", SUMMARY_SCHEMA)
+    assert summary and written.collect() == sorted(summary)
+
+
+def test_the_feed_quarantine_keeps_cells_as_they_were_sent(spark, conflicting, tmp_path):
+    feed_quarantine_run(spark, conflicting, str(tmp_path))
+    quarantine = spark.read.parquet(f"{tmp_path}/feed_quarantine.parquet").where("outcome != 'no_result'")
+    sent = read_table(spark, conflicting, "result_feed").orderBy("reported_at", "message_id").select(*RESULTS.columns)
+    latest = {row.sample_id: row for row in sent.collect()}
+    stored = quarantine.select(*RESULTS.columns).collect()
+    assert stored and stored == [latest[row.sample_id] for row in stored]

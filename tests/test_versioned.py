@@ -1,9 +1,11 @@
 """Tables that change by added folders."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from assaymill.sources.versioned import VersionedTable
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 SCHEMA = "id bigint, note string"
 
@@ -68,3 +70,15 @@ def test_keys_decide_between_append_and_upsert(spark, tmp_path, rows):
         VersionedTable(spark, str(tmp_path), SCHEMA, ["id"]).append(rows())
     with pytest.raises(ValueError, match="takes appends"):
         VersionedTable(spark, str(tmp_path), SCHEMA).upsert(rows())
+
+
+def test_after_a_large_merge_reads_do_not_shuffle_and_a_stop_loses_nothing(table, rows, large_table_strategies):
+    expected = [(1, "z"), (2, None), (4, "e"), (4, "f")]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "compact", Mock(side_effect=InterruptedError))
+        table.merge(rows((1, "z")))
+    assert_rows(table.read(), expected)
+    version = table.merge(rows((1, "z")))
+    assert "Exchange" not in plan_of(table.read())
+    assert_rows(table.read(), expected)
+    assert_rows(table.written_in(version), [(1, "z")])
