@@ -44,17 +44,20 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(parsed: DataFrame, keep: Sequence[str], columns: Sequence[str], records: str = "records") -> DataFrame:
+def bind_records(
+    parsed: DataFrame, keep: Sequence[str], columns: Sequence[str], records: str = "records", with_cells: bool = False
+) -> DataFrame:
     """One row per record: the file's ``keep`` columns, ``record_no`` from 1, and the text of ``columns``.
 
-    The first column of a name wins, and a column that the file lacks is null.
+    The first column of a name wins, and a column that the file lacks is null. ``with_cells`` adds the whole record.
     """
     positions = ", ".join(f"int(array_position(names, {literals(name)})) - 1" for name in columns)
     located = parsed.selectExpr(*keep, records, f"array({positions}) AS _positions")
     # An inner generator would make Spark compute the records a second time, to filter out files without any.
     rows = located.selectExpr(*keep, "_positions", f"posexplode_outer({records}) AS (_index, _cells)")
     cells = [f"get(_cells, _positions[{at}]) AS {name}" for at, name in enumerate(columns)]
-    return rows.where("_index IS NOT NULL").selectExpr(*keep, "_index + 1 AS record_no", *cells)
+    whole = ["_cells AS cells"] if with_cells else []
+    return rows.where("_index IS NOT NULL").selectExpr(*keep, "_index + 1 AS record_no", *cells, *whole)
 
 
 def with_distinct_records(parsed: DataFrame) -> DataFrame:

@@ -18,13 +18,14 @@ from assaymill.study import Layout
 
 _RECEIPT = (
     "file_id bigint, delivery_id bigint, file_kind string, received_at timestamp_ntz, "
-    "readable boolean, record_count int"
+    "readable boolean, header array<string>, record_count int"
 )
 
 
 def _record_schema(layout: Layout) -> str:
-    """Cells stay text, ids included, so that nothing is lost before it is validated."""
-    return ", ".join(["file_id bigint", "record_no int", *(f"{name} string" for name in layout.columns)])
+    """Cells stay text, ids included. All ``cells`` are kept, expected or not; the file's receipt has their header."""
+    bound = (f"{name} string" for name in layout.columns)
+    return ", ".join(["file_id bigint", "record_no int", *bound, "cells array<string>"])
 
 
 class DeliveryIntake(StreamJob):
@@ -45,7 +46,8 @@ class DeliveryIntake(StreamJob):
         parsed = checkpoint(with_expressions(parse_files(spread(rows)), kept))
         new_rows = {self.receipts: parsed, self.set_aside: parsed.where(f"NOT {is_loaded}")}
         for layout, table in self.records.items():
-            new_rows[table] = bind_records(parsed.where(f"file_kind = '{layout.name}'"), ["file_id"], layout.columns)
+            own_files = parsed.where(f"file_kind = '{layout.name}'")
+            new_rows[table] = bind_records(own_files, ["file_id"], layout.columns, with_cells=True)
         run_together(self.spark, *(partial(table.append, added, version) for table, added in new_rows.items()))
 
     def deliveries(self) -> DataFrame:

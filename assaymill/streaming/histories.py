@@ -1,52 +1,126 @@
 """Jobs whose answer for a sample depends on all of that sample's messages.
 
-Streaming state would hold such a history as one value, without a bound on its size. These jobs append the
-history to a table instead, and in each micro-batch judge again only the samples that have news.
+Keyed state remembers each sample's different events and hands them back whenever the sample has news, so a
+micro-batch costs as much as its own samples, however long the stream has run. State holds a bounded number of
+events per sample. A sample with more is crowded: its events move to a table, where many tasks can read them.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections import defaultdict
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from assaymill.functions.columns import named
 from assaymill.operators.joins import Lookup, shuffle_join
 from assaymill.operators.ranking import top_rows
 from assaymill.sources.tables import stream_table
+from assaymill.sources.workspace import measured_checkpoint
 from assaymill.streaming.job import StreamJob
 from assaymill.study import REGISTRATIONS, RUN_STATUSES, has_status
 
+# Samples whose ids differ only in this many low bits share a state entry, and so a call into Python.
+_SHELF_BITS = 5
+# Events pass through Python as JSON, since pandas would round integers that can be null.
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def with_remembered(events: DataFrame, most: int) -> DataFrame:
+    """For each sample with news, all of its remembered ``event`` texts, and whether each ``is_new``.
+
+    Of a sample with more than ``most`` events nothing is remembered: they are passed on as ``is_crowded``.
+    """
+
+    def recall(_shelf: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        owners, known, crowded = state.get if state.exists else ((), (), ())
+        histories, crowded, touched = defaultdict(dict), set(crowded), set()
+        for sample, event in zip(owners, known):
+            histories[sample][event] = False
+        for batch in batches:
+            for sample, event in zip(batch["sample_id"].tolist(), batch["event"]):
+                histories[sample].setdefault(event, True)
+                touched.add(sample)
+            crowded.update(sample for sample, history in histories.items() if len(history) > most)
+            if leaving := crowded & histories.keys():
+                yield pd.DataFrame((each, *item, True) for each in leaving for item in histories.pop(each).items())
+        if staying := touched - crowded:
+            yield pd.DataFrame((each, *item, False) for each in staying for item in histories[each].items())
+        owners = [sample for sample, history in histories.items() for _ in history]
+        state.update((owners, [event for history in histories.values() for event in history], sorted(crowded)))
+
+    shelf = F.shiftright("sample_id", _SHELF_BITS).alias("shelf")
+    shelves = events.select(shelf, "sample_id", F.to_json(F.struct("*"), _JSON).alias("event")).groupBy("shelf")
+    return shelves.applyInPandasWithState(
+        recall,
+        "sample_id bigint, event string, is_new boolean, is_crowded boolean",
+        "owners array<bigint>, events array<string>, crowded array<bigint>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
 
 class SampleHistoryJob(StreamJob):
-    """Keeps the table ``current`` equal to ``judge`` of all events. A sample never leaves that table."""
+    """A job that is given, in each micro-batch, all events so far of the samples that have news."""
 
     event_schema: str
+    most_remembered = 64
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self.crowded = self.table("crowded_events", self.event_schema)
+
+    @abstractmethod
+    def counted(self, messages: DataFrame) -> DataFrame:
+        """The messages that are events. Each has a sample id and the columns of ``event_schema``."""
+
+    @abstractmethod
+    def update(self, events: DataFrame, version: int) -> None:
+        """Write ``version`` of the job's tables. ``is_new`` marks the events that this micro-batch brought."""
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return with_remembered(self.counted(messages).select(*self.crowded.columns), self.most_remembered)
+
+    def store(self, rows: DataFrame, version: int) -> None:
+        parsed = rows.withColumn("event", F.from_json("event", self.event_schema, _JSON))
+        events, seen = measured_checkpoint(parsed.select("event.*", "is_new", "is_crowded"), crowded="any(is_crowded)")
+        if seen["crowded"]:
+            arrived = events.where("is_crowded")
+            self.crowded.append(arrived, version)
+            earlier = self.crowded.rows_for(arrived, ["sample_id"], version - 1)
+            events = events.unionByName(earlier.selectExpr("*", "false AS is_new", "true AS is_crowded"))
+        self.update(events.drop("is_crowded"), version)
+
+
+class SampleVerdictJob(SampleHistoryJob):
+    """Keeps the table ``current`` equal to ``judge`` of all events. A sample never leaves that table."""
+
     current_schema: str
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.events = self.table("events", self.event_schema)
         self.current = self.table("current", self.current_schema, ["sample_id"])
 
     @abstractmethod
     def judge(self, events: DataFrame) -> DataFrame:
         """At most one row per sample, from all of its events."""
 
-    def store(self, rows: DataFrame, version: int) -> None:
-        arrived = self.events.written_in(self.events.append(rows, version))
-        earlier = self.events.rows_for(arrived, ["sample_id"], version - 1)
-        self.current.upsert(self.judge(arrived.unionByName(earlier)), version)
+    def update(self, events: DataFrame, version: int) -> None:
+        self.current.upsert(self.judge(events), version)
 
 
-class RunTurnaround(SampleHistoryJob):
+class RunTurnaround(SampleVerdictJob):
     """Follows each run from its first Running to the first outcome at or after it, which may arrive sooner."""
 
     event_schema = "sample_id bigint, reported_at timestamp_ntz, message_id bigint, sample_status string"
     current_schema = "sample_id bigint, started_at timestamp_ntz, outcome string, turnaround_seconds bigint"
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return messages.where(has_status(*RUN_STATUSES)).select(*self.events.columns).dropna()
+    def counted(self, messages: DataFrame) -> DataFrame:
+        return messages.where(has_status(*RUN_STATUSES)).dropna(subset=["sample_id", "reported_at"])
 
     def judge(self, events: DataFrame) -> DataFrame:
         is_start = has_status("Running")
@@ -62,14 +136,14 @@ class RunTurnaround(SampleHistoryJob):
         )
 
 
-class RegistrationConflicts(SampleHistoryJob):
+class RegistrationConflicts(SampleVerdictJob):
     """Lists the samples that are registered in more than one way, and when the second way first arrived."""
 
     event_schema = f"{REGISTRATIONS.schema}, received_at timestamp_ntz"
     current_schema = "sample_id bigint, versions bigint, subjects bigint, conflict_at timestamp_ntz"
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return messages.where(REGISTRATIONS.is_identified).select(*self.events.columns)
+    def counted(self, messages: DataFrame) -> DataFrame:
+        return messages.where(REGISTRATIONS.is_identified)
 
     def judge(self, events: DataFrame) -> DataFrame:
         versions = events.groupBy(*REGISTRATIONS.columns).agg(*named(conflict_at="min(received_at)"))

@@ -30,7 +30,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Every this many micro-batches, keyed tables are compacted so that readers merge few changes.
+    # Tables are compacted after this many micro-batches, and at growing intervals from then on.
     compact_every = 64
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -77,10 +77,11 @@ class StreamJob(ABC):
 
     def _take_batch(self, rows: DataFrame, version: int) -> None:
         self.store(rows, version)
-        if (version + 1) % self.compact_every == 0:
+        # Four compactions for each doubling of the history keep all rewriting in proportion to the input.
+        interval = max(self.compact_every, (1 << (version + 1).bit_length()) // 8)
+        if (version + 1) % interval == 0:
             for table in self._tables:
-                if table.keys:
-                    table.compact()
+                table.compact()
 
     def _default_settings(self) -> dict[str, object]:
         defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": shuffle_partitions(self.spark)}

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.operators.joins import Lookup, band_join, shuffle_join, union_all
+from assaymill.operators.keys import latest_per_key
 from assaymill.plans.archive.store import refresh_summary
 from assaymill.plans.batch.summary import FIGURES_SCHEMA, SUMMARY_KEY, SUMMARY_SCHEMA, name_cohorts
 from assaymill.plans.feeds.merge import latest_messages
 from assaymill.sources.tables import read_table, stream_table
-from assaymill.sources.workspace import measured_checkpoint, observed
+from assaymill.sources.versioned import Changes
+from assaymill.sources.workspace import checkpoint, observed
+from assaymill.streaming.histories import SampleHistoryJob
 from assaymill.streaming.job import StreamJob
-from assaymill.study import COHORTS, COHORT_KEY, MERGED, REGISTRATIONS, REPAIRED_STATUS, RESULTS, Layout
+from assaymill.study import COHORTS, COHORT_KEY, MERGED, MESSAGE_ORDER, REGISTRATIONS, REPAIRED_STATUS, RESULTS
 
 _WEEK_IN_MICROSECONDS = 7 * 24 * 3600 * 10**6
-# All that the summary needs of a result, and so all that its stream keeps in state.
-_OUTCOMES = Layout("outcomes", ("sample_id", "sample_status", "detection_value"), RESULTS.key)
 # ``received_at`` in microseconds since 1970, whatever the session's time zone.
 _ARRIVAL = "(received_at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND AS arrival"
 
@@ -64,10 +65,15 @@ def _pair(with_results: DataFrame, with_registrations: DataFrame) -> DataFrame:
     return band_join(results, registrations, ["sample_id"], "arrival", _WEEK_IN_MICROSECONDS)
 
 
-class LiveCohortSummary(StreamJob):
-    """A cohort summary that follows each sample's latest result. A superseded result leaves no trace."""
+class LiveCohortSummary(SampleHistoryJob):
+    """A cohort summary that follows each sample's latest result. A superseded result leaves no trace.
 
-    output_mode = "update"
+    The registrations are static. They are reduced to each sample's cohort once, in the first micro-batch.
+    """
+
+    event_schema = (
+        "sample_id bigint, reported_at timestamp_ntz, message_id bigint, sample_status string, detection_value string"
+    )
 
     def __init__(
         self, spark: SparkSession, catalog: DataFrame, registration_feed: DataFrame, folder: str | None = None
@@ -75,18 +81,23 @@ class LiveCohortSummary(StreamJob):
         super().__init__(spark, folder)
         self.cohort_names = catalog.select(*SUMMARY_KEY).distinct()
         self.registration_feed = registration_feed
-        self.samples = self.table("samples", MERGED.only([*_OUTCOMES.columns, *COHORT_KEY]).schema, ["sample_id"])
+        placement = MERGED.only(["sample_id", *COHORT_KEY]).schema
+        self.placements = self.table("placements", placement, ["sample_id"])
+        self.samples = self.table("samples", f"{placement}, sample_status string, detection_value double", RESULTS.key)
         self.by_codes = self.table("by_codes", f"{MERGED.only(COHORT_KEY).schema}, {FIGURES_SCHEMA}", COHORT_KEY)
         self.summary = self.table("summary", SUMMARY_SCHEMA, SUMMARY_KEY)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return MERGED.coerce(latest_messages(messages, _OUTCOMES)).select(*_OUTCOMES.columns)
-
-    def store(self, rows: DataFrame, version: int) -> None:
-        results, ids = measured_checkpoint(rows, low="min(sample_id)", high="max(sample_id)")
-        nearby = self.registration_feed.where(F.col("sample_id").between(F.lit(ids["low"]), F.lit(ids["high"])))
-        self.samples.upsert(shuffle_join(latest_messages(nearby, REGISTRATIONS), results, ["sample_id"]), version)
-        refresh_summary(self.samples, self.by_codes)
+    def counted(self, messages: DataFrame) -> DataFrame:
+        return messages.where(RESULTS.is_identified)
+
+    def update(self, events: DataFrame, version: int) -> None:
+        if self.placements.version() < 0:
+            self.placements.replace(latest_messages(self.registration_feed, REGISTRATIONS).orderBy("sample_id"))
+        results = MERGED.coerce(latest_per_key(events, ["sample_id", "is_new"], MESSAGE_ORDER))
+        placed = checkpoint(shuffle_join(results, self.placements.rows_for(events, RESULTS.key, 0), RESULTS.key))
+        before = latest_per_key(placed.where("NOT is_new"), RESULTS.key, MESSAGE_ORDER)
+        self.samples.upsert(latest_per_key(placed, RESULTS.key, MESSAGE_ORDER), version)
+        refresh_summary(self.samples, self.by_codes, Changes(before, self.samples.written_in(version)))
         self.summary.replace(name_cohorts(self.by_codes.read(version), self.cohort_names), version)
 
 

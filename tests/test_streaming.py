@@ -1,14 +1,18 @@
 """The streaming jobs, on whole feeds and on shuffled feeds that arrive in pieces while the job is stopped."""
 
+import os
 import random
 from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from assaymill.plans.models.anomalies import fit_measure_model
+from assaymill.session import session_settings
 from assaymill.sources.tables import read_archive, read_table, stream_table
 from assaymill.sources.versioned import VersionedTable
 from assaymill.streaming import deliveries, histories, results, samples, sql
@@ -34,6 +38,7 @@ STATEMENTS = {
 def run_with_a_crash(spark, conflicting, tmp_path, monkeypatch):
     """Feed a job in three micro-batches. In the second, the write to ``failing_table`` kills the job."""
     monkeypatch.setattr(StreamJob, "compact_every", 2)
+    monkeypatch.setattr(histories.SampleHistoryJob, "most_remembered", 3)
     write = VersionedTable._write
 
     def land(feed, pieces):
@@ -108,6 +113,29 @@ def test_conflicts_resume(spark, conflicting, run_with_a_crash):
     assert_matches_sql(job.current.read(), sql.REGISTRATION_CONFLICTS, conflicting)
 
 
+def test_a_micro_batch_reads_only_the_events_of_its_own_samples(spark, tmp_path):
+    reads = []
+
+    class Probe(histories.SampleHistoryJob):
+        event_schema = "sample_id bigint, message_id bigint"
+
+        def counted(self, messages):
+            return messages
+
+        def update(self, events, version):
+            reads.append((events.count(), events.inputFiles()))
+
+    # Each batch has 50 new samples scattered over all ids, and second messages for those of the batch before.
+    for batch in range(20):
+        ids = [1000 * place + turn for place in range(50) for turn in (batch, batch + 1)]
+        pq.write_table(pa.table({"sample_id": ids, "message_id": [batch] * 100}), tmp_path / f"{batch}.parquet")
+        os.utime(tmp_path / f"{batch}.parquet", (batch + 1, batch + 1))
+    feed = spark.readStream.schema(Probe.event_schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        Probe(spark).drain(feed)
+    assert reads == [(100, [])] + [(150, [])] * 19
+
+
 def test_the_join_resumes(spark, conflicting, run_with_a_crash):
     catalog, feeds = read_table(spark, conflicting, "project_cohorts"), ["registration_feed", "result_feed"]
     job = run_with_a_crash(partial(samples.SampleJoin, spark, catalog), feeds, "pairs")
@@ -132,6 +160,10 @@ def test_each_uploaded_file_is_loaded_once(spark, conflicting, run_with_a_crash)
     for layout, table in job.records.items():
         records = Counter(upload.file_id for upload in uploads if upload.kind == layout.name for _ in upload.records)
         assert_rows(table.read().groupBy("file_id").count(), records.items())
+        own = [upload for upload in uploads if upload.kind == layout.name and upload.records]
+        stored = table.read().join(job.receipts.read(), "file_id").orderBy("file_id", "record_no").collect()
+        padded = [(row.header, row.cells + [None] * (len(row.header) - len(row.cells))) for row in stored]
+        assert padded == [(f.header, cells) for f in sorted(own, key=lambda f: f.file_id) for cells in f.records]
     unreadable = job.set_aside.read().where("NOT readable").select("file_id")
     assert_rows(unreadable, [(upload.file_id,) for upload in uploads if not upload.readable])
 
