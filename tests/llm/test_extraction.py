@@ -50,9 +50,9 @@ def test_the_stored_pages(spark, lab):
     assert_rows(page_texts(spark, lab), [(*row, len(row[2])) for row in texts])
 
 
-def test_the_scan_alone_finds_the_articles_of_unseen_pages_without_any_hint(lab, model):
+def test_the_scan_alone_finds_the_articles_of_unseen_pages_without_any_hint(scales, model):
     exact = []
-    for row in stored_rows(lab.replace("sf0.001", "sf0.01"), "pages"):
+    for row in stored_rows(f"{scales}/sf0.01", "pages"):
         bare = re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", row["html"])
         exact.append(model.main_text(bare) == article_of(row["html"]))
     assert np.mean(exact) > 0.9

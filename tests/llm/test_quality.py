@@ -22,8 +22,8 @@ from tests.llm.made_up import assert_clashing_columns_intact, documents, prose,
 EXAMPLES = "statistics array<double>, quality int"
 
 
-def test_the_stored_documents_that_were_held_out(spark, lab):
-    tables = lab.replace("sf0.001", "sf0.1")
+def test_the_stored_documents_that_were_held_out(spark, scales):
+    tables = f"{scales}/sf0.1"
     truth = {row["doc_id"]: row["quality"] for row in stored_rows(tables, "labels")}
     rows = quality_scores(spark, tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
