@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaymill.operators.distributions import area_under_roc, histograms
-from assaymill.operators.graphs import connected_components
-from assaymill.operators.joins import Lookup, band_join
+from assaymill.operators.graphs import connected_components, set_overlaps
+from assaymill.operators.joins import Lookup, band_join, hot_key_salts, salted_join
 from assaymill.operators.ordered import running_totals, with_previous
 from assaymill.operators.outliers import boxplots
 from assaymill.operators.quantiles import exact_quantiles
@@ -64,6 +64,21 @@ def test_a_large_lookup_is_not_broadcast_and_spreads_a_hot_key(spark, large_tabl
     assert sum(task_rows) == 30_000 and max(task_rows) < 1.25 * np.mean(task_rows)
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_shared_evenly(spark):
+    left, right = (spark.range(4000).selectExpr("greatest(id, 2999) AS key", f"id AS {name}") for name in "ab")
+    pairs = salted_join(left, right, ["key"], hot_key_salts(left, right, ["key"]))
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.expr("a * b"))).collect()
+    _, sizes, products = zip(*tasks)
+    assert sum(sizes) == 3000**2 + 1000 and len(sizes) == 8 and max(sizes) < 1.3 * np.mean(sizes)
+    assert sum(products) == sum(range(3000)) ** 2 + sum(value**2 for value in range(3000, 4000))
+
+
+def test_a_member_of_very_many_groups_loses_no_overlap(spark):
+    memberships = spark.range(1500).selectExpr("id % 1000 AS team", "id DIV 1000 AS member")
+    counts = set_overlaps(memberships, "team", "member").groupBy("shared").count()
+    assert_rows(counts, [(2, 500 * 499 // 2), (1, (1000 * 999 - 500 * 499) // 2)])
+
+
 def test_band_join_keeps_exactly_the_near_pairs(spark, either_strategy):
     rng = random.Random(1)
     left, right = ([(row, rng.choice([1, 1, 2, 3]), rng.randint(-60, 60)) for row in range(300)] for _ in range(2))
