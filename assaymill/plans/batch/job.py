@@ -34,7 +34,8 @@ from assaymill.plans.batch.outputs import (
 )
 from assaymill.plans.batch.summary import in_summary_order, summarize
 from assaymill.session import no_rows, run_together, spread
-from assaymill.sources.datasets import MalformedCsv, read_csv_text, write_csv
+from assaymill.sources.csv_files import MalformedCsv
+from assaymill.sources.datasets import read_csv_text, write_csv
 from assaymill.sources.filesystem import exists
 from assaymill.sources.tables import read_stored
 from assaymill.sources.workspace import scratch_folder
@@ -125,7 +126,7 @@ def write_inputs(inputs: StudyInputs, folder: str) -> InputPaths:
 
 def export_inputs(spark: SparkSession, tables: str, folder: str) -> InputPaths:
     """``write_inputs`` for the three current tables as they are stored."""
-    return write_inputs(StudyInputs(*(read_stored(spark, tables, name) for name in INPUT_TABLES)), folder)
+    return write_inputs(StudyInputs(*(spread(read_stored(spark, tables, name)) for name in INPUT_TABLES)), folder)
 
 
 def study_batch_run(

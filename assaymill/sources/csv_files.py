@@ -25,10 +25,15 @@ NO_HEADER, OPEN_QUOTE, LONG_RECORD = "no_header", "open_quote", "long_record"
 _CASE = "struct<starts_inside: boolean, ends_inside: boolean, records: bigint>"
 
 
+class MalformedCsv(ValueError):
+    """A CSV dataset cannot be read without losing values or putting them into the wrong column."""
+
+
 class CsvFiles:
     """The CSV file at ``path``, or all files in that folder. They are scanned once, when this is made."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
         # The line reader drops a leading byte order mark.
         self._scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         lines = self._scan.selectExpr(
@@ -43,7 +48,7 @@ class CsvFiles:
         )
         # Another scan might be cut into other splits, so these are pinned.
         self._lines = checkpoint(numbered)
-        self._splits = Lookup(_chained_splits(self._lines), ["file", "split"])
+        self._splits = Lookup(_chained_splits(self._lines), ["file", "split"], left_open="count(open_record)")
 
     def records(self) -> DataFrame:
         """Each complete record: a hash of its ``file``, its ``number`` from 0 for the header, and its ``text``."""
@@ -67,6 +72,21 @@ class CsvFiles:
         text = r"array_join(sort_array(collect_list(struct(position, text))).text, '\n')"
         return whole.unionByName(pieces.agg(*named(text=text)))
 
+    def header(self) -> list[str]:
+        """The header that all files share. Raises ``MalformedCsv``, naming a file, if one differs or has a fault."""
+        headers = f"({split_fields('text')}) FILTER (WHERE number = 0)"
+        figures = (f"min{headers}", f"max{headers}", "count_if(number = 0)", f"max({count_fields('text')})")
+        header, other, files, fields = self.records().selectExpr(*figures).first()
+        is_complete = files == len(self._scan.inputFiles()) > 0 and not self._splits.metrics["left_open"]
+        if is_complete and header == other and fields == len(header):
+            return header
+        faulty = "min(struct(path, fault, fault_record)) FILTER (WHERE fault IS NOT NULL)"
+        fault, one, other = self.report().selectExpr(faulty, "min((header, path))", "max((header, path))").first()
+        if fault:
+            where = "" if fault.fault_record is None else f" in record {fault.fault_record}"
+            raise MalformedCsv(f"{fault.path} is malformed: {fault.fault}{where}")
+        raise MalformedCsv(f"{other.path} has another header than {one.path}" if one else f"{self._path} is empty")
+
     def report(self, **figures: str) -> DataFrame:
         """Per file: ``path``, ``header``, its first ``fault`` and that ``fault_record``, and the ``figures``.
 

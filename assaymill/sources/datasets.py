@@ -28,10 +28,6 @@ _CSV_DIALECT = {
 }
 
 
-class MalformedCsv(ValueError):
-    """A CSV dataset cannot be read without losing values or putting them into the wrong column."""
-
-
 def load_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Open ``path`` as CSV or Parquet by its extension. Missing values are null from either format."""
     return null_nans(open_dataset(spark, path))
@@ -67,18 +63,10 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     fields, or a part file with another header, raises ``MalformedCsv`` with its name before any row is given.
     """
     files = CsvFiles(spark, path)
-    faulty = "min(struct(path, fault, fault_record)) FILTER (WHERE fault IS NOT NULL)"
-    fault, one, other = files.report().selectExpr(faulty, "min((header, path))", "max((header, path))").first()
-    if fault:
-        where = "" if fault.fault_record is None else f" in record {fault.fault_record}"
-        raise MalformedCsv(f"{fault.path} is malformed: {fault.fault}{where}")
-    if not one:
-        raise MalformedCsv(f"{path} holds no file")
-    if one.header != other.header:
-        raise MalformedCsv(f"{other.path} has another header than {one.path}")
+    names = _column_names(files.header())
     # Through a generator, the fields are split once however many columns and filters use them.
     rows = files.records().where("number > 0").selectExpr(f"explode(array({split_fields('text')})) AS fields")
-    cells = (f"get(fields, {position}) AS {quoted(name)}" for position, name in enumerate(_column_names(one.header)))
+    cells = (f"get(fields, {position}) AS {quoted(name)}" for position, name in enumerate(names))
     return null_missing_marks(rows.selectExpr(*cells))
 
 

@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from assaymill.operators.cleaning import normalize_columns
 from assaymill.plans.analysis.tools import check_csv_files
 from assaymill.session import session_settings
-from assaymill.sources.datasets import MalformedCsv, load_dataset, read_csv_text, write_csv, write_parquet
+from assaymill.sources.csv_files import MalformedCsv
+from assaymill.sources.datasets import load_dataset, read_csv_text, write_csv, write_parquet
 from tests.comparing import assert_rows
 from tests.slow_uploads import vetted
 
