@@ -36,6 +36,10 @@ def with_remembered(events: DataFrame, most: int) -> DataFrame:
     Of a sample with more than ``most`` events nothing is remembered: they are passed on as ``is_crowded``.
     """
 
+    def as_rows(histories: dict[int, dict[str, bool]], is_crowded: bool) -> pd.DataFrame:
+        rows = [(sample, *event, is_crowded) for sample, history in histories.items() for event in history.items()]
+        return pd.DataFrame(rows, columns=["sample_id", "event", "is_new", "is_crowded"])
+
     def recall(_shelf: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         owners, known, crowded = state.get if state.exists else ((), (), ())
         histories, crowded, touched = defaultdict(dict), set(crowded), set()
@@ -47,9 +51,9 @@ def with_remembered(events: DataFrame, most: int) -> DataFrame:
                 touched.add(sample)
             crowded.update(sample for sample, history in histories.items() if len(history) > most)
             if leaving := crowded & histories.keys():
-                yield pd.DataFrame((each, *item, True) for each in leaving for item in histories.pop(each).items())
+                yield as_rows({sample: histories.pop(sample) for sample in leaving}, is_crowded=True)
         if staying := touched - crowded:
-            yield pd.DataFrame((each, *item, False) for each in staying for item in histories[each].items())
+            yield as_rows({sample: histories[sample] for sample in staying}, is_crowded=False)
         owners = [sample for sample, history in histories.items() for _ in history]
         state.update((owners, [event for history in histories.values() for event in history], sorted(crowded)))
 

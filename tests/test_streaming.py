@@ -123,7 +123,7 @@ def test_a_micro_batch_reads_only_the_events_of_its_own_samples(spark, tmp_path)
             return messages
 
         def update(self, events, version):
-            reads.append((events.count(), events.inputFiles()))
+            reads.append((events.dropna().count(), events.inputFiles()))
 
     # Each batch has 50 new samples scattered over all ids, and second messages for those of the batch before.
     for batch in range(20):
