@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.llm.arrays import GOLDEN, Words, distinct, lists, offsets_of, owners, ranges, split_words, word_bytes
+from assaymill.llm.arrays import GOLDEN, Words, distinct, lists, offsets_of, ranges, split_words, word_bytes
 from assaymill.llm.frames import ROW_BYTES, column, packed, per_text, unpacked, whole_text
 from assaymill.operators.ordered import running_totals
 from assaymill.sources.workspace import checkpoint, measured_checkpoint
