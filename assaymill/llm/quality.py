@@ -167,12 +167,21 @@ def fit_quality_model(
     gram, moment = _normal_equations(rows, features)
     if not gram[0, 0]:
         return QualityModel(features, moment, np.zeros(1), np.full(1, 0.5))
-    # The constant is all but free, so documents unlike any example tend to the base rate.
-    inverse = np.linalg.inv(gram + np.diag([1e-6] + [ridge] * (len(gram) - 1)))
+    inverse = ridge_inverse(gram, ridge)
     weights = inverse @ moment
     return QualityModel(features, weights, *isotonic_curve(*_held_out_scores(rows, features, weights, inverse)))
 
 
+def ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """The inverse of the penalized ``gram`` matrix, by its eigenvalues.
+
+    ``inv`` and ``solve`` would use the threaded LU factorization, which in OpenBLAS 0.3.30 never returns if it is
+    the first threaded call after a fork. PySpark forks to launch its JVM.
+    """
+    # The constant is all but free, so documents unlike any example tend to the base rate.
+    return np.linalg.pinv(gram + np.diag([1e-6] + [ridge] * (len(gram) - 1)), hermitian=True)
+
+
 def _normal_equations(rows: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:
     """The sums of z zᵀ and of z y over all rows."""
     order = 2 * features.frequencies.shape[1] + 2

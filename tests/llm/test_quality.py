@@ -1,5 +1,7 @@
 """The quality classifier: its parts against closed forms, and its accuracy on held-out rows."""
 
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -64,6 +66,18 @@ def test_a_ring_is_learned_and_calibrated_under_any_partitioning(spark):
     assert np.abs(scores - chance[4000:]).mean() < 0.05
 
 
+def test_the_fit_does_not_hang_in_a_process_that_has_just_forked(pytestconfig):
+    script = """
+import subprocess
+import numpy as np
+from assaymill.llm.quality import ridge_inverse
+
+subprocess.run(["true"], preexec_fn=lambda: None)
+assert np.allclose(ridge_inverse(np.eye(257), 1.0), np.diag([1] + [0.5] * 256))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True, timeout=60)
+
+
 def test_adjacent_violators_are_pooled():
     knots, values = isotonic_curve(np.arange(4.0), np.array([1, 1, 3, 1]), np.array([0.0, 1.0, 1.0, 1.0]))
     assert np.interp([-1, 0, 1, 2, 3, 9], knots, values).tolist() == [0, 0, 0.5, 0.5, 1, 1]
