@@ -3,7 +3,7 @@
 Spark's CSV reader gives a whole file to one task if values may hold line breaks, guesses the line end from the
 first bytes, and lets an unclosed quote swallow the rest of a file. Here files are scanned as lines, in splits of
 any size. A split cannot see whether it starts inside quotes, so its lines are numbered into records for both
-cases, and one row per split then settles which case holds. Only records that span lines are shuffled.
+cases, and one row per split then settles which case holds. Only records that span lines are shuffled, and only once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from assaymill.sources.workspace import checkpoint
 NO_HEADER, OPEN_QUOTE, LONG_RECORD = "no_header", "open_quote", "long_record"
 
 _CASE = "struct<starts_inside: boolean, ends_inside: boolean, records: bigint>"
+_SPANS_LINES = "(state.starts_inside OR state.ends_inside)"
 
 
 class MalformedCsv(ValueError):
@@ -47,30 +48,17 @@ class CsvFiles:
             "file", "split", "value", "place.*", "if(place.line = 0, struct(path, size), NULL) AS stored"
         )
         # Another scan might be cut into other splits, so these are pinned.
-        self._lines = checkpoint(numbered)
-        self._splits = Lookup(_chained_splits(self._lines), ["file", "split"], left_open="count(open_record)")
+        lines = checkpoint(numbered)
+        figures = {"left_open": "count(open_record)", "with_breaks": "count_if(has_quoted_break)"}
+        self._splits = Lookup(_chained_splits(lines), ["file", "split"], **figures)
+        placed = _placed_in_records(self._splits.join(lines))
+        self._records = _one_line_records(placed)
+        if self._splits.metrics["with_breaks"]:
+            self._records = self._records.unionByName(checkpoint(_rejoined_records(placed)))
 
     def records(self) -> DataFrame:
         """Each complete record: a hash of its ``file``, its ``number`` from 0 for the header, and its ``text``."""
-        lines = self._splits.join(self._lines).selectExpr(
-            "file",
-            "struct(split, line) AS position",
-            "if(enters_inside, inside, outside) AS state",
-            "records_before + state.records - 1 AS number",
-            # A carriage return is part of a line end only before a line feed, and outside quotes.
-            r"if(endswith(value, '\r') AND NOT (state.ends_inside OR line <=> unterminated_line), "
-            r"left(value, length(value) - 1), value) AS text",
-            "value",
-            "open_record",
-        )
-        spans_lines = "(state.starts_inside OR state.ends_inside)"
-        # A lone carriage return at the very end was numbered like an empty line.
-        whole = lines.where(f"NOT {spans_lines} AND text != ''").selectExpr(
-            "file", r"number + int(text = '\r' AND value = '\r') AS number", "text"
-        )
-        pieces = lines.where(f"{spans_lines} AND NOT number <=> open_record").groupBy("file", "number")
-        text = r"array_join(sort_array(collect_list(struct(position, text))).text, '\n')"
-        return whole.unionByName(pieces.agg(*named(text=text)))
+        return self._records
 
     def header(self) -> list[str]:
         """The header that all files share. Raises ``MalformedCsv``, naming a file, if one differs or has a fault."""
@@ -112,6 +100,32 @@ class CsvFiles:
         )
 
 
+def _placed_in_records(lines: DataFrame) -> DataFrame:
+    """Lines that are joined to their splits, each with its true ``state`` and the ``number`` of its record."""
+    return lines.selectExpr(
+        "file",
+        "struct(split, line) AS position",
+        "if(enters_inside, inside, outside) AS state",
+        "records_before + state.records - 1 AS number",
+        # A carriage return is part of a line end only before a line feed, and outside quotes.
+        r"if(endswith(value, '\r') AND NOT (state.ends_inside OR line <=> unterminated_line), "
+        r"left(value, length(value) - 1), value) AS text",
+        "value",
+        "open_record",
+    )
+
+
+def _one_line_records(lines: DataFrame) -> DataFrame:
+    # A lone carriage return at the very end was numbered like an empty line.
+    number = r"number + int(text = '\r' AND value = '\r') AS number"
+    return lines.where(f"NOT {_SPANS_LINES} AND text != ''").selectExpr("file", number, "text")
+
+
+def _rejoined_records(lines: DataFrame) -> DataFrame:
+    pieces = lines.where(f"{_SPANS_LINES} AND NOT number <=> open_record").groupBy("file", "number")
+    return pieces.agg(*named(text=r"array_join(sort_array(collect_list(struct(position, text))).text, '\n')"))
+
+
 def _plain(path: str) -> str:
     """A URI without an empty authority. Spark spells one file in both ways."""
     return f"regexp_replace({path}, '^([^/]+:)///', '$1/')"
@@ -164,6 +178,7 @@ def _chained_splits(lines: DataFrame) -> DataFrame:
         stored="get(collect_list(stored), 0)",
         bytes="sum(octet_length(value) + 1)",
         last_line="max(line)",
+        outside_breaks="bool_or(outside.ends_inside)",
         **{
             f"{case}_{name}": f"max_by({case}.{name}, line)"
             for case in ("outside", "inside")
@@ -178,6 +193,7 @@ def _chained_splits(lines: DataFrame) -> DataFrame:
         "leaves_inside": f"pmod(coalesce(last(settled, true) {so_far}, 0) + flips, 2) = 1",
         "enters_inside": f"lag(leaves_inside, 1, false) {so_far}",
         "records": "if(enters_inside, inside_records, outside_records)",
+        "has_quoted_break": "enters_inside OR outside_breaks",
         "records_before": f"sum(records) {so_far} - records",
         "open_record": f"if(max_by(leaves_inside, split) {in_file}, sum(records) {in_file} - 1, NULL)",
         # The lines with their line feeds are a byte longer than such a file, less three for a byte order mark.
@@ -187,4 +203,4 @@ def _chained_splits(lines: DataFrame) -> DataFrame:
     for name, expression in steps.items():
         splits = splits.selectExpr("*", f"{expression} AS {name}")
     of_file = ("stored.path", "open_record", "if(is_unterminated, last_line, NULL) AS unterminated_line")
-    return splits.selectExpr("file", "split", "enters_inside", "records_before", *of_file)
+    return splits.selectExpr("file", "split", "enters_inside", "has_quoted_break", "records_before", *of_file)

@@ -11,7 +11,7 @@ from assaymill.plans.analysis.tools import check_csv_files
 from assaymill.session import session_settings
 from assaymill.sources.csv_files import MalformedCsv
 from assaymill.sources.datasets import load_dataset, read_csv_text, write_csv, write_parquet
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.slow_uploads import vetted
 
 
@@ -76,6 +76,11 @@ def test_a_value_may_span_several_splits_and_look_like_records(spark, tmp_path,
     assert_rows(read_csv_text(spark, path), [("1", note), ("2\n", "\n"), ("3", "last")])
 
 
+def test_records_that_span_lines_are_not_shuffled_again_by_each_reader(spark, tmp_path):
+    loaded = read_csv_text(spark, csv_file(tmp_path, 'id,note\n1,"two\nlines"\n'))
+    assert "hashpartitioning" not in plan_of(loaded)
+
+
 def test_stray_quotes_are_not_taken_for_the_start_of_a_value(spark, tmp_path, either_split):
     path = csv_file(tmp_path, 'id,note\n1,5" tube\n2,"two\nlines"\n3,7" tube\n')
     assert_rows(read_csv_text(spark, path), [("1", '5" tube'), ("2", "two\nlines"), ("3", '7" tube')])
