@@ -1,19 +1,21 @@
 """Chat formatting: conversations become token sequences with a loss mask over the assistant's words.
 
-A conversation is rendered whole and encoded once. The mask is found afterwards, by intersecting the character
-spans of the assistant's turns with the tokens' offsets, so the tokens are exactly those that a model sees when it
-is given the same text.
+A conversation is rendered whole and encoded once. The mask is found afterwards, by intersecting the byte spans of
+the assistant's turns with the tokens' offsets, so the tokens are exactly those that a model sees when it is given
+the same text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from base64 import b64decode
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +23,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from assaymill.llm.arrays import ranges
+from assaymill.llm.arrays import offsets_of, ranges
 from assaymill.llm.frames import column, whole_text
 from assaymill.session import shuffle_partitions
 
-_TOKENIZER_FILE = "byte_bpe_50k.json"
+_TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+_END_OF_TEXT = "<|endoftext|>"
+# The usual split of byte-level BPE. White space is skipped in strides, or a long run would overflow the regex stack.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"
 # Only this many rows are Python objects at a time.
 _BATCH_ROWS = 64
 
 
+class ByteTokenizer:
+    """Byte-level BPE by the rank file at ``path``. The end of text and the ``markers`` take the ids after its own.
+
+    Tokens tile the UTF-8 bytes of a text, so their offsets are the running sums of their lengths.
+    """
+
+    def __init__(self, path: str, markers: Sequence[str]) -> None:
+        entries = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in entries}
+        special = dict.fromkeys([_END_OF_TEXT, *markers])
+        ids = {token: number for number, token in enumerate(special, max(ranks.values()) + 1)}
+        self._encoding = Encoding("chat", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=ids)
+        self._lengths = np.zeros(self._encoding.n_vocab, np.int64)
+        self._lengths[[*ranks.values(), *ids.values()]] = [*map(len, ranks), *(len(token.encode()) for token in ids)]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids, and each token's start and stop in bytes."""
+        ids = self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        offsets = offsets_of(self._lengths[ids])
+        return ids, np.column_stack([offsets[:-1], offsets[1:]])
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self._encoding.decode(ids.tolist(), errors="strict")
+
+
 @dataclass(frozen=True)
 class ChatTemplate:
     """A turn is ``turn_start``, the role, ``text_start``, the text and ``turn_end``. Each marker is one token.
@@ -44,7 +74,7 @@ class ChatTemplate:
     turn_start: str = "<s>"
     text_start: str = "<sep>"
     turn_end: str = "</s>"
-    reserved: tuple[str, ...] = ("[INST]", "[/INST]", "<|endoftext|>")
+    reserved: tuple[str, ...] = ("[INST]", "[/INST]", _END_OF_TEXT)
     escape: str = "\N{SYMBOL FOR ESCAPE}"
 
     def __post_init__(self) -> None:
@@ -72,29 +102,22 @@ class ChatTemplate:
         return re.sub(f"(?s){re.escape(self.escape)}(.)", r"\1", text)
 
     def render(self, turns: Sequence[tuple[str, str]]) -> tuple[str, np.ndarray]:
-        """The formatted turns, and the start and stop in it of each turn's text."""
+        """The formatted turns, and the start and stop of each turn's text in its UTF-8 bytes."""
         pieces = []
         for role, text in turns:
             pieces += [self.turn_start + self.escaped(role) + self.text_start, self.escaped(text), self.turn_end]
-        return "".join(pieces), np.cumsum([len(piece) for piece in pieces]).reshape(-1, 3)[:, :2]
+        return "".join(pieces), np.cumsum([len(piece.encode()) for piece in pieces]).reshape(-1, 3)[:, :2]
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The roles and texts that ``render`` was given."""
         turns = (turn[len(self.turn_start) :].split(self.text_start) for turn in formatted.split(self.turn_end)[:-1])
         return [(self.unescaped(role), self.unescaped(text)) for role, text in turns]
 
-    def tokenizer(self, path: str | None = None) -> Tokenizer:
-        """The tokenizer at ``path``, by default the byte-level one in TOKENIZER_DIR, with the markers added."""
-        tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE))
-        special = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
-        if unguarded := special - {*self.markers, *self.reserved}:
-            raise ValueError(f"The template must reserve the tokenizer's special tokens {sorted(unguarded)}.")
-        tokenizer.add_special_tokens(list(self.markers))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # Post-processors add tokens of their own, or trim white space from the offsets.
-        tokenizer.post_processor = None
-        return tokenizer
+    def tokenizer(self, path: str | None = None) -> ByteTokenizer:
+        """The tokenizer of the rank file at ``path``, by default the one in TOKENIZER_DIR, with the markers added."""
+        if _END_OF_TEXT not in (*self.markers, *self.reserved):
+            raise ValueError(f"The template must reserve the tokenizer's special token {_END_OF_TEXT}.")
+        return ByteTokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE), self.markers)
 
 
 def loss_mask(token_spans: np.ndarray, turn_spans: np.ndarray) -> np.ndarray:
@@ -145,9 +168,8 @@ def format_chats(
         conversation = list(members)
         formatted, spans = template.render(conversation)
         spans = spans[[name in loss_roles for name, _ in conversation]] + [0, learn_to_stop * len(template.turn_end)]
-        encoding = vocabulary.value.encode(formatted, add_special_tokens=False)
-        token_spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-        return formatted, np.array(encoding.ids, np.int32), loss_mask(token_spans, spans)
+        ids, token_spans = vocabulary.value.encode(formatted)
+        return formatted, ids, loss_mask(token_spans, spans)
 
     encoded = "formatted string, input_ids array<int>, loss_mask array<boolean>"
     return _reduce_runs(ordered, 2, encode, encoded).withColumnRenamed("id", key)
@@ -177,7 +199,7 @@ def audit_chats(
         turns_digest, loss_digest, counts = sha256(), sha256(), np.zeros(4, np.int64)
         for formatted, loss_ids, n_tokens in parts:
             turns = template.parse(formatted)
-            learned = template.unescaped(vocabulary.value.decode(loss_ids, skip_special_tokens=False))
+            learned = template.unescaped(vocabulary.value.decode(np.array(loss_ids)))
             turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
             loss_digest.update(learned.encode())
             counts += len(turns), len(learned), len(formatted), n_tokens

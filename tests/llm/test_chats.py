@@ -1,5 +1,6 @@
 """Chat formatting: exact round trips, and masks that cover the assistant's words only. All turns are made up."""
 
+import os
 from collections import defaultdict
 from hashlib import sha256
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from assaymill.llm.chats import ChatTemplate, audit_chats, format_chats, loss_mask
 from assaymill.sources.tables import table_path
@@ -24,6 +26,14 @@ def tokenizer():
     return TEMPLATE.tokenizer()
 
 
+@pytest.fixture(scope="module")
+def independent_tokenizer():
+    """Another implementation of the same vocabulary."""
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    other.add_special_tokens(list(TEMPLATE.markers))
+    return other
+
+
 def slow_digests(rows):
     conversations = defaultdict(list)
     for key, turn, role, text in rows:
@@ -44,10 +54,24 @@ def test_no_text_can_forge_a_turn(tokenizer, turns):
     formatted, spans = TEMPLATE.render(turns)
     assert TEMPLATE.parse(formatted) == turns
     assert not any(control in formatted for control in TEMPLATE.reserved)
-    encoding = tokenizer.encode(formatted)
-    assert [token for token in encoding.tokens if token in TEMPLATE.markers] == list(TEMPLATE.markers) * len(turns)
-    masked = np.array(encoding.ids)[loss_mask(np.array(encoding.offsets), spans[::2])]
-    assert TEMPLATE.unescaped(tokenizer.decode(masked, False)) == "".join(text for _, text in turns[::2])
+    ids, token_spans = tokenizer.encode(formatted)
+    markers, _ = tokenizer.encode("".join(TEMPLATE.markers))
+    assert len(markers) == 3 and ids[np.isin(ids, markers)].tolist() == markers.tolist() * len(turns)
+    masked = ids[loss_mask(token_spans, spans[::2])]
+    assert TEMPLATE.unescaped(tokenizer.decode(masked)) == "".join(text for _, text in turns[::2])
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([*PIECES, "it's", "日本", "12", " " * 255, "\n" * 256]), min_size=1).map("".join))
+def test_tokens_are_those_of_another_implementation(tokenizer, independent_tokenizer, text):
+    ids, spans = tokenizer.encode(text)
+    assert ids.tolist() == independent_tokenizer.encode(text).ids and spans[-1, 1] == len(text.encode())
+
+
+@pytest.mark.parametrize("character", " \na7!")
+def test_a_very_long_run_of_one_character_is_encoded(tokenizer, character):
+    text = f"{character * 1_200_000}x"
+    assert tokenizer.decode(tokenizer.encode(text)[0]) == text
 
 
 def test_the_stored_conversations(spark, lab):
@@ -64,11 +88,11 @@ def test_odd_rows(spark, large_table_strategies):
     assert digests(format_chats(frame.limit(0))).count() == 0
 
 
-def test_a_huge_conversation_comes_in_parts_that_add_up_to_its_encoding(spark, tokenizer):
+def test_a_huge_conversation_comes_in_parts_that_add_up_to_its_encoding(spark, independent_tokenizer):
     rows = [(1, turn, ("user", "assistant")[turn % 2], prose(3, turn)) for turn in range(500)]
     chats = format_chats(spark.createDataFrame(rows, TURNS), part_turns=64)
     parts = chats.orderBy("part").collect()
-    whole = tokenizer.encode(TEMPLATE.render([row[2:] for row in rows])[0]).ids
+    whole = independent_tokenizer.encode(TEMPLATE.render([row[2:] for row in rows])[0]).ids
     assert len(parts) == 8 and [token for part in parts for token in part.input_ids] == whole
     assert_rows(digests(chats), slow_digests(rows))
 
@@ -76,7 +100,7 @@ def test_a_huge_conversation_comes_in_parts_that_add_up_to_its_encoding(spark, t
 def test_the_end_marker_can_be_learned(spark, tokenizer):
     turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "ho")], TURNS)
     chat = format_chats(turns, learn_to_stop=True).first()
-    assert tokenizer.decode(np.array(chat.input_ids)[chat.loss_mask], False) == "ho</s>"
+    assert tokenizer.decode(np.array(chat.input_ids)[chat.loss_mask]) == "ho</s>"
 
 
 def test_unsafe_templates_are_refused():
