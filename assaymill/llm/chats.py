@@ -27,6 +27,7 @@ from tiktoken import Encoding
 
 from assaymill.llm.arrays import offsets_of, ranges
 from assaymill.llm.frames import column, whole_text
+from assaymill.operators.joins import Lookup
 from assaymill.session import shuffle_partitions
 
 _TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -142,7 +143,7 @@ def format_chats(
     learn_to_stop: bool = False,
     part_turns: int = 1024,
 ) -> DataFrame:
-    """Per conversation: its key, ``part``, the ``formatted`` text, its ``input_ids`` and their ``loss_mask``.
+    """Per conversation: its key, ``part`` and ``n_parts``, the ``formatted`` text, ``input_ids`` and ``loss_mask``.
 
     The mask covers the texts of the ``loss_roles``, and with ``learn_to_stop`` also the markers that end them. A
     conversation whose integer turn numbers reach ``part_turns`` comes as several rows, so that no task has to hold
@@ -160,8 +161,10 @@ def format_chats(
         whole_text(role).alias("role"),
         whole_text(text).alias("text"),
     )
+    parts = rows.select("id", "part").distinct().groupBy("id").agg(F.count("*").alias("n_parts"))
+    rows = Lookup(parts.where("n_parts > 1"), ["id"]).join(rows, "left").fillna(1, ["n_parts"])
     ordered = rows.repartition(shuffle_partitions(turns.sparkSession), "id", "part")
-    ordered = ordered.sortWithinPartitions("id", "part", "turn", "role", "text").drop("turn")
+    ordered = ordered.sortWithinPartitions("id", "part", "turn", "role", "text")
     vocabulary = turns.sparkSession.sparkContext.broadcast(template.tokenizer(tokenizer_path))
 
     def encode(members: Iterator[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
@@ -172,7 +175,8 @@ def format_chats(
         return formatted, ids, loss_mask(token_spans, spans)
 
     encoded = "formatted string, input_ids array<int>, loss_mask array<boolean>"
-    return _reduce_runs(ordered, 2, encode, encoded).withColumnRenamed("id", key)
+    chats = _reduce_runs(ordered.select("id", "part", "n_parts", "role", "text"), 3, encode, encoded)
+    return chats.withColumnRenamed("id", key)
 
 
 def audit_chats(
@@ -182,34 +186,52 @@ def audit_chats(
 
     Per conversation: ``n_turns`` and ``turns_sha256`` of role, line feed, text and line feed of each parsed turn;
     ``loss_chars`` and ``loss_sha256`` of the decoded, unescaped tokens under the mask; ``formatted_chars``; and
-    ``n_tokens``. A digest is sequential, so the parts of a conversation stream through one task.
+    ``n_tokens``. A conversation of one part is digested where it lies. A digest is sequential, so the parts of any
+    other are read back where they lie and then stream through one task.
     """
     vocabulary = chats.sparkSession.sparkContext.broadcast(template.tokenizer(tokenizer_path))
-    rows = chats.select(
+
+    def read_part(formatted: pa.StringScalar, loss_ids: pa.ListScalar) -> dict:
+        turns = template.parse(formatted.as_py())
+        return {
+            "n_turns": len(turns),
+            "turns": "".join(f"{role}\n{text}\n" for role, text in turns),
+            "learned": template.unescaped(vocabulary.value.decode(loss_ids.values.to_numpy())),
+        }
+
+    @F.arrow_udf("n_turns bigint, turns string, learned string")
+    def read_parts(formatted: pa.Array, loss_ids: pa.Array) -> pa.Array:
+        return pa.array(map(read_part, formatted, loss_ids))
+
+    read = chats.select(
         column(key).alias("id"),
         "part",
-        "formatted",
-        F.expr("filter(input_ids, (token, position) -> loss_mask[position])").alias("loss_ids"),
+        (F.col("n_parts") == 1).alias("is_digested"),
+        read_parts("formatted", F.expr("filter(input_ids, (token, position) -> loss_mask[position])")).alias("read"),
+        F.length("formatted").alias("formatted_chars"),
         F.size("input_ids").alias("n_tokens"),
     )
+    texts = (f"if(is_digested, sha2(read.{name}, 256), read.{name}) AS {name}" for name in ("turns", "learned"))
+    sizes = "array(read.n_turns, length(read.learned), formatted_chars, n_tokens) AS sizes"
+    rows = read.selectExpr("id", "part", "is_digested", *texts, sizes)
     ordered = rows.repartition(shuffle_partitions(chats.sparkSession), "id")
     ordered = ordered.sortWithinPartitions("id", F.asc_nulls_last("part")).drop("part")
-
-    def audit(parts: Iterator[tuple]) -> tuple:
-        turns_digest, loss_digest, counts = sha256(), sha256(), np.zeros(4, np.int64)
-        for formatted, loss_ids, n_tokens in parts:
-            turns = template.parse(formatted)
-            learned = template.unescaped(vocabulary.value.decode(np.array(loss_ids)))
-            turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-            loss_digest.update(learned.encode())
-            counts += len(turns), len(learned), len(formatted), n_tokens
-        return counts[0], turns_digest.hexdigest(), counts[1], loss_digest.hexdigest(), counts[2], counts[3]
-
     digests = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string"
-    audited = _reduce_runs(ordered, 1, audit, f"{digests}, formatted_chars bigint, n_tokens bigint")
+    audited = _reduce_runs(ordered, 1, _digest_parts, f"{digests}, formatted_chars bigint, n_tokens bigint")
     return audited.withColumnRenamed("id", key)
 
 
+def _digest_parts(parts: Iterator[tuple]) -> tuple:
+    turns_digest, loss_digest, counts = sha256(), sha256(), np.zeros(4, np.int64)
+    for is_digested, turns, learned, sizes in parts:
+        if is_digested:
+            return sizes[0], turns, sizes[1], learned, *sizes[2:]
+        turns_digest.update(turns.encode())
+        loss_digest.update(learned.encode())
+        counts += sizes
+    return counts[0], turns_digest.hexdigest(), counts[1], loss_digest.hexdigest(), *counts[2:]
+
+
 def _reduce_runs(ordered: DataFrame, keys: int, reduce: Callable[[Iterator[tuple]], tuple], results: str) -> DataFrame:
     """Stream each run of rows that agree in their first ``keys`` columns through ``reduce``, to one row of results."""
     schema = StructType([*ordered.schema[:keys], *StructType.fromDDL(results)])

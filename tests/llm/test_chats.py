@@ -94,6 +94,7 @@ def test_a_huge_conversation_comes_in_parts_that_add_up_to_its_encoding(spark, i
     parts = chats.orderBy("part").collect()
     whole = independent_tokenizer.encode(TEMPLATE.render([row[2:] for row in rows])[0]).ids
     assert len(parts) == 8 and [token for part in parts for token in part.input_ids] == whole
+    assert {part.n_parts for part in parts} == {8}
     assert_rows(digests(chats), slow_digests(rows))
 
 
