@@ -10,13 +10,14 @@ hash. Equal windows have equal anchors, and neighbouring windows mostly share th
 4. The bucket of a very common anchor is salted. The windows that are earliest in their part meet once more.
 5. The repeats return to their blocks, which cut them out.
 
-The texts are shuffled once, into blocks, and nothing is broadcast.
+The texts are shuffled once, into blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +26,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from assaymill.functions.columns import named
 from assaymill.llm.arrays import GOLDEN, excerpts, flat_bytes, flattened, lists, mix, owners, portions, ranges, runs
 from assaymill.llm.frames import ROW_BYTES, column, map_groups
 from assaymill.llm.suffix_array import common_prefixes, sort_suffixes
+from assaymill.operators.joins import Lookup
 from assaymill.session import shuffle_partitions
+from assaymill.sources.workspace import checkpoint, measured_checkpoint
 
 # Anchors are found for this many windows at a time. Such a stretch also takes one salt.
 _STRETCH_BITS = 15
@@ -42,7 +46,8 @@ _ANCHORS = "shard int, block bigint, anchors array<bigint>, offsets array<int>,
 _ROUTES = "block bigint, anchors array<bigint>, buckets array<bigint>, salts array<bigint>"
 _PIECES = "bucket bigint, salted boolean, id bigint, key bigint, start bigint, address bigint, text binary"
 _FINDINGS = "id bigint, key bigint, start bigint, address bigint, windows bigint, unsettled binary"
-_RESULT = "id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
+_SPANS = "array<struct<start: bigint, stop: bigint>>"
+_RESULT = f"key bigint, id bigint, n_bytes bigint, n_removed bigint, spans {_SPANS}, kept binary"
 
 
 def remove_repeated_passages(
@@ -63,20 +68,38 @@ def remove_repeated_passages(
     Gives a row per input row: the key, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` as byte offsets,
     and the ``kept`` bytes, which may end inside a character. Other columns are not carried along. A null text is
     empty. Null keys come last, and different texts under one key are ordered by their hash. Rows that agree in
-    both key and text are one document: each gets the same result. An empty table gives an empty result.
+    both key and text are one document: each gets the same result, and if they would overfill a block, only one of
+    them enters it. An empty table gives an empty result.
     """
     if not 0 < length <= 1 << _STRETCH_BITS:
         raise ValueError(f"The length must be from 1 to {1 << _STRETCH_BITS} bytes.")
     body = F.coalesce(column(text).cast("string"), F.lit("")).cast("binary")
     texts = documents.select(column(key).cast("bigint").alias("id"), body.alias("text"))
-    width = shuffle_partitions(documents.sparkSession)
-    total = texts.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 0
+    keyed = texts.withColumn("key", F.xxhash64("id", "text"))
+    sizes = keyed.groupBy("key").agg(*named(copies="count(*)", size=f"max(length(text)) + {ROW_BYTES}L"))
+    sizes, metrics = measured_checkpoint(sizes, total=f"sum(least(copies * size, size + {block_bytes}))")
+    clean = partial(_clean_blocks, length, metrics["total"] or 0, block_bytes, bucket_bytes)
+    crowds = Lookup(sizes.where(f"(copies - 1) * size > {block_bytes}").select("key"), ["key"])
+    cleaned = _once_per_crowd(keyed, crowds, clean) if crowds.metrics["rows"] else clean(keyed)
+    return cleaned.drop("key").withColumnRenamed("id", key)
+
+
+def _once_per_crowd(keyed: DataFrame, crowds: Lookup, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``clean`` one row for each of the ``crowds`` of equal rows, and hand its result to the others where they lie."""
+    crowded = crowds.join(keyed, "left_semi")
+    cleaned = checkpoint(clean(crowds.join(keyed, "left_anti").unionByName(crowded.distinct())))
+    shared = Lookup(crowds.join(cleaned, "left_semi"), ["key"])
+    return crowds.join(cleaned, "left_anti").unionByName(shared.join(crowded.select("key")))
+
+
+def _clean_blocks(length: int, total: int, block_bytes: int, bucket_bytes: int, keyed: DataFrame) -> DataFrame:
+    """The five steps, for rows of ``id``, ``text`` and ``key`` that hold about ``total`` bytes."""
+    width = shuffle_partitions(keyed.sparkSession)
     shards = max(width, math.ceil(total / block_bytes / _BLOCKS_PER_SHARD))
 
     def by_block(df: DataFrame) -> GroupedData:
         return df.repartition(width, "block").groupBy("block")
 
-    keyed = texts.withColumn("key", F.xxhash64("id", "text"))
     blocks = by_block(keyed.withColumn("block", F.pmod("key", F.lit(shards * _BLOCKS_PER_SHARD))))
     anchors = blocks.applyInArrow(lambda block: _list_anchors(_Block(block), length, shards), _ANCHORS)
     by_shard = anchors.repartitionById(width, "shard").groupBy("shard")
@@ -84,8 +107,7 @@ def remove_repeated_passages(
     pieces = blocks.cogroup(by_block(routes)).applyInArrow(lambda b, r: _cut_pieces(_Block(b), r, length), _PIECES)
     findings = map_groups(pieces, "bucket", lambda buckets: _search_buckets(buckets, length), _FINDINGS)
     repeats = by_block(_settled(findings, length))
-    cleaned = blocks.cogroup(repeats).applyInArrow(lambda b, r: _cut_out(_Block(b), r, length), _RESULT)
-    return cleaned.withColumnRenamed("id", key)
+    return blocks.cogroup(repeats).applyInArrow(lambda b, r: _cut_out(_Block(b), r, length), _RESULT)
 
 
 class _Block:
@@ -300,6 +322,7 @@ def _cut_out(block: _Block, repeats: pa.Table, length: int) -> pa.Table:
     n_kept = n_bytes - np.bincount(document, stops - starts, len(n_bytes)).astype(np.int64)
     spans = pa.record_batch({"start": starts - block.offsets[document], "stop": stops - block.offsets[document]})
     result = {
+        "key": block.rows["key"],
         "id": block.rows["id"],
         "n_bytes": n_bytes,
         "n_removed": n_bytes - n_kept,

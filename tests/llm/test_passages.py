@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from assaymill.llm.passages import remove_repeated_passages
 from assaymill.llm.queries import repeated_passages
@@ -83,3 +84,12 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     removed = [outcome[1] for outcome in outcomes(remove_repeated_passages(rows))]
     assert removed == [0, 0, 0, len(other), len(text)]
     assert remove_repeated_passages(rows.limit(0)).count() == 0
+
+
+def test_a_row_that_is_repeated_beyond_a_block_is_not_gathered_in_one_task(spark):
+    texts = [prose(30, 1), prose(30, 1) + "!", None]
+    rows = documents(spark, texts).selectExpr("*", "explode(sequence(1, if(doc_id = 0, 1, 2000)))").repartition(8)
+    result = remove_repeated_passages(rows, block_bytes=5000)
+    first, second, third = slow_removal(texts, 100)
+    assert outcomes(result) == [first] + [second] * 2000 + [third] * 2000
+    assert max(row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()) < 1000
