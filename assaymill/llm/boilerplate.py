@@ -1,12 +1,14 @@
 """Line deduplication by spread: a line that many different sites carry is boilerplate.
 
-How often a line occurs says little, since one site may repeat its own words at will. Everything here is plain
-DataFrame code and runs in the JVM.
+How often a line occurs says little, since one site may repeat its own words at will. Nor is an article boilerplate
+because many sites copy it whole: removing its lines would lose every copy, where deduplication keeps one.
+Everything here is plain DataFrame code and runs in the JVM.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +21,23 @@ from assaymill.sources.workspace import checkpoint, scratch_folder, stage
 _DOUBT = 6
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int, precision: int = 10) -> DataFrame:
-    """Each ``line`` hash that occurs with at least ``min_sites`` different non-null ``site`` hashes.
+def boilerplate_lines(
+    lines: DataFrame, min_sites: int, precision: int = 10, carriers: Sequence[str] = ("site",)
+) -> DataFrame:
+    """Each ``line`` hash that occurs with at least ``min_sites`` different non-null hashes in all ``carriers``.
 
     HyperLogLog sketches with ``2 ** precision`` registers are merged per line, so a line on every page of the
     corpus costs one small sketch per task. Only lines whose estimate is near the threshold are counted exactly.
-    ``sites`` is that count where ``is_exact``, and else the estimate.
+    ``sites`` is the least of those counts where ``is_exact``, and else of the estimates.
     """
     margin = 1 + min_sites * _DOUBT * 1.04 / math.sqrt(2**precision)
-    sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", precision).alias("sketch"))
-    estimates = sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites"))
+    estimate = F.array_min(F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(name, precision)) for name in carriers)))
+    exact_count = F.array_min(F.array(*map(F.count_distinct, carriers)))
+    estimates = lines.groupBy("line").agg(estimate.alias("sites"))
     widespread = checkpoint(estimates.where(F.col("sites") >= min_sites - margin))
     is_certain = F.col("sites") >= min_sites + margin
     doubtful = Lookup(widespread.where(~is_certain).select("line"), ["line"])
-    counted = doubtful.join(lines, "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    counted = doubtful.join(lines, "left_semi").groupBy("line").agg(exact_count.alias("sites"))
     confirmed = counted.where(F.col("sites") >= min_sites).withColumn("is_exact", F.lit(True))
     return confirmed.unionByName(widespread.where(is_certain).withColumn("is_exact", F.lit(False)))
 
@@ -40,7 +45,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, precision: int = 10) ->
 def remove_boilerplate(
     documents: DataFrame, min_sites: int = 10, *, text: str = "text", site: str = "source", precision: int = 10
 ) -> DataFrame:
-    """Remove, from every text, the lines that occur on ``min_sites`` or more different sites.
+    """Remove, from every text, the lines that occur on ``min_sites`` or more sites and in as many different texts.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the ASCII white space around them. Blank
     lines always stay, and the remaining lines keep their order and spelling.
@@ -62,7 +67,8 @@ def remove_boilerplate(
     trimmed = numbered.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r"))).where("line <> ''")
     with scratch_folder(documents.sparkSession, "lines") as folder:
         lines = stage(trimmed.withColumn("line", F.xxhash64("line")), folder)
-        boilerplate = Lookup(boilerplate_lines(lines, min_sites, precision).select("line"), ["line"])
+        widespread = boilerplate_lines(lines, min_sites, precision, carriers=("site", "digest"))
+        boilerplate = Lookup(widespread.select("line"), ["line"])
         doomed = boilerplate.join(lines, "left_semi").groupBy("digest").agg(F.collect_set("number").alias("doomed"))
         edits = Lookup(doomed, ["digest"])
 

@@ -89,7 +89,7 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cross_site_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document without the lines that ten or more sources carry."""
+    """Each document without the lines that ten or more sources carry, in ten or more different texts."""
     documents = read_corpus(spark, tables, "documents", "doc_id", "source", "text")
     return remove_boilerplate(documents).select("doc_id", "text", "n_lines", "n_lines_removed")
 

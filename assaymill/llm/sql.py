@@ -5,9 +5,13 @@ WITH numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS place, doc_id, source, text, string_split(text, chr(10)) AS lines FROM documents
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS words
-    FROM (SELECT place, source, unnest(lines) AS line, unnest(range(len(lines))) AS number FROM numbered)
+    FROM (
+        SELECT place, source, md5(text) AS digest, unnest(lines) AS line, unnest(range(len(lines))) AS number
+        FROM numbered
+    )
 ), boilerplate AS (
-    SELECT words FROM lines WHERE words <> '' GROUP BY words HAVING count(DISTINCT source) >= 10
+    SELECT words FROM lines WHERE words <> '' GROUP BY words
+    HAVING count(DISTINCT source) >= 10 AND count(DISTINCT digest) >= 10
 ), kept AS (
     SELECT place, string_agg(line, chr(10) ORDER BY number) AS text, count(*) AS lines
     FROM lines ANTI JOIN boilerplate USING (words) GROUP BY place

@@ -38,6 +38,12 @@ def test_sites_count_and_occurrences_do_not(spark, large_table_strategies):
     assert remove_boilerplate(frame.limit(0)).count() == 0
 
 
+def test_an_article_that_many_sites_copy_loses_only_its_boilerplate(spark):
+    texts = ["title\nstory\nmenu"] * 40 + ["one\nmenu", "two\nmenu", "title\nstory retold"]
+    cleaned = remove_boilerplate(documents(spark, texts, [f"site{n}" for n in range(20)]), 3).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == ["title\nstory"] * 40 + ["one", "two", "title\nstory retold"]
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [5, *range(990, 1010), 5000]
     lines = spark.createDataFrame([(n,) for n in spreads], "line bigint")

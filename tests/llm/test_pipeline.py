@@ -34,6 +34,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     assert all(row.n_chars == len(row.text) for row in docs.collect())
 
 
+def test_one_copy_stays_of_an_article_that_every_site_carries(spark, corpus):
+    article = f"{prose(150, 9003)}\n{prose(150, 9004)}"
+    docs = documents(spark, [article] * 24, [f"site{n}" for n in range(12)])
+    for _, function in STAGES[:-1]:
+        docs = function(spark, docs, corpus).checkpoint()
+    assert [(row.doc_id, row.text) for row in docs.collect()] == [(0, article)]
+
+
 def test_the_run_ends_in_a_stream_of_clean_documents(spark, corpus):
     stream = run(spark, corpus).collect()
     assert {row.doc_id for row in stream} <= set(CLEAN) and {row.epoch for row in stream} == {0, 1}
