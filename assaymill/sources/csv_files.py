@@ -4,6 +4,7 @@ Spark's CSV reader gives a whole file to one task if values may hold line breaks
 first bytes, and lets an unclosed quote swallow the rest of a file. Here files are scanned as lines, in splits of
 any size. A split cannot see whether it starts inside quotes, so its lines are numbered into records for both
 cases, and one row per split then settles which case holds. Only records that span lines are shuffled, and only once.
+A dataset whose every line proves to be a whole record needs no numbers, and is read where it lies.
 """
 
 from __future__ import annotations
@@ -24,27 +25,29 @@ NO_HEADER, OPEN_QUOTE, LONG_RECORD = "no_header", "open_quote", "long_record"
 
 _CASE = "struct<starts_inside: boolean, ends_inside: boolean, records: bigint>"
 _SPANS_LINES = "(state.starts_inside OR state.ends_inside)"
+# Where a file lacks its last line feed, its lines with theirs are a byte longer, less three for a byte order mark.
+_UNTERMINATED_SURPLUS = "(1, -2)"
 
 
 class MalformedCsv(ValueError):
     """A CSV dataset cannot be read without losing values or putting them into the wrong column."""
 
 
+def headed_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header that all files at ``path`` share, and the ``text`` of each other record; or ``MalformedCsv``."""
+    if found := _lines_as_records(_scan(spark, path)):
+        return found
+    files = CsvFiles(spark, path)
+    return files.header(), files.records().where("number > 0").select("text")
+
+
 class CsvFiles:
     """The CSV file at ``path``, or all files in that folder. They are scanned once, when this is made."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
-        # The line reader drops a leading byte order mark.
-        self._scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        lines = self._scan.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_size AS size",
-            "xxhash64(_metadata.file_path) AS file",
-            "_metadata.file_block_start AS split",
-            "value",
-        )
-        numbered = lines.withColumn("place", _place_in_split()).selectExpr(
+        self._scan = _scan(spark, path)
+        numbered = self._scan.withColumn("place", _place_in_split()).selectExpr(
             "file", "split", "value", "place.*", "if(place.line = 0, struct(path, size), NULL) AS stored"
         )
         # Another scan might be cut into other splits, so these are pinned.
@@ -100,6 +103,50 @@ class CsvFiles:
         )
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``value``, with its file and split. The line reader drops a leading byte order mark."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS size",
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS split",
+        "value",
+    )
+
+
+def _line_text(keeps_return: str = "false") -> str:
+    return rf"if(endswith(value, '\r') AND NOT ({keeps_return}), left(value, length(value) - 1), value) AS text"
+
+
+def _lines_as_records(scan: DataFrame) -> tuple[list[str], DataFrame] | None:
+    """``headed_records``, if a pass over all lines proves the files sound and that no line's place matters.
+
+    It does matter if a line leaves a quote open, repeats the header, or ends its file with a carriage return.
+    """
+    if not scan.where(f"NOT {closes_quotes('value')}").isEmpty():
+        return None
+    lines = scan.selectExpr("*", _line_text())
+    first = lines.where("split = 0 AND text != ''").selectExpr("text", f"{split_fields('text')} AS fields").first()
+    if first is None:
+        return None
+    lines = lines.withColumn("is_header", F.col("text") == first.text)
+    of_split = named(
+        first_filled="min(line) FILTER (WHERE text != '')",
+        last_header="max(line) FILTER (WHERE is_header)",
+        ends_in_return=r"max(line) <=> max(line) FILTER (WHERE endswith(value, '\r'))",
+        bytes="sum(octet_length(value) + 1)",
+        fields=f"max({count_fields('text')})",
+    )
+    is_plain = f"""max(fields) = {len(first.fields)}
+        AND min(array(split, first_filled)) FILTER (WHERE first_filled IS NOT NULL)
+            = max(array(split, last_header)) FILTER (WHERE last_header IS NOT NULL)
+        AND NOT (max_by(ends_in_return, split) AND sum(bytes) - size IN {_UNTERMINATED_SURPLUS})"""
+    splits = lines.withColumn("line", F.monotonically_increasing_id()).groupBy("file", "size", "split").agg(*of_split)
+    if splits.groupBy("file", "size").agg(*named(is_plain=is_plain)).where("is_plain").count() < len(scan.inputFiles()):
+        return None
+    return first.fields, lines.where("text != '' AND NOT is_header").select("text")
+
+
 def _placed_in_records(lines: DataFrame) -> DataFrame:
     """Lines that are joined to their splits, each with its true ``state`` and the ``number`` of its record."""
     return lines.selectExpr(
@@ -108,8 +155,7 @@ def _placed_in_records(lines: DataFrame) -> DataFrame:
         "if(enters_inside, inside, outside) AS state",
         "records_before + state.records - 1 AS number",
         # A carriage return is part of a line end only before a line feed, and outside quotes.
-        r"if(endswith(value, '\r') AND NOT (state.ends_inside OR line <=> unterminated_line), "
-        r"left(value, length(value) - 1), value) AS text",
+        _line_text(keeps_return="state.ends_inside OR line <=> unterminated_line"),
         "value",
         "open_record",
     )
@@ -196,8 +242,8 @@ def _chained_splits(lines: DataFrame) -> DataFrame:
         "has_quoted_break": "enters_inside OR outside_breaks",
         "records_before": f"sum(records) {so_far} - records",
         "open_record": f"if(max_by(leaves_inside, split) {in_file}, sum(records) {in_file} - 1, NULL)",
-        # The lines with their line feeds are a byte longer than such a file, less three for a byte order mark.
-        "is_unterminated": f"split = max(split) {in_file} AND sum(bytes) {in_file} - stored.size IN (1, -2)",
+        "surplus": f"sum(bytes) {in_file} - stored.size",
+        "is_unterminated": f"split = max(split) {in_file} AND surplus IN {_UNTERMINATED_SURPLUS}",
     }
     splits = lines.groupBy("file", "split").agg(*ends)
     for name, expression in steps.items():

@@ -12,7 +12,7 @@ from assaymill.functions.columns import quoted
 from assaymill.functions.csv_text import split_fields
 from assaymill.functions.inference import cell_kind, inferred_type, to_inferred
 from assaymill.operators.cleaning import null_missing_marks, null_nans, with_expressions
-from assaymill.sources.csv_files import CsvFiles
+from assaymill.sources.csv_files import headed_records
 from assaymill.sources.filesystem import MARK_SUCCESS
 from assaymill.sources.workspace import observed
 
@@ -62,10 +62,10 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     A short record is filled up with nulls. A file without a header, with an unclosed quote or with surplus
     fields, or a part file with another header, raises ``MalformedCsv`` with its name before any row is given.
     """
-    files = CsvFiles(spark, path)
-    names = _column_names(files.header())
+    header, records = headed_records(spark, path)
+    names = _column_names(header)
     # Through a generator, the fields are split once however many columns and filters use them.
-    rows = files.records().where("number > 0").selectExpr(f"explode(array({split_fields('text')})) AS fields")
+    rows = records.selectExpr(f"explode(array({split_fields('text')})) AS fields")
     cells = (f"get(fields, {position}) AS {quoted(name)}" for position, name in enumerate(names))
     return null_missing_marks(rows.selectExpr(*cells))
 

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from assaymill.operators.cleaning import normalize_columns
 from assaymill.plans.analysis.tools import check_csv_files
 from assaymill.session import session_settings
-from assaymill.sources.csv_files import MalformedCsv
+from assaymill.sources.csv_files import CsvFiles, MalformedCsv, headed_records
 from assaymill.sources.datasets import load_dataset, read_csv_text, write_csv, write_parquet
 from tests.comparing import assert_rows, plan_of
 from tests.slow_uploads import vetted
@@ -81,6 +81,35 @@ def test_records_that_span_lines_are_not_shuffled_again_by_each_reader(spark, tm
     assert "hashpartitioning" not in plan_of(loaded)
 
 
+@pytest.mark.parametrize(
+    "parts, is_read_in_place",
+    [
+        (['﻿a,b\r\n1,"x,""y"""\n\r\n2\n \n3,5" tube\r\r\n', "a,b\r\n4,last", "a,b"], True),
+        (["\n\r\na,b\n1,2\n1,2\n"], True),
+        (["a,b\n1,2\na,b\n"], False),
+        (["a,b\n1,2\r"], False),
+        (["﻿a,b\n1,2\n\r"], False),
+        (["a,b\n1,2\n", '"a",b\n3,4\n'], False),
+        (["a,b\n1,2\n", 'a,b\n3,"\n4,5\n"\n'], False),
+    ],
+)
+def test_lines_are_copied_only_if_their_places_matter(spark, tmp_path, parts, is_read_in_place):
+    for number, text in enumerate(parts):
+        csv_file(tmp_path, text, f"{number}.csv")
+    files = CsvFiles(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5, "spark.sql.files.maxPartitionNum": 3}):
+        header, records = headed_records(spark, str(tmp_path))
+    assert (header, bool(records.inputFiles())) == (["a", "b"], is_read_in_place)
+    assert_rows(records, files.records().where("number > 0").select("text"))
+
+
+def test_an_empty_part_beside_sound_ones_fails_the_read(spark, tmp_path):
+    csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
+    csv_file(tmp_path, "", "two.csv")
+    with pytest.raises(MalformedCsv, match="two.csv is malformed: no_header"):
+        read_csv_text(spark, str(tmp_path))
+
+
 def test_stray_quotes_are_not_taken_for_the_start_of_a_value(spark, tmp_path, either_split):
     path = csv_file(tmp_path, 'id,note\n1,5" tube\n2,"two\nlines"\n3,7" tube\n')
     assert_rows(read_csv_text(spark, path), [("1", '5" tube'), ("2", "two\nlines"), ("3", '7" tube')])
