@@ -26,8 +26,16 @@ def closes_quotes(text: str, skipped: str = "") -> str:
 
 def record_texts(content: str) -> str:
     """The text of each record, header included and empty lines left out. Null if a quote never closes."""
-    lines = f"regexp_extract_all({content}, r'{_LINE}', 1)"
-    return f"CASE WHEN {closes_quotes(content, _BYTE_ORDER_MARK)} THEN array_remove({lines}, '') END"
+    return f"CASE WHEN {file_closes_quotes(content)} THEN {complete_record_texts(content)} END"
+
+
+def complete_record_texts(content: str) -> str:
+    """Like ``record_texts``, but if a quote never closes, the records before the one that opens it."""
+    return f"array_remove(regexp_extract_all({content}, r'{_LINE}', 1), '')"
+
+
+def file_closes_quotes(content: str) -> str:
+    return closes_quotes(content, _BYTE_ORDER_MARK)
 
 
 def split_fields(record: str) -> str:

@@ -29,6 +29,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.assaymill.broadcastBytes", 32 * 1024 * 1024)
 # A group or key with more rows than this is shared among several tasks.
 TASK_ROWS = Limit("spark.assaymill.taskRows", 250_000)
+# A mounted folder with more small files than this is listed and read by tasks.
+LISTED_FILES = Limit("spark.assaymill.listedFiles", 1000)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

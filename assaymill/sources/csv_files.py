@@ -5,6 +5,7 @@ first bytes, and lets an unclosed quote swallow the rest of a file. Here files a
 any size. A split cannot see whether it starts inside quotes, so its lines are numbered into records for both
 cases, and one row per split then settles which case holds. Only records that span lines are shuffled, and only once.
 A dataset whose every line proves to be a whole record needs no numbers, and is read where it lies.
+In a folder of very many small files, each of these is read whole and cut into records by the task that reads it.
 """
 
 from __future__ import annotations
@@ -17,12 +18,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.functions.columns import named
-from assaymill.functions.csv_text import closes_quotes, count_fields, split_fields
-from assaymill.operators.joins import Lookup
-from assaymill.sources.workspace import checkpoint
+from assaymill.functions.csv_text import (
+    closes_quotes,
+    complete_record_texts,
+    count_fields,
+    file_closes_quotes,
+    split_fields,
+)
+from assaymill.operators.joins import Lookup, shuffle_join, union_all
+from assaymill.sources.small_files import crowded_folder, read_small_files, reader_pattern
+from assaymill.sources.workspace import checkpoint, measured_checkpoint
 
 NO_HEADER, OPEN_QUOTE, LONG_RECORD = "no_header", "open_quote", "long_record"
 
+_RECORD = ("file", "bigint(number) AS number", "text")
 _CASE = "struct<starts_inside: boolean, ends_inside: boolean, records: bigint>"
 _SPANS_LINES = "(state.starts_inside OR state.ends_inside)"
 # Where a file lacks its last line feed, its lines with theirs are a byte longer, less three for a byte order mark.
@@ -35,7 +44,7 @@ class MalformedCsv(ValueError):
 
 def headed_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """The header that all files at ``path`` share, and the ``text`` of each other record; or ``MalformedCsv``."""
-    if found := _lines_as_records(_scan(spark, path)):
+    if not crowded_folder(spark, path) and (found := _lines_as_records(_scan(spark, path))):
         return found
     files = CsvFiles(spark, path)
     return files.header(), files.records().where("number > 0").select("text")
@@ -46,29 +55,26 @@ class CsvFiles:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
-        self._scan = _scan(spark, path)
-        numbered = self._scan.withColumn("place", _place_in_split()).selectExpr(
-            "file", "split", "value", "place.*", "if(place.line = 0, struct(path, size), NULL) AS stored"
-        )
-        # Another scan might be cut into other splits, so these are pinned.
-        lines = checkpoint(numbered)
-        figures = {"left_open": "count(open_record)", "with_breaks": "count_if(has_quoted_break)"}
-        self._splits = Lookup(_chained_splits(lines), ["file", "split"], **figures)
-        placed = _placed_in_records(self._splits.join(lines))
-        self._records = _one_line_records(placed)
-        if self._splits.metrics["with_breaks"]:
-            self._records = self._records.unionByName(checkpoint(_rejoined_records(placed)))
+        self._groups: list[_WholeFiles | _SplitFiles] = []
+        unread = [path]
+        if folder := crowded_folder(spark, path):
+            small = _WholeFiles(read_small_files(spark, folder))
+            self._groups.append(small)
+            unread = small.unread()
+        if unread:
+            self._groups.append(_SplitFiles(_scan(spark, unread)))
 
     def records(self) -> DataFrame:
         """Each complete record: a hash of its ``file``, its ``number`` from 0 for the header, and its ``text``."""
-        return self._records
+        return union_all(group.records for group in self._groups)
 
     def header(self) -> list[str]:
         """The header that all files share. Raises ``MalformedCsv``, naming a file, if one differs or has a fault."""
         headers = f"({split_fields('text')}) FILTER (WHERE number = 0)"
         figures = (f"min{headers}", f"max{headers}", "count_if(number = 0)", f"max({count_fields('text')})")
         header, other, files, fields = self.records().selectExpr(*figures).first()
-        is_complete = files == len(self._scan.inputFiles()) > 0 and not self._splits.metrics["left_open"]
+        is_closed = not any(group.left_open for group in self._groups)
+        is_complete = is_closed and files == sum(group.files for group in self._groups) > 0
         if is_complete and header == other and fields == len(header):
             return header
         faulty = "min(struct(path, fault, fault_record)) FILTER (WHERE fault IS NOT NULL)"
@@ -83,18 +89,10 @@ class CsvFiles:
 
         These are SQL aggregates over the file's ``records``, and null for a file with a fault.
         """
-        headers = self.records().where("number = 0").selectExpr("file", f"{split_fields('text')} AS header")
-        headers = Lookup(headers, ["file"])
-        too_long = f"min(number) FILTER (WHERE {count_fields('text')} > size(header))"
-        measured = headers.join(self.records()).groupBy("file").agg(*named(long_record=too_long, **figures))
-        scanned = self._splits.table.where("split = 0").selectExpr("file", f"{_plain('path')} AS path", "open_record")
-        # A scan skips empty files, but Spark's listing has them.
-        paths = pa.table({"path": pa.array(self._scan.inputFiles(), pa.string())})
-        listed = self._scan.sparkSession.createDataFrame(paths).selectExpr(f"{_plain('path')} AS path")
-        found = scanned.join(headers.table, "file", "left").join(measured, "file", "left")
+        measures = named(long_record=f"min(number) FILTER (WHERE {count_fields('text')} > width)", **figures)
         fault = f"""CASE WHEN long_record IS NOT NULL THEN '{LONG_RECORD}'
             WHEN open_record IS NOT NULL THEN '{OPEN_QUOTE}' WHEN header IS NULL THEN '{NO_HEADER}' END"""
-        return listed.join(found, "path", "left").selectExpr(
+        return union_all(group.measured(measures) for group in self._groups).selectExpr(
             "path",
             "header",
             f"{fault} AS fault",
@@ -103,7 +101,66 @@ class CsvFiles:
         )
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+class _WholeFiles:
+    """Small files, one in each row. Their records are numbered where they are, and none is shuffled."""
+
+    def __init__(self, contents: DataFrame) -> None:
+        parsed = contents.selectExpr(
+            "path",
+            "xxhash64(path) AS file",
+            f"{complete_record_texts('content')} AS texts",
+            f"NOT {file_closes_quotes('content')} AS is_open",
+        )
+        self._listed, seen = measured_checkpoint(parsed, files="count(texts)", left_open="count_if(is_open)")
+        self._read = self._listed.where("texts IS NOT NULL")
+        self._has_unread = seen["files"] < seen["rows"]
+        self.files, self.left_open = seen["files"], seen["left_open"]
+        self.records = self._read.selectExpr("file", "posexplode(texts) AS (number, text)").selectExpr(*_RECORD)
+
+    def unread(self) -> list[str]:
+        """The files that were listed but are left to Spark's reader."""
+        others = self._listed.where("texts IS NULL").select("path").collect() if self._has_unread else []
+        return [reader_pattern(row.path) for row in others]
+
+    def measured(self, measures: list[Column]) -> DataFrame:
+        """Per file: ``path``, ``header``, ``open_record``, and ``measures`` of its records and header's ``width``."""
+        headed = self._read.selectExpr("*", f"{split_fields('get(texts, 0)')} AS header")
+        sized = headed.selectExpr("file", "texts", "size(header) AS width")
+        records = sized.selectExpr("file", "width", "posexplode(texts) AS (number, text)").selectExpr("width", *_RECORD)
+        files = headed.selectExpr("file", "path", "header", "if(is_open, bigint(size(texts)), NULL) AS open_record")
+        return shuffle_join(files, records.groupBy("file").agg(*measures), ["file"], "left")
+
+
+class _SplitFiles:
+    """Files of any size, as the lines of a scan. Offers what ``_WholeFiles`` does."""
+
+    def __init__(self, scan: DataFrame) -> None:
+        self._paths = scan.inputFiles()
+        numbered = scan.withColumn("place", _place_in_split()).selectExpr(
+            "file", "split", "value", "place.*", "if(place.line = 0, struct(path, size), NULL) AS stored"
+        )
+        # Another scan might be cut into other splits, so these are pinned.
+        lines = checkpoint(numbered)
+        figures = {"left_open": "count(open_record)", "with_breaks": "count_if(has_quoted_break)"}
+        self._splits = Lookup(_chained_splits(lines), ["file", "split"], **figures)
+        self.files, self.left_open = len(self._paths), self._splits.metrics["left_open"]
+        placed = _placed_in_records(self._splits.join(lines))
+        self.records = _one_line_records(placed)
+        if self._splits.metrics["with_breaks"]:
+            self.records = self.records.unionByName(checkpoint(_rejoined_records(placed)))
+
+    def measured(self, measures: list[Column]) -> DataFrame:
+        headers = self.records.where("number = 0").selectExpr("file", f"{split_fields('text')} AS header")
+        headers = Lookup(headers, ["file"])
+        measured = headers.join(self.records).withColumn("width", F.size("header")).groupBy("file").agg(*measures)
+        scanned = self._splits.table.where("split = 0").selectExpr("file", f"{_plain('path')} AS path", "open_record")
+        # A scan skips empty files, but Spark's listing has them.
+        paths = pa.table({"path": pa.array(self._paths, pa.string())})
+        listed = scanned.sparkSession.createDataFrame(paths).selectExpr(f"{_plain('path')} AS path")
+        return listed.join(scanned.join(headers.table, "file", "left").join(measured, "file", "left"), "path", "left")
+
+
+def _scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line's ``value``, with its file and split. The line reader drops a leading byte order mark."""
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
