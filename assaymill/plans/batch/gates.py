@@ -106,7 +106,7 @@ def require_unique_keys(inputs: StudyInputs, folder: str) -> UniqueInputs:
 
     Each input is read and shuffled once. That shuffle drops repeated rows, checks every key whether or not it
     has a partner, and leaves a sample's registration beside its result, so that the join moves no further row.
-    Measures are parsed here, once, and kept beside their texts.
+    Measures are parsed here, once, and kept beside their texts. Disputed keys are kept too, for a refusal to list.
     """
     cohorts, registrations, results = map(_keyed, INPUT_LAYOUTS, inputs)
     by_cohort = line_up({COHORTS.name: cohorts}, COHORTS.key, ["bad_id"])
@@ -114,28 +114,34 @@ def require_unique_keys(inputs: StudyInputs, folder: str) -> UniqueInputs:
     metrics = {"joined": f"count_if({_IS_PAIRED})", "bad_ids": "count_if(bad_id)"}
     by_sample, observation = observed(by_sample, **metrics, **_key_metrics(REGISTRATIONS), **_key_metrics(RESULTS))
     measures = (f"{field.typed('string')} AS {field.name}" for field in MERGED.only(MEASURES).fields)
-    paired = by_sample.where(_IS_PAIRED).select("*", "results.*")
-    paired = paired.selectExpr("sample_id", "subjects", "results", f"struct({', '.join(measures)}) AS parsed")
+    disputes = [f"{layout.name}_disputed" for layout in (REGISTRATIONS, RESULTS)]
+    kept = by_sample.where(" OR ".join([_IS_PAIRED, *disputes])).where("sample_id IS NOT NULL").select("*", "results.*")
+    kept = kept.selectExpr("sample_id", "subjects", "results", f"struct({', '.join(measures)}) AS parsed", *disputes)
     catalog, samples = run_together(
         cohorts.sparkSession,
         partial(Lookup, by_cohort, COHORTS.key, **_key_metrics(COHORTS)),
-        partial(stage, paired, folder),
+        partial(stage, kept, folder),
     )
     seen = catalog.metrics | observation.get
     at_fault = ", ".join(layout.name for layout in INPUT_LAYOUTS if seen[f"{layout.name}_faults"])
     if at_fault or seen["bad_ids"]:
-        failures = union_all(map(_key_failures, INPUT_LAYOUTS, inputs))
+        # A row with a bad id is listed with its cell and is no version of its key, which takes another read.
+        if seen["bad_ids"]:
+            failures = union_all(map(_key_failures, INPUT_LAYOUTS, inputs))
+        else:
+            failures = union_all(map(_disputed_keys, INPUT_LAYOUTS, (catalog.table, samples, samples)))
         if at_fault:
             raise BatchRefused(REPEATED_KEY, f"keys repeat in {at_fault}", failures)
         raise BatchRefused(BAD_ID, "some ids are not whole numbers", failures)
-    return UniqueInputs(catalog, samples, {name: seen[name] for name in (*INPUT_STAGES, "joined")})
+    return UniqueInputs(catalog, samples.drop(*disputes), {name: seen[name] for name in (*INPUT_STAGES, "joined")})
 
 
 def _keyed(layout: Layout, rows: DataFrame) -> DataFrame:
     """The rows with typed ids. A row that lacks an id or a code gets a null key, under which it is only counted."""
-    keys = {name: f"CASE WHEN {layout.is_identified} THEN {name} END" for name in layout.key}
-    bad_id = f"{layout.is_identified} AND {WHOLE_IDS.is_broken(rows)}"
-    return WHOLE_IDS.coerce(with_expressions(rows.select(*layout.columns), {**keys, "bad_id": bad_id}))
+    typed = WHOLE_IDS.coerce(rows.selectExpr(*layout.columns, f"{layout.is_identified} AS was_identified"))
+    keys = {name: f"CASE WHEN was_identified THEN {name} END" for name in layout.key}
+    bad_id = f"was_identified AND NOT {layout.is_identified}"
+    return with_expressions(typed, {**keys, "bad_id": bad_id}).drop("was_identified")
 
 
 def _key_metrics(layout: Layout) -> dict[str, str]:
@@ -147,16 +153,24 @@ def _key_metrics(layout: Layout) -> dict[str, str]:
     }
 
 
+def _disputed_keys(layout: Layout, lined_up: DataFrame) -> DataFrame:
+    return _as_conflicts(layout, lined_up.where(f"{layout.key[0]} IS NOT NULL AND {layout.name}_disputed"))
+
+
 def _key_failures(layout: Layout, rows: DataFrame) -> DataFrame:
     identified = rows.where(layout.is_identified)
-    key, is_by_sample = ",".join(layout.key), "sample_id" in layout.key
-    conflicts = repeated_keys(layout.extract(WHOLE_IDS.coerce(identified)), layout.key).selectExpr(
-        "sample_id" if is_by_sample else "bigint(NULL) AS sample_id",
+    conflicts = _as_conflicts(layout, repeated_keys(layout.extract(WHOLE_IDS.coerce(identified)), layout.key))
+    return union_all([conflicts, WHOLE_IDS.failure_cases(identified)]) if "sample_id" in layout.key else conflicts
+
+
+def _as_conflicts(layout: Layout, keys: DataFrame) -> DataFrame:
+    key = ",".join(layout.key)
+    return keys.selectExpr(
+        "sample_id" if "sample_id" in layout.key else "bigint(NULL) AS sample_id",
         f"'{key}' AS column_name",
         f"'unique_in_{layout.name}' AS check_name",
         f"concat_ws(',', {key}) AS failure_case",
     )
-    return union_all([conflicts, WHOLE_IDS.failure_cases(identified)]) if is_by_sample else conflicts
 
 
 def validated_samples(inputs: StudyInputs, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ Spark's CSV reader gives a whole file to one task if values may hold line breaks
 first bytes, and lets an unclosed quote swallow the rest of a file. Here files are scanned as lines, in splits of
 any size. A split cannot see whether it starts inside quotes, so its lines are numbered into records for both
 cases, and one row per split then settles which case holds. Only records that span lines are shuffled, and only once.
+Neighbouring lines in the same state are kept as one row, a run, so that these steps need not visit each line.
 A dataset whose every line proves to be a whole record needs no numbers, and is read where it lies.
 In a folder of very many small files, each of these is read whole and cut into records by the task that reads it.
 """
@@ -33,6 +34,9 @@ NO_HEADER, OPEN_QUOTE, LONG_RECORD = "no_header", "open_quote", "long_record"
 
 _RECORD = ("file", "bigint(number) AS number", "text")
 _CASE = "struct<starts_inside: boolean, ends_inside: boolean, records: bigint>"
+_RUN = f"""file bigint, split bigint, size bigint, is_filled boolean, outside {_CASE}, inside {_CASE},
+    last_line bigint, bytes bigint, texts array<string>"""
+_RUN_LINES = 1000
 _SPANS_LINES = "(state.starts_inside OR state.ends_inside)"
 # Where a file lacks its last line feed, its lines with theirs are a byte longer, less three for a byte order mark.
 _UNTERMINATED_SURPLUS = "(1, -2)"
@@ -70,13 +74,13 @@ class CsvFiles:
 
     def header(self) -> list[str]:
         """The header that all files share. Raises ``MalformedCsv``, naming a file, if one differs or has a fault."""
-        headers = f"({split_fields('text')}) FILTER (WHERE number = 0)"
-        figures = (f"min{headers}", f"max{headers}", "count_if(number = 0)", f"max({count_fields('text')})")
-        header, other, files, fields = self.records().selectExpr(*figures).first()
-        is_closed = not any(group.left_open for group in self._groups)
-        is_complete = is_closed and files == sum(group.files for group in self._groups) > 0
-        if is_complete and header == other and fields == len(header):
-            return header
+        if not any(group.left_open for group in self._groups):
+            by_header = self.records().groupBy(*named(text="if(number = 0, text, NULL)"))
+            counted = by_header.agg(*named(files="count_if(number = 0)", fields=f"max({count_fields('text')})"))
+            figures = (f"min({split_fields('text')})", f"max({split_fields('text')})", "sum(files)", "max(fields)")
+            header, other, files, fields = counted.selectExpr(*figures).first()
+            if files == sum(group.files for group in self._groups) > 0 and header == other and fields == len(header):
+                return header
         faulty = "min(struct(path, fault, fault_record)) FILTER (WHERE fault IS NOT NULL)"
         fault, one, other = self.report().selectExpr(faulty, "min((header, path))", "max((header, path))").first()
         if fault:
@@ -136,15 +140,12 @@ class _SplitFiles:
 
     def __init__(self, scan: DataFrame) -> None:
         self._paths = scan.inputFiles()
-        numbered = scan.withColumn("place", _place_in_split()).selectExpr(
-            "file", "split", "value", "place.*", "if(place.line = 0, struct(path, size), NULL) AS stored"
-        )
         # Another scan might be cut into other splits, so these are pinned.
-        lines = checkpoint(numbered)
+        runs = checkpoint(_runs_of_lines(scan))
         figures = {"left_open": "count(open_record)", "with_breaks": "count_if(has_quoted_break)"}
-        self._splits = Lookup(_chained_splits(lines), ["file", "split"], **figures)
+        self._splits = Lookup(_chained_splits(runs), ["file", "split"], **figures)
         self.files, self.left_open = len(self._paths), self._splits.metrics["left_open"]
-        placed = _placed_in_records(self._splits.join(lines))
+        placed = _placed_in_records(self._splits.join(runs))
         self.records = _one_line_records(placed)
         if self._splits.metrics["with_breaks"]:
             self.records = self.records.unionByName(checkpoint(_rejoined_records(placed)))
@@ -153,17 +154,18 @@ class _SplitFiles:
         headers = self.records.where("number = 0").selectExpr("file", f"{split_fields('text')} AS header")
         headers = Lookup(headers, ["file"])
         measured = headers.join(self.records).withColumn("width", F.size("header")).groupBy("file").agg(*measures)
-        scanned = self._splits.table.where("split = 0").selectExpr("file", f"{_plain('path')} AS path", "open_record")
+        scanned = self._splits.table.where("split = 0").select("file", "open_record")
         # A scan skips empty files, but Spark's listing has them.
         paths = pa.table({"path": pa.array(self._paths, pa.string())})
         listed = scanned.sparkSession.createDataFrame(paths).selectExpr(f"{_plain('path')} AS path")
-        return listed.join(scanned.join(headers.table, "file", "left").join(measured, "file", "left"), "path", "left")
+        spellings = f"array_distinct(array(xxhash64(path), xxhash64({_with_authority('path')})))"
+        found = listed.selectExpr("path", f"explode({spellings}) AS file").join(scanned, "file")
+        return listed.join(found.join(headers.table, "file", "left").join(measured, "file", "left"), "path", "left")
 
 
 def _scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line's ``value``, with its file and split. The line reader drops a leading byte order mark."""
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
         "_metadata.file_size AS size",
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",
@@ -204,13 +206,15 @@ def _lines_as_records(scan: DataFrame) -> tuple[list[str], DataFrame] | None:
     return first.fields, lines.where("text != '' AND NOT is_header").select("text")
 
 
-def _placed_in_records(lines: DataFrame) -> DataFrame:
-    """Lines that are joined to their splits, each with its true ``state`` and the ``number`` of its record."""
-    return lines.selectExpr(
+def _placed_in_records(runs: DataFrame) -> DataFrame:
+    """The lines of runs that are joined to their splits, each with its true ``state`` and its record's ``number``."""
+    settled = runs.selectExpr("*", "if(enters_inside, inside, outside) AS state", "size(texts) - 1 AS last")
+    lines = settled.selectExpr("* EXCEPT (texts)", "posexplode(texts) AS (place, value)")
+    return lines.selectExpr("*", "last_line - (last - place) AS line").selectExpr(
         "file",
         "struct(split, line) AS position",
-        "if(enters_inside, inside, outside) AS state",
-        "records_before + state.records - 1 AS number",
+        "state",
+        "records_before + state.records - 1 - if(is_filled AND NOT state.starts_inside, last - place, 0) AS number",
         # A carriage return is part of a line end only before a line feed, and outside quotes.
         _line_text(keeps_return="state.ends_inside OR line <=> unterminated_line"),
         "value",
@@ -234,22 +238,28 @@ def _plain(path: str) -> str:
     return f"regexp_replace({path}, '^([^/]+:)///', '$1/')"
 
 
-def _place_in_split() -> Column:
-    """A line's number in its split, and its state if the split starts ``outside`` or ``inside`` quotes.
+def _with_authority(path: str) -> str:
+    """The other spelling of a ``_plain`` URI."""
+    return f"regexp_replace({path}, '^([^/]+:)/(?!/)', '$1///')"
+
+
+def _runs_of_lines(scan: DataFrame) -> DataFrame:
+    """The ``texts`` of neighbouring lines that are alike in their state, and in whether they are empty.
 
-    Python sees four flags of each line, never its text, and only carries them forward in the order of the scan.
+    A run has the number in its split of its ``last_line``, and that line's state if the split starts ``outside`` or
+    ``inside`` quotes. Python only carries flags forward in the order of the scan, and never looks into a text.
     """
 
-    @F.arrow_udf(f"line bigint, outside {_CASE}, inside {_CASE}")
-    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        last_split, last = None, None
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            split, is_filled, opens, stays_open = map(np.asarray, batch)
+            file, split, is_filled, opens, stays_open, length = map(np.asarray, batch.columns[:6])
             rows = np.arange(len(split))
-            is_first = np.append(True, split[1:] != split[:-1])
+            is_first = np.append(True, (file[1:] != file[:-1]) | (split[1:] != split[:-1]))
             first = np.maximum.accumulate(rows * is_first)
-            goes_on = (first == 0) & (split[0] == last_split)
-            fields = {"line": rows - first + goes_on * (last["line"] + 1 if last else 0)}
+            goes_on = (first == 0) & bool(last and (file[0], split[0]) == (last["file"], last["split"]))
+            line = rows - first + goes_on * (last["last_line"] + 1 if last else 0)
+            states, flags = {}, [is_filled]
             for case in ("outside", "inside"):
                 enters_inside = np.where(goes_on, bool(last and last[case]["ends_inside"]), case == "inside")
                 # A line either ends in a state of its own, or keeps or flips the state that it starts in.
@@ -260,30 +270,40 @@ def _place_in_split() -> Column:
                 begun = np.append(0, np.cumsum(is_filled & ~starts_inside))
                 records = begun[1:] - begun[first] + goes_on * (last[case]["records"] if last else 0)
                 state = {"starts_inside": starts_inside, "ends_inside": ends_inside, "records": records}
-                fields[case] = pa.record_batch(state).to_struct_array()
-            placed = pa.record_batch(fields).to_struct_array()
-            last_split, last = split[-1], placed[-1].as_py()
-            yield placed
+                states[case] = pa.record_batch(state).to_struct_array()
+                flags += [starts_inside, ends_inside]
+            differs = np.append(True, np.diff(flags).any(axis=0))
+            bounds = np.append(rows[is_first | differs | (rows % _RUN_LINES == 0)], len(rows))
+            ends = bounds[1:] - 1
+            runs = {name: batch[name].take(ends) for name in ("file", "split", "size", "is_filled")}
+            runs |= {case: state.take(ends) for case, state in states.items()}
+            runs |= {"last_line": line[ends], "bytes": np.add.reduceat(length, bounds[:-1])}
+            last = pa.record_batch(runs)[-1:].to_pylist()[0]
+            yield pa.record_batch(runs | {"texts": pa.ListArray.from_arrays(bounds.astype(np.int32), batch["value"])})
 
     reopened = """concat('"', value)"""
-    flags = (
-        "xxhash64(file, split)",
-        r"value NOT IN ('', '\r')",
-        f"NOT {closes_quotes('value')}",
-        f"""NOT (contains(value, '"') AND {closes_quotes(reopened)})""",
+    lines = scan.selectExpr(
+        "file",
+        "split",
+        r"value NOT IN ('', '\r') AS is_filled",
+        f"NOT {closes_quotes('value')} AS opens",
+        f"""NOT (contains(value, '"') AND {closes_quotes(reopened)}) AS stays_open""",
+        "octet_length(value) + 1L AS length",
+        "size",
+        "value",
     )
-    return place.asNondeterministic()(*map(F.expr, flags))
+    return lines.mapInArrow(gather, _RUN)
 
 
-def _chained_splits(lines: DataFrame) -> DataFrame:
+def _chained_splits(runs: DataFrame) -> DataFrame:
     """Per split: whether it ``enters_inside`` quotes and the ``records_before`` it, and what holds for its file."""
     ends = named(
-        stored="get(collect_list(stored), 0)",
-        bytes="sum(octet_length(value) + 1)",
-        last_line="max(line)",
+        size="max(size)",
+        bytes="sum(bytes)",
+        final_line="max(last_line)",
         outside_breaks="bool_or(outside.ends_inside)",
         **{
-            f"{case}_{name}": f"max_by({case}.{name}, line)"
+            f"{case}_{name}": f"max_by({case}.{name}, last_line)"
             for case in ("outside", "inside")
             for name in ("ends_inside", "records")
         },
@@ -299,11 +319,11 @@ def _chained_splits(lines: DataFrame) -> DataFrame:
         "has_quoted_break": "enters_inside OR outside_breaks",
         "records_before": f"sum(records) {so_far} - records",
         "open_record": f"if(max_by(leaves_inside, split) {in_file}, sum(records) {in_file} - 1, NULL)",
-        "surplus": f"sum(bytes) {in_file} - stored.size",
+        "surplus": f"sum(bytes) {in_file} - size",
         "is_unterminated": f"split = max(split) {in_file} AND surplus IN {_UNTERMINATED_SURPLUS}",
     }
-    splits = lines.groupBy("file", "split").agg(*ends)
+    splits = runs.groupBy("file", "split").agg(*ends)
     for name, expression in steps.items():
         splits = splits.selectExpr("*", f"{expression} AS {name}")
-    of_file = ("stored.path", "open_record", "if(is_unterminated, last_line, NULL) AS unterminated_line")
+    of_file = ("open_record", "if(is_unterminated, final_line, NULL) AS unterminated_line")
     return splits.selectExpr("file", "split", "enters_inside", "has_quoted_break", "records_before", *of_file)

@@ -3,8 +3,8 @@
 import pytest
 
 from assaymill.plans.archive.catalog import orphan_recovery
-from assaymill.plans.batch.gates import BatchRefused
-from assaymill.plans.batch.job import InputPaths, run_batch
+from assaymill.plans.batch.gates import BatchRefused, require_columns, require_unique_keys
+from assaymill.plans.batch.job import InputPaths, read_inputs, run_batch
 from assaymill.plans.batch.outputs import (
     FAILURES,
     INVALID_STATUS,
@@ -148,6 +148,16 @@ def test_a_refusal_reports_every_failure_and_keeps_the_main_outputs(spark, tmp_p
     assert set(published.glob("merged_data.parquet/*")) == merged_files
 
 
+def test_repeated_keys_are_listed_without_reading_the_inputs_again(spark, tmp_path):
+    repeats = "P1,S1,B,10,2,blood\nP1,S1,A,20,50,blood\nP1,S1,A,21,50,blood\nP1,S1,B,,8,tissue\n"
+    paths = write_inputs(tmp_path, registrations=REGISTRATIONS + repeats, results=RESULTS + "2,No\n99,No\n99,Yes\n")
+    with pytest.raises(BatchRefused, match="keys repeat in subjects, results") as refusal:
+        require_unique_keys(require_columns(read_inputs(spark, paths)), str(tmp_path / "extracted"))
+    keys = [(2, "subjects"), (50, "subjects"), (2, "results"), (99, "results")]
+    assert_rows(refusal.value.failures, [(key, "sample_id", f"unique_in_{name}", str(key)) for key, name in keys])
+    assert not [name for name in refusal.value.failures.inputFiles() if name.endswith(".csv")]
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     paths = write_inputs(tmp_path)._replace(results=str(tmp_path / "lost.csv"))
     with pytest.raises(FileNotFoundError, match="lost.csv"):

@@ -9,8 +9,10 @@ from pyspark.errors import AnalysisException
 from assaymill.operators.cleaning import normalize_columns
 from assaymill.plans.analysis.tools import check_csv_files
 from assaymill.session import session_settings
+from assaymill.sources import csv_files
 from assaymill.sources.csv_files import CsvFiles, MalformedCsv, headed_records
 from assaymill.sources.datasets import load_dataset, read_csv_text, write_csv, write_parquet
+from assaymill.sources.workspace import checkpoint
 from tests.comparing import assert_rows, plan_of
 from tests.slow_uploads import vetted
 
@@ -81,6 +83,15 @@ def test_records_that_span_lines_are_not_shuffled_again_by_each_reader(spark, tm
     assert "hashpartitioning" not in plan_of(loaded)
 
 
+def test_a_few_line_breaks_do_not_cost_a_stored_row_for_every_line(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(csv_files, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    texts = ["id,note", *(f'{number},"a\nb"' if number % 5000 == 0 else f'{number},"a,b"' for number in range(25_000))]
+    records = CsvFiles(spark, csv_file(tmp_path, "\n".join(texts))).records()
+    assert sum(rows.count() for rows in stored) < 100
+    assert sorted(map(tuple, records.select("number", "text").collect())) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize(
     "parts, is_read_in_place",
     [
