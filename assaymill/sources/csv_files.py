@@ -37,6 +37,8 @@ _CASE = "struct<starts_inside: boolean, ends_inside: boolean, records: bigint>"
 _RUN = f"""file bigint, split bigint, size bigint, is_filled boolean, outside {_CASE}, inside {_CASE},
     last_line bigint, bytes bigint, texts array<string>"""
 _RUN_LINES = 1000
+# An open quote within so many lines spares the attempt to read a dataset in place. This never changes a result.
+_OPENING_LINES = 10_000
 _SPANS_LINES = "(state.starts_inside OR state.ends_inside)"
 # Where a file lacks its last line feed, its lines with theirs are a byte longer, less three for a byte order mark.
 _UNTERMINATED_SURPLUS = "(1, -2)"
@@ -182,11 +184,12 @@ def _lines_as_records(scan: DataFrame) -> tuple[list[str], DataFrame] | None:
 
     It does matter if a line leaves a quote open, repeats the header, or ends its file with a carriage return.
     """
-    if not scan.where(f"NOT {closes_quotes('value')}").isEmpty():
-        return None
     lines = scan.selectExpr("*", _line_text())
-    first = lines.where("split = 0 AND text != ''").selectExpr("text", f"{split_fields('text')} AS fields").first()
-    if first is None:
+    opens_quote = f"bool_or(NOT {closes_quotes('value')})"
+    of_opening = named(text="first(text) FILTER (WHERE split = 0 AND text != '')", opens_quote=opens_quote)
+    opening = lines.coalesce(1).limit(_OPENING_LINES).agg(*of_opening)
+    first = opening.selectExpr("*", f"{split_fields('text')} AS fields").first()
+    if first.text is None or first.opens_quote:
         return None
     lines = lines.withColumn("is_header", F.col("text") == first.text)
     of_split = named(
@@ -195,8 +198,9 @@ def _lines_as_records(scan: DataFrame) -> tuple[list[str], DataFrame] | None:
         ends_in_return=r"max(line) <=> max(line) FILTER (WHERE endswith(value, '\r'))",
         bytes="sum(octet_length(value) + 1)",
         fields=f"max({count_fields('text')})",
+        opens_quote=opens_quote,
     )
-    is_plain = f"""max(fields) = {len(first.fields)}
+    is_plain = f"""max(fields) = {len(first.fields)} AND NOT bool_or(opens_quote)
         AND min(array(split, first_filled)) FILTER (WHERE first_filled IS NOT NULL)
             = max(array(split, last_header)) FILTER (WHERE last_header IS NOT NULL)
         AND NOT (max_by(ends_in_return, split) AND sum(bytes) - size IN {_UNTERMINATED_SURPLUS})"""

@@ -1,6 +1,9 @@
 """Comparing results as bags of rows."""
 
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -28,6 +31,23 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark):
+    """Spark's counters for the jobs that the block starts. They are filled in when it ends."""
+    context, tag, work = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for number in {number for job in jobs for number in job.stageIds()}:
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def assert_rows(actual, expected):
     """Equal rows in any order. Doubles may differ by rounding."""
     actual, expected = (sorted(map(tuple, _rows(rows)), key=_sort_key) for rows in (actual, expected))

@@ -13,7 +13,7 @@ from assaymill.sources import csv_files
 from assaymill.sources.csv_files import CsvFiles, MalformedCsv, headed_records
 from assaymill.sources.datasets import load_dataset, read_csv_text, write_csv, write_parquet
 from assaymill.sources.workspace import checkpoint
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_rows, plan_of, work_done
 from tests.slow_uploads import vetted
 
 
@@ -114,6 +114,30 @@ def test_lines_are_copied_only_if_their_places_matter(spark, tmp_path, parts, is
     assert_rows(records, files.records().where("number > 0").select("text"))
 
 
+def test_a_dataset_without_line_breaks_is_vetted_in_one_pass(spark, tmp_path, either_split):
+    lines = 50_000
+    path = csv_file(tmp_path, "id,note\n" + '1,"a,b"\n' * lines)
+    with work_done(spark) as work:
+        loaded = read_csv_text(spark, path)
+    assert lines < work["rows_read"] < 2 * lines
+    assert loaded.count() == lines
+
+
+def test_an_open_quote_is_found_however_late_it_comes(spark, tmp_path, either_split):
+    plain = "id,note\n" + "1,a\n" * 50_000
+    loaded = read_csv_text(spark, csv_file(tmp_path, plain + ',\n\n2,"two\n3,lines"\n'))
+    assert_rows(loaded.groupBy("id", "note").count(), [("1", "a", 50_000), (None, None, 1), ("2", "two\n3,lines", 1)])
+    # A made-up file that is cut short on purpose.
+    with pytest.raises(MalformedCsv, match="cut.csv is malformed: open_quote in record 50001"):
+        read_csv_text(spark, csv_file(tmp_path, plain + '2,"never closed\n', "cut.csv"))
+
+
+def test_a_header_is_found_after_any_number_of_empty_lines(spark, tmp_path):
+    loaded = read_csv_text(spark, csv_file(tmp_path, "\n" * 50_000 + "id,note\n1,a\n"))
+    assert loaded.columns == ["id", "note"]
+    assert_rows(loaded, [("1", "a")])
+
+
 def test_an_empty_part_beside_sound_ones_fails_the_read(spark, tmp_path):
     csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
     csv_file(tmp_path, "", "two.csv")
