@@ -6,7 +6,7 @@ A gate that fails raises ``BatchRefused`` with every failure it found, not only
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from assaymill.session import no_rows, run_together
 from assaymill.sources.workspace import new_folder, observed, stage
 from assaymill.study import (
     COHORTS,
+    HAS_INVALID_STATUS,
     INTAKE_RULES,
     IS_ORPHAN,
     MEASURES,
@@ -75,30 +76,35 @@ def require_columns(inputs: StudyInputs) -> StudyInputs:
 
 
 class UniqueInputs(NamedTuple):
-    """Inputs whose keys have been found unique: one row per cohort and per sample, and the stage counts so far."""
+    """Inputs whose keys have been found unique: one row per sample with its cohort, and the stage counts so far."""
 
-    cohorts: Lookup
     samples: DataFrame
     counts: dict[str, int]
 
     def joined(self) -> DataFrame:
         """Each sample that has both a registration and a result, with its cohort's names if one matches."""
-        return self._joined().select(*MERGED.columns)
+        return self.samples.select(*MERGED.columns)
 
     def merged(self) -> DataFrame:
         """The ``joined`` samples that have a project, as rows of the merged table."""
-        return as_merged(self._joined().where(f"NOT {IS_ORPHAN}").drop(*MEASURES).select("*", "parsed.*"))
+        return as_merged(self.samples.where(f"NOT {IS_ORPHAN}").drop(*MEASURES).select("*", "parsed.*"))
 
     def rule_failures(self) -> DataFrame:
         """Every rule that a ``merged`` row breaks, with the cell as it was delivered."""
-        cleaned = self._joined().where(f"NOT {IS_ORPHAN}").withColumn("delivered", F.struct(*MEASURES))
-        parsed = cleaned.drop(*MEASURES).select("*", "parsed.*")
-        broken = parsed.where(INTAKE_RULES.is_broken(parsed)).drop(*MEASURES).select("*", "delivered.*")
-        return INTAKE_RULES.failure_cases(broken, "sample_id")
+        return INTAKE_RULES.failure_cases(self._broken().where(f"NOT {IS_ORPHAN}"), "sample_id")
 
-    def _joined(self) -> DataFrame:
-        paired = self.samples.select("sample_id", "subjects.*", "results.*", "parsed")
-        return self.cohorts.join(paired, "left").select("*", "cohorts.*")
+    def anomalous(self, folder: str) -> UniqueInputs:
+        """Only the samples that lack a project, have an invalid status or break a rule, staged in ``folder``.
+
+        One pass over the batch finds them, and the anomaly tables can then be written from these rows alone.
+        """
+        return self._replace(samples=stage(self._broken(also=[IS_ORPHAN, HAS_INVALID_STATUS]), folder))
+
+    def _broken(self, also: Sequence[str] = ()) -> DataFrame:
+        """The ``samples`` that break a rule or meet a condition in ``also``. Their measures are not parsed again."""
+        parsed = self.samples.withColumn("delivered", F.struct(*MEASURES)).drop(*MEASURES).select("*", "parsed.*")
+        found = parsed.where(" OR ".join([*also, INTAKE_RULES.is_broken(parsed)]))
+        return found.drop(*MEASURES).select("*", "delivered.*").drop("delivered")
 
 
 def require_unique_keys(inputs: StudyInputs, folder: str) -> UniqueInputs:
@@ -133,7 +139,12 @@ def require_unique_keys(inputs: StudyInputs, folder: str) -> UniqueInputs:
         if at_fault:
             raise BatchRefused(REPEATED_KEY, f"keys repeat in {at_fault}", failures)
         raise BatchRefused(BAD_ID, "some ids are not whole numbers", failures)
-    return UniqueInputs(catalog, samples.drop(*disputes), {name: seen[name] for name in (*INPUT_STAGES, "joined")})
+    return UniqueInputs(_joined(catalog, samples), {name: seen[name] for name in (*INPUT_STAGES, "joined")})
+
+
+def _joined(catalog: Lookup, samples: DataFrame) -> DataFrame:
+    paired = samples.select("sample_id", "subjects.*", "results.*", "parsed")
+    return catalog.join(paired, "left").select("*", "cohorts.*").select(*MERGED.columns, "parsed")
 
 
 def _keyed(layout: Layout, rows: DataFrame) -> DataFrame:

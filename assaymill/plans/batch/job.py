@@ -65,17 +65,18 @@ def run_batch(
     outputs = OutputFolder(spark, output)
     with scratch_folder(spark, "extracted") as scratch:
         try:
-            unique = require_unique_keys(require_columns(read_inputs(spark, paths)), scratch)
+            unique = require_unique_keys(require_columns(read_inputs(spark, paths)), f"{scratch}/samples")
         except BatchRefused as refusal:
             outputs.write(REFUSED_INPUTS, refusal.failures)
             raise _refusal(refusal.verdict, str(refusal), outputs, REFUSED_INPUTS) from None
-        joined = unique.joined()
+        anomalous = unique.anomalous(f"{scratch}/anomalous")
+        joined = anomalous.joined()
         cleaned = joined.where(f"NOT {IS_ORPHAN}")
         orphans, invalid_status, failures = run_together(
             spark,
             partial(outputs.write, ORPHANS, joined.where(IS_ORPHAN)),
             partial(outputs.write, INVALID_STATUS, cleaned.where(HAS_INVALID_STATUS)),
-            partial(outputs.write, FAILURES, unique.rule_failures()),
+            partial(outputs.write, FAILURES, anomalous.rule_failures()),
         )
         counts = unique.counts | {"orphans": orphans, "cleaned": unique.counts["joined"] - orphans}
         counts["invalid_status"] = invalid_status
@@ -83,13 +84,10 @@ def run_batch(
             log.info("%s: %d rows", step, rows)
         if failures:
             raise _refusal(BROKEN_RULE, f"the merged table would have {failures} failed checks", outputs, FAILURES)
-        merged = unique.merged()
         with outputs.publishing():
-            _, summary = run_together(
-                spark, partial(outputs.write, MERGED_DATA, merged), partial(in_summary_order, summarize(merged))
-            )
+            outputs.write(MERGED_DATA, unique.merged())
             on_written(MERGED_DATA)
-            outputs.write(SUMMARY, summary)
+            outputs.write(SUMMARY, in_summary_order(summarize(outputs.written(MERGED_DATA))))
             on_written(SUMMARY)
     return counts
 

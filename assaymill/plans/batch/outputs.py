@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaymill.plans.batch.gates import FAILURES_SCHEMA
 from assaymill.plans.batch.summary import SUMMARY_SCHEMA
 from assaymill.sources.datasets import read_csv, write_csv, write_parquet
-from assaymill.sources.filesystem import is_complete, read_head, write_note
+from assaymill.sources.filesystem import glob_literal, is_complete, read_head, write_note
 from assaymill.sources.workspace import new_folder
 from assaymill.study import JOINED, MERGED
 
@@ -66,9 +66,15 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         """An output, or ``IncompleteOutput`` if it cannot be trusted."""
-        path, schema = self.path(name), _PLACE_AND_SCHEMA[name][1]
+        path = self.path(name)
         if not is_complete(self.spark, path) or (name in (MERGED_DATA, SUMMARY) and not self.is_published()):
             raise IncompleteOutput(f"{path} is not the output of a finished run.")
+        return self.written(name)
+
+    def written(self, name: str) -> DataFrame:
+        """An output as it lies there, for the run that has just written it. All others use ``read``."""
+        # Spark's readers take a path as a pattern, and its writers do not.
+        path, schema = glob_literal(self.path(name)), _PLACE_AND_SCHEMA[name][1]
         if name == MERGED_DATA:
             return self.spark.read.schema(schema).parquet(path)
         return read_csv(self.spark, path, schema)

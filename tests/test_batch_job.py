@@ -16,8 +16,9 @@ from assaymill.plans.batch.outputs import (
     OutputFolder,
 )
 from assaymill.plans.batch.queue import run_queue
+from assaymill.session import BROADCAST_BYTES, session_settings
 from assaymill.study import THRESHOLD
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, work_done
 
 # The projects, people and results are made up.
 COHORTS = """\
@@ -158,6 +159,45 @@ def test_repeated_keys_are_listed_without_reading_the_inputs_again(spark, tmp_pa
     assert not [name for name in refusal.value.failures.inputFiles() if name.endswith(".csv")]
 
 
+def test_the_samples_are_not_read_again_for_every_output(spark, tmp_path):
+    samples = range(100, 2100)
+    paths = write_inputs(
+        tmp_path,
+        registrations=REGISTRATIONS + "".join(f"P1,S1,B,1,{sample},blood\n" for sample in samples),
+        results=RESULTS + "".join(f"{sample},No,0.1,0.8,0.3,Finished\n" for sample in samples),
+    )
+    with work_done(spark) as gates:
+        require_unique_keys(require_columns(read_inputs(spark, paths)), str(tmp_path / "extracted"))
+    with work_done(spark) as whole_run:
+        run_batch(spark, paths, str(tmp_path / "out"))
+    # One pass finds the anomalies, one writes the merged table and one sums that up.
+    assert (whole_run["rows_read"] - gates["rows_read"]) // len(samples) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, -1])
+def test_a_sample_with_several_faults_is_in_each_anomaly_table_that_applies(spark, tmp_path, broadcast_bytes):
+    registrations = REGISTRATIONS + "P1,S1,A,20,20,\n" * 2 + "P1,S1,,21,21,blood\nP2,S1,A,22,22,\n,,,,,\n"
+    results = RESULTS + "20,No, 1.50,0.8,0.3\n" * 2 + "21,maybe\n22,maybe\n,,\n"
+    with session_settings(spark, {BROADCAST_BYTES.name: broadcast_bytes}), pytest.raises(BatchRefused):
+        run_batch(spark, write_inputs(tmp_path, registrations=registrations, results=results), str(tmp_path))
+    outputs = OutputFolder(spark, str(tmp_path))
+    assert_rows(outputs.read(ORPHANS).select("sample_id"), [(6,), (7,), (22,)])
+    invalid_status = outputs.read(INVALID_STATUS).select("sample_id", "detection_value")
+    assert_rows(invalid_status, [(3, "1"), (4, None), (20, " 1.50")])
+    assert_rows(outputs.read(FAILURES), [(20, "detection_value", "in_range", " 1.50"), (20, "type", "not_null", None)])
+
+
+def test_a_batch_without_samples_publishes_empty_outputs(spark, tmp_path):
+    run_batch(spark, write_inputs(tmp_path, results=RESULTS.splitlines()[0]), str(tmp_path))
+    outputs = OutputFolder(spark, str(tmp_path))
+    assert all(outputs.read(name).isEmpty() for name in (MERGED_DATA, SUMMARY, ORPHANS, INVALID_STATUS, FAILURES))
+
+
+def test_the_name_of_the_output_folder_is_not_taken_for_a_pattern(spark, tmp_path):
+    run_batch(spark, write_inputs(tmp_path), str(tmp_path / "out [1]"))
+    assert summary_text(tmp_path / "out [1]") == SUMMARY_CSV
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     paths = write_inputs(tmp_path)._replace(results=str(tmp_path / "lost.csv"))
     with pytest.raises(FileNotFoundError, match="lost.csv"):
