Live summary: find each sample's latest result in one shuffle

Symptom: stream_cohort_summary wrote 66 MB of shuffle and read 77 MB for 21 MB of input.
Evidence: On tables ten times sf0.1, each micro-batch moved its results three times: by sample and novelty (8.7 MB), by sample for the join (7.6 MB), and by sample again for the latest one (9.9 MB).
Fix: One aggregate by sample gives both the latest result and the one it replaces, and the join uses its partitions as they are. A sample with very many messages is still combined before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1105 -> 1007 s, shuffle 0.78 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4126 -> 4075 s, shuffle 4.54 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1050 -> 1044 s, shuffle 0.78 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -93,10 +93,12 @@ class LiveCohortSummary(SampleHistoryJob):
     def update(self, events: DataFrame, version: int) -> None:
         if self.placements.version() < 0:
             self.placements.replace(latest_messages(self.registration_feed, REGISTRATIONS).orderBy("sample_id"))
-        results = MERGED.coerce(latest_per_key(events, ["sample_id", "is_new"], MESSAGE_ORDER))
+        # One aggregate gives each sample's latest result and the one it replaces, and the join keeps its partitions.
+        so_far = f"max(struct({', '.join(MESSAGE_ORDER)}, sample_status, detection_value)) FILTER (WHERE NOT is_new)"
+        results = latest_per_key(events, RESULTS.key, [*MESSAGE_ORDER, "is_new"], earlier=so_far)
         placed = checkpoint(shuffle_join(results, self.placements.rows_for(events, RESULTS.key, 0), RESULTS.key))
-        before = latest_per_key(placed.where("NOT is_new"), RESULTS.key, MESSAGE_ORDER)
-        self.samples.upsert(latest_per_key(placed, RESULTS.key, MESSAGE_ORDER), version)
+        before = MERGED.coerce(placed.where("earlier IS NOT NULL").select(*self.placements.columns, "earlier.*"))
+        self.samples.upsert(MERGED.coerce(placed), version)
         refresh_summary(self.samples, self.by_codes, Changes(before, self.samples.written_in(version)))
         self.summary.replace(name_cohorts(self.by_codes.read(version), self.cohort_names), version)
 

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -11,15 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from assaymill.plans.batch.summary import SUMMARY_KEY
 from assaymill.plans.models.anomalies import fit_measure_model
 from assaymill.session import session_settings
-from assaymill.sources.tables import read_archive, read_table, stream_table
+from assaymill.sources.tables import SCHEMAS, read_archive, read_table, stream_table
 from assaymill.sources.versioned import VersionedTable
 from assaymill.streaming import deliveries, histories, results, samples, sql
 from assaymill.streaming.job import StreamJob
 from assaymill.study import MEASURES
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_rows, each_query, on_tables, stored_rows
+from tests.comparing import assert_matches_sql, assert_rows, each_query, on_tables, stored_rows, work_done
 from tests.slow_forest import as_points, slow_scores
 from tests.slow_uploads import number, read_uploads
 
@@ -148,6 +150,53 @@ def test_the_live_summary_resumes(spark, conflicting, run_with_a_crash):
     assert_matches_sql(job.summary.read(), sql.LIVE_COHORT_SUMMARY, conflicting)
 
 
+def live_summary(spark, registrations):
+    """A job on two made-up cohorts. A registration is its message id, sample id, subject id and cohort code."""
+    catalog = spark.createDataFrame([("Alpha", "One", "Cases", "P1", "S1", code) for code in "AB"], list(SUMMARY_KEY))
+    feed = [(number, None, None, *ids, "P1", "S1", code, None) for number, *ids, code in registrations]
+    return samples.LiveCohortSummary(spark, catalog, spark.createDataFrame(feed, SCHEMAS["registration_feed"]))
+
+
+def finished_results(spark, count):
+    """One new event for each of the first ``count`` samples."""
+    events = [(sample, None, sample, "Finished", "0.5", True) for sample in range(count)]
+    return spark.createDataFrame(events, f"{samples.LiveCohortSummary.event_schema}, is_new boolean")
+
+
+def test_the_live_summary_shuffles_each_result_once(spark):
+    count = 1000
+    job = live_summary(spark, [(sample, sample, 1, "A") for sample in range(count)])
+    job.update(finished_results(spark, 0), 0)
+    with work_done(spark) as work:
+        job.update(finished_results(spark, count), 1)
+    # Per sample: its result, its id for the lookup and its placement.
+    assert work["rows_shuffled"] // count == 3
+    assert_rows(job.summary.read().drop(*SUMMARY_KEY), [(count, count, 100.0, 0.5)])
+
+
+def test_the_live_summary_follows_corrections_among_repeats_and_gaps(spark, tmp_path):
+    placed = [(1, 1, 1, "A"), (1, 1, 1, "A"), (2, 2, 1, "A"), (3, 3, 1, "A"), (4, 3, 1, "B")]
+    same_message_id = [(5, 4, 2, "A"), (5, 4, 1, "B")]
+    job = live_summary(spark, [*placed, *same_message_id, (6, 1, None, "B"), (7, 2, 1, None), (8, None, 1, "A")])
+    columns = ("message_id", "sample_id", "reported_at", "sample_status", "detection_value")
+    early, late = made_up.START, made_up.START + timedelta(days=1)
+    (feed := tmp_path / "result_feed.parquet").mkdir()
+
+    def figures_after(name, *messages):
+        made_up.write_rows(feed / f"{name}.parquet", "result_feed", [dict(zip(columns, row)) for row in messages * 2])
+        job.drain(stream_table(spark, str(tmp_path), "result_feed"))
+        return job.summary.read().drop(*SUMMARY_KEY[:-1])
+
+    first = [(1, 1, early, "Finished", "0.1"), (2, 2, late, "Finished", "0.4"), (3, 3, None, None, None)]
+    uncounted = [(4, None, late, "Finished", "0"), (5, 99, late, "Finished", "0")]
+    figures = figures_after("first", *first, *uncounted, (6, 4, late, "Running", "junk"))
+    assert_rows(figures, [("A", 3, 2, 200 / 3, 0.1), ("B", 1, 0, 0.0, None)])
+    correction, outdated = (7, 1, late, "Failed", "0.9"), (8, 2, early, "Failed", "0")
+    figures = figures_after("second", correction, outdated, first[2], (6, 4, late, "Finished", "0.6"))
+    assert_rows(figures, [("A", 3, 2, 200 / 3, 0.4), ("B", 1, 0, 0.0, None)])
+    assert_rows(figures_after("empty"), figures)
+
+
 @on_tables("lab", "empty")
 def test_delivery_states(spark, tables):
     assert_rows(deliveries.stream_delivery_intake(spark, tables), delivery_states(read_uploads(tables)))
