Live summary: reduce the registrations in one narrow shuffle

Symptom: stream_cohort_summary shuffled the registrations twice and read the first shuffle twice, only to store each sample's cohort.
Evidence: On tables ten times sf0.1, the latest registrations took 11.0 MB with a sample type that nothing uses. The global sort read that once more to find its ranges, then shuffled another 4.2 MB.
Fix: Only the message order, ids and codes are shuffled, and the result is stored as it comes out, sorted within each file. A lookup by id range can still skip pages, though no longer whole files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1105 -> 1007 s, shuffle 0.78 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4126 -> 4075 s, shuffle 4.54 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1050 -> 1044 s, shuffle 0.78 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from assaymill.study import COHORTS, COHORT_KEY, MERGED, MESSAGE_ORDER, REGISTRA
 _WEEK_IN_MICROSECONDS = 7 * 24 * 3600 * 10**6
 # ``received_at`` in microseconds since 1970, whatever the session's time zone.
 _ARRIVAL = "(received_at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND AS arrival"
+# As much of a registration as decides a sample's cohort.
+_IDS_AND_CODES = replace(REGISTRATIONS, columns=tuple(REGISTRATIONS.identifiers))
 
 
 class SampleJoin(StreamJob):
@@ -92,7 +96,9 @@ class LiveCohortSummary(SampleHistoryJob):
 
     def update(self, events: DataFrame, version: int) -> None:
         if self.placements.version() < 0:
-            self.placements.replace(latest_messages(self.registration_feed, REGISTRATIONS).orderBy("sample_id"))
+            # Order within each file lets a lookup skip pages by id, and needs no shuffle of its own.
+            placements = latest_messages(self.registration_feed, _IDS_AND_CODES)
+            self.placements.replace(placements.sortWithinPartitions("sample_id"))
         # One aggregate gives each sample's latest result and the one it replaces, and the join keeps its partitions.
         so_far = f"max(struct({', '.join(MESSAGE_ORDER)}, sample_status, detection_value)) FILTER (WHERE NOT is_new)"
         results = latest_per_key(events, RESULTS.key, [*MESSAGE_ORDER, "is_new"], earlier=so_far)

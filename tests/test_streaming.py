@@ -174,6 +174,16 @@ def test_the_live_summary_shuffles_each_result_once(spark):
     assert_rows(job.summary.read().drop(*SUMMARY_KEY), [(count, count, 100.0, 0.5)])
 
 
+def test_the_live_summary_shuffles_each_registration_once(spark):
+    count = 1000
+    job = live_summary(spark, [(sample, count - sample, 1, "A") for sample in range(count)])
+    with work_done(spark) as work:
+        job.update(finished_results(spark, 0), 0)
+    assert work["rows_shuffled"] // count == 1
+    parts = [pq.read_table(part)["sample_id"].to_pylist() for part in job.placements.read().inputFiles()]
+    assert sum(map(len, parts)) == count and all(ids == sorted(ids) for ids in parts)
+
+
 def test_the_live_summary_follows_corrections_among_repeats_and_gaps(spark, tmp_path):
     placed = [(1, 1, 1, "A"), (1, 1, 1, "A"), (2, 2, 1, "A"), (3, 3, 1, "A"), (4, 3, 1, "B")]
     same_message_id = [(5, 4, 2, "A"), (5, 4, 1, "B")]
