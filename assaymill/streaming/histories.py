Sample histories: shuffle events as columns, not as JSON

Symptom: The largest shuffle of stream_cohort_summary was the one that takes result messages to their keyed state.
Evidence: On tables ten times sf0.1, it was 18.5 of 41.7 MB, because each message was turned into JSON before it moved.
Fix: Messages move as columns and become JSON in the task that holds their state. A resumed stream takes the number of partitions from its checkpoint, so it still shuffles once if the session has been resized. The stored state keeps its format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1105 -> 1007 s, shuffle 0.78 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4126 -> 4075 s, shuffle 4.54 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1050 -> 1044 s, shuffle 0.78 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,10 +30,11 @@ _SHELF_BITS = 5
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def with_remembered(events: DataFrame, most: int) -> DataFrame:
+def with_remembered(events: DataFrame, most: int, partitions: int) -> DataFrame:
     """For each sample with news, all of its remembered ``event`` texts, and whether each ``is_new``.
 
     Of a sample with more than ``most`` events nothing is remembered: they are passed on as ``is_crowded``.
+    ``partitions`` is the number that the state has. Any other gives the same rows, but costs a second shuffle.
     """
 
     def as_rows(histories: dict[int, dict[str, bool]], is_crowded: bool) -> pd.DataFrame:
@@ -57,8 +58,10 @@ def with_remembered(events: DataFrame, most: int) -> DataFrame:
         owners = [sample for sample, history in histories.items() for _ in history]
         state.update((owners, [event for history in histories.values() for event in history], sorted(crowded)))
 
-    shelf = F.shiftright("sample_id", _SHELF_BITS).alias("shelf")
-    shelves = events.select(shelf, "sample_id", F.to_json(F.struct("*"), _JSON).alias("event")).groupBy("shelf")
+    shelf, event = F.shiftright("sample_id", _SHELF_BITS), F.to_json(F.struct("*"), _JSON)
+    # Events reach their shelves as columns, which take less room in the shuffle than JSON.
+    shelved = events.repartition(partitions, shelf)
+    shelves = shelved.select(shelf.alias("shelf"), "sample_id", event.alias("event")).groupBy("shelf")
     return shelves.applyInPandasWithState(
         recall,
         "sample_id bigint, event string, is_new boolean, is_crowded boolean",
@@ -87,7 +90,8 @@ class SampleHistoryJob(StreamJob):
         """Write ``version`` of the job's tables. ``is_new`` marks the events that this micro-batch brought."""
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return with_remembered(self.counted(messages).select(*self.crowded.columns), self.most_remembered)
+        events = self.counted(messages).select(*self.crowded.columns)
+        return with_remembered(events, self.most_remembered, self.state_partitions())
 
     def store(self, rows: DataFrame, version: int) -> None:
         parsed = rows.withColumn("event", F.from_json("event", self.event_schema, _JSON))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from assaymill.session import session_settings, shuffle_partitions
-from assaymill.sources.filesystem import exists
+from assaymill.sources.filesystem import exists, glob
 from assaymill.sources.versioned import VersionedTable
 from assaymill.sources.workspace import new_folder
 
@@ -43,6 +43,13 @@ class StreamJob(ABC):
         self._tables.append(table)
         return table
 
+    def state_partitions(self) -> int:
+        """How many partitions the job's state has. A resumed job keeps its number, whatever the session says."""
+        checkpoint = f"{self.folder}/checkpoint"
+        has_run = glob(self.spark, checkpoint, "commits/[0-9]*")
+        state = self.spark.read.format("state-metadata").load(checkpoint).first() if has_run else None
+        return state.numPartitions if state else shuffle_partitions(self.spark)
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""

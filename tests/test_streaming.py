@@ -138,6 +138,21 @@ def test_a_micro_batch_reads_only_the_events_of_its_own_samples(spark, tmp_path)
     assert reads == [(100, [])] + [(150, [])] * 19
 
 
+def test_events_are_shuffled_once_and_as_columns_even_after_the_session_is_resized(spark, tmp_path, capsys):
+    (feed := tmp_path / "result_feed.parquet").mkdir()
+    for number, (partitions, status) in enumerate([(2, "Running"), (3, "Finished")]):
+        message = {"message_id": number, "reported_at": made_up.START, "sample_status": status}
+        made_up.write_rows(feed / f"{number}.parquet", "result_feed", [message | {"sample_id": 7}, message] * 2)
+        job = histories.RunTurnaround(spark, str(tmp_path / "job"))
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            query = job.start(stream_table(spark, str(tmp_path), "result_feed"))
+        query.awaitTermination()
+        query.explain()
+        after_shuffle, *before_shuffles = capsys.readouterr().out.split("Exchange")
+        assert len(before_shuffles) == 1 and "ToJson" in after_shuffle
+    assert_rows(job.current.read(), [(7, made_up.START, "Finished", 0)])
+
+
 def test_the_join_resumes(spark, conflicting, run_with_a_crash):
     catalog, feeds = read_table(spark, conflicting, "project_cohorts"), ["registration_feed", "result_feed"]
     job = run_with_a_crash(partial(samples.SampleJoin, spark, catalog), feeds, "pairs")
