@@ -38,8 +38,19 @@ def run_queue(spark: SparkSession, batches: Mapping[str, InputPaths], output: st
     A refused batch leaves the last accepted one published and does not hold up the next.
     """
     outputs, report = OutputFolder(spark, output), []
+    counted_parts, sizes = {}, {}
+
+    def published_rows(table: str) -> int:
+        if not outputs.is_published():
+            return 0
+        rows = outputs.read(table)
+        # Every write gives its parts new names, so the same parts still hold the same rows.
+        parts = set(rows.inputFiles())
+        if parts != counted_parts.get(table):
+            counted_parts[table], sizes[table] = parts, rows.count()
+        return sizes[table]
+
     for name, paths in batches.items():
         outcome = attempt_batch(spark, paths, output)
-        sizes = [outputs.read(table).count() if outputs.is_published() else 0 for table in (MERGED_DATA, SUMMARY)]
-        report.append((name, *outcome, *sizes))
+        report.append((name, *outcome, published_rows(MERGED_DATA), published_rows(SUMMARY)))
     return spark.createDataFrame(report, _REPORT)

@@ -15,8 +15,9 @@ from assaymill.plans.batch.outputs import (
     IncompleteOutput,
     OutputFolder,
 )
-from assaymill.plans.batch.queue import run_queue
-from assaymill.session import BROADCAST_BYTES, session_settings
+from assaymill.plans.batch.queue import Outcome, run_queue
+from assaymill.plans.batch.summary import SUMMARY_SCHEMA
+from assaymill.session import BROADCAST_BYTES, no_rows, session_settings
 from assaymill.study import THRESHOLD
 from tests.comparing import assert_rows, work_done
 
@@ -237,3 +238,29 @@ def test_refused_batches_in_a_queue_leave_the_published_rows_and_their_orphans(s
     assert [outputs.read(name).count() for name in (ORPHANS, INVALID_STATUS, FAILURES)] == [2, 2, 0]
     replayed = orphan_recovery(spark, empty, outputs.folder).select("sample_id", "outcome")
     assert_rows(replayed, [(6, "still_orphan"), (7, "still_orphan")])
+
+
+def test_a_queue_counts_an_output_again_only_if_its_files_changed(spark, tmp_path, monkeypatch):
+    outputs = OutputFolder(spark, str(tmp_path))
+
+    def attempt(_spark, samples, _output):
+        """Stands in for the job. It always reports a refusal, so only the files tell whether it has published."""
+        if samples:
+            with outputs.publishing():
+                outputs.write(MERGED_DATA, spark.createDataFrame(list(zip(range(samples))), "sample_id bigint"))
+                outputs.write(SUMMARY, no_rows(spark, SUMMARY_SCHEMA))
+        return Outcome("broken_rule", 1, 1)
+
+    monkeypatch.setattr("assaymill.plans.batch.queue.attempt_batch", attempt)
+    with work_done(spark) as work:
+        report = run_queue(spark, dict(zip("abcde", [None, 1000, None, 300, None])), outputs.folder)
+    assert [row.merged_rows for row in report.collect()] == [0, 1000, 1000, 300, 300]
+    assert work["rows_read"] == 1300
+
+
+def test_a_queue_follows_earlier_outputs_through_repeats_gaps_and_an_empty_batch(spark, tmp_path, tmp_path_factory):
+    run_batch(spark, write_inputs(tmp_path, results=RESULTS + ",No\n" * 2), str(tmp_path / "out"))
+    results = {"disputed": RESULTS + "99,Yes\n99,No\n,,\n", "empty": RESULTS.splitlines()[0]}
+    batches = {name: write_inputs(tmp_path_factory.mktemp(name), results=text) for name, text in results.items()}
+    report = [("disputed", "repeated_key", 1, 1, 5, 2), ("empty", "accepted", 0, 0, 0, 0)]
+    assert_rows(run_queue(spark, batches, str(tmp_path / "out")), report)
